@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """Settings or input rows break a precondition. Nothing has been written."""
+    """Settings or input rows break a precondition. No table has been changed."""
 
 
 class RepeatedKeysError(InputError):

@@ -48,6 +48,8 @@ def to_micros(time: Column, data_type: T.DataType) -> Column:
     """Microseconds since the epoch of a ``time`` that has the given type."""
     if isinstance(data_type, T.TimestampType):
         return F.unix_micros(time)
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(time) * MICROS_PER_DAY
     if isinstance(data_type, T.LongType):
         return time
     since_epoch = time.cast("timestamp_ntz") - F.expr(_EPOCH_SQL)
@@ -66,9 +68,13 @@ def from_micros(micros: Column, data_type: T.DataType) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_SQL)).cast(data_type)
 
 
-def convert_time(time: Column, from_type: T.DataType, to_type: T.DataType) -> Column:
-    """The same moment in another time type."""
-    return time if from_type == to_type else from_micros(to_micros(time, from_type), to_type)
+def convert(value: Column, from_type: T.DataType, to_type: T.DataType) -> Column:
+    """A cast that, between two time types, keeps the moment whatever the session's zone."""
+    if from_type == to_type:
+        return value
+    if isinstance(from_type, TIME_TYPES) and isinstance(to_type, TIME_TYPES):
+        return from_micros(to_micros(value, from_type), to_type)
+    return value.cast(to_type)
 
 
 def parse_strict_time(text: Column) -> Column:
@@ -84,10 +90,3 @@ def month_of(time: Column) -> Column:
 def hour_of(time: Column) -> Column:
     """The start of the clock hour of a zone-less time."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
-
-
-def months_from(first: Column, last: Column) -> Column:
-    """The array of month starts from the date ``first`` to ``last``; null if there is none."""
-    steps = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
-    months = F.transform(F.sequence(F.lit(0), steps), lambda step: F.add_months(first, step))
-    return F.when(first <= last, months)

@@ -18,7 +18,8 @@ from dimhist.jobs.model import (
 )
 from dimhist.operators.rebuild import history_from_extracts
 from dimhist.plans.backlog import Backlog
-from dimhist.plans.merge import merge_log, merge_tables, past_merges
+from dimhist.plans.merge import merge_many, merge_tables
+from dimhist.plans.runs import merge_log, past_merges
 from dimhist.plans.staging import reload_staging
 from dimhist.sources.table import Warehouse
 
@@ -48,11 +49,10 @@ def raw_to_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_dimension_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge customers, subscriptions and contacts, and report status and key counts of each.
 
-    The first merge that fails ends the run. Running it again adds no versions to the others.
+    A merge that fails also fails the run. Running it again adds no versions to the others.
     """
     tables = (name for source, target, *_ in NIGHTLY_MERGES for name in (source, target))
-    warehouse = working_copy(spark, data_dir, *tables)
-    results = [merge_tables(warehouse, *merge) for merge in NIGHTLY_MERGES]
+    results = merge_many(working_copy(spark, data_dir, *tables), NIGHTLY_MERGES)
     return merge_log(spark, results).select("target", "status", *_KEY_COUNTS)
 
 
@@ -94,6 +94,13 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.target.read()
 
 
+def merge_backlog_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch the existing dimension up on the whole feed in one pass, keeping every version."""
+    backlog = _customer_backlog(working_copy(spark, data_dir, "customer_feed", "dim_customers"))
+    backlog.run_at_once()
+    return backlog.target.read()
+
+
 def merge_snapshot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the daily full product extracts into a history with deletions and returns."""
     extracts = read_input(spark, data_dir, "product_snapshots")

@@ -95,6 +95,8 @@ MERGE_RESUME_AFTER_STOP = f"""
            lead(loaded_at) OVER later, lead(loaded_at) OVER later IS NULL
     FROM opened WINDOW later AS (PARTITION BY customer_id ORDER BY loaded_at)"""
 
+MERGE_BACKLOG_AT_ONCE = MERGE_RESUME_AFTER_STOP
+
 _PRODUCT_TERMS = "product_name, category, list_price, weight_kg, tags, box"
 
 MERGE_SNAPSHOT_SEQUENCE = f"""

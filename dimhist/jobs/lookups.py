@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dimhist.jobs.model import ATTRIBUTES, CONTACTS, CUSTOMERS, HIGH_DATE, SUBSC
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.operators.overlap import overlap_join
 from dimhist.operators.point_in_time import current_versions, differences, versions_as_of
+from dimhist.parallel import run_together
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +45,15 @@ def orders_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the state, phone number and plan that three histories held at its time."""
-    lookups = [
-        Lookup.of(read_input(spark, data_dir, table), layout, [column], start_as)
+    preparations = (
+        partial(Lookup.of, read_input(spark, data_dir, table), layout, [column], start_as)
         for table, layout, column, start_as in (
             ("dim_customers", CUSTOMERS, "state", "customer_from"),
             ("dim_contacts", CONTACTS, "phone_number", "contact_from"),
             ("dim_subscriptions", SUBSCRIPTIONS, "plan_code", "subscription_from"),
         )
-    ]
+    )
+    lookups = run_together(spark, preparations)
     found = look_up(read_input(spark, data_dir, "customer_orders"), "ordered_at", *lookups)
     return found.select("order_id", *(name for lookup in lookups for name in lookup.columns))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
@@ -23,7 +22,9 @@ from dimhist.jobs.model import (
     working_copy,
 )
 from dimhist.operators.checks import repeated_keys
-from dimhist.plans.merge import Merge, merge_log, merge_tables, reporting_errors
+from dimhist.parallel import run_together
+from dimhist.plans.merge import Merge, merge_tables, reporting_errors
+from dimhist.plans.runs import merge_log
 from dimhist.spec import ChangeRule, Duplicates, MergeSpec
 
 
@@ -129,8 +130,8 @@ def merge_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
         Merge(feed, target, CUSTOMERS, catch_up_run),
     ]
     merges.sort(key=lambda merge: parse_time(merge.run_time))
-    with reporting_errors(target.name), ThreadPoolExecutor(len(merges)) as writers:
-        prepared = list(writers.map(Merge.prepare, merges))
+    with reporting_errors(target.name):
+        prepared = run_together(spark, [merge.prepare for merge in merges])
         return merge_log(spark, [merge.commit(retries=1) for merge in prepared])
 
 

@@ -27,7 +27,9 @@ def any_differs(columns: str, one: str = "d", other: str = "w") -> str:
 
 def differing_names(one: str, other: str) -> str:
     """The list of the attributes in which two aliased rows differ."""
-    names = (f"CASE WHEN {any_differs(name, one, other)} THEN '{name}' END" for name in model.ATTRIBUTES)
+    names = (
+        f"CASE WHEN {any_differs(name, one, other)} THEN '{name}' END" for name in model.ATTRIBUTES
+    )
     return f"list_filter([{', '.join(names)}], lambda name: name IS NOT NULL)"
 
 
@@ -55,8 +57,12 @@ ANY_DIFFERS_BY_LEGACY_RULE = " OR ".join(
     for name in model.ATTRIBUTES
 )
 STAGED_WINNERS = greatest_rows("stg_customers", "customer_id", f"last_updated_at, {ATTRIBUTES}")
-FEED_WINNERS = greatest_rows("customer_feed", "loaded_at, customer_id", f"last_updated_at, {ATTRIBUTES}")
-CURRENT_VERSIONS = greatest_rows("dim_customers WHERE is_current", "customer_id", f"valid_from, {ATTRIBUTES}")
+FEED_WINNERS = greatest_rows(
+    "customer_feed", "loaded_at, customer_id", f"last_updated_at, {ATTRIBUTES}"
+)
+CURRENT_VERSIONS = greatest_rows(
+    "dim_customers WHERE is_current", "customer_id", f"valid_from, {ATTRIBUTES}"
+)
 SUBSCRIPTION_TERMS = "plan_code, seats, monthly_fee, auto_renew"
 SUBSCRIPTION_WINNERS = greatest_rows(
     "stg_subscriptions", "customer_id, product_id", f"last_updated_at, {SUBSCRIPTION_TERMS}"

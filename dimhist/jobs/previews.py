@@ -33,6 +33,16 @@ def change_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.rule_disagreements(*_dimension_and_batch(spark, data_dir), CUSTOMERS)
 
 
+def expire_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension's own rows as the merge would leave them: outdated versions are closed."""
+    return merge.expire_current(*_dimension_and_batch(spark, data_dir), CUSTOMERS, NIGHTLY_RUN)
+
+
+def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that the merge would open for new and changed customers."""
+    return merge.open_versions(*_dimension_and_batch(spark, data_dir), CUSTOMERS, NIGHTLY_RUN)
+
+
 def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that the merge would close and insert, for systems that copy by changes."""
     changes = merge.change_set(*_dimension_and_batch(spark, data_dir), CUSTOMERS, NIGHTLY_RUN)

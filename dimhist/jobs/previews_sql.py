@@ -53,6 +53,17 @@ CHANGE_RULE_DISAGREEMENTS = f"""
     JOIN ({labelled(differs=ANY_DIFFERS_BY_LEGACY_RULE)}) legacy USING (customer_id)
     WHERE safe.action <> legacy.action"""
 
+EXPIRE_CURRENT = f"""
+    SELECT d.* REPLACE (
+        if(is_current AND action = 'CHANGED', {NIGHTLY_RUN}, valid_to) AS valid_to,
+        if(is_current AND action = 'CHANGED', false, is_current) AS is_current)
+    FROM dim_customers d LEFT JOIN ({CLASSIFY_CHANGES}) USING (customer_id)"""
+
+OPEN_VERSIONS = f"""
+    SELECT customer_id, {ATTRIBUTES}, {NIGHTLY_RUN} AS valid_from,
+           NULL::TIMESTAMP AS valid_to, true AS is_current
+    FROM ({CLASSIFY_CHANGES}) WHERE action <> 'NO_CHANGE'"""
+
 MERGE_CHANGE_SET = f"""
     WITH labels AS ({CLASSIFY_CHANGES})
     SELECT 'CLOSE' AS op, d.* REPLACE ({NIGHTLY_RUN} AS valid_to, false AS is_current)

@@ -7,11 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhist.functions.months import Months
 from dimhist.functions.text import lower_ascii
 from dimhist.jobs.model import CUSTOMERS, SUBSCRIPTIONS, read_input
 from dimhist.operators import reports
 from dimhist.operators.change_risk import change_risk
 from dimhist.operators.linkage import linked_groups
+from dimhist.operators.monthly import members_per_month, weighted_time_per_month
+
+COUNTED_MONTHS = Months(date(2023, 2, 1), date(2024, 7, 1))
+BILLED_MONTHS = Months(date(2023, 1, 1), date(2024, 6, 1))
 
 # What is entered when a customer has no email or phone number. These link nobody.
 PLACEHOLDERS = ("", "no-email@none.invalid", "+999000000000000")
@@ -28,19 +33,19 @@ def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_customers_by_state(
-    spark: SparkSession, data_dir: str, first: date = date(2023, 2, 1), last: date = date(2024, 7, 1)
+    spark: SparkSession, data_dir: str, months: Months = COUNTED_MONTHS
 ) -> DataFrame:
     """The number of customers in each state at the start of every month."""
-    members = reports.monthly_members(_customers(spark, data_dir), CUSTOMERS, "state", first, last)
+    members = members_per_month(_customers(spark, data_dir), CUSTOMERS, "state", months)
     return members.withColumnRenamed("members", "customers")
 
 
 def subscription_seat_time(
-    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 1), last: date = date(2024, 6, 1)
+    spark: SparkSession, data_dir: str, months: Months = BILLED_MONTHS
 ) -> DataFrame:
     """Seats weighted by the days for which they were held, per month and plan."""
     dimension = read_input(spark, data_dir, "dim_subscriptions")
-    held = reports.monthly_weighted_time(dimension, SUBSCRIPTIONS, "seats", "plan_code", first, last)
+    held = weighted_time_per_month(dimension, SUBSCRIPTIONS, "seats", "plan_code", months)
     return held.withColumnsRenamed({"weighted_days": "seat_days", "members": "subscriptions"})
 
 

@@ -82,7 +82,7 @@ def history_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
     edits = feed.withColumn("valid_from", F.coalesce("last_updated_at", "loaded_at"))
     last_loaded_wins = replace(CUSTOMERS, order_by="loaded_at")
     history = history_from_observations(edits.drop("last_updated_at"), last_loaded_wins)
-    return _published(data_dir, "dim_customers_by_source_time", history, CUSTOMERS)
+    return _published(data_dir, "dim_customers_by_edit", history.drop("loaded_at"), CUSTOMERS)
 
 
 def convert_to_high_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.columns import type_of
-
-BROADCAST_KEYS_SETTING = "spark.dimhist.broadcastKeys"
-DEFAULT_BROADCAST_KEYS = 2_000_000
+from dimhist.settings import BROADCAST_KEYS
 
 
 def split_affected(
-    rows: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None = None
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose key may be in ``batch``, and those whose key surely is not.
 
-    The batch is counted, unless ``batch_rows`` gives its size. Within the limit, one 8-byte hash
-    per row is broadcast and decides. Beyond it nothing is broadcast and all rows count as affected.
+    The batch is counted first. Within ``BROADCAST_KEYS``, its key hashes are broadcast and decide.
+    Beyond it nothing is broadcast and all rows count as affected.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS)))
     hashed_alike = all(type_of(rows, key) == type_of(batch, key) for key in keys)
-    if not hashed_alike or (batch.count() if batch_rows is None else batch_rows) > limit:
+    if not hashed_alike or batch.count() > BROADCAST_KEYS.of(rows.sparkSession):
         return rows, rows.limit(0)
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("__batch_key")))
     matches = F.xxhash64(*keys) == F.col("__batch_key")

@@ -39,7 +39,8 @@ def change_risk(dimension: DataFrame, layout: Layout, cutoff: Time, months: int
 
 def _months_after(time: Time, months: int) -> Column:
     zoneless = TimestampNTZType()
-    return to_micros(F.timestamp_add("MONTH", F.lit(months), time_literal(time, zoneless)), zoneless)
+    shifted = F.timestamp_add("MONTH", F.lit(months), time_literal(time, zoneless))
+    return to_micros(shifted, zoneless)
 
 
 def _profile(recent: Column, cutoff: Column, horizon: Column) -> Column:

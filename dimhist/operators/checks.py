@@ -17,6 +17,12 @@ from dimhist.functions.times import TIME_TYPES, Time, time_literal
 from dimhist.spec import Duplicates, Layout, MergeSpec
 
 
+def check_inputs(target: DataFrame, source: DataFrame, spec: MergeSpec) -> None:
+    """Refuse a merge whose tables or source keys do not fit ``spec``."""
+    check_schemas(target, source, spec)
+    check_source_keys(source, spec)
+
+
 def check_layout(dimension: DataFrame, layout: Layout) -> None:
     """Refuse a table that lacks the layout's columns or has them in the wrong types."""
     require_columns(dimension, [*layout.keys, *layout.validity], "target")
@@ -37,6 +43,8 @@ def check_schemas(target: DataFrame, source: DataFrame, spec: MergeSpec) -> None
     for column in (*target.schema, *source.schema):
         if column.name.startswith(RESERVED_PREFIX):
             raise InputError(f"the column name {column.name} is reserved")
+        if "." in column.name or "`" in column.name:
+            raise InputError(f"the column name {column.name} has a dot or a backquote")
         if column.name.lower() in compared and not is_comparable(column.dataType):
             kind = column.dataType.simpleString()
             raise InputError(f"the column {column.name} of type {kind} cannot be compared")

@@ -18,6 +18,7 @@ from dimhist.operators.timeline import (
     max_before,
     previous,
 )
+from dimhist.sources.scratch import materialize
 from dimhist.spec import MergeSpec
 
 # Distinct counts use sketches of 2 ** 14 registers, whose standard error is 0.8 %.
@@ -27,14 +28,21 @@ _SKETCH_BITS = 14
 def ambiguous_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:
     """The keys whose latest rows in a batch tie on ``spec.order_by`` but differ in tracked values.
 
-    ``tied_rows`` counts these rows and ``variants`` their distinct values.
+    ``tied_rows`` counts these rows and ``variants`` their distinct values. Ties are found from
+    keys and times alone, so that the values of all other rows need not be grouped.
     """
     time = _ordering_column(spec)
-    per_time = feed.groupBy(batch, *spec.keys, time).agg(
-        F.count("*").alias("tied_rows"),
-        F.count_distinct(F.struct(*spec.tracked)).alias("variants"),
+    moment = [batch, *spec.keys, time]
+    per_time = feed.groupBy(*moment).agg(F.count("*").alias("tied_rows"))
+    ties = latest_per_key(per_time, [batch, *spec.keys], [time]).where(F.col("tied_rows") > 1)
+    tie = F.struct(*moment).alias("__tie")
+    return (
+        feed.select("*", tie)
+        .join(materialize(ties.select(tie, "tied_rows")), "__tie")
+        .groupBy(*moment, "tied_rows")
+        .agg(F.count_distinct(F.struct(*spec.tracked)).alias("variants"))
+        .where(F.col("variants") > 1)
     )
-    return latest_per_key(per_time, [batch, *spec.keys], [time]).where(F.col("variants") > 1)
 
 
 def stale_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:
@@ -88,7 +96,9 @@ def flooding_keys(feed: DataFrame, key: str, batch: str, share: float = 0.01) ->
     most_frequent = F.call_function(
         "approx_top_k", F.col(key), F.lit(ceil(2 / share)), F.lit(ceil(40 / share))
     )
-    batches = feed.groupBy(batch).agg(F.count("*").alias("batch_rows"), most_frequent.alias("__top"))
+    batches = feed.groupBy(batch).agg(
+        F.count("*").alias("batch_rows"), most_frequent.alias("__top")
+    )
     estimates = batches.select(batch, F.inline("__top").alias(key, "est_rows"), "batch_rows")
     flooding = estimates.where(F.col("est_rows") >= reported_from * F.col("batch_rows"))
     return flooding.select(batch, key, "batch_rows", "est_rows")

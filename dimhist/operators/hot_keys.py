@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.dimhist.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+from dimhist.settings import HOT_KEY_ROWS
 
 # Keys beyond the most frequent ones each hold less than one row in this many, and stay on the
 # ordinary path. The number bounds everything that is collected or broadcast for hot keys.
@@ -23,14 +22,21 @@ MAX_HOT_KEYS = 10_000
 # Key sizes are estimated so finely that a key at the threshold is seen about this many times.
 _SIGHTINGS_AT_THRESHOLD = 100
 
+# A row is expanded into this many rows at a time, so that no task expands a long range alone.
+_NUMBERS_PER_CHUNK = 4096
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot values of the columns ``keys``, as 64-bit hashes, and about how many rows they hold."""
+    """The hot values of the columns ``keys`` in a table, as 64-bit hashes.
+
+    ``table_rows`` and ``hot_rows`` estimate the rows of the whole table and of its hot keys.
+    """
 
     keys: Sequence[str]
+    table_rows: int
     hashes: Sequence[int] = ()
-    rows: int = 0
+    hot_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -43,19 +49,16 @@ class HotKeys:
         return rows.where(~is_hot), rows.where(is_hot)
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as hot in this session."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys are hot, in one scan of the key columns that shuffles next to nothing."""
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     sightings = rows.select(F.xxhash64(*keys).alias("hash")).sample(share, seed=0)
-    counts = sightings.groupBy("hash").count().where(F.col("count") > threshold * share)
-    found = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    return HotKeys(keys, tuple(found), int(sum(found.values()) / share))
+    sizes = sightings.rollup("hash").agg((F.count("*") / share).cast("long").alias("rows"))
+    largest = sizes.where(F.col("rows") > threshold).orderBy(F.desc("rows"))
+    found = dict(largest.take(MAX_HOT_KEYS + 1))
+    table_rows = found.pop(None, 0)
+    return HotKeys(keys, table_rows, tuple(found), sum(found.values()))
 
 
 def with_key_totals(rows: DataFrame, hot: HotKeys, *steps: Mapping[str, Column]) -> DataFrame:
@@ -76,3 +79,13 @@ def with_key_totals(rows: DataFrame, hot: HotKeys, *steps: Mapping[str, Column])
         totals = heavy.groupBy("__key").agg(*(step[name].alias(name) for name in step))
         heavy = heavy.join(F.broadcast(totals), "__key")
     return ordinary.unionByName(heavy.drop("__key"))
+
+
+def expand_range(rows: DataFrame, name: str, first: Column, stop: Column) -> DataFrame:
+    """Repeat each row for every number ``name`` from ``first`` up to, not including, ``stop``."""
+    last, chunk = stop - 1, F.col("__chunk")
+    chunks = F.sequence(first, last, F.lit(_NUMBERS_PER_CHUNK))
+    numbers = F.sequence(chunk, F.least(chunk + _NUMBERS_PER_CHUNK - 1, last))
+    chunked = rows.where(first < stop).withColumn("__chunk", F.explode(chunks))
+    spread = chunked.repartition(*chunked.columns)
+    return spread.withColumn(name, F.explode(numbers)).drop("__chunk")

@@ -16,10 +16,12 @@ from dimhist.functions.periods import (
     with_real_ends,
 )
 from dimhist.functions.times import micros_of
+from dimhist.operators.hot_keys import expand_range
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import end_at_next_start
 from dimhist.operators.staging import REJECT_REASON
 from dimhist.operators.timeline import Timeline, along_time, max_before
+from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout
 
 
@@ -33,13 +35,14 @@ def audit(dimension: DataFrame, layout: Layout) -> DataFrame:
     proper, copies = is_proper(layout), F.col("__copies")
     flag_fits = F.col(layout.flag).eqNullSafe(real_end(dimension, layout).isNull())
     start, reach = micros_of(dimension, layout.start), F.col("__reach")
+    has_period = F.isnotnull("__until")
     issues = {
         "SEVERAL_OPEN": F.sum("__open_rows") > 1,
         "NO_OPEN": F.sum("__open_rows").isNull(),
         "BAD_FLAG": F.bool_or("__bad_flag"),
         "BAD_PERIOD": F.bool_or("__bad_period"),
-        "OVERLAP": F.bool_or(F.isnotnull("__until") & ((F.col("__proper_rows") > 1) | (reach > start))),
-        "GAP": F.bool_or(F.isnotnull("__until") & (reach < start)),
+        "OVERLAP": F.bool_or(has_period & ((F.col("__proper_rows") > 1) | (reach > start))),
+        "GAP": F.bool_or(has_period & (reach < start)),
         "REPEATED_ROW": F.bool_or("__repeated"),
     }
 
@@ -84,8 +87,7 @@ def dropped_by_repair(dimension: DataFrame, layout: Layout) -> DataFrame:
     start, end = F.col(layout.start), F.col(layout.end)
     reason = F.when(start.isNull(), "NULL_START").when(end == start, "EMPTY_PERIOD")
     improper = dimension.where(~is_proper(layout))
-    proper = dimension.where(is_proper(layout))
-    outranked = proper.exceptAll(_longest_per_start(proper, layout))
+    outranked = _outranked(dimension.where(is_proper(layout)), layout)
     return improper.withColumn(REJECT_REASON, reason.otherwise("REVERSED_PERIOD")).unionByName(
         outranked.withColumn(REJECT_REASON, F.lit("SAME_START"))
     )
@@ -125,3 +127,19 @@ def _longest_per_start(rows: DataFrame, layout: Layout) -> DataFrame:
     ranked = rows.withColumn("__until", end_micros(rows, layout))
     precedence = ["__until", *layout.attributes(rows)]
     return latest_per_key(ranked, [*layout.keys, layout.start], precedence).drop("__until")
+
+
+def _outranked(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows that ``_longest_per_start`` leaves out. Only contested starts are looked into."""
+    place = F.struct(*layout.keys, layout.start).alias("__place")
+    starts = rows.groupBy(*layout.keys, layout.start).agg(F.count("*").alias("__rows"))
+    contested = materialize(starts.where(F.col("__rows") > 1).select(place))
+    rivals = rows.select("*", place).join(contested, "__place", "semi").drop("__place")
+    kept = _longest_per_start(rivals, layout).withColumn("__copies", F.lit(-1))
+    surplus = (
+        rivals.withColumn("__copies", F.lit(1))
+        .unionByName(kept)
+        .groupBy(*rows.columns)
+        .agg(F.sum("__copies").alias("__copies"))
+    )
+    return expand_range(surplus, "__copy", F.lit(0), F.col("__copies")).select(rows.columns)

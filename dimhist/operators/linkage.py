@@ -16,7 +16,7 @@ def linked_groups(holdings: DataFrame, key: str, value: str) -> DataFrame:
     ``holdings`` says which key holds which value. Keys that hold the same value are linked; a
     null value links nobody.
     """
-    held = holdings.where(F.isnotnull(value)).select(F.col(key).alias("one"), F.col(value).alias("value"))
+    held = holdings.select(key, value).toDF("one", "value").where(F.isnotnull("value"))
     # Linking each holder to the least holder only takes one edge per holder, not one per pair.
     holders = held.groupBy("value").agg(F.min("one").alias("other"), F.max("one").alias("greatest"))
     shared = materialize(holders.where(F.col("other") != F.col("greatest")).drop("greatest"))
@@ -24,7 +24,7 @@ def linked_groups(holdings: DataFrame, key: str, value: str) -> DataFrame:
 
     totals = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
     groups = materialize(members.groupBy("component").agg(*totals))
-    linked = members.join(groups, "component").select(F.col("node").alias(key), "group_id", "group_size")
+    linked = members.join(groups, "component").drop("component").withColumnRenamed("node", key)
     return (
         holdings.select(key)
         .distinct()
@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merged in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merged.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        final = F.coalesce("final", "component").alias("component")
+        labels = merged.join(later, "component", "left").select("node", final)
     return materialize(labels)
 
 
@@ -65,9 +66,13 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node`` the ``component`` it joins: itself or a neighbour, whichever hashes least."""
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("one", "other"))
-    offers = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ranked).alias("offer"))
+    """The ``component`` that each ``node`` joins: whichever hashes least, it or a neighbour."""
+    ranked = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("one", "other")
+    )
+    ends = F.explode(F.array("one", "other")).alias("node")
+    offers = edges.select(ends, F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

@@ -1,8 +1,9 @@
 """Looking up facts in dimensions as of each fact's own time.
 
 Joining facts to versions and filtering by time would pair every fact of a key with every version
-of it. Instead each history becomes a list of steps, the instants at which the version in effect
-changes. Facts and steps are sorted together, and every fact takes the last step before it.
+of it. Instead each history becomes a list of steps, the instants at which a version takes effect.
+Facts and steps are sorted together, and every fact takes the version of the last step before it,
+unless that version has ended.
 """
 
 from __future__ import annotations
@@ -20,20 +21,9 @@ from dimhist.functions.changes import any_null
 from dimhist.functions.periods import ENDLESS, is_open
 from dimhist.functions.times import micros_of
 from dimhist.operators.hot_keys import HotKeys, find_hot_keys
-from dimhist.operators.points import (
-    AT,
-    FIRST,
-    IS_POINT,
-    NUMBER,
-    STOP,
-    VALUES,
-    edges_of,
-    number_points,
-    periods_of,
-    with_covered_numbers,
-)
-from dimhist.operators.timeline import Timeline, along_time, max_before, sum_before
-from dimhist.sources.scratch import materialize_counted
+from dimhist.operators.points import AT, FROM, UNTIL, VALUES, periods_of
+from dimhist.operators.resumption import resumed_versions
+from dimhist.operators.timeline import Timeline, max_before
 from dimhist.spec import Layout
 
 _IS_FACT = "__is_fact"
@@ -43,8 +33,8 @@ _IS_FACT = "__is_fact"
 class Lookup:
     """A dimension prepared for lookups. It can serve any number of them.
 
-    ``steps`` has the keys, a time and the struct of values in effect from then on; a struct of
-    nulls means that no version is. Of several steps at one time the greatest counts.
+    ``steps`` has the keys, the time ``AT`` which a version takes effect, its ``VALUES``, and the
+    time ``UNTIL`` which it lasts. Of several steps at one time the greatest counts.
     """
 
     keys: Sequence[str]
@@ -52,34 +42,34 @@ class Lookup:
 
     @classmethod
     def of(
-        cls, dimension: DataFrame, layout: Layout, columns: Sequence[str], start_as: str | None = None
+        cls,
+        dimension: DataFrame,
+        layout: Layout,
+        columns: Sequence[str],
+        start_as: str | None = None,
     ) -> Lookup:
         """Prepare to look up ``columns`` and the version's start, which is named ``start_as``.
 
         Flags are ignored. Of several versions that cover a time, the greatest by start and then
         by ``columns`` is in effect, so overlapping or repeated versions never multiply a fact.
         """
-        start = F.col(layout.start).alias(start_as or layout.start)
-        periods = periods_of(dimension, layout, F.struct(start, *parse_names(columns)))
-        fields = periods.schema[VALUES].dataType
-        nothing = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-        edges = edges_of(periods, layout.keys, VALUES, at_start=F.col(VALUES), at_end=nothing)
-        steps = edges.where(F.col(AT) < ENDLESS)
-        resumptions, count = materialize_counted(_number_resumptions(periods, layout.keys))
-        if count:
-            steps = steps.unionByName(_resumed_versions(periods, resumptions, layout.keys))
-        return cls(layout.keys, steps)
+        periods = periods_of(dimension, layout, _values(layout, columns, start_as))
+        starts = periods.withColumnRenamed(FROM, AT)
+        return cls(layout.keys, starts.unionByName(resumed_versions(periods, layout.keys)))
 
     @classmethod
     def of_present(
-        cls, dimension: DataFrame, layout: Layout, columns: Sequence[str], start_as: str | None = None
+        cls,
+        dimension: DataFrame,
+        layout: Layout,
+        columns: Sequence[str],
+        start_as: str | None = None,
     ) -> Lookup:
-        """Like ``of``, but every fact finds its key's current version, whatever its time."""
-        start = F.col(layout.start).alias(start_as or layout.start)
-        current = F.max(F.struct(start, *parse_names(columns))).alias(VALUES)
+        """Like ``of``, but each key's current version is in effect at all times."""
         open_rows = dimension.where(is_open(layout) & ~any_null(layout.keys))
-        steps = open_rows.groupBy(*layout.keys).agg(current).withColumn(AT, F.lit(-ENDLESS))
-        return cls(layout.keys, steps)
+        values = _values(layout, columns, start_as).alias(VALUES)
+        always = {AT: F.lit(-ENDLESS), UNTIL: F.lit(ENDLESS)}
+        return cls(layout.keys, open_rows.select(*layout.keys, values).withColumns(always))
 
     @property
     def columns(self) -> list[str]:
@@ -100,7 +90,7 @@ def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     slots = {f"__lookup_{number}": lookup for number, lookup in enumerate(lookups)}
     events = facts.withColumns({AT: micros_of(facts, time), _IS_FACT: F.lit(True)})
     for slot, lookup in slots.items():
-        steps = lookup.steps.withColumnRenamed(VALUES, slot)
+        steps = lookup.steps.select(*lookup.keys, AT, F.struct(VALUES, UNTIL).alias(slot))
         events = events.unionByName(steps, allowMissingColumns=True)
 
     hot = find_hot_keys(events, shared)
@@ -108,8 +98,13 @@ def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     found = _fill_ordinary(ordinary.repartition(*shared), slots)
     if hot:
         found = found.unionByName(_fill_hot(heavy, hot, slots))
+    lasting = {slot: F.when(F.col(slot)[UNTIL] > F.col(AT), F.col(slot)[VALUES]) for slot in slots}
     added = (f"{slot}.{name}" for slot, lookup in slots.items() for name in lookup.columns)
-    return found.select(*facts.columns, *added)
+    return found.withColumns(lasting).select(*facts.columns, *added)
+
+
+def _values(layout: Layout, columns: Sequence[str], start_as: str | None) -> Column:
+    return F.struct(F.col(layout.start).alias(start_as or layout.start), *parse_names(columns))
 
 
 def _fill_ordinary(events: DataFrame, slots: Mapping[str, Lookup]) -> DataFrame:
@@ -127,67 +122,12 @@ def _fill_hot(events: DataFrame, hot: HotKeys, slots: Mapping[str, Lookup]) -> D
     cuts = Timeline.sliced(events, hot, AT).cuts
     facts = events.where(_IS_FACT).drop(*slots)
     for slot, lookup in slots.items():
-        instant = [*lookup.keys, AT]
-        steps = events.groupBy(*instant).agg(F.max(slot).alias(slot))
+        steps = events.groupBy(*lookup.keys, AT).agg(F.max(slot).alias(slot))
         dated_step = F.when(F.isnotnull(slot), F.struct(AT, slot))
         steps = Timeline(lookup.keys, AT, cuts).look(steps, {"__last": max_before(dated_step)})
-        in_effect = steps.select(*instant, F.coalesce(slot, f"__last.{slot}").alias(slot))
-        facts = facts.join(in_effect, instant, "left")
+        # A join key that no earlier step has used shuffles both sides afresh, which is the plan
+        # shape in which adaptive execution splits the partitions of crowded instants.
+        instant = F.struct(*lookup.keys, AT, F.lit(slot)).alias("__instant")
+        in_effect = steps.select(instant, F.coalesce(slot, f"__last.{slot}").alias(slot))
+        facts = facts.select("*", instant).join(in_effect, "__instant", "left").drop("__instant")
     return facts
-
-
-def _number_resumptions(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the instants at which a version ends, none starts, and an older one still lasts.
-
-    Only overlapping versions give rise to them, so a sound dimension has none.
-    """
-
-    def number(edges: DataFrame, timeline: Timeline) -> DataFrame:
-        instants = edges.groupBy(*keys, AT).agg(
-            F.sum("__change").alias("__net"), (F.max("__change") < 0).alias("__only_ends")
-        )
-        instants = timeline.look(instants, {"__lasting": sum_before(F.col("__net"))})
-        resumes = F.col("__only_ends") & (F.col("__lasting") + F.col("__net") > 0)
-        return number_points(instants.withColumn(IS_POINT, resumes), timeline)
-
-    return along_time(edges_of(periods, keys, "__change", F.lit(1), F.lit(-1)), keys, AT, number)
-
-
-def _resumed_versions(periods: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Steps at the resumption instants, among them the greatest version that covers each.
-
-    As in a segment tree, a version's range of numbers is split into aligned blocks whose sizes
-    are powers of two. Each block keeps only its greatest version, and each instant asks the one
-    block of each size that holds it. Both sides grow by the logarithm of the range only. Numbers
-    count from 1 here, so that no block larger than an instant's number can hold it.
-    """
-    low, high, level = F.col(FIRST) + 1, F.col(STOP) + 1, F.col("__level")
-    first, stop = _block_of(low - 1, level) + 1, _block_of(high, level)
-    outermost = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
-    blocks = (
-        with_covered_numbers(periods, numbered, keys)
-        .withColumn("__level", _each_level_up_to(high - low))
-        .where(first < stop)
-        .withColumn("__block", F.explode(F.array_compact(outermost)))
-        .groupBy(*keys, "__level", "__block")
-        .agg(F.max(VALUES).alias(VALUES))
-    )
-    position = F.col(NUMBER) + 1
-    asked = (
-        numbered.where(IS_POINT)
-        .withColumn("__level", _each_level_up_to(position))
-        .withColumn("__block", _block_of(position, level))
-    )
-    # Many instants ask the largest blocks. Joining on a new column shuffles both sides afresh,
-    # which is the plan shape in which adaptive execution splits such partitions.
-    cell = F.struct(*keys, "__level", "__block").alias("__cell")
-    return asked.select(*keys, AT, cell).join(blocks.select(cell, VALUES), "__cell").drop("__cell")
-
-
-def _each_level_up_to(size: Column) -> Column:
-    """Generate the exponents of all powers of two that are at most ``size``."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
-
-
-def _block_of(number: Column, level: Column) -> Column:
-    return F.call_function("shiftright", number, level)

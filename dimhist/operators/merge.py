@@ -2,7 +2,8 @@
 
 The source is reduced to one winner per key. Winners and open rows then meet in a single shuffle,
 where every row learns what happens to it. Closed rows take no part, so the work follows the size
-of the batch and of the present, not the length of the history.
+of the batch and of the present, not the length of the history. If the batch is small and the
+present large, the open rows of other keys stay out of the shuffle as well.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from dimhist.columns import among, type_of, without
 from dimhist.functions.changes import differs
 from dimhist.functions.periods import is_open, open_end
-from dimhist.functions.times import TIME_TYPES, Time, convert_time, time_literal
-from dimhist.operators.checks import check_schemas, check_source_keys
+from dimhist.functions.times import Time, convert, time_literal
+from dimhist.operators.affected import split_affected
+from dimhist.operators.checks import check_inputs
 from dimhist.operators.hot_keys import HotKeys, find_hot_keys, with_key_totals
 from dimhist.operators.latest import latest_per_key
+from dimhist.settings import BROADCAST_KEYS
 from dimhist.spec import ChangeRule, Closing, Duplicates, MergeSpec
 
 # Columns that ``merge_effects`` adds to those of the dimension.
@@ -53,13 +56,29 @@ class Effect(StrEnum):
 
 def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time) -> DataFrame:
     """The whole dimension after merging ``source`` into ``target`` at ``run_time``."""
-    merged = resulting_rows(_checked_effects(target, source, spec, run_time))
+    merged = resulting_rows(merge_effects(target, source, spec, run_time))
     return merged.unionByName(target.where(~is_open(spec)), allowMissingColumns=True)
 
 
+def expire_current(
+    target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time
+) -> DataFrame:
+    """The first half of ``merge``: the target's own rows, with outdated versions closed."""
+    own_rows = merge_effects(target, source, spec, run_time).where(F.isnull(ACTION))
+    return own_rows.select(target.columns).unionByName(target.where(~is_open(spec)))
+
+
+def open_versions(
+    target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time
+) -> DataFrame:
+    """The second half of ``merge``: the versions that it adds for new and changed keys."""
+    effects = merge_effects(target, source, spec, run_time)
+    return resulting_rows(effects.where(F.col(EFFECT) == Effect.INSERT))
+
+
 def change_set(target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time) -> DataFrame:
     """Only the rows that the merge writes, with ``op`` being CLOSE, INSERT or REFRESH."""
-    effects = _checked_effects(target, source, spec, run_time)
+    effects = merge_effects(target, source, spec, run_time)
     changes = effects.where(~F.col(EFFECT).isin(Effect.KEEP, Effect.SKIP))
     return changes.select(F.col(EFFECT).alias("op"), "*").drop(ACTION, EFFECT, SOURCE_ROWS)
 
@@ -71,20 +90,18 @@ def classify(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame
 
 def summarise(classified: DataFrame) -> DataFrame:
     """The number of ``keys`` per ``action`` in the result of ``classify``, zeros included."""
-    counts = classified.agg(*(F.count_if(F.col("action") == action).alias(action) for action in Action))
-    return counts.unpivot([], list(Action), "action", "keys")
+    counts = (F.count_if(F.col("action") == action).alias(action) for action in Action)
+    return classified.agg(*counts).unpivot([], list(Action), "action", "keys")
 
 
 def label_under_rules(
     target: DataFrame, source: DataFrame, spec: MergeSpec, rules: Mapping[str, ChangeRule]
 ) -> DataFrame:
     """Each source key's winner, with one named column per rule that holds its ``Action``."""
-    check_schemas(target, source, spec)
-    check_source_keys(source, spec)
     verdicts = {f"__{name}": F.max(_row_differs(spec, rule)) for name, rule in rules.items()}
     labels = (_action(F.col(f"__{name}")).alias(name) for name in rules)
     labelled = _compare(target, source, spec, verdicts).where(F.isnotnull(SOURCE_ROWS))
-    return labelled.select(*_winner_columns(target, source, spec), *labels)
+    return labelled.select(*_used_columns(target, source, spec), *labels)
 
 
 def carried_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[str]:
@@ -93,13 +110,24 @@ def carried_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> li
     return offered if spec.add_new_columns else among(offered, target.columns)
 
 
-def winners(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """The source row that counts for each key, with the key's number of rows as ``SOURCE_ROWS``.
+def stored_values(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[Column | str]:
+    """The carried and ordering columns of the source, in the target's types.
 
-    Values take the target's types first. They then compare as they will be stored, and a batch
-    that is merged a second time finds nothing to change.
+    Values then compare as they will be stored, so that a batch which is merged a second time
+    finds nothing to change.
     """
-    rows = source.select(*(_as_stored(target, source, name) for name in _winner_columns(target, source, spec)))
+
+    def as_stored(name: str) -> Column | str:
+        given = type_of(source, name)
+        stored = type_of(target, name) if among([name], target.columns) else given
+        return name if given == stored else convert(F.col(name), given, stored).alias(name)
+
+    return [as_stored(name) for name in _used_columns(target, source, spec)]
+
+
+def winners(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The source row that counts for each key, with the key's number of rows as ``SOURCE_ROWS``."""
+    rows = source.select(*stored_values(target, source, spec))
     if spec.duplicates is Duplicates.REFUSE:
         return rows.withColumn(SOURCE_ROWS, F.lit(1).cast("long"))
     return latest_per_key(rows, spec.keys, spec.ordering, {SOURCE_ROWS: F.count("*")})
@@ -112,26 +140,15 @@ def merge_effects(
     run_time: Time,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Every open row and every winner as the merge leaves it, for inputs that passed the checks.
+    """Every open row and every winner as the merge leaves it.
 
     The result has the dimension's columns and ``EFFECT``; winners also have ``ACTION`` and
     ``SOURCE_ROWS``. ``hot`` names the keys with very many open rows, if they are known already.
     """
     row_differs = _row_differs(spec, spec.change_rule)
-    verdicts = {_ANY_DIFFERS: F.max(row_differs), _ALL_DIFFER: F.min(row_differs)}
-    compared = _compare(target, source, spec, verdicts, hot)
+    compared = _compare(target, source, spec, key_verdicts(row_differs), hot)
     decided = compared.withColumn(EFFECT, _effect(spec, row_differs))
-    effect = F.col(EFFECT)
-    inserted, closed, refreshed = (effect == e for e in (Effect.INSERT, Effect.CLOSE, Effect.REFRESH))
-    opened_at = time_literal(run_time, type_of(target, spec.start))
-    closed_at = time_literal(run_time, type_of(target, spec.end))
-    updates = {
-        spec.start: F.when(inserted, opened_at),
-        spec.end: F.when(inserted, open_end(target, spec)).when(closed, closed_at),
-        spec.flag: F.when(inserted, True).when(closed, False),
-        **{name: F.when(refreshed, F.col(_FRESH)[name]) for name in spec.refreshed},
-    }
-    updated = decided.withColumns({name: new.otherwise(F.col(name)) for name, new in updates.items()})
+    updated = decided.withColumns(_updates(target, spec, run_time))
     added = without(carried_columns(target, source, spec), target.columns)
     action = F.when(F.isnotnull(SOURCE_ROWS), _action(F.col(_ANY_DIFFERS))).alias(ACTION)
     return updated.select(*target.columns, *added, EFFECT, action, SOURCE_ROWS)
@@ -142,27 +159,20 @@ def resulting_rows(effects: DataFrame) -> DataFrame:
     return effects.where(~F.col(EFFECT).eqNullSafe(Effect.SKIP)).drop(ACTION, EFFECT, SOURCE_ROWS)
 
 
-def _checked_effects(
-    target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time
-) -> DataFrame:
-    check_schemas(target, source, spec)
-    check_source_keys(source, spec)
-    return merge_effects(target, source, spec, run_time)
+def key_verdicts(row_differs: Column) -> dict[str, Column]:
+    """The aggregates over a key's open rows that ``closing_tests`` reads. Null without any."""
+    return {_ANY_DIFFERS: F.max(row_differs), _ALL_DIFFER: F.min(row_differs)}
 
 
-def _winner_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[str]:
-    return among(source.columns, [*carried_columns(target, source, spec), *spec.ordering])
+def closing_tests(closing: Closing, row_differs: Column) -> tuple[Column, Column]:
+    """Whether an open row closes, and whether its key keeps an open row."""
+    if closing is Closing.WHOLE_KEY:
+        return F.col(_ANY_DIFFERS), ~F.col(_ANY_DIFFERS)
+    return row_differs, ~F.col(_ALL_DIFFER)
 
 
-def _as_stored(target: DataFrame, source: DataFrame, name: str) -> Column | str:
-    if not among([name], target.columns):
-        return name
-    given, stored = type_of(source, name), type_of(target, name)
-    if given == stored:
-        return name
-    if isinstance(given, TIME_TYPES) and isinstance(stored, TIME_TYPES):
-        return convert_time(F.col(name), given, stored).alias(name)
-    return F.col(name).cast(stored).alias(name)
+def _used_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[str]:
+    return among(source.columns, [*carried_columns(target, source, spec), *spec.ordering])
 
 
 def _compare(
@@ -173,16 +183,24 @@ def _compare(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Open rows and winners together, each with its key's winner and its key's ``verdicts``."""
-    open_rows = target.where(is_open(spec))
+    check_inputs(target, source, spec)
+    open_rows, new_rows = target.where(is_open(spec)), winners(target, source, spec)
     if hot is None:
         hot = find_hot_keys(open_rows, spec.keys)
-    rows = open_rows.unionByName(winners(target, source, spec), allowMissingColumns=True)
     of_winner = {
         name: F.first(F.when(F.isnotnull(SOURCE_ROWS), F.struct(*columns)), ignorenulls=True)
         for name, columns in ((_WINNER, spec.tracked), (_FRESH, spec.refreshed))
         if columns
     }
-    return with_key_totals(rows, hot, of_winner, verdicts)
+
+    def meet_winners(rows: DataFrame) -> DataFrame:
+        both = rows.unionByName(new_rows, allowMissingColumns=True)
+        return with_key_totals(both, hot, of_winner, verdicts)
+
+    if hot.table_rows <= BROADCAST_KEYS.of(target.sparkSession):
+        return meet_winners(open_rows)
+    affected, unaffected = split_affected(open_rows, source, spec.keys)
+    return meet_winners(affected).unionByName(unaffected, allowMissingColumns=True)
 
 
 def _row_differs(spec: MergeSpec, rule: ChangeRule) -> Column:
@@ -199,15 +217,28 @@ def _action(any_differs: Column) -> Column:
 
 
 def _effect(spec: MergeSpec, row_differs: Column) -> Column:
-    if spec.closing is Closing.WHOLE_KEY:
-        row_closes, key_stays_open = F.col(_ANY_DIFFERS), ~F.col(_ANY_DIFFERS)
-    else:
-        row_closes, key_stays_open = row_differs, ~F.col(_ALL_DIFFER)
+    row_closes, key_stays_open = closing_tests(spec.closing, row_differs)
+    on_winner = F.when(key_stays_open, Effect.SKIP).otherwise(Effect.INSERT)
     effect = (
-        F.when(F.isnotnull(SOURCE_ROWS), F.when(key_stays_open, Effect.SKIP).otherwise(Effect.INSERT))
+        F.when(F.isnotnull(SOURCE_ROWS), on_winner)
         .when(F.isnull(_WINNER), Effect.CLOSE if spec.close_missing else Effect.KEEP)
         .when(row_closes, Effect.CLOSE)
     )
     if spec.refreshed:
         effect = effect.when(F.struct(*spec.refreshed) != F.col(_FRESH), Effect.REFRESH)
     return effect.otherwise(Effect.KEEP)
+
+
+def _updates(target: DataFrame, spec: MergeSpec, run_time: Time) -> dict[str, Column]:
+    """The new values of the columns that effects change."""
+    effect = F.col(EFFECT)
+    inserted, closed = effect == Effect.INSERT, effect == Effect.CLOSE
+    opened_at = time_literal(run_time, type_of(target, spec.start))
+    closed_at = time_literal(run_time, type_of(target, spec.end))
+    changed = {
+        spec.start: F.when(inserted, opened_at),
+        spec.end: F.when(inserted, open_end(target, spec)).when(closed, closed_at),
+        spec.flag: F.when(inserted, True).when(closed, False),
+        **{name: F.when(effect == Effect.REFRESH, F.col(_FRESH)[name]) for name in spec.refreshed},
+    }
+    return {name: value.otherwise(F.col(name)) for name, value in changed.items()}

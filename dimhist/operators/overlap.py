@@ -11,7 +11,7 @@ from dimhist.columns import type_of
 from dimhist.errors import InputError
 from dimhist.functions.periods import ENDLESS, with_real_ends
 from dimhist.functions.times import from_micros
-from dimhist.operators.hot_keys import hot_key_rows
+from dimhist.operators.hot_keys import expand_range
 from dimhist.operators.points import (
     AT,
     FIRST,
@@ -27,6 +27,7 @@ from dimhist.operators.points import (
     with_covered_numbers,
 )
 from dimhist.operators.timeline import Timeline, along_time
+from dimhist.settings import HOT_KEY_ROWS
 from dimhist.sources.scratch import materialize, materialize_counted
 from dimhist.spec import Layout
 
@@ -34,9 +35,6 @@ from dimhist.spec import Layout
 # other takes at most a quarter as many comparisons per row, which is cheaper than a shuffle.
 MAX_COMPARED_VERSIONS = 1024
 
-# A period is expanded into this many numbers at a time, so that no task expands a long one alone.
-_NUMBERS_PER_CHUNK = 4096
-
 
 def overlap_join(
     left: DataFrame, left_layout: Layout, right: DataFrame, right_layout: Layout
@@ -67,14 +65,15 @@ def overlap_join(
 
 
 def _overlapping_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    limit = min(MAX_COMPARED_VERSIONS, hot_key_rows(left.sparkSession))
-    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys).agg(F.count("*").alias("__rows"))
+    limit = min(MAX_COMPARED_VERSIONS, HOT_KEY_ROWS.of(left.sparkSession))
+    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys)
+    sizes = sizes.agg(F.count("*").alias("__rows"))
     long_keys, count = materialize_counted(sizes.where(F.col("__rows") > limit).select(*keys))
     if not count:
         return _pairs_by_comparing(left, right, keys)
-    short_sides = (side.join(long_keys, keys, "anti") for side in (left, right))
-    long_sides = (materialize(side.join(long_keys, keys, "semi").distinct()) for side in (left, right))
-    return _pairs_by_comparing(*short_sides, keys).unionByName(_pairs_by_numbering(*long_sides, keys))
+    short = (side.join(long_keys, keys, "anti") for side in (left, right))
+    long = (materialize(side.join(long_keys, keys, "semi").distinct()) for side in (left, right))
+    return _pairs_by_comparing(*short, keys).unionByName(_pairs_by_numbering(*long, keys))
 
 
 def _pairs_by_comparing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -84,7 +83,7 @@ def _pairs_by_comparing(left: DataFrame, right: DataFrame, keys: list[str]) -> D
 
 
 def _pairs_by_numbering(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Two periods overlap exactly if one holds the other's start, so the work follows the output."""
+    """Periods overlap exactly if one holds the other's start, so the work follows the output."""
     right_later = _holding_starts(left, "__left", right, "__right", keys)
     left_later = _holding_starts(right, "__right", left, "__left", keys)
     return right_later.unionByName(left_later.where(F.col("__left")[FROM] > F.col("__right")[FROM]))
@@ -100,19 +99,16 @@ def _holding_starts(
         return number_points(distinct, timeline)
 
     starts = others.select(*keys, F.col(FROM).alias(AT), F.lit(True).alias(IS_POINT))
-    edges = edges_of(holders, keys, IS_POINT, F.lit(False), F.lit(False))
+    edges = edges_of(holders, keys).select(*keys, AT, F.lit(False).alias(IS_POINT))
     numbered = materialize(along_time(edges.unionByName(starts), keys, AT, number))
 
-    last, chunk = F.col(STOP) - 1, F.col("__chunk")
-    covering = (
-        with_covered_numbers(holders, numbered, keys)
-        .withColumn("__chunk", F.explode(F.sequence(FIRST, last, F.lit(_NUMBERS_PER_CHUNK))))
-        .repartition(*keys, FROM, UNTIL, VALUES, chunk)
-        .withColumn(NUMBER, F.explode(F.sequence(chunk, F.least(chunk + _NUMBERS_PER_CHUNK - 1, last))))
-    )
+    ranges = with_covered_numbers(holders, numbered, keys)
+    covering = expand_range(ranges, NUMBER, F.col(FIRST), F.col(STOP))
     covered = others.join(numbered.withColumnRenamed(AT, FROM), [*keys, FROM])
     on = [*keys, NUMBER]
-    return _packed(covering, holder_name, on).join(_packed(covered, other_name, on), on).drop(NUMBER)
+    # Spark estimates the ranges at their size before expansion, so it must not broadcast them.
+    expanded = _packed(covering, holder_name, on).hint("merge")
+    return expanded.join(_packed(covered, other_name, on), on).drop(NUMBER)
 
 
 def _packed(periods: DataFrame, name: str, kept: Sequence[str]) -> DataFrame:

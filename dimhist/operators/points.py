@@ -25,6 +25,8 @@ VALUES = "__values"
 AT = "__at"
 IS_POINT = "__is_point"
 NUMBER = "__number"
+# Edges: whether a period starts (1) or ends (-1) at an instant.
+SIGN = "__sign"
 # The points in a period are those numbered from FIRST up to, not including, STOP.
 FIRST = "__first"
 STOP = "__stop"
@@ -40,17 +42,17 @@ def periods_of(dimension: DataFrame, layout: Layout, values: Column) -> DataFram
     )
 
 
-def edges_of(periods: DataFrame, keys: Sequence[str], name: str, at_start: Column, at_end: Column) -> DataFrame:
-    """Two rows per period, one ``AT`` its start and one at its end, each with a column ``name``."""
-    start = F.struct(F.col(FROM).alias(AT), at_start.alias(name))
-    end = F.struct(F.col(UNTIL).alias(AT), at_end.alias(name))
-    return periods.select(*keys, F.inline(F.array(start, end)))
+def edges_of(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two rows per period: one ``AT`` its start, with ``SIGN`` 1, and one at its end, with -1."""
+    edges = F.stack(F.lit(2), FROM, F.lit(1), UNTIL, F.lit(-1))
+    return periods.select(*keys, edges.alias(AT, SIGN))
 
 
 def number_points(instants: DataFrame, timeline: Timeline) -> DataFrame:
     """Add ``NUMBER`` to distinct instants, leaving out those before their key's first point."""
     numbered = timeline.look(instants, {NUMBER: sum_before(F.col(IS_POINT).cast("long"))})
-    return numbered.where(F.col(IS_POINT) | (F.col(NUMBER) > 0)).select(*timeline.keys, AT, IS_POINT, NUMBER)
+    from_first_point = numbered.where(F.col(IS_POINT) | (F.col(NUMBER) > 0))
+    return from_first_point.select(*timeline.keys, AT, IS_POINT, NUMBER)
 
 
 def with_covered_numbers(periods: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:

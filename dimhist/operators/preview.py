@@ -58,7 +58,7 @@ def keys_missing_from(target: DataFrame, source: DataFrame, layout: Layout) -> D
 
 
 def _changed_keys(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Keys with the tracked values of their current version and of their winner, if these differ."""
+    """Keys with the tracked values of their current version and their winner, if these differ."""
     check_schemas(target, source, spec)
     tracked = F.struct(*spec.tracked)
     old = current_versions(target, spec).select(*spec.keys, tracked.alias("__old"))

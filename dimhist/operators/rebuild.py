@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhist.columns import among, type_of, without
 from dimhist.functions.periods import is_proper, mark_endless_open, with_real_ends
-from dimhist.functions.times import convert_time
+from dimhist.functions.times import convert
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, following, look_in_order, previous
 from dimhist.sources.scratch import materialize
@@ -19,16 +19,16 @@ from dimhist.spec import Layout, MergeSpec
 def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataFrame:
     """The history of rows that carry their own time in the column ``spec.start``.
 
-    Of a key's rows at one time the latest by ``spec.order_by`` counts, a column that is not kept.
-    A version starts whenever a tracked column changes, and lasts until the next one.
+    Of a key's rows at one time the latest by ``spec.order_by`` counts. A version starts whenever
+    a tracked column changes, and lasts until the next one.
     """
-    columns = without(observations.columns, [*spec.validity, *spec.ordering])
+    columns = without(observations.columns, spec.validity)
     tracked = F.struct(*spec.tracked)
 
     def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
         counted = latest_per_key(rows, [*spec.keys, spec.start], spec.ordering)
         compared = timeline.look(counted, {"__before": previous(tracked)})
-        changes = compared.where(~tracked.eqNullSafe(F.col("__before")))
+        changes = compared.where(~tracked.eqNullSafe(F.col("__before"))).drop("__before")
         return timeline.look(changes, {spec.end: following(F.col(spec.start))})
 
     history = along_time(observations, spec.keys, spec.start, versions)
@@ -41,16 +41,17 @@ def history_from_extracts(extracts: DataFrame, spec: MergeSpec, time: str) -> Da
     The result is that of merging the extracts in order while closing missing keys: a row holds
     until the next extract, and rows that follow each other unchanged make one version.
     """
-    columns = without(extracts.columns, [time, *spec.validity, *spec.ordering])
-    rows = extracts.select(*columns, *spec.ordering, F.col(time).alias(spec.start))
-    times = rows.select(spec.start).distinct()
+    columns = without(extracts.columns, [time, *spec.validity])
+    listed = extracts.select(*columns, F.col(time).alias(spec.start))
+    times = listed.select(spec.start).distinct()
     calendar = look_in_order(times, [spec.start], {spec.end: following(F.col(spec.start))})
+    periods = listed.join(materialize(calendar), spec.start)
 
     def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        periods = latest_per_key(rows, [*spec.keys, spec.start], spec.ordering)
-        return _join_neighbours(periods, timeline, spec, spec.tracked)
+        counted = latest_per_key(rows, [*spec.keys, spec.start], spec.ordering)
+        return _join_neighbours(counted, timeline, spec, spec.tracked)
 
-    history = along_time(rows.join(materialize(calendar), spec.start), spec.keys, spec.start, versions)
+    history = along_time(periods, spec.keys, spec.start, versions)
     return mark_endless_open(history, spec).select(*columns, *spec.validity)
 
 
@@ -62,7 +63,7 @@ def splice(dimension: DataFrame, corrections: DataFrame, layout: Layout, time: s
     end decide. Rows without a time are left out, and equal neighbours become one version.
     """
     attributes = layout.attributes(dimension)
-    start = convert_time(F.col(time), type_of(corrections, time), type_of(dimension, layout.start))
+    start = convert(F.col(time), type_of(corrections, time), type_of(dimension, layout.start))
     corrected = corrections.select(
         *layout.keys,
         *among(attributes, corrections.columns),
@@ -100,7 +101,8 @@ def _join_neighbours(
     values = F.struct(*compared).alias("values")
     at_start = F.struct(F.col(layout.start).alias("time"), values)
     at_end = F.struct(F.col(layout.end).alias("time"), values)
-    neighbours = timeline.look(periods, {"__before": previous(at_end), "__after": following(at_start)})
+    both_sides = {"__before": previous(at_end), "__after": following(at_start)}
+    neighbours = timeline.look(periods, both_sides)
     is_first = ~at_start.eqNullSafe(F.col("__before"))
     is_last = ~at_end.eqNullSafe(F.col("__after"))
     outer = neighbours.select(*periods.columns, is_first.alias("__first"), is_last.alias("__last"))

@@ -3,25 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampNTZType
 
 from dimhist.functions.changes import value_pairs
-from dimhist.functions.periods import end_micros
 from dimhist.functions.text import or_unknown
-from dimhist.functions.times import (
-    MICROS_PER_DAY,
-    from_micros,
-    micros_of,
-    month_of,
-    months_from,
-    to_micros,
-)
+from dimhist.functions.times import MICROS_PER_DAY, micros_of
 from dimhist.operators.latest import latest_per_key
-from dimhist.operators.rebuild import end_at_next_start
 from dimhist.operators.timeline import Timeline, along_time, look_in_order, previous, sum_before
 from dimhist.spec import Layout
 
@@ -94,54 +83,12 @@ def attribute_changes(dimension: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def monthly_members(
-    dimension: DataFrame, layout: Layout, by: str, first_month: date, last_month: date
-) -> DataFrame:
-    """The number of keys, ``members``, per value of ``by`` at the start of each month, ``as_of``."""
-    start, end = micros_of(dimension, layout.start), end_micros(dimension, layout)
-    month_start = to_micros(F.col("as_of"), DateType())
-    covering = dimension.withColumn("as_of", _each_month(start, end, first_month, last_month))
-    covering = covering.where(start <= month_start).select(*layout.keys, "as_of", layout.start, by)
-    in_effect = latest_per_key(covering, [*layout.keys, "as_of"], [layout.start])
-    return in_effect.groupBy("as_of", or_unknown(by).alias(by)).agg(F.count("*").alias("members"))
-
-
-def monthly_weighted_time(
-    dimension: DataFrame, layout: Layout, weight: str, by: str, first_month: date, last_month: date
-) -> DataFrame:
-    """Per ``month_start`` and value of ``by``: ``weighted_days`` and the number of ``members``.
-
-    ``weighted_days`` sums ``weight`` times the days that each version lasts within the month. A
-    version ends when its key's next one starts at the latest, so no time counts twice.
-    """
-
-    def without_overlaps(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        ranked = rows.withColumn("__endless", F.isnull(layout.end))
-        counted = latest_per_key(ranked, [*layout.keys, layout.start], [weight, by, "__endless"])
-        return end_at_next_start(counted, timeline, layout)
-
-    dated = dimension.where(F.isnotnull(layout.start)).select(*layout.keys, layout.start, layout.end, weight, by)
-    versions = along_time(dated, layout.keys, layout.start, without_overlaps)
-
-    start, end = micros_of(versions, layout.start), end_micros(versions, layout)
-    month = F.col("month_start")
-    month_start, month_end = (to_micros(day, DateType()) for day in (month, F.add_months(month, 1)))
-    # Whole microseconds add up exactly, so the sum does not depend on the order of the rows.
-    micros = (F.least(end, month_end) - F.greatest(start, month_start)).cast("decimal(14,0)")
-    return (
-        versions.withColumn("month_start", _each_month(start, end, first_month, last_month))
-        .groupBy("month_start", or_unknown(by).alias(by), *layout.keys)
-        .agg(F.sum(micros * F.zeroifnull(weight)).alias("__weighted"))
-        .groupBy("month_start", by)
-        .agg(
-            (F.sum("__weighted").cast("double") / MICROS_PER_DAY).alias("weighted_days"),
-            F.count("*").alias("members"),
-        )
-    )
-
-
 def lifetime_quantiles(
-    dimension: DataFrame, layout: Layout, by: str, quantiles: Mapping[str, float], accuracy: int = 1000
+    dimension: DataFrame,
+    layout: Layout,
+    by: str,
+    quantiles: Mapping[str, float],
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Per value of ``by``: the number of closed ``versions`` and quantiles of their days of life.
 
@@ -164,42 +111,39 @@ def run_activity(
     ``usual_changed`` is the median of ``changed_keys`` over the ``compared_runs`` runs before,
     and a run is ``unusual`` if it changed more than ``factor`` times as many keys.
     """
-    starts = dimension.where(F.isnotnull(layout.start)).select(*layout.keys, F.col(layout.start).alias("run_at"))
+    dated = dimension.where(F.isnotnull(layout.start))
+    starts = dated.select(*layout.keys, F.col(layout.start).alias("run_at"))
     touched = starts.distinct().select("run_at", F.lit(False).alias("is_new"))
     added = starts.groupBy(*layout.keys).agg(F.min("run_at").alias("run_at"))
-    new_keys = F.count_if("is_new")
+    new_keys, touched_keys = F.count_if("is_new"), F.count_if(~F.col("is_new"))
     runs = (
         touched.union(added.select("run_at", F.lit(True)))
         .groupBy("run_at")
-        .agg(new_keys.alias("new_keys"), (F.count_if(~F.col("is_new")) - new_keys).alias("changed_keys"))
+        .agg(new_keys.alias("new_keys"), (touched_keys - new_keys).alias("changed_keys"))
     )
     runs = _with_trailing_median(runs, "run_at", "changed_keys", compared_runs, "usual_changed")
     unusual = F.col("changed_keys") > factor * F.col("usual_changed")
     return runs.withColumn("unusual", F.coalesce(unusual, F.lit(False)))
 
 
-def _with_trailing_median(rows: DataFrame, order: str, value: str, size: int, name: str) -> DataFrame:
+def _with_trailing_median(
+    rows: DataFrame, order: str, value: str, size: int, name: str
+) -> DataFrame:
     """Add the median of ``value`` over the ``size`` rows before each row.
 
     Nothing bounds the number of rows, so they are handled in blocks, each of which also gets the
     last rows of the block before it.
     """
-    block_size = max(size, _RUNS_PER_BLOCK)
-    position = F.col("__position")
-    own_block, reached_block = (F.floor(place / block_size) for place in (position, position + size))
-    numbered = look_in_order(rows, [order], {"__position": sum_before(F.lit(1))})
-    blocks = numbered.withColumn("__block", F.explode(F.sequence(own_block, reached_block)))
+    position, block_size = F.col("__position"), max(size, _RUNS_PER_BLOCK)
+    own_block = F.floor(position / block_size)
+    reached_block = F.floor((position + size) / block_size)
     trailing = Window.partitionBy("__block").orderBy(position).rowsBetween(-size, -1)
-    values = blocks.withColumn("__values", F.array_sort(F.collect_list(value).over(trailing)))
     count = F.size("__values")
     low, high = (F.get("__values", (index / 2).cast("int")) for index in (count - 1, count))
-    return values.where(F.col("__block") == own_block).select(*rows.columns, ((low + high) / 2).alias(name))
-
-
-def _each_month(start: Column, end: Column, first_month: date, last_month: date) -> Column:
-    """Generate those of the given months that share time with a period given in microseconds."""
-    first, last = (month_of(F.lit(month)) for month in (first_month, last_month))
-    since = F.greatest(start, to_micros(first, DateType()))
-    until = F.least(end, to_micros(F.add_months(last, 1), DateType()))
-    months = months_from(*(month_of(from_micros(edge, TimestampNTZType())) for edge in (since, until - 1)))
-    return F.explode(F.when(start.isNotNull() & (since < until), months))
+    return (
+        look_in_order(rows, [order], {"__position": sum_before(F.lit(1))})
+        .withColumn("__block", F.explode(F.sequence(own_block, reached_block)))
+        .withColumn("__values", F.sort_array(F.collect_list(value).over(trailing)))
+        .where(F.col("__block") == own_block)
+        .select(*rows.columns, ((low + high) / 2).alias(name))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from dimhist.columns import require_columns, type_of
 from dimhist.functions.changes import any_null
-from dimhist.functions.times import TIME_TYPES, convert_time, parse_strict_time
+from dimhist.functions.times import TIME_TYPES, convert, parse_strict_time
 
 REJECT_REASON = "reject_reason"
 
@@ -41,6 +41,8 @@ def _conversions(delivery: DataFrame, schema: StructType) -> dict[str, Column]:
             continue
         if isinstance(given, StringType) and wanted.typeName().startswith("timestamp"):
             value, given = parse_strict_time(value), TimestampNTZType()
-        between_times = isinstance(given, TIME_TYPES) and isinstance(wanted, TIME_TYPES)
-        conversions[column.name] = convert_time(value, given, wanted) if between_times else value.try_cast(wanted)
+        if isinstance(given, TIME_TYPES) and isinstance(wanted, TIME_TYPES):
+            conversions[column.name] = convert(value, given, wanted)
+        else:
+            conversions[column.name] = value.try_cast(wanted)
     return conversions

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimhist.functions.times import micros_of
-from dimhist.operators.hot_keys import HotKeys, find_hot_keys, hot_key_rows
+from dimhist.operators.hot_keys import HotKeys, find_hot_keys
+from dimhist.settings import HOT_KEY_ROWS
 from dimhist.sources.scratch import materialize
 
 # Hot rows are cut into slices of the hot key threshold, but into no fewer or more than these.
@@ -87,7 +88,7 @@ def sum_before(value: Column) -> Look:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in order of ``time``, null first, sliced at ``cuts`` if there are any."""
+    """The rows of each key in order of ``time``, null first, and sliced at any ``cuts``."""
 
     keys: Sequence[str]
     time: str
@@ -96,14 +97,17 @@ class Timeline:
     @classmethod
     def sliced(cls, heavy: DataFrame, hot: HotKeys, time: str) -> Timeline:
         """A timeline for the rows of hot keys, cut at quantiles of their times."""
-        slices = min(max(hot.rows // hot_key_rows(heavy.sparkSession), MIN_SLICES), MAX_SLICES)
-        share = min(1.0, slices * _SIGHTINGS_PER_SLICE / hot.rows)
+        wanted = hot.hot_rows // HOT_KEY_ROWS.of(heavy.sparkSession)
+        slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
+        share = min(1.0, slices * _SIGHTINGS_PER_SLICE / hot.hot_rows)
         times = heavy.select(micros_of(heavy, time).alias("time")).sample(share, seed=0)
         quantiles = [number / slices for number in range(1, slices)]
         cuts = times.approxQuantile("time", quantiles, relativeError=0.25 / slices)
         return cls(hot.keys, time, sorted(set(cuts)))
 
-    def look(self, rows: DataFrame, looks: Mapping[str, Look], within: Sequence[str] = ()) -> DataFrame:
+    def look(
+        self, rows: DataFrame, looks: Mapping[str, Look], within: Sequence[str] = ()
+    ) -> DataFrame:
         """Add one column per look. ``within`` divides each key into groups that are ordered apart.
 
         A group must have at most one row per time: reduce ties with an aggregation first.
@@ -112,7 +116,8 @@ class Timeline:
         if self.cuts:
             return _look_across_slices(self._with_slice(rows), group, [self.time], looks)
         window = Window.partitionBy(*group).orderBy(self.time)
-        return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
+        results = {name: look.over(look.value, window) for name, look in looks.items()}
+        return rows.withColumns(results)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         position = F.coalesce(micros_of(rows, self.time).cast("double"), F.lit(-inf))

@@ -9,21 +9,25 @@ from pyspark.sql.types import DataType, TimestampNTZType
 from dimhist.columns import type_of
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open, open_end, real_end
-from dimhist.functions.times import Time, convert_time, month_of, time_literal
+from dimhist.functions.times import Time, convert, month_of, time_literal
 from dimhist.operators.merge import Effect
 from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout, MergeSpec
 
 
-def convert_layout(dimension: DataFrame, old: Layout, new: Layout, time_type: DataType) -> DataFrame:
+def convert_layout(
+    dimension: DataFrame, old: Layout, new: Layout, time_type: DataType
+) -> DataFrame:
     """The dimension with the validity names and the open end of ``new``, and times of a new type.
 
     The flag decides which rows are open. All others keep their end and get a false flag.
     """
-    names = dict(zip(old.validity, new.validity, strict=True))
-    renamed = dimension.select(*old.keys, *old.attributes(dimension), *(F.col(a).alias(b) for a, b in names.items()))
-    retyped = renamed.withColumns(
-        {name: convert_time(F.col(name), type_of(renamed, name), time_type) for name in (new.start, new.end)}
+    retyped = dimension.select(
+        *old.keys,
+        *old.attributes(dimension),
+        convert(F.col(old.start), type_of(dimension, old.start), time_type).alias(new.start),
+        convert(F.col(old.end), type_of(dimension, old.end), time_type).alias(new.end),
+        F.col(old.flag).alias(new.flag),
     )
     end = F.when(is_open(new), open_end(retyped, new)).otherwise(F.col(new.end))
     return retyped.withColumns({new.end: end, new.flag: is_open(new)})
@@ -72,7 +76,7 @@ def archive_month(dimension: DataFrame, layout: Layout, closed_before: Time) ->
     """The month in which a row ended if it was closed before ``closed_before``; else null."""
     end, end_type = F.col(layout.end), type_of(dimension, layout.end)
     long_closed = ~F.col(layout.flag) & (end < time_literal(closed_before, end_type))
-    return F.when(long_closed, month_of(convert_time(end, end_type, TimestampNTZType())))
+    return F.when(long_closed, month_of(convert(end, end_type, TimestampNTZType())))
 
 
 def placeholder_versions(
@@ -83,10 +87,11 @@ def placeholder_versions(
     It starts at the key's earliest ``time``, so that all its facts find it, or at ``run_time``.
     """
     keys, start_type = list(layout.keys), type_of(dimension, layout.start)
-    earliest = convert_time(F.min(time), type_of(facts, time), start_type)
+    earliest = convert(F.min(time), type_of(facts, time), start_type)
     start = F.coalesce(earliest, time_literal(run_time, start_type)).alias(layout.start)
     seen = facts.where(~any_null(keys)).groupBy(*keys).agg(start)
     unknown = seen.join(dimension.select(*keys).distinct(), keys, "anti")
     nulls = {name: F.lit(None) for name in layout.attributes(dimension)}
-    filled = unknown.withColumns({**nulls, layout.end: open_end(dimension, layout), layout.flag: F.lit(True)})
-    return filled.select(*(F.col(column.name).cast(column.dataType) for column in dimension.schema))
+    still_open = {layout.end: open_end(dimension, layout), layout.flag: F.lit(True)}
+    typed = (F.col(column.name).cast(column.dataType) for column in dimension.schema)
+    return unknown.withColumns({**nulls, **still_open}).select(*typed)

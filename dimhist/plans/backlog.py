@@ -5,12 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import require_columns, type_of
+from dimhist.columns import parse_names, require_columns, type_of
 from dimhist.errors import InputError
 from dimhist.functions.times import micros_of, time_literal, time_of_micros
-from dimhist.plans.merge import LAST_RUN_MARK, Merge, MergeResult, PreparedMerge, reporting_errors
+from dimhist.operators.catch_up import merge_batches
+from dimhist.plans.merge import Merge, PreparedMerge, reporting_errors, split_present
+from dimhist.plans.runs import MergeResult, check_run_time, feed_mark, run_marks
+from dimhist.sources.scratch import scratch_scope
 from dimhist.sources.table import Snapshot, Table
 from dimhist.spec import MergeSpec
 
@@ -42,24 +46,33 @@ class Backlog:
     batch_column: str
 
     def run(self, retries: int = 3) -> list[MergeResult]:
-        """Stage, merge and commit every pending batch."""
+        """Stage, merge and commit every pending batch, publishing one snapshot for each."""
         with reporting_errors(self.target.name):
             return [self.prepare(batch).commit(retries) for batch in self.pending()]
 
+    def run_at_once(self) -> None:
+        """Reach the same rows as ``run`` in one pass and one commit, without staging."""
+        with reporting_errors(self.target.name), scratch_scope(self.target.spark):
+            snapshot = self.target.snapshot()
+            feed = self._rows_after(snapshot)
+            if feed.isEmpty():
+                return
+            present, history = split_present(snapshot, self.spec)
+            merged = merge_batches(self.target.read(present), feed, self.spec, self.batch_column)
+            run_time = micros_of(feed, self.batch_column)
+            first, last = map(time_of_micros, feed.agg(F.min(run_time), F.max(run_time)).first())
+            check_run_time(snapshot, self.spec, first, self.feed.name)
+            self.target.draft(history, merged).commit(run_marks(last, self.feed.name))
+
     def pending(self) -> list[Batch]:
         """The batches after the last committed one, oldest first.
 
         They are written to one folder each in a single scan of the feed, however many there are.
         """
-        feed, columns = self.feed.read(), self.staging.read().columns
-        require_columns(feed, [*columns, self.batch_column], "feed")
-        if merged_through := self.target.snapshot().marks.get(self._mark):
-            last_merged = time_literal(merged_through, type_of(feed, self.batch_column))
-            feed = feed.where(F.col(self.batch_column) > last_merged)
-
+        feed = self._rows_after(self.target.snapshot())
         label = F.coalesce(micros_of(feed, self.batch_column).cast("string"), F.lit(_UNDATED))
         blank = self.staging.snapshot().emptied(partition_by=_BATCH)
-        draft = self.staging.draft(blank, feed.select(*columns, label.alias(_BATCH)))
+        draft = self.staging.draft(blank, feed.select(*blank.schema.names, label.alias(_BATCH)))
         labels = draft.content.partitions
         if not labels or _UNDATED in labels:
             draft.discard()
@@ -73,9 +86,16 @@ class Backlog:
     def prepare(self, batch: Batch) -> PreparedMerge:
         """Replace the staging table's rows by ``batch`` and write its merge, without committing."""
         staged = self.staging.commit(replace(batch.content, version=self.staging.version()))
-        progress = {self._mark: batch.run_at.isoformat()}
-        return Merge(self.staging.read(staged), self.target, self.spec, batch.run_at, progress).prepare()
-
-    @property
-    def _mark(self) -> str:
-        return f"{LAST_RUN_MARK}:{self.feed.name}"
+        source = self.staging.read(staged)
+        return Merge(source, self.target, self.spec, batch.run_at, feed=self.feed.name).prepare()
+
+    def _rows_after(self, snapshot: Snapshot) -> DataFrame:
+        """The feed's rows that ``snapshot`` of the target has not seen."""
+        feed = self.feed.read()
+        columns = parse_names([*self.staging.read().columns, self.batch_column])
+        require_columns(feed, columns, "feed")
+        if merged_through := snapshot.marks.get(feed_mark(self.feed.name)):
+            last_merged = time_literal(merged_through, type_of(feed, self.batch_column))
+            run_time = F.col(self.batch_column)
+            feed = feed.where((run_time > last_merged) | run_time.isNull())
+        return feed.select(*columns)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, fields
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dimhist.errors import CommitConflict, InputError, MergeError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import Time, parse_time
-from dimhist.operators.checks import check_schemas, check_source_keys
+from dimhist.operators.checks import check_layout
+from dimhist.operators.hot_keys import HotKeys, find_hot_keys
 from dimhist.operators.merge import (
     ACTION,
     EFFECT,
@@ -25,91 +26,116 @@ from dimhist.operators.merge import (
     merge_effects,
     resulting_rows,
 )
-from dimhist.sources.table import Draft, Notes, Snapshot, Table, Warehouse
+from dimhist.parallel import run_together
+from dimhist.plans.runs import MergeCounts, MergeResult, check_run_time, run_marks
+from dimhist.sources.table import Draft, Snapshot, Table, Warehouse
 from dimhist.spec import Layout, MergeSpec
 
 logger = logging.getLogger(__name__)
 
-# The run time of a table's last merge. Other marks that hold run times start with this name.
-LAST_RUN_MARK = "last_run_at"
-
-_SUMMARY = "merge"
 _OPEN_PARTITIONS = {"true"}
+# Notes the key columns under which a merge found no hot key. Merges never make one.
+_EVEN_KEYS = "evenly_spread_keys"
 
 
-@dataclass(frozen=True)
-class MergeCounts:
-    """What one merge found and did. The last two count the dimension's rows after it."""
-
-    source_rows: int
-    new_keys: int
-    changed_keys: int
-    unchanged_keys: int
-    closed_rows: int
-    inserted_rows: int
-    refreshed_rows: int
-    open_rows: int
-    total_rows: int
+def merge_tables(
+    warehouse: Warehouse,
+    source: str,
+    target: str,
+    spec: MergeSpec,
+    run_time: Time | None = None,
+    *,
+    max_closed_share: float = 1.0,
+    retries: int = 3,
+) -> MergeResult:
+    """Merge the table ``source`` into the dimension ``target``.
 
+    Versions close and open at ``run_time``, by default the time of this call. For the last two
+    arguments see ``Merge`` and ``PreparedMerge.commit``.
 
-@dataclass(frozen=True)
-class MergeResult:
-    """A committed merge: ``version`` is the snapshot of ``target`` that it published."""
+    Raises:
+        MergeError: The merge was refused or failed. The target is as it was.
+    """
+    with reporting_errors(target):
+        merge = Merge(
+            warehouse.table(source).read(),
+            warehouse.table(target),
+            spec,
+            datetime.now(UTC) if run_time is None else run_time,
+            max_closed_share=max_closed_share,
+        )
+        return merge.prepare().commit(retries)
 
-    target: str
-    version: int
-    run_at: datetime
-    attempts: int
-    counts: MergeCounts
 
-    @classmethod
-    def of(cls, target: Table, snapshot: Snapshot) -> MergeResult:
-        """The merge that published ``snapshot``, read from its summary."""
-        summary = snapshot.summary[_SUMMARY]
-        run_at, counts = parse_time(summary["run_at"]), MergeCounts(**summary["counts"])
-        return cls(target.name, snapshot.version, run_at, summary["attempts"], counts)
+def merge_many(
+    warehouse: Warehouse, merges: Iterable[tuple[str, str, MergeSpec, Time]]
+) -> list[MergeResult]:
+    """Run merges, each given as source, target, rules and run time, side by side.
 
-    @property
-    def status(self) -> str:
-        """The line that reports success."""
-        return f"SCD Type 2 merge completed for target table: {self.target}"
+    Raises:
+        MergeError: One failed. Its target is as it was; the others have been committed.
+    """
+    tasks = (partial(merge_tables, warehouse, *merge) for merge in merges)
+    return run_together(warehouse.spark, tasks)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """A source batch on its way into a stored dimension. ``marks`` are committed with its rows."""
+    """A source batch on its way into a stored dimension.
+
+    Attributes:
+        feed: The feed that the batch is from. The target remembers its last batch of each feed.
+        max_closed_share: Refuse the merge if it would close more than this share of the open
+            rows, as an extract that was cut short or a source that changed its format would.
+    """
 
     source: DataFrame
     target: Table
     spec: MergeSpec
     run_time: Time
-    marks: Notes = field(default_factory=dict)
+    feed: str | None = None
+    max_closed_share: float = 1.0
 
     def prepare(self, attempt: int = 1) -> PreparedMerge:
         """Check the inputs, merge against the latest snapshot and write the result aside."""
-        spec = self.spec
+        spec, run_at = self.spec, parse_time(self.run_time)
         snapshot = self.target.snapshot()
-        _check_run_time(snapshot, spec, parse_time(self.run_time))
+        check_run_time(snapshot, spec, run_at, self.feed)
         present, history = split_present(snapshot, spec)
         rows = self.target.read(present)
-        check_schemas(rows, self.source, spec)
-        check_source_keys(self.source, spec)
+        check_layout(rows, spec)
+        hot = self._hot_keys(snapshot, rows)
 
-        effects = merge_effects(rows, self.source, spec, self.run_time)
-        effects = effects.unionByName(rows.where(~is_open(spec)), allowMissingColumns=True)
-        counts = Observation()
-        counted = effects.observe(counts, *_count_columns(self._count_history(history)))
+        effects = merge_effects(rows, self.source, spec, run_at, hot)
+        if history.is_blank:
+            effects = effects.unionByName(rows.where(~is_open(spec)), allowMissingColumns=True)
+        observed = Observation()
+        counted = effects.observe(observed, *_count_columns(self._count_history(history)))
         draft = self.target.draft(history, resulting_rows(counted))
-        return PreparedMerge(self, draft, MergeCounts(**counts.get), attempt)
+
+        counts = MergeCounts(**observed.get)
+        if counts.closed_rows > self.max_closed_share * counts.open_rows_before:
+            draft.discard()
+            closing = f"{counts.closed_rows} of {counts.open_rows_before} open rows"
+            raise InputError(f"it would close {closing}, more than {self.max_closed_share:.1%}")
+        result = MergeResult(self.target.name, snapshot.version + 1, run_at, attempt, counts)
+        return PreparedMerge(self, draft, result, bool(hot))
+
+    def _hot_keys(self, snapshot: Snapshot, rows: DataFrame) -> HotKeys:
+        last = MergeResult.of(self.target, snapshot)
+        if last and snapshot.summary.get(_EVEN_KEYS) == list(self.spec.keys):
+            return HotKeys(self.spec.keys, last.counts.open_rows)
+        if snapshot.is_blank:
+            return HotKeys(self.spec.keys, 0)
+        return find_hot_keys(rows.where(is_open(self.spec)), self.spec.keys)
 
     def _count_history(self, history: Snapshot) -> int:
-        """The number of rows that the merge leaves alone, from the last merge's counts if it can."""
+        """The number of rows that the merge leaves alone, from the last merge if that tells it."""
         if history.is_blank:
             return 0
-        if _SUMMARY not in history.summary:
-            return self.target.read(history).count()
-        last = MergeResult.of(self.target, history).counts
-        return last.total_rows - last.open_rows
+        if last := MergeResult.of(self.target, history):
+            return last.counts.total_rows - last.counts.open_rows
+        return self.target.read(history).count()
 
 
 @dataclass(frozen=True)
@@ -118,8 +144,8 @@ class PreparedMerge:
 
     merge: Merge
     draft: Draft
-    counts: MergeCounts
-    attempt: int
+    result: MergeResult
+    has_hot_keys: bool
 
     def commit(self, retries: int = 0) -> MergeResult:
         """Publish closed and inserted rows in one step, and log the status line.
@@ -127,36 +153,17 @@ class PreparedMerge:
         If another writer has committed in the meantime, the merge is redone on that writer's
         result. ``CommitConflict`` is raised once the ``retries`` are used up.
         """
-        run_at = parse_time(self.merge.run_time).isoformat()
-        summary = {"run_at": run_at, "attempts": self.attempt, "counts": asdict(self.counts)}
+        marks = run_marks(self.result.run_at, self.merge.feed)
+        even_keys = [] if self.has_hot_keys else list(self.merge.spec.keys)
         try:
-            snapshot = self.draft.commit({**self.merge.marks, LAST_RUN_MARK: run_at}, {_SUMMARY: summary})
+            self.draft.commit(marks, {**self.result.as_summary(), _EVEN_KEYS: even_keys})
         except CommitConflict as conflict:
             if retries <= 0:
                 raise
             logger.warning("Merging again: %s", conflict)
-            return self.merge.prepare(self.attempt + 1).commit(retries - 1)
-        result = MergeResult.of(self.merge.target, snapshot)
-        logger.info("%s", result.status)
-        return result
-
-
-def merge_tables(
-    warehouse: Warehouse,
-    source: str,
-    target: str,
-    spec: MergeSpec,
-    run_time: Time,
-    retries: int = 3,
-) -> MergeResult:
-    """Merge the table ``source`` into the dimension ``target`` as of ``run_time``.
-
-    Raises:
-        MergeError: The merge was refused or failed. The target is as it was.
-    """
-    with reporting_errors(target):
-        merge = Merge(warehouse.table(source).read(), warehouse.table(target), spec, run_time)
-        return merge.prepare().commit(retries)
+            return self.merge.prepare(self.result.attempts + 1).commit(retries - 1)
+        logger.info("%s", self.result.status)
+        return self.result
 
 
 def split_present(snapshot: Snapshot, layout: Layout) -> tuple[Snapshot, Snapshot]:
@@ -181,46 +188,6 @@ def reporting_errors(target: str) -> Iterator[None]:
         raise error from cause
 
 
-def past_merges(target: Table) -> list[MergeResult]:
-    """Every merge that was committed to ``target``, oldest first."""
-    merged = (snapshot for snapshot in target.history() if _SUMMARY in snapshot.summary)
-    return [MergeResult.of(target, snapshot) for snapshot in merged]
-
-
-def merge_log(spark: SparkSession, results: Sequence[MergeResult]) -> DataFrame:
-    """One row per merge, with the fields of its result, its status line and its counts."""
-    columns = {
-        "target": pa.array([result.target for result in results], pa.string()),
-        "version": pa.array([result.version for result in results], pa.int64()),
-        "run_at": pa.array([result.run_at.isoformat() for result in results], pa.string()),
-        "attempts": pa.array([result.attempts for result in results], pa.int32()),
-        "status": pa.array([result.status for result in results], pa.string()),
-    }
-    for count in fields(MergeCounts):
-        values = [getattr(result.counts, count.name) for result in results]
-        columns[count.name] = pa.array(values, pa.int64())
-    log = spark.createDataFrame(pa.table(columns))
-    return log.withColumn("run_at", F.col("run_at").cast("timestamp_ntz"))
-
-
-def rewound_marks(marks: Notes, last_run: Time) -> Notes:
-    """The marks that hold run times, set back to ``last_run`` where they are later."""
-    return {
-        name: min(parse_time(value), parse_time(last_run)).isoformat()
-        for name, value in marks.items()
-        if name.startswith(LAST_RUN_MARK)
-    }
-
-
-def _check_run_time(snapshot: Snapshot, spec: MergeSpec, run_at: datetime) -> None:
-    """Refuse a run time that would make versions end before they start."""
-    last_run = snapshot.marks.get(LAST_RUN_MARK)
-    if last_run and run_at < parse_time(last_run):
-        raise InputError(f"the run time {run_at} lies before that of the last merge, {last_run}")
-    if spec.high_date and run_at >= spec.high_date:
-        raise InputError(f"the run time {run_at} is not before the high date {spec.high_date}")
-
-
 def _count_columns(history_rows: int) -> list[Column]:
     action, effect = F.col(ACTION), F.col(EFFECT)
     return [

@@ -7,6 +7,7 @@ All steps commit against the snapshot they read. If a merge gets in between, the
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,10 @@ from dimhist.operators.checks import check_layout
 from dimhist.operators.integrity import collapse, dropped_by_repair, repair
 from dimhist.operators.rebuild import splice
 from dimhist.operators.upkeep import apply_change_set, archive_month, placeholder_versions, restore
-from dimhist.plans.merge import rewound_marks, split_present
-from dimhist.sources.scratch import materialize
+from dimhist.parallel import run_together
+from dimhist.plans.merge import split_present
+from dimhist.plans.runs import rewound_marks
+from dimhist.sources.scratch import materialize, scratch_scope
 from dimhist.sources.table import Draft, Snapshot, Table
 from dimhist.spec import Layout, MergeSpec
 
@@ -27,7 +30,9 @@ ARCHIVE_MONTH = "archive_month"
 def repair_table(target: Table, quarantine: Table, layout: Layout) -> None:
     """Replace a dimension by its repaired rows, and add the dropped ones to ``quarantine``."""
     snapshot, rows = _pin(target, layout)
-    _move_out(target, snapshot, repair(rows, layout), quarantine, dropped_by_repair(rows, layout))
+    with scratch_scope(target.spark):
+        repaired, dropped = repair(rows, layout), dropped_by_repair(rows, layout)
+        _move_out(target, snapshot, repaired, quarantine, dropped)
 
 
 def archive_closed(live: Table, archive: Table, layout: Layout, closed_before: Time) -> None:
@@ -62,7 +67,8 @@ def splice_table(target: Table, corrections: DataFrame, layout: Layout, time: st
 def replicate(replica: Table, changes: DataFrame, spec: MergeSpec) -> None:
     """Apply a merge's change set to a copy of the dimension, leaving its closed rows alone."""
     present, history = split_present(replica.snapshot(), spec)
-    replica.draft(history, apply_change_set(replica.read(present), changes, spec)).commit()
+    with scratch_scope(replica.spark):
+        replica.draft(history, apply_change_set(replica.read(present), changes, spec)).commit()
 
 
 def add_placeholders(
@@ -70,7 +76,8 @@ def add_placeholders(
 ) -> DataFrame:
     """Append a placeholder version for each key of ``facts`` that has none, and return these."""
     snapshot, rows = _pin(target, layout)
-    extended = target.draft(snapshot, placeholder_versions(rows, facts, layout, time, run_time)).commit()
+    placeholders = placeholder_versions(rows, facts, layout, time, run_time)
+    extended = target.draft(snapshot, placeholders).commit()
     return target.read(extended.added_since(snapshot))
 
 
@@ -109,6 +116,9 @@ def _move_out(
         base = base.emptied(partition_by)
 
     note = {"taken_from": {origin.name: snapshot.version}, "earlier_folders": len(base.folders)}
-    moved = destination.draft(base, leaving).commit(summary=note)
-    remainder = _rewrite(origin, snapshot, staying)
+    addition, remainder = run_together(
+        origin.spark,
+        [partial(destination.draft, base, leaving), partial(_rewrite, origin, snapshot, staying)],
+    )
+    moved = addition.commit(summary=note)
     remainder.commit(summary={"moved_to": {destination.name: moved.version}})

@@ -54,13 +54,15 @@ class OwnFolder(Folder):
     def move_to(self, path: str) -> bool:
         """Rename this folder to ``path`` unless that is taken, and tell whether it was free.
 
-        A rename onto a folder that exists moves this one inside it and leaves the other's files
-        alone. Of several racing writers, therefore, exactly one is not found nested afterwards.
+        A rename onto a folder that exists either fails or moves this one inside it, and leaves
+        the other's files alone. Of several racing writers exactly one sees neither happen.
         """
-        if not self._fs.rename(self._locate(), self._new_path(path)):
-            raise OSError(f"could not rename {self.path} to {path}")
-        self.path = f"{path}/{self.name}"
-        return not self._fs.exists(self._locate())
+        if self._fs.rename(self._locate(), self._new_path(path)):
+            self.path = f"{path}/{self.name}"
+            return not self._fs.exists(self._locate())
+        if self._fs.exists(self._new_path(path)):
+            return False
+        raise OSError(f"could not rename {self.path} to {path}")
 
     def remove(self) -> None:
         """Remove the folder with its content."""

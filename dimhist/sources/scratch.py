@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,17 +16,10 @@ from dimhist.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_folder_by_application: dict[str, OwnFolder] = {}
-
+_PREFIX = "dimhist-"
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the cluster's shared folder, removed when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _folder_by_application:
-        folder = OwnFolder(spark, shared_folder(spark), "dimhist-")
-        folder.remove_at_exit()
-        _folder_by_application[application] = folder
-    return _folder_by_application[application].path_of(f"{purpose}-{uuid4()}")
+_folder_by_application: dict[str, OwnFolder] = {}
+_folder_of_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder. It lasts as long as the enclosing ``scratch_scope``, or
+    without one as long as the Spark application."""
+    folder = _folder_of_scope.get() or _application_folder(spark)
+    return folder.path_of(f"{purpose}-{uuid4()}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, so that long-lived applications pile up nothing."""
+    folder = OwnFolder(spark, shared_folder(spark), _PREFIX)
+    entered = _folder_of_scope.set(folder)
+    try:
+        yield
+    finally:
+        _folder_of_scope.reset(entered)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
@@ -54,3 +69,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _folder_by_application:
+        folder = OwnFolder(spark, shared_folder(spark), _PREFIX)
+        folder.remove_at_exit()
+        _folder_by_application[application] = folder
+    return _folder_by_application[application]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dimhist.operators.affected import split_affected
+from dimhist.sources.scratch import scratch_scope
 from dimhist.sources.table import Draft, Snapshot, Table
 
 
@@ -80,9 +81,12 @@ def start_stream(
     off what is there and ends.
     """
     stream_id: Future[str] = Future()
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda rows, number: handle(Delivery(rows, stream_id.result(), number))
-    )
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(Delivery(rows, stream_id.result(), number))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     stream_id.set_result(query.id)

@@ -13,7 +13,7 @@ from dimhist.columns import require_columns, type_of
 from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
-from dimhist.functions.times import convert_time, micros_of, time_literal, time_of_micros
+from dimhist.functions.times import convert, micros_of, time_literal, time_of_micros
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.sources.table import Draft, Snapshot, Table
@@ -41,34 +41,41 @@ class HistorySink:
     batch_column: str
 
     def __call__(self, delivery: Delivery) -> None:
-        spec, rows = self.spec, delivery.rows
-        required = [*spec.keys, self.batch_column]
+        spec, rows, batch = self.spec, delivery.rows, self.batch_column
+        required = [*spec.keys, batch]
         require_columns(rows, [*required, *spec.tracked, *spec.ordering], "feed")
-        earliest, incomplete = rows.agg(F.min(micros_of(rows, self.batch_column)), F.count_if(any_null(required))).first()
+        overview = rows.agg(F.min(micros_of(rows, batch)), F.count_if(any_null(required)))
+        earliest, incomplete = overview.first()
         if incomplete:
             raise InputError(f"the feed has nulls in {', '.join(required)}")
 
-        winners = latest_per_key(rows, required, spec.ordering)
-        journal = delivery.append(self.journal, winners.withColumnRenamed(self.batch_column, spec.start))
-        evidence = self.journal.read(journal)
+        winners = latest_per_key(rows, required, spec.ordering).withColumnRenamed(batch, spec.start)
+        journal = self.journal.read(delivery.append(self.journal, winners))
         since = datetime.max if earliest is None else time_of_micros(earliest)
-        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, evidence, since))
+        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, journal, since))
 
     def _redo(self, snapshot: Snapshot, journal: DataFrame, since: datetime) -> Draft:
-        spec = self.spec
-        start, end, time_type = F.col(spec.start), F.col(spec.end), type_of(journal, spec.start)
+        """Write anew the versions that were in effect at ``since`` or later."""
         if snapshot.is_blank:
-            kept, versions = snapshot.emptied(_CLOSED_ON), history_from_observations(journal, spec)
-        elif snapshot.partition_by != _CLOSED_ON:
-            raise InputError(f"{self.target.name} has been written by something other than this stream")
-        else:
-            reached = {day for day in snapshot.partitions if day >= since.date().isoformat()}
-            stored, edge = self.target.read(snapshot.only(reached)), time_literal(since, time_type)
-            settled = ~is_open(spec) & (end < edge)
-            # The version in effect just before the edge stands in for all of its key's past.
-            past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
-            evidence = journal.where(start >= edge).unionByName(past, allowMissingColumns=True)
-            kept = snapshot.without(reached)
-            versions = history_from_observations(evidence, spec).unionByName(stored.where(settled))
-        day = convert_time(end, time_type, DateType()).cast("string")
-        return self.target.draft(kept, versions.withColumn(_CLOSED_ON, F.when(is_open(spec), _STILL_OPEN).otherwise(day)))
+            return self._draft(snapshot.emptied(_CLOSED_ON), self._history(journal))
+        if snapshot.partition_by != _CLOSED_ON:
+            raise InputError(f"{self.target.name} has been written by another job than this stream")
+
+        spec = self.spec
+        reached = {day for day in snapshot.partitions if day >= since.date().isoformat()}
+        stored = self.target.read(snapshot.only(reached))
+        start, edge = F.col(spec.start), time_literal(since, type_of(journal, spec.start))
+        settled = ~is_open(spec) & (F.col(spec.end) < edge)
+        # The version in effect just before the edge stands in for all of its key's past.
+        past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
+        evidence = journal.where(start >= edge).unionByName(past, allowMissingColumns=True)
+        versions = self._history(evidence).unionByName(stored.where(settled))
+        return self._draft(snapshot.without(reached), versions)
+
+    def _history(self, evidence: DataFrame) -> DataFrame:
+        return history_from_observations(evidence, self.spec).drop(*self.spec.ordering)
+
+    def _draft(self, kept: Snapshot, versions: DataFrame) -> Draft:
+        end = convert(F.col(self.spec.end), type_of(versions, self.spec.end), DateType())
+        day = F.when(is_open(self.spec), _STILL_OPEN).otherwise(end.cast("string"))
+        return self.target.draft(kept, versions.withColumn(_CLOSED_ON, day))

@@ -37,8 +37,10 @@ class FeedMonitorSink:
         rows = delivery.rows.where(F.isnotnull(self.edit_time))
         hour = hour_of(F.col(self.edit_time)).alias("hour_start")
         is_late = F.col(self.load_time) - F.col(self.edit_time) > F.lit(self.late_after)
-        arrivals = rows.select(hour, F.lit(1).alias("feed_rows"), is_late.cast("int").alias("late_rows"))
-        edits = self._record_new_edits(delivery, rows.drop(self.load_time)).select(hour, F.lit(1).alias("edits"))
+        late_rows = is_late.cast("int").alias("late_rows")
+        arrivals = rows.select(hour, F.lit(1).alias("feed_rows"), late_rows)
+        new_edits = self._record_new_edits(delivery, rows.drop(self.load_time))
+        edits = new_edits.select(hour, F.lit(1).alias("edits"))
         counts = arrivals.unionByName(edits, allowMissingColumns=True)
         delivery.upsert(self.totals, counts, ["hour_start"], _add_up)
 
@@ -56,7 +58,7 @@ class FeedMonitorSink:
         return self.ledger.read(delivery.apply_once(self.ledger, change).only({label}))
 
     def _possibly_equal(self, known: DataFrame, edits: DataFrame) -> DataFrame:
-        """Narrow the ledger to the delivery's span of time, which skips the files of older edits."""
+        """Narrow the ledger to the delivery's span of time, to skip the files of older edits."""
         time = F.col(self.edit_time)
         span = edits.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
         in_span = known.where(time.between(*(F.lit(edge).cast("timestamp_ntz") for edge in span)))
@@ -65,8 +67,14 @@ class FeedMonitorSink:
 
 def _unseen(edits: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``edits`` that are not ``known``. Unlike a join, this merges copies early."""
-    both = edits.withColumn("__new", F.lit(True)).unionByName(known.withColumn("__new", F.lit(False)))
-    return both.groupBy(*edits.columns).agg(F.bool_and("__new").alias("__new")).where("__new").drop("__new")
+    return (
+        edits.withColumn("__new", F.lit(True))
+        .unionByName(known.withColumn("__new", F.lit(False)))
+        .groupBy(*edits.columns)
+        .agg(F.bool_and("__new").alias("__new"))
+        .where("__new")
+        .drop("__new")
+    )
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

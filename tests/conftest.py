@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from dimhist.operators.affected import BROADCAST_KEYS_SETTING
-from dimhist.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from dimhist.session import build_session
+from dimhist.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from dimhist.sources.table import Warehouse
 from tests.helpers import settings
 
@@ -42,8 +41,8 @@ def at_scale(spark):
     with settings(
         spark,
         {
-            HOT_KEY_ROWS_SETTING: "4",
-            BROADCAST_KEYS_SETTING: "0",
+            HOT_KEY_ROWS.name: "4",
+            BROADCAST_KEYS.name: "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
