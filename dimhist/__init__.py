@@ -1 +1,36 @@
-"""Type 2 dimension history on Apache Spark."""
+"""Type 2 dimension history on Apache Spark.
+
+``merge`` computes the next state of a dimension from DataFrames, and ``merge_tables`` commits it
+to a stored table, all or nothing. A ``MergeSpec`` holds the rules for both.
+"""
+
+from dimhist.errors import CommitConflict, InputError, MergeError, RepeatedKeysError, ShrinkageError
+from dimhist.operators.merge import change_set, classify, merge
+from dimhist.plans.backlog import Backlog
+from dimhist.plans.merge import Merge, merge_many, merge_tables
+from dimhist.plans.runs import MergeResult
+from dimhist.sources.table import Table, Warehouse
+from dimhist.spec import ChangeRule, Closing, Duplicates, Layout, MergeSpec
+
+__all__ = [
+    "Backlog",
+    "ChangeRule",
+    "Closing",
+    "CommitConflict",
+    "Duplicates",
+    "InputError",
+    "Layout",
+    "Merge",
+    "MergeError",
+    "MergeResult",
+    "MergeSpec",
+    "RepeatedKeysError",
+    "ShrinkageError",
+    "Table",
+    "Warehouse",
+    "change_set",
+    "classify",
+    "merge",
+    "merge_many",
+    "merge_tables",
+]

@@ -1,0 +1,182 @@
+"""The command line: create, load, merge and query stored tables, and run the ready-made jobs."""
+
+from __future__ import annotations
+
+import inspect
+import sys
+from argparse import SUPPRESS, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from dimhist.errors import CommitConflict, InputError, MergeError
+from dimhist.jobs import JOBS
+from dimhist.plans.merge import merge_tables
+from dimhist.plans.runs import merge_log, past_merges
+from dimhist.session import build_session
+from dimhist.sources.table import Table, Warehouse
+from dimhist.spec import ChangeRule, Closing, Duplicates, MergeSpec
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(arguments)
+    try:
+        options.command(options)
+    except (InputError, CommitConflict, MergeError) as error:
+        print(error, file=sys.stderr)
+        return 1
+    return 0
+
+
+def _create(options: Namespace) -> None:
+    """Create an empty table, in place of any earlier one."""
+    _table(options).create(StructType.fromDDL(options.columns))
+
+
+def _link(options: Namespace) -> None:
+    """Start a table from existing Parquet data without copying it."""
+    _table(options).link(options.path)
+
+
+def _load(options: Namespace) -> None:
+    """Replace a table's rows by those of some files, or add them."""
+    table = _table(options)
+    settings = dict(setting.split("=", 1) for setting in options.option)
+    rows = table.spark.read.format(options.format).options(**settings).load(options.path)
+    table.ensure(rows.schema)
+    table.insert(rows, overwrite=not options.append)
+
+
+def _merge(options: Namespace) -> None:
+    """Merge a source table into a dimension, all or nothing."""
+    rules = {rule.name for rule in fields(MergeSpec)}
+    spec = MergeSpec(**{name: value for name, value in vars(options).items() if name in rules})
+    warehouse = _warehouse(options)
+    result = merge_tables(
+        warehouse,
+        warehouse.spark.table(options.source) if options.from_catalog else options.source,
+        options.target,
+        spec,
+        options.run_time,
+        max_shrinkage=options.max_shrinkage,
+    )
+    print(result.status)
+    print(", ".join(f"{name}={count}" for name, count in asdict(result.counts).items()))
+
+
+def _sql(options: Namespace) -> None:
+    """Query the latest snapshots of the tables with Spark SQL."""
+    warehouse = _warehouse(options)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _log(options: Namespace) -> None:
+    """List the merges of a dimension with their counts."""
+    table = _table(options)
+    _deliver(merge_log(table.spark, past_merges(table)), options)
+
+
+def _roll_back(options: Namespace) -> None:
+    """Publish an earlier snapshot of a table again."""
+    _table(options).roll_back(options.version)
+
+
+def _retired(options: Namespace) -> None:
+    """List the folders that only snapshots before a version still use."""
+    for path in _table(options).retired_folders(options.version):
+        print(path)
+
+
+def _jobs(_options: Namespace) -> None:
+    """List the ready-made jobs."""
+    width = max(map(len, JOBS))
+    for name, job in JOBS.items():
+        print(name.ljust(width), _summary(job))
+
+
+def _run(options: Namespace) -> None:
+    """Run a ready-made job on a folder of input tables."""
+    _deliver(JOBS[options.job](build_session(options.master), options.data_dir), options)
+
+
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.warehouse)
+
+
+def _table(options: Namespace) -> Table:
+    return _warehouse(options).table(options.table)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.show, truncate=False)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dimhist", description="Type 2 dimension history on Spark.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable[[Namespace], None], *arguments: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=_summary(command), description=_summary(command))
+        added.set_defaults(command=command)
+        for argument in arguments:
+            added.add_argument(argument)
+        return added
+
+    create = add("create", _create, "warehouse", "table")
+    create.add_argument("columns", help="such as 'id string not null, city string'")
+    add("link", _link, "warehouse", "table", "path")
+    load = add("load", _load, "warehouse", "table", "path")
+    load.add_argument("--format", default="parquet", help="any Spark format: csv, json, orc, ...")
+    load.add_argument("--option", action="append", default=[], help="reader option, NAME=VALUE")
+    load.add_argument("--append", action="store_true", help="keep the rows that the table has")
+    _add_merge_options(add("merge", _merge, "warehouse", "source", "target"))
+    _add_output_options(add("sql", _sql, "warehouse", "query"))
+    _add_output_options(add("log", _log, "warehouse", "table"))
+    add("roll-back", _roll_back, "warehouse", "table").add_argument("version", type=int)
+    add("retired", _retired, "warehouse", "table").add_argument("version", type=int)
+    add("jobs", _jobs)
+    run = add("run", _run)
+    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("data_dir")
+    _add_output_options(run)
+    return parser
+
+
+def _add_merge_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-time", help="when versions close and open, in UTC; by default now")
+    parser.add_argument("--from-catalog", action="store_true", help="the source is a Spark table")
+    parser.add_argument(
+        "--max-shrinkage", type=float, default=1.0, help="share of open rows that may be lost"
+    )
+    # Rules that are left out keep the defaults of MergeSpec.
+    rule = parser.add_argument_group("rules", argument_default=SUPPRESS).add_argument
+    rule("--keys", required=True, help="key columns, comma-separated")
+    rule("--tracked", required=True, help="columns whose change opens a version, comma-separated")
+    rule("--order-by", help="source column that tells which of a key's rows is the latest")
+    rule("--start", help="start column, by default valid_from")
+    rule("--end", help="end column, by default valid_to")
+    rule("--flag", help="current flag, by default is_current")
+    rule("--high-date", help="end of open versions, by default null")
+    rule("--change-rule", choices=list(map(str, ChangeRule)), help="how nulls compare")
+    rule("--duplicates", choices=list(map(str, Duplicates)), help="how repeated keys are handled")
+    rule("--closing", choices=list(map(str, Closing)), help="which of several open rows close")
+    rule("--refreshed", help="untracked columns to overwrite in open versions, comma-separated")
+    rule("--close-missing", action="store_true", help="close the keys that the source lacks")
+    rule("--add-new-columns", action="store_true", help="widen the dimension by new columns")
+
+
+def _add_output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    parser.add_argument("--show", type=int, default=20, help="rows to print without --output")

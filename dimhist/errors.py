@@ -9,6 +9,10 @@ class RepeatedKeysError(InputError):
     """A source that must hold one row per key holds several."""
 
 
+class ShrinkageError(InputError):
+    """A merge would leave far fewer open rows than there are now."""
+
+
 class CommitConflict(RuntimeError):
     """Another writer changed the table after this one read it."""
 

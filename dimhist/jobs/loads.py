@@ -70,7 +70,7 @@ def published_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog.run()
     runs = merge_log(spark, past_merges(backlog.target)).withColumnRenamed("run_at", "loaded_at")
     log = warehouse.table("dim_customers_log")
-    log.overwrite(runs)
+    log.create_from(runs)
     return log.read().select("loaded_at", "source_rows", *_KEY_COUNTS, "total_rows", "open_rows")
 
 
@@ -105,7 +105,25 @@ def merge_snapshot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the daily full product extracts into a history with deletions and returns."""
     extracts = read_input(spark, data_dir, "product_snapshots")
     target = working_copy(spark, data_dir).table("dim_products")
-    target.overwrite(history_from_extracts(extracts, PRODUCTS, "snapshot_at"), PRODUCTS.flag)
+    target.create_from(history_from_extracts(extracts, PRODUCTS, "snapshot_at"), PRODUCTS.flag)
+    return target.read()
+
+
+def merge_guarded_extracts(
+    spark: SparkSession, data_dir: str, max_shrinkage: float = 0.1
+) -> DataFrame:
+    """Merge the product extracts in order, passing over any that holds far too few products.
+
+    An extract that was cut short would otherwise delete products that return the next day.
+    """
+    warehouse = working_copy(spark, data_dir, "product_snapshots")
+    extracts, staging, target = map(
+        warehouse.table, ["product_snapshots", "stg_products", "dim_products"]
+    )
+    columns = extracts.read().drop("snapshot_at").schema
+    staging.create(columns)
+    target.create(PRODUCTS.dimension_schema(columns))
+    Backlog(extracts, staging, target, PRODUCTS, "snapshot_at").run_plausible(max_shrinkage)
     return target.read()
 
 

@@ -14,7 +14,9 @@ from dimhist.jobs.model import ATTRIBUTES, CONTACTS, CUSTOMERS, HIGH_DATE, SUBSC
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.operators.overlap import overlap_join
 from dimhist.operators.point_in_time import current_versions, differences, versions_as_of
+from dimhist.operators.rebuild import splice
 from dimhist.parallel import run_together
+from dimhist.sources.scratch import materialize
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,21 +63,35 @@ def orders_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders and revenue by the customer's state at the time and by their state today."""
     customers = read_input(spark, data_dir, "dim_customers")
-    customers = customers.withColumns({"state_then": F.col("state"), "state_now": F.col("state")})
-    then = Lookup.of(customers, CUSTOMERS, ["state_then"], start_as="then_since")
-    now = Lookup.of_present(customers, CUSTOMERS, ["state_now"], start_as="now_since")
+    then = _state_lookup(customers, "state_then")
+    now = Lookup.of_present(customers, CUSTOMERS, ["state"])
     orders = read_input(spark, data_dir, "customer_orders").where(F.isnotnull("ordered_at"))
     return (
         look_up(orders, "ordered_at", then, now)
         .groupBy(
             month_of(F.col("ordered_at")).alias("month_start"),
             or_unknown("state_then").alias("state_then"),
-            or_unknown("state_now").alias("state_now"),
+            or_unknown("state").alias("state_now"),
         )
         .agg(F.count("*").alias("orders"), F.zeroifnull(F.sum("amount")).alias("revenue"))
     )
 
 
+def orders_restated_by_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that move to another state if the staged rows are spliced in at their own time."""
+    customers = read_input(spark, data_dir, "dim_customers")
+    corrections = read_input(spark, data_dir, "stg_customers")
+    corrected = materialize(splice(customers, corrections, CUSTOMERS, "last_updated_at"))
+    booked = _state_lookup(customers, "booked_state")
+    restated = _state_lookup(corrected, "restated_state")
+    orders = read_input(spark, data_dir, "customer_orders").drop("product_id")
+    return (
+        look_up(orders, "ordered_at", booked, restated)
+        .where(~F.col("booked_state").eqNullSafe(F.col("restated_state")))
+        .select(*orders.columns, "booked_state", "restated_state")
+    )
+
+
 def customer_contact_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which one version of a customer and one of their contact were both valid."""
     customers = read_input(spark, data_dir, "dim_customers")
@@ -86,3 +102,8 @@ def customer_contact_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         contacts.select("customer_id", "phone_number", *CONTACTS.validity),
         CONTACTS,
     )
+
+
+def _state_lookup(customers: DataFrame, name: str) -> Lookup:
+    renamed = customers.withColumnRenamed("state", name)
+    return Lookup.of(renamed, CUSTOMERS, [name], start_as=f"{name}_since")

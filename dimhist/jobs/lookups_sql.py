@@ -9,6 +9,7 @@ from dimhist.jobs.model_sql import (
     differing_names,
     greatest_rows,
 )
+from dimhist.jobs.upkeep_sql import LATE_CORRECTION_SPLICE
 
 
 def _customers_at(instant: str) -> str:
@@ -81,6 +82,18 @@ REVENUE_BY_STATE_THEN_AND_NOW = f"""
     LEFT JOIN ({_STATE_NOW}) present ON present.customer_id = o.customer_id
     WHERE ordered_at IS NOT NULL GROUP BY ALL"""
 
+_CORRECTED_STATE_PER_ORDER = _version_per_order(
+    f"({LATE_CORRECTION_SPLICE})", "customer_id", covers("ordered_at"), "valid_from"
+)
+
+ORDERS_RESTATED_BY_CORRECTIONS = f"""
+    SELECT order_id, o.customer_id, ordered_at, amount,
+           booked.state AS booked_state, restated.state AS restated_state
+    FROM customer_orders o
+    LEFT JOIN ({STATE_PER_ORDER}) booked USING (order_id)
+    LEFT JOIN ({_CORRECTED_STATE_PER_ORDER}) restated USING (order_id)
+    WHERE booked.state IS DISTINCT FROM restated.state"""
+
 CUSTOMER_CONTACT_TIMELINE = f"""
     SELECT DISTINCT customer_id, customer_name, state, phone_number,
            since AS valid_from, nullif(until, TIMESTAMP '{HIGH_DATE}') AS valid_to

@@ -52,14 +52,7 @@ STAGING_SCHEMA = T.StructType(
 FEED_SCHEMA = T.StructType(
     [*STAGING_SCHEMA, T.StructField("loaded_at", T.TimestampNTZType(), nullable=False)]
 )
-DIMENSION_SCHEMA = T.StructType(
-    [
-        *_CUSTOMER_FIELDS,
-        T.StructField("valid_from", T.TimestampNTZType()),
-        T.StructField("valid_to", T.TimestampNTZType()),
-        T.StructField("is_current", T.BooleanType()),
-    ]
-)
+DIMENSION_SCHEMA = CUSTOMERS.dimension_schema(T.StructType(_CUSTOMER_FIELDS))
 ORDERS_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType(), nullable=False),

@@ -47,7 +47,7 @@ def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that the merge would close and insert, for systems that copy by changes."""
     changes = merge.change_set(*_dimension_and_batch(spark, data_dir), CUSTOMERS, NIGHTLY_RUN)
     table = working_copy(spark, data_dir).table("dim_customers_changes")
-    table.overwrite(changes)
+    table.create_from(changes)
     return table.read()
 
 

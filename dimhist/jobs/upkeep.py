@@ -14,6 +14,7 @@ from dimhist.operators.integrity import audit
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.operators.upkeep import convert_layout
 from dimhist.plans import upkeep
+from dimhist.plans.merge import merge_tables
 from dimhist.sources.table import Table
 from dimhist.spec import Layout
 
@@ -76,6 +77,16 @@ def replica_from_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read()
 
 
+def version_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the customer versions before and after the nightly merge; issued numbers stay."""
+    warehouse = working_copy(spark, data_dir, "stg_customers", "dim_customers")
+    target, key_map = warehouse.table("dim_customers"), warehouse.table("customer_version_keys")
+    upkeep.issue_version_keys(target, key_map, CUSTOMERS)
+    merge_tables(warehouse, "stg_customers", target.name, CUSTOMERS, NIGHTLY_RUN)
+    upkeep.issue_version_keys(target, key_map, CUSTOMERS)
+    return key_map.read()
+
+
 def history_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from the feed by the time of each edit, so late rows find their place."""
     feed = read_input(spark, data_dir, "customer_feed")
@@ -106,5 +117,5 @@ def _customers(spark: SparkSession, data_dir: str) -> Table:
 def _published(data_dir: str, name: str, dimension: DataFrame, layout: Layout) -> DataFrame:
     """Write a new dimension, partitioned as merges want it, and read it back."""
     table = working_copy(dimension.sparkSession, data_dir).table(name)
-    table.overwrite(dimension, partition_by=layout.flag)
+    table.create_from(dimension, partition_by=layout.flag)
     return table.read()

@@ -125,6 +125,16 @@ INFERRED_MEMBERS = f"""
 
 REPLICA_FROM_CHANGE_SET = merged_customers(labelled())
 
+VERSION_SURROGATE_KEYS = f"""
+    WITH sightings AS (
+        SELECT customer_id, valid_from, false AS merged FROM dim_customers
+        UNION ALL
+        SELECT customer_id, valid_from, true FROM ({merged_customers(labelled())})
+    )
+    SELECT row_number() OVER (ORDER BY min(merged), valid_from NULLS FIRST, customer_id)
+           AS version_key, customer_id, valid_from
+    FROM sightings GROUP BY customer_id, valid_from"""
+
 _TIMED_EDITS = "(SELECT *, coalesce(last_updated_at, loaded_at) AS valid_from FROM customer_feed)"
 
 HISTORY_BY_SOURCE_TIME = history_of(

@@ -50,7 +50,7 @@ def apply_change_set(replica: DataFrame, changes: DataFrame, spec: MergeSpec) ->
     """A copy of a dimension as the merge that gave ``changes`` leaves it, without that merge.
 
     An open row is addressed by its key, start and tracked values. CLOSE and REFRESH update the
-    rows they address, and INSERT adds a row unless it is there, so a second delivery is harmless.
+    rows they address, and INSERT adds a row unless it is open, so a second delivery is harmless.
     """
     address = F.struct(*spec.keys, spec.start, *spec.tracked).alias("__address")
     is_insert, op = F.col("op") == Effect.INSERT, F.col("__update.op")
@@ -64,7 +64,8 @@ def apply_change_set(replica: DataFrame, changes: DataFrame, spec: MergeSpec) ->
     }
     open_rows = replica.where(is_open(spec)).select("*", address)
     updated = open_rows.join(updates, "__address", "left").withColumns(new_values)
-    inserted = changes.where(is_insert).select("*", address).join(open_rows, "__address", "anti")
+    still_open = updated.where(is_open(spec)).select("__address").distinct()
+    inserted = changes.where(is_insert).select("*", address).join(still_open, "__address", "anti")
     return (
         replica.where(~is_open(spec))
         .unionByName(updated.select(replica.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.columns import parse_names, require_columns, type_of
-from dimhist.errors import InputError
+from dimhist.errors import InputError, ShrinkageError
 from dimhist.functions.times import micros_of, time_literal, time_of_micros
 from dimhist.operators.catch_up import merge_batches
 from dimhist.plans.merge import Merge, PreparedMerge, reporting_errors, split_present
@@ -18,6 +19,8 @@ from dimhist.sources.scratch import scratch_scope
 from dimhist.sources.table import Snapshot, Table
 from dimhist.spec import MergeSpec
 
+logger = logging.getLogger(__name__)
+
 _BATCH = "__batch"
 _UNDATED = "undated"
 
@@ -50,6 +53,20 @@ class Backlog:
         with reporting_errors(self.target.name):
             return [self.prepare(batch).commit(retries) for batch in self.pending()]
 
+    def run_plausible(self, max_shrinkage: float) -> list[MergeResult]:
+        """Like ``run``, but pass over batches that would shrink the open rows by too much.
+
+        This suits full extracts, where the next sound one makes up for one that was cut short.
+        """
+        results = []
+        with reporting_errors(self.target.name):
+            for batch in self.pending():
+                try:
+                    results.append(self.prepare(batch, max_shrinkage).commit())
+                except ShrinkageError as refusal:
+                    logger.warning("Passing over a batch for %s: %s", self.target.name, refusal)
+        return results
+
     def run_at_once(self) -> None:
         """Reach the same rows as ``run`` in one pass and one commit, without staging."""
         with reporting_errors(self.target.name), scratch_scope(self.target.spark):
@@ -83,11 +100,11 @@ class Backlog:
             for label in sorted(labels, key=int)
         ]
 
-    def prepare(self, batch: Batch) -> PreparedMerge:
+    def prepare(self, batch: Batch, max_shrinkage: float = 1.0) -> PreparedMerge:
         """Replace the staging table's rows by ``batch`` and write its merge, without committing."""
         staged = self.staging.commit(replace(batch.content, version=self.staging.version()))
-        source = self.staging.read(staged)
-        return Merge(source, self.target, self.spec, batch.run_at, feed=self.feed.name).prepare()
+        source, feed = self.staging.read(staged), self.feed.name
+        return Merge(source, self.target, self.spec, batch.run_at, feed, max_shrinkage).prepare()
 
     def _rows_after(self, snapshot: Snapshot) -> DataFrame:
         """The feed's rows that ``snapshot`` of the target has not seen."""

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dimhist.errors import CommitConflict, InputError, MergeError
+from dimhist.errors import CommitConflict, MergeError, ShrinkageError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import Time, parse_time
 from dimhist.operators.checks import check_layout
@@ -40,29 +40,30 @@ _EVEN_KEYS = "evenly_spread_keys"
 
 def merge_tables(
     warehouse: Warehouse,
-    source: str,
+    source: str | DataFrame,
     target: str,
     spec: MergeSpec,
     run_time: Time | None = None,
     *,
-    max_closed_share: float = 1.0,
+    max_shrinkage: float = 1.0,
     retries: int = 3,
 ) -> MergeResult:
     """Merge the table ``source`` into the dimension ``target``.
 
-    Versions close and open at ``run_time``, by default the time of this call. For the last two
-    arguments see ``Merge`` and ``PreparedMerge.commit``.
+    A source from elsewhere, such as Spark's catalog, is given as a DataFrame. Versions close and
+    open at ``run_time``, by default the time of this call. For the last two arguments see
+    ``Merge`` and ``PreparedMerge.commit``.
 
     Raises:
         MergeError: The merge was refused or failed. The target is as it was.
     """
     with reporting_errors(target):
         merge = Merge(
-            warehouse.table(source).read(),
+            warehouse.table(source).read() if isinstance(source, str) else source,
             warehouse.table(target),
             spec,
             datetime.now(UTC) if run_time is None else run_time,
-            max_closed_share=max_closed_share,
+            max_shrinkage=max_shrinkage,
         )
         return merge.prepare().commit(retries)
 
@@ -85,8 +86,8 @@ class Merge:
 
     Attributes:
         feed: The feed that the batch is from. The target remembers its last batch of each feed.
-        max_closed_share: Refuse the merge if it would close more than this share of the open
-            rows, as an extract that was cut short or a source that changed its format would.
+        max_shrinkage: Refuse the merge if the number of open rows would fall by more than this
+            share, as it does when missing keys are closed and the extract was cut short.
     """
 
     source: DataFrame
@@ -94,7 +95,7 @@ class Merge:
     spec: MergeSpec
     run_time: Time
     feed: str | None = None
-    max_closed_share: float = 1.0
+    max_shrinkage: float = 1.0
 
     def prepare(self, attempt: int = 1) -> PreparedMerge:
         """Check the inputs, merge against the latest snapshot and write the result aside."""
@@ -114,10 +115,12 @@ class Merge:
         draft = self.target.draft(history, resulting_rows(counted))
 
         counts = MergeCounts(**observed.get)
-        if counts.closed_rows > self.max_closed_share * counts.open_rows_before:
+        if counts.open_rows < (1 - self.max_shrinkage) * counts.open_rows_before:
             draft.discard()
-            closing = f"{counts.closed_rows} of {counts.open_rows_before} open rows"
-            raise InputError(f"it would close {closing}, more than {self.max_closed_share:.1%}")
+            raise ShrinkageError(
+                f"the run of {run_at} would leave {counts.open_rows} open rows "
+                f"where there are {counts.open_rows_before}"
+            )
         result = MergeResult(self.target.name, snapshot.version + 1, run_at, attempt, counts)
         return PreparedMerge(self, draft, result, bool(hot))
 

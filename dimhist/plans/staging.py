@@ -25,6 +25,6 @@ def reload_staging(
     schema = staging.read().schema
     screened = screen(delivery, schema, keys)
     account = typed(screened, schema)
-    quarantine.overwrite(screened.where(F.isnotnull(REJECT_REASON)))
-    staging.overwrite(account.where(F.isnull(REJECT_REASON)).select(schema.names))
+    quarantine.create_from(screened.where(F.isnotnull(REJECT_REASON)))
+    staging.insert(account.where(F.isnull(REJECT_REASON)).select(schema.names), overwrite=True)
     return account

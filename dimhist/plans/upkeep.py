@@ -16,6 +16,7 @@ from dimhist.functions.times import Time
 from dimhist.operators.checks import check_layout
 from dimhist.operators.integrity import collapse, dropped_by_repair, repair
 from dimhist.operators.rebuild import splice
+from dimhist.operators.surrogate import VERSION_KEY, new_version_keys
 from dimhist.operators.upkeep import apply_change_set, archive_month, placeholder_versions, restore
 from dimhist.parallel import run_together
 from dimhist.plans.merge import split_present
@@ -81,6 +82,16 @@ def add_placeholders(
     return target.read(extended.added_since(snapshot))
 
 
+def issue_version_keys(target: Table, key_map: Table, layout: Layout) -> None:
+    """Add to ``key_map`` a surrogate key for each version of a dimension that has none yet."""
+    _, rows = _pin(target, layout)
+    key = F.lit(0).cast("long").alias(VERSION_KEY)
+    key_map.ensure(rows.select(key, *layout.keys, layout.start).schema)
+    issued = key_map.snapshot()
+    with scratch_scope(target.spark):
+        key_map.draft(issued, new_version_keys(rows, layout, key_map.read(issued))).commit()
+
+
 def _pin(target: Table, layout: Layout) -> tuple[Snapshot, DataFrame]:
     snapshot = target.snapshot()
     rows = target.read(snapshot)

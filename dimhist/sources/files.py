@@ -27,7 +27,7 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside this one."""
-        entries = self._fs.listStatus(self._locate())
+        entries = self._fs.listStatus(self._locate()) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self, name: str) -> str:

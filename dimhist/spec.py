@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, DataType, StructField, StructType, TimestampNTZType
 
 from dimhist.columns import among, parse_names, without
 from dimhist.errors import InputError
@@ -77,6 +78,14 @@ class Layout:
         """The columns of ``rows`` that are neither key nor validity columns, in table order."""
         return without(rows.columns, [*self.keys, *self.validity])
 
+    def dimension_schema(
+        self, columns: StructType, time_type: DataType | None = None
+    ) -> StructType:
+        """``columns`` followed by the validity columns, whose times are zone-less by default."""
+        time_type = time_type or TimestampNTZType()
+        validity = map(StructField, self.validity, [time_type, time_type, BooleanType()])
+        return StructType([*columns, *validity])
+
     def _normalise(self, **values: object) -> None:
         for name, value in values.items():
             object.__setattr__(self, name, value)

@@ -1,4 +1,4 @@
-"""The session, the input tables and a fresh warehouse for each test."""
+"""The sessions, the input tables and a fresh warehouse for each test."""
 
 import os
 from pathlib import Path
@@ -8,7 +8,7 @@ import pytest
 from dimhist.session import build_session
 from dimhist.settings import BROADCAST_KEYS, HOT_KEY_ROWS
 from dimhist.sources.table import Warehouse
-from tests.helpers import settings
+from tests.dirty_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,43 +16,54 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def strained_spark(spark):
+    """A session in which a few rows take the paths meant for very many, in a zone far from UTC."""
+    session = spark.newSession()
+    for name, value in {
+        HOT_KEY_ROWS.name: "8",
+        BROADCAST_KEYS.name: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }.items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "strained_spark"])
+def either_spark(request):
+    """Run a test in the ordinary session and again in the strained one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory) -> Path:
+    """Small input tables full of nulls, ties, repeats and overlaps, with one very hot key."""
+    return write_tables(tmp_path_factory.mktemp("dirty"), rows=900)
 
 
-@pytest.fixture
-def at_scale(spark):
-    """Lower all thresholds, so that a few rows take the paths that are meant for very many."""
-    with settings(
-        spark,
-        {
-            HOT_KEY_ROWS.name: "4",
-            BROADCAST_KEYS.name: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        },
-    ):
-        yield
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    """Input tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), rows=0)
 
 
-@pytest.fixture(params=["small", "at_scale"])
-def either_scale(request):
-    """Run a test with the default thresholds and again with lowered ones."""
-    if request.param == "at_scale":
-        request.getfixturevalue("at_scale")
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,17 +1,20 @@
-"""Comparing results, and running the SQL that states what a job returns."""
+"""Building rows, comparing results, and running the SQL that states what a job returns."""
 
 from __future__ import annotations
 
 from collections import Counter
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from importlib import import_module
 from math import isnan
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dimhist.jobs import JOBS
 
@@ -21,20 +24,21 @@ def day(number: float) -> datetime:
     return datetime(2024, 1, 1) + timedelta(days=number)
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows. Naive times are taken as UTC, also for instants."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows of a DataFrame as dictionaries, in its order."""
+    return rows.toArrow().to_pylist()
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows of a DataFrame as tuples, in its order."""
+    return [tuple(row.values()) for row in records(rows)]
 
 
 def bag(rows) -> Counter:
@@ -67,11 +71,19 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_job_matches_sql(spark, job: str, data_dir: Path) -> None:
-    """Assert that a job returns the columns and rows of its SQL."""
-    actual, expected = JOBS[job](spark, str(data_dir)), run_sql(data_dir, sql_of(job))
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+def files_in(folder: Path | str) -> set[Path]:
+    """All files below a folder."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def local_files(rows: DataFrame) -> set[Path]:
+    """The files that a DataFrame reads."""
+    return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
+
+
+def stop(*_arguments, **_options):
+    """Takes the place of the step at which a test has the process die."""
+    raise InterruptedError
 
 
 def _hashable(value):
