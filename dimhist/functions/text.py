@@ -18,7 +18,9 @@ def or_unknown(name: str) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower the letters A to Z and no others."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # Translating costs far more than looking for a letter that needs it.
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def cleaned(text: Column) -> Column:

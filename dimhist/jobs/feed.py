@@ -14,7 +14,7 @@ def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every batch to its latest row per customer, and count the rows each stands for."""
     rows = _feed(spark, data_dir).select("loaded_at", *STAGING_SCHEMA.names)
     counted = {"source_rows": F.count("*")}
-    return latest_per_key(rows, ["loaded_at", "customer_id"], ["last_updated_at"], counted)
+    return latest_per_key(rows, ["customer_id", "loaded_at"], ["last_updated_at"], counted)
 
 
 def ambiguous_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

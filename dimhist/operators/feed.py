@@ -34,7 +34,7 @@ def ambiguous_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame
     time = _ordering_column(spec)
     moment = [batch, *spec.keys, time]
     per_time = feed.groupBy(*moment).agg(F.count("*").alias("tied_rows"))
-    ties = latest_per_key(per_time, [batch, *spec.keys], [time]).where(F.col("tied_rows") > 1)
+    ties = latest_per_key(per_time, [*spec.keys, batch], [time]).where(F.col("tied_rows") > 1)
     tie = F.struct(*moment).alias("__tie")
     return (
         feed.select("*", tie)

@@ -8,25 +8,30 @@ unless that version has ended.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhist.columns import among, parse_names
+from dimhist.columns import among, is_comparable, parse_names
 from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import ENDLESS, is_open
 from dimhist.functions.times import micros_of
-from dimhist.operators.hot_keys import HotKeys, find_hot_keys
+from dimhist.operators.hot_keys import find_hot_keys
 from dimhist.operators.points import AT, FROM, UNTIL, VALUES, periods_of
 from dimhist.operators.resumption import resumed_versions
-from dimhist.operators.timeline import Timeline, max_before
+from dimhist.operators.timeline import Timeline
 from dimhist.spec import Layout
 
 _IS_FACT = "__is_fact"
+_SLICE = "__slice"
+_SALT = "__salt"
+
+# The facts of one hot key and instant are spread over up to this many tasks.
+_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -91,43 +96,68 @@ def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     events = facts.withColumns({AT: micros_of(facts, time), _IS_FACT: F.lit(True)})
     for slot, lookup in slots.items():
         steps = lookup.steps.select(*lookup.keys, AT, F.struct(VALUES, UNTIL).alias(slot))
-        events = events.unionByName(steps, allowMissingColumns=True)
+        events = _union(events, steps)
+
+    piece = []
+    if hot := find_hot_keys(events, shared):
+        ordinary, heavy = hot.split(events)
+        pieces = _cut_into_pieces(heavy, Timeline.sliced(heavy, hot, AT), slots)
+        events, piece = _union(ordinary, *pieces), [_SLICE, _SALT]
 
-    hot = find_hot_keys(events, shared)
-    ordinary, heavy = hot.split(events)
-    found = _fill_ordinary(ordinary.repartition(*shared), slots)
-    if hot:
-        found = found.unionByName(_fill_hot(heavy, hot, slots))
+    in_effect = {}
+    for slot, lookup in slots.items():
+        # At one time, steps sort before facts.
+        in_order = Window.partitionBy(*lookup.keys, *piece).orderBy(AT, _IS_FACT, *slots)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        in_effect[slot] = F.last(slot, ignorenulls=True).over(so_far)
     lasting = {slot: F.when(F.col(slot)[UNTIL] > F.col(AT), F.col(slot)[VALUES]) for slot in slots}
     added = (f"{slot}.{name}" for slot, lookup in slots.items() for name in lookup.columns)
-    return found.withColumns(lasting).select(*facts.columns, *added)
+    return (
+        events.repartition(*shared, *piece)
+        .withColumns(in_effect)
+        .where(_IS_FACT)
+        .withColumns(lasting)
+        .select(*facts.columns, *added)
+    )
 
 
 def _values(layout: Layout, columns: Sequence[str], start_as: str | None) -> Column:
     return F.struct(F.col(layout.start).alias(start_as or layout.start), *parse_names(columns))
 
 
-def _fill_ordinary(events: DataFrame, slots: Mapping[str, Lookup]) -> DataFrame:
-    """Carry each lookup's steps forward to the facts. At one time, steps sort before facts."""
-    filled = {}
-    for slot, lookup in slots.items():
-        in_order = Window.partitionBy(*lookup.keys).orderBy(AT, _IS_FACT, *slots)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        filled[slot] = F.last(slot, ignorenulls=True).over(so_far)
-    return events.withColumns(filled).where(_IS_FACT)
-
+def _cut_into_pieces(
+    events: DataFrame, timeline: Timeline, slots: Mapping[str, Lookup]
+) -> Iterator[DataFrame]:
+    """The events of hot keys in pieces that can be resolved apart.
 
-def _fill_hot(events: DataFrame, hot: HotKeys, slots: Mapping[str, Lookup]) -> DataFrame:
-    """Resolve each distinct instant once, since any number of facts may share one."""
-    cuts = Timeline.sliced(events, hot, AT).cuts
+    A piece is a slice of time together with a copy of the last step before it. An instant with
+    very many facts always starts a slice. Its steps are put into the slice before, so that its
+    facts need nothing but that copy and can be salted over many pieces.
+    """
+    events = timeline.with_slice(events, _SLICE, F.col(AT))
+    events = timeline.with_slice(events, "__slice_before", F.col(AT) - 1)
     facts = events.where(_IS_FACT).drop(*slots)
+    hashable = (column.name for column in facts.schema if is_comparable(column.dataType))
+    starts_slice = F.isnull(AT) | (F.col(_SLICE) != F.col("__slice_before"))
+    salt = F.when(starts_slice, F.pmod(F.xxhash64(*hashable), _SALTS))
+    facts = facts.withColumn(_SALT, salt).drop("__slice_before")
+    yield facts
+
     for slot, lookup in slots.items():
-        steps = events.groupBy(*lookup.keys, AT).agg(F.max(slot).alias(slot))
-        dated_step = F.when(F.isnotnull(slot), F.struct(AT, slot))
-        steps = Timeline(lookup.keys, AT, cuts).look(steps, {"__last": max_before(dated_step)})
-        # A join key that no earlier step has used shuffles both sides afresh, which is the plan
-        # shape in which adaptive execution splits the partitions of crowded instants.
-        instant = F.struct(*lookup.keys, AT, F.lit(slot)).alias("__instant")
-        in_effect = steps.select(instant, F.coalesce(slot, f"__last.{slot}").alias(slot))
-        facts = facts.select("*", instant).join(in_effect, "__instant", "left").drop("__instant")
-    return facts
+        steps = events.where(F.isnotnull(slot)).withColumn(_SLICE, F.col("__slice_before"))
+        steps = steps.groupBy(*lookup.keys, _SLICE, AT).agg(F.max(slot).alias(slot))
+        yield steps
+
+        in_order = Window.partitionBy(*lookup.keys).orderBy(_SLICE)
+        earlier_slices = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        yield (
+            _union(steps, facts.select(*lookup.keys, _SLICE, _SALT).distinct())
+            .groupBy(*lookup.keys, _SLICE, _SALT)
+            .agg(F.max_by(slot, AT).alias(slot))
+            .withColumn(slot, F.last(slot, ignorenulls=True).over(earlier_slices))
+            .withColumn(AT, F.lit(-ENDLESS))
+        )
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -11,7 +11,14 @@ from dimhist.functions.changes import value_pairs
 from dimhist.functions.text import or_unknown
 from dimhist.functions.times import MICROS_PER_DAY, micros_of
 from dimhist.operators.latest import latest_per_key
-from dimhist.operators.timeline import Timeline, along_time, look_in_order, previous, sum_before
+from dimhist.operators.timeline import (
+    Timeline,
+    along_time,
+    following,
+    look_in_order,
+    previous,
+    sum_before,
+)
 from dimhist.spec import Layout
 
 # Trailing windows over the list of runs are computed in blocks of at least this many runs.
@@ -57,7 +64,9 @@ def attribute_changes(dimension: DataFrame, layout: Layout) -> DataFrame:
 
     def unfold(rows: DataFrame, timeline: Timeline) -> DataFrame:
         versions = latest_per_key(rows, [*layout.keys, layout.start])
-        cells = timeline.look(versions, {"__before": previous(values)}).select(
+        neighbours = {"__before": previous(values), "__next": following(F.col(layout.start))}
+        versions = timeline.look(versions, neighbours)
+        cells = versions.where(before.isNotNull() | F.isnotnull("__next")).select(
             *layout.keys,
             layout.start,
             before.isNull().alias("__initial"),

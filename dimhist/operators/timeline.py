@@ -103,7 +103,7 @@ class Timeline:
         times = heavy.select(micros_of(heavy, time).alias("time")).sample(share, seed=0)
         quantiles = [number / slices for number in range(1, slices)]
         cuts = times.approxQuantile("time", quantiles, relativeError=0.25 / slices)
-        return cls(hot.keys, time, sorted(set(cuts)))
+        return cls(hot.keys, time, sorted(set(cuts)) or [0.0])
 
     def look(
         self, rows: DataFrame, looks: Mapping[str, Look], within: Sequence[str] = ()
@@ -114,15 +114,19 @@ class Timeline:
         """
         group = [*self.keys, *within]
         if self.cuts:
-            return _look_across_slices(self._with_slice(rows), group, [self.time], looks)
+            sliced = self.with_slice(rows, _SLICE, micros_of(rows, self.time))
+            return _look_across_slices(sliced, group, [self.time], looks)
         window = Window.partitionBy(*group).orderBy(self.time)
         results = {name: look.over(look.value, window) for name, look in looks.items()}
         return rows.withColumns(results)
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        position = F.coalesce(micros_of(rows, self.time).cast("double"), F.lit(-inf))
-        slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="__position", outputCol=_SLICE)
-        return slicer.transform(rows.withColumn("__position", position)).drop("__position")
+    def with_slice(self, rows: DataFrame, name: str, micros: Column) -> DataFrame:
+        """Add as ``name`` the number of the slice that holds a time, the first one for null."""
+        position = F.coalesce(micros.cast("double"), F.lit(-inf))
+        slicer = Bucketizer(splits=[-inf, *self.cuts, inf], inputCol="__position", outputCol=name)
+        sliced = slicer.transform(rows.withColumn("__position", position)).drop("__position")
+        # Spark would not reuse a partitioning by a floating-point column.
+        return sliced.withColumn(name, F.col(name).cast("int"))
 
 
 def along_time(

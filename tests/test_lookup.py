@@ -7,6 +7,7 @@ from random import Random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimhist import InputError
 from dimhist.functions.months import Months
@@ -62,6 +63,18 @@ def test_hidden_versions_come_back_into_effect(either_spark):
     assert_same_rows(found, [(*fact, *in_effect(versions, *fact)) for fact in facts])
 
 
+def test_the_facts_of_one_key_and_instant_are_spread_over_tasks(strained_spark):
+    versions = [version("a", "Ayr", 0, 1), *[version("a", "Ely", 1)] * 200]
+    rows = [("a", day(1), number) for number in range(900)]
+    lookup = Lookup.of(frame(strained_spark, DIMENSION, versions), TOWNS, ["town"])
+
+    found = look_up(frame(strained_spark, f"{FACTS}, number int", rows), "time", lookup)
+
+    per_task = Counter(tuples(found.select("town", F.spark_partition_id())))
+    assert {town for town, _ in per_task} == {"Ely"}
+    assert per_task.total() == 900 > 2 * max(per_task.values())
+
+
 def test_lookups_in_one_call_need_a_common_key(spark):
     dimension = frame(spark, DIMENSION, [])
     by_id = Lookup.of_present(dimension, TOWNS, ["town"])
