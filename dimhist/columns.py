@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -49,6 +50,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise InputError(f"the {role} lacks the columns {', '.join(missing)}")
 
 
+def union_by_name(*parts: DataFrame) -> DataFrame:
+    """All rows of ``parts`` with all of their columns, null where a part lacks one."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def is_comparable(data_type: T.DataType) -> bool:
     """Whether Spark can order values of this type and test them for equality."""
     if isinstance(data_type, T.ArrayType):

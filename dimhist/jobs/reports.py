@@ -14,6 +14,7 @@ from dimhist.operators import reports
 from dimhist.operators.change_risk import change_risk
 from dimhist.operators.linkage import linked_groups
 from dimhist.operators.monthly import members_per_month, weighted_time_per_month
+from dimhist.operators.ordering import ordered_history
 
 COUNTED_MONTHS = Months(date(2023, 2, 1), date(2024, 7, 1))
 BILLED_MONTHS = Months(date(2023, 1, 1), date(2024, 6, 1))
@@ -24,7 +25,7 @@ PLACEHOLDERS = ("", "no-email@none.invalid", "+999000000000000")
 
 def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole customer dimension in order of customer and start, with its rows numbered."""
-    return reports.ordered_history(_customers(spark, data_dir), CUSTOMERS)
+    return ordered_history(_customers(spark, data_dir), CUSTOMERS)
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

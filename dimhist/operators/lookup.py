@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhist.columns import among, is_comparable, parse_names
+from dimhist.columns import among, is_comparable, parse_names, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import ENDLESS, is_open
@@ -96,13 +96,13 @@ def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     events = facts.withColumns({AT: micros_of(facts, time), _IS_FACT: F.lit(True)})
     for slot, lookup in slots.items():
         steps = lookup.steps.select(*lookup.keys, AT, F.struct(VALUES, UNTIL).alias(slot))
-        events = _union(events, steps)
+        events = union_by_name(events, steps)
 
     piece = []
     if hot := find_hot_keys(events, shared):
         ordinary, heavy = hot.split(events)
         pieces = _cut_into_pieces(heavy, Timeline.sliced(heavy, hot, AT), slots)
-        events, piece = _union(ordinary, *pieces), [_SLICE, _SALT]
+        events, piece = union_by_name(ordinary, *pieces), [_SLICE, _SALT]
 
     in_effect = {}
     for slot, lookup in slots.items():
@@ -151,13 +151,9 @@ def _cut_into_pieces(
         in_order = Window.partitionBy(*lookup.keys).orderBy(_SLICE)
         earlier_slices = in_order.rangeBetween(Window.unboundedPreceding, -1)
         yield (
-            _union(steps, facts.select(*lookup.keys, _SLICE, _SALT).distinct())
+            union_by_name(steps, facts.select(*lookup.keys, _SLICE, _SALT).distinct())
             .groupBy(*lookup.keys, _SLICE, _SALT)
             .agg(F.max_by(slot, AT).alias(slot))
             .withColumn(slot, F.last(slot, ignorenulls=True).over(earlier_slices))
             .withColumn(AT, F.lit(-ENDLESS))
         )
-
-
-def _union(*parts: DataFrame) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -66,13 +66,24 @@ def overlap_join(
 
 def _overlapping_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     limit = min(MAX_COMPARED_VERSIONS, HOT_KEY_ROWS.of(left.sparkSession))
-    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys)
-    sizes = sizes.agg(F.count("*").alias("__rows"))
-    long_keys, count = materialize_counted(sizes.where(F.col("__rows") > limit).select(*keys))
+    key = F.struct(*keys).alias("__key")
+    long_keys, count = materialize_counted(
+        left.select(*keys)
+        .union(right.select(*keys))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("__rows"))
+        .where(F.col("__rows") > limit)
+        .select(key)
+    )
     if not count:
         return _pairs_by_comparing(left, right, keys)
-    short = (side.join(long_keys, keys, "anti") for side in (left, right))
-    long = (materialize(side.join(long_keys, keys, "semi").distinct()) for side in (left, right))
+
+    # No later step can reuse a partitioning by this key, so adaptive execution may split it.
+    def narrowed(side: DataFrame, how: str) -> DataFrame:
+        return side.select("*", key).join(long_keys, "__key", how).drop("__key")
+
+    short = (narrowed(side, "anti") for side in (left, right))
+    long = (materialize(narrowed(side, "semi").distinct()) for side in (left, right))
     return _pairs_by_comparing(*short, keys).unionByName(_pairs_by_numbering(*long, keys))
 
 

@@ -44,14 +44,14 @@ def history_from_extracts(extracts: DataFrame, spec: MergeSpec, time: str) -> Da
     columns = without(extracts.columns, [time, *spec.validity])
     listed = extracts.select(*columns, F.col(time).alias(spec.start))
     times = listed.select(spec.start).distinct()
-    calendar = look_in_order(times, [spec.start], {spec.end: following(F.col(spec.start))})
-    periods = listed.join(materialize(calendar), spec.start)
+    next_time = {spec.end: following(F.col(spec.start))}
+    calendar = materialize(look_in_order(times, [spec.start], next_time))
 
     def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
         counted = latest_per_key(rows, [*spec.keys, spec.start], spec.ordering)
-        return _join_neighbours(counted, timeline, spec, spec.tracked)
+        return _join_neighbours(counted.join(calendar, spec.start), timeline, spec, spec.tracked)
 
-    history = along_time(periods, spec.keys, spec.start, versions)
+    history = along_time(listed, spec.keys, spec.start, versions)
     return mark_endless_open(history, spec).select(*columns, *spec.validity)
 
 

@@ -25,34 +25,6 @@ from dimhist.spec import Layout
 _RUNS_PER_BLOCK = 1024
 
 
-def ordered_history(dimension: DataFrame, layout: Layout) -> DataFrame:
-    """All rows in order of key and start, null first, with ``row_position`` and ``version_no``.
-
-    These are the row's ranks in the table and in its key; rows with one key and start share them.
-    They are worked out on the distinct keys and starts, so the wide rows move only to meet their
-    numbers and to be sorted.
-    """
-    order = [*layout.keys, layout.start]
-    earlier_rows = sum_before(F.col("__rows"))
-
-    def count_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        starts = rows.groupBy(*order).agg(F.count("*").alias("__rows"))
-        return timeline.look(starts, {"__earlier_in_key": earlier_rows})
-
-    starts = along_time(dimension.select(*order), layout.keys, layout.start, count_versions)
-    place = F.struct(*order).alias("__place")
-    numbers = look_in_order(starts, order, {"__earlier_in_table": earlier_rows}).select(
-        place,
-        (F.col("__earlier_in_table") + 1).alias("row_position"),
-        (F.col("__earlier_in_key") + 1).alias("version_no"),
-    )
-    # Rows that tie may come in any order; sorting them by origin spreads them over the tasks.
-    origin = F.xxhash64(F.spark_partition_id(), layout.end).alias("__origin")
-    numbered = dimension.select("*", place, origin).join(numbers, "__place", "left")
-    in_order = numbered.orderBy("row_position", "__origin")
-    return in_order.select("row_position", "version_no", *dimension.columns)
-
-
 def attribute_changes(dimension: DataFrame, layout: Layout) -> DataFrame:
     """One row per version and attribute that differs from the key's version before.
 

@@ -13,8 +13,9 @@ from dimhist import InputError
 from dimhist.functions.months import Months
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.operators.monthly import members_per_month
+from dimhist.operators.ordering import ordered_history
 from dimhist.operators.overlap import overlap_join
-from dimhist.operators.reports import ordered_history, run_activity
+from dimhist.operators.reports import run_activity
 from tests.helpers import assert_same_rows, day, frame, tuples
 from tests.towns import DIMENSION, TOWNS, random_dimension, version
 

@@ -9,6 +9,7 @@ from dimhist import classify, merge
 from dimhist.jobs.model import CONTACTS, CUSTOMERS, NIGHTLY_RUN, SUBSCRIPTIONS, read_input
 from dimhist.operators.integrity import audit, collapse, repair
 from dimhist.operators.lookup import Lookup, look_up
+from dimhist.operators.ordering import ordered_history
 from dimhist.operators.point_in_time import versions_as_of
 from dimhist.operators.preview import keys_missing_from
 from dimhist.operators.reports import attribute_changes
@@ -62,6 +63,12 @@ def test_operators_along_time_take_one_shuffle(table, plan, operator):
     assert len(shuffles(plan(operator(table("dim_customers"), CUSTOMERS)))) == 1
 
 
+def test_the_ordered_history_sorts_and_numbers_its_rows_in_one_shuffle(table, plan):
+    report = plan(ordered_history(table("dim_customers"), CUSTOMERS))
+
+    assert len(shuffles(report.partition("Union")[0])) == 1
+
+
 def test_lookups_in_several_dimensions_take_one_shuffle_and_no_join(table, plan):
     states = Lookup.of(table("dim_customers"), CUSTOMERS, ["state"])
     plans = Lookup.of(table("dim_subscriptions"), SUBSCRIPTIONS, ["plan_code"])

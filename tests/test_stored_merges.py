@@ -20,7 +20,7 @@ from dimhist import (
 )
 from dimhist.jobs.merges import merge_concurrent_writers
 from dimhist.jobs.model import CUSTOMERS, read_input
-from dimhist.operators.reports import ordered_history
+from dimhist.operators.ordering import ordered_history
 from dimhist.plans.runs import MergeCounts, past_merges
 from tests import brute_force
 from tests.helpers import assert_same_rows, day, files_in, frame, local_files, records, tuples
