@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark.sql import Column
@@ -33,7 +34,7 @@ def cleaned(text: Column) -> Column:
     # Defined here so that it travels with the query and executors need not have this package.
     @F.pandas_udf("string")
     def upper_composed(values: pd.Series) -> pd.Series:
-        return values.str.upper().str.normalize("NFC")
+        return values.map(lambda value: normalize("NFC", value.upper()), na_action="ignore")
 
     return upper_composed(F.nullif(F.trim(text), F.lit("")))
 

@@ -102,8 +102,8 @@ class Backlog:
 
     def prepare(self, batch: Batch, max_shrinkage: float = 1.0) -> PreparedMerge:
         """Replace the staging table's rows by ``batch`` and write its merge, without committing."""
-        staged = self.staging.commit(replace(batch.content, version=self.staging.version()))
-        source, feed = self.staging.read(staged), self.feed.name
+        content = replace(batch.content, version=self.staging.version(), partition_by=None)
+        source, feed = self.staging.read(self.staging.commit(content)), self.feed.name
         return Merge(source, self.target, self.spec, batch.run_at, feed, max_shrinkage).prepare()
 
     def _rows_after(self, snapshot: Snapshot) -> DataFrame:

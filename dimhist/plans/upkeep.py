@@ -7,12 +7,13 @@ All steps commit against the snapshot they read. If a merge gets in between, the
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.times import Time
+from dimhist.functions.times import Time, parse_time
 from dimhist.operators.checks import check_layout
 from dimhist.operators.integrity import collapse, dropped_by_repair, repair
 from dimhist.operators.rebuild import splice
@@ -22,47 +23,69 @@ from dimhist.parallel import run_together
 from dimhist.plans.merge import split_present
 from dimhist.plans.runs import rewound_marks
 from dimhist.sources.scratch import materialize, scratch_scope
-from dimhist.sources.table import Draft, Snapshot, Table
+from dimhist.sources.table import Snapshot, Table
 from dimhist.spec import Layout, MergeSpec
 
 ARCHIVE_MONTH = "archive_month"
 
+_ARCHIVED_BEFORE = "archived_before"
+
 
 def repair_table(target: Table, quarantine: Table, layout: Layout) -> None:
     """Replace a dimension by its repaired rows, and add the dropped ones to ``quarantine``."""
     snapshot, rows = _pin(target, layout)
     with scratch_scope(target.spark):
         repaired, dropped = repair(rows, layout), dropped_by_repair(rows, layout)
-        _move_out(target, snapshot, repaired, quarantine, dropped)
+        _move_out(target, snapshot.emptied(layout.flag), repaired, quarantine, dropped)
 
 
 def archive_closed(live: Table, archive: Table, layout: Layout, closed_before: Time) -> None:
     """Move the versions closed before a time to ``archive``, one folder per month of their end."""
     snapshot, rows = _pin(live, layout)
+    kept, history = split_present(snapshot, layout)
+    if history.is_blank:
+        kept = snapshot.emptied(layout.flag)
+    else:
+        rows = live.read(history)
+    edge = max(parse_time(closed_before), _archived_before(snapshot))
+    kept = replace(kept, marks={**kept.marks, _ARCHIVED_BEFORE: edge.isoformat()})
+
     month = archive_month(rows, layout, closed_before)
-    archived = rows.withColumn(ARCHIVE_MONTH, month).where(F.isnotnull(ARCHIVE_MONTH))
-    _move_out(live, snapshot, rows.where(month.isNull()), archive, archived, ARCHIVE_MONTH)
+    dated = rows.withColumn(ARCHIVE_MONTH, month).where(F.isnotnull(ARCHIVE_MONTH))
+    # Without rebalancing, every task would leave a small file in the folder of every month.
+    archived = dated.hint("rebalance", ARCHIVE_MONTH)
+    _move_out(live, kept, rows.where(month.isNull()), archive, archived, ARCHIVE_MONTH)
 
 
 def collapse_table(target: Table, layout: Layout) -> DataFrame:
     """Fuse a dimension's redundant versions, and return its new rows with ``fused_rows``."""
     snapshot, rows = _pin(target, layout)
     collapsed = materialize(collapse(rows, layout))
-    _rewrite(target, snapshot, collapsed.select(rows.columns)).commit()
+    target.draft(snapshot.emptied(layout.flag), collapsed.select(rows.columns)).commit()
     return collapsed
 
 
+def compact_history(target: Table, layout: Layout) -> None:
+    """Rewrite the closed versions into few large files, those with one end together."""
+    snapshot, _ = _pin(target, layout)
+    present, history = split_present(snapshot, layout)
+    if len(history.folders) > 1:
+        target.draft(present, target.read(history).hint("rebalance", layout.end)).commit()
+
+
 def restore_table(target: Table, layout: Layout, last_run: Time) -> None:
     """Undo all merges after ``last_run``, so that their batches can be merged again."""
     snapshot, rows = _pin(target, layout)
-    draft = _rewrite(target, snapshot, restore(rows, layout, last_run))
+    if parse_time(last_run) < _archived_before(snapshot):
+        raise InputError(f"versions that were open at {last_run} may have been archived")
+    draft = target.draft(snapshot.emptied(layout.flag), restore(rows, layout, last_run))
     draft.commit(rewound_marks(snapshot.marks, last_run))
 
 
 def splice_table(target: Table, corrections: DataFrame, layout: Layout, time: str) -> None:
     """Insert ``corrections`` into a stored history at their own ``time``."""
     snapshot, rows = _pin(target, layout)
-    _rewrite(target, snapshot, splice(rows, corrections, layout, time)).commit()
+    target.draft(snapshot.emptied(layout.flag), splice(rows, corrections, layout, time)).commit()
 
 
 def replicate(replica: Table, changes: DataFrame, spec: MergeSpec) -> None:
@@ -99,19 +122,19 @@ def _pin(target: Table, layout: Layout) -> tuple[Snapshot, DataFrame]:
     return snapshot, rows
 
 
-def _rewrite(target: Table, snapshot: Snapshot, rows: DataFrame) -> Draft:
-    return target.draft(snapshot.emptied(snapshot.partition_by), rows)
+def _archived_before(snapshot: Snapshot) -> datetime:
+    return parse_time(snapshot.marks.get(_ARCHIVED_BEFORE, datetime.min))
 
 
 def _move_out(
     origin: Table,
-    snapshot: Snapshot,
+    kept: Snapshot,
     staying: DataFrame,
     destination: Table,
     leaving: DataFrame,
     partition_by: str | None = None,
 ) -> None:
-    """Add ``leaving`` to ``destination``, then replace the rows of ``origin`` by ``staying``.
+    """Add ``leaving`` to ``destination``, then reduce ``origin`` to ``kept`` and ``staying``.
 
     In this order no row is ever in neither table. The second commit confirms the first. If a stop
     has left the destination's last addition unconfirmed, its rows are still in the origin, so it
@@ -126,10 +149,10 @@ def _move_out(
     if base.is_blank:
         base = base.emptied(partition_by)
 
-    note = {"taken_from": {origin.name: snapshot.version}, "earlier_folders": len(base.folders)}
+    note = {"taken_from": {origin.name: kept.version}, "earlier_folders": len(base.folders)}
     addition, remainder = run_together(
         origin.spark,
-        [partial(destination.draft, base, leaving), partial(_rewrite, origin, snapshot, staying)],
+        [partial(destination.draft, base, leaving), partial(origin.draft, kept, staying)],
     )
     moved = addition.commit(summary=note)
     remainder.commit(summary={"moved_to": {destination.name: moved.version}})

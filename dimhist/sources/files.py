@@ -18,9 +18,13 @@ class Folder:
         self._fs = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
-        """The full path of ``name`` within this folder."""
+        """The path of ``name`` within this folder."""
         return f"{self.path}/{name}"
 
+    def full_path(self) -> str:
+        """The path in a form that depends on no working directory or default file system."""
+        return self._fs.makeQualified(self._locate()).toString()
+
     def has(self, name: str) -> bool:
         """Whether the file or folder ``name`` exists."""
         return self._fs.exists(self._locate(name))

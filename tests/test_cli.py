@@ -1,48 +1,80 @@
 """The command line, from creating tables to reading the history back."""
 
 import shlex
+from uuid import uuid4
 
 import pytest
 
 from dimhist.cli import main
 from dimhist.jobs import JOBS
 from tests.helpers import assert_same_rows, day, frame, run_sql, sql_of
-from tests.towns import DIMENSION, SOURCE, sent, stored, version
+from tests.towns import DIMENSION, FEED, SOURCE, sent, stored, version
 
 
 @pytest.fixture
-def dimhist(spark, capsys):
-    """Run a command line that is expected to succeed, and return what it printed."""
+def dimhist(warehouse, capsys):
+    """Run a command on the warehouse, expect it to succeed, and return what it printed."""
 
     def run(line: str) -> str:
-        assert main(shlex.split(line)) == 0
+        command, *arguments = shlex.split(line)
+        assert main([command, warehouse.path, *arguments]) == 0
         return capsys.readouterr().out
 
     return run
 
 
-def test_two_deliveries_from_csv_files(spark, warehouse, dimhist, tmp_path):
-    home, delivery = warehouse.path, tmp_path / "delivery.csv"
-    dimhist(f"create {home} staged '{SOURCE}'")
-    dimhist(f"create {home} people '{DIMENSION}'")
+@pytest.fixture
+def result_of(spark, dimhist, tmp_path):
+    """Run a command that has a result, and read that back."""
 
-    for run_time, town in [("2024-01-01", "Ayr"), ("2024-01-02", "Ely")]:
-        delivery.write_text(f"id,town,edited\na,{town},{run_time}\na,Wick,2020-01-01\n")
-        dimhist(f"load {home} staged {delivery} --format csv --option header=true")
-        rules = "--keys id --tracked 'town, note' --order-by edited"
-        report = dimhist(f"merge {home} staged people {rules} --run-time {run_time}")
+    def run(line: str):
+        output = tmp_path / str(uuid4())
+        dimhist(f"{line} --output {output}")
+        return spark.read.parquet(str(output))
 
-    assert "completed for target table: people\nsource_rows=2, new_keys=0, changed_keys=1" in report
-    dimhist(f"sql {home} 'SELECT * FROM people' --output {tmp_path}/out")
-    history = spark.read.parquet(f"{tmp_path}/out")
-    assert_same_rows(history, [version("a", "Ayr", 0, 1), version("a", "Ely", 1)])
-    assert dimhist(f"log {home} people").count("merge completed") == 2
-    assert dimhist(f"retired {home} people 3").strip().endswith("is_current=true")
+    return run
+
+
+@pytest.fixture
+def rules(tmp_path) -> str:
+    path = tmp_path / "people.rules"
+    path.write_text("# One row per person\n--keys id --tracked 'town, note'\n--order-by edited\n")
+    return f"@{path}"
 
-    dimhist(f"roll-back {home} people 2")
+
+def test_two_deliveries_from_csv_files(warehouse, dimhist, result_of, rules, tmp_path):
+    delivery = tmp_path / "delivery.csv"
+    dimhist(f"create staged '{SOURCE}'")
+    dimhist(f"create people '{DIMENSION}'")
+
+    for date, town in [("2024-01-01", "Ayr"), ("2024-01-02", "Ely")]:
+        delivery.write_text(f"id,town,note,edited\na,{town},,{date} 00:00:00\na,Wick,,\n,Rye,,\n")
+        dimhist(f"stage staged rejected {delivery} --keys id --format csv --option header true")
+        report = dimhist(f"merge staged people {rules} --run-time {date}")
+
+    assert "completed for target table: people\nsource_rows=2, new_keys=0, changed_keys=1" in report
+    history = [version("a", "Ayr", 0, 1), version("a", "Ely", 1)]
+    assert_same_rows(result_of("sql 'SELECT * FROM people'"), history)
+    assert "NULL_KEY" in dimhist("sql 'SELECT * FROM rejected'")
+    assert "NO_CHANGE" in dimhist(f"preview staged people {rules}")
+    assert dimhist("log people").count("merge completed") == 2
+    assert dimhist("retired people 3").strip().endswith("is_current=true")
+
+    dimhist("roll-back people 2")
     assert_same_rows(warehouse.table("people").read(), [version("a", "Ayr", 0)])
-    dimhist(f"link {home} copy {tmp_path}/out")
-    assert_same_rows(warehouse.table("copy").read(), history)
+
+
+def test_tables_are_linked_loaded_and_truncated(spark, warehouse, dimhist, tmp_path):
+    spark.range(2).write.parquet(f"{tmp_path}/two")
+    spark.range(3).write.json(f"{tmp_path}/three")
+
+    dimhist(f"link numbers {tmp_path}/two")
+    dimhist(f"load numbers {tmp_path}/three --format json --append")
+    dimhist(f"load numbers {tmp_path}/two")
+    dimhist("truncate numbers")
+
+    numbers = warehouse.table("numbers")
+    assert [numbers.read(snapshot).count() for snapshot in numbers.history()] == [2, 5, 2, 0]
 
 
 def test_a_full_extract_from_the_catalog(spark, warehouse, dimhist):
@@ -50,23 +82,53 @@ def test_a_full_extract_from_the_catalog(spark, warehouse, dimhist):
     frame(spark, SOURCE, [sent("new", "Ely")]).createOrReplaceTempView("register")
     rules = "--keys id --tracked town --duplicates refuse --close-missing --high-date 2024-01-10"
 
-    dimhist(f"merge {warehouse.path} register people --from-catalog {rules} --run-time 2024-01-02")
+    dimhist(f"merge register people --from-catalog {rules} --run-time 2024-01-02")
 
     opened = ("new", "Ely", None, day(1), day(9), True)
     assert_same_rows(people.read(), [version("gone", "Ayr", 0, 1), opened])
 
 
-def test_a_failed_merge_is_reported_and_sets_the_exit_status(warehouse, capsys):
+@pytest.mark.parametrize("manner", ["", "--at-once"])
+def test_catching_up_and_reading_by_time(warehouse, dimhist, result_of, rules, manner):
+    stored(warehouse, "feed", FEED, [(*sent("a", "Ayr"), day(1)), (*sent("a", "Ely"), day(3))])
+    dimhist(f"create staged '{SOURCE}'")
+    dimhist(f"create people '{DIMENSION}'")
+
+    dimhist(f"catch-up feed staged people --batch-column loaded {rules} {manner}")
+
+    history = [(1, 1, *version("a", "Ayr", 1, 3)), (2, 2, *version("a", "Ely", 3))]
+    assert_same_rows(result_of(f"history people {rules}"), history)
+    assert_same_rows(result_of(f"as-of people 2024-01-03 {rules}"), [("a", "Ayr", None, day(1))])
+
+
+def test_upkeep_from_audit_to_restore(warehouse, dimhist, rules):
+    towns = {0: "Ayr", 1: "Ayr", 2: "Ely", 3: "Rye"}
+    people = stored(warehouse, "people", DIMENSION, [version("a", towns[n], n) for n in towns])
+    assert "OVERLAP" in dimhist(f"audit people {rules}")
+
+    dimhist(f"repair people dropped {rules}")
+    dimhist(f"collapse people {rules}")
+    dimhist(f"archive people archived 2024-01-03T12:00 {rules}")
+    dimhist(f"compact people {rules}")
+    dimhist(f"restore people 2024-01-03T12:00 {rules}")
+
+    assert_same_rows(people.read(), [version("a", "Ely", 2)])
+    archived = warehouse.table("archived").read().drop("archive_month")
+    assert_same_rows(archived, [version("a", "Ayr", 0, 2)])
+
+
+def test_a_failed_merge_is_reported_and_sets_the_exit_status(warehouse, caplog):
     status = main(["merge", warehouse.path, "staged", "people", "--keys=id", "--tracked=town"])
 
     assert status == 1
-    assert "target table people: the table staged does not exist" in capsys.readouterr().err
+    assert caplog.text.count("target table people: the table staged does not exist") == 1
 
 
-def test_jobs_are_listed_and_run(spark, dimhist, dirty_dir, tmp_path):
-    assert [line.split()[0] for line in dimhist("jobs").splitlines()] == list(JOBS)
+def test_jobs_are_listed_and_run(spark, capsys, dirty_dir, tmp_path):
+    assert main(["jobs"]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
-    dimhist(f"run missing_keys {dirty_dir} --output {tmp_path}/out")
+    assert main(["run", "missing_keys", str(dirty_dir), "--output", f"{tmp_path}/out"]) == 0
 
     expected = run_sql(dirty_dir, sql_of("missing_keys"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

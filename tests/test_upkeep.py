@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from dimhist import Merge
+from dimhist import InputError, Merge
 from dimhist.functions.periods import mark_endless_open
 from dimhist.operators.integrity import audit, collapse, repair
 from dimhist.plans import upkeep
@@ -87,6 +87,28 @@ def test_archiving_survives_a_stop_between_its_two_commits(spark, warehouse, mon
     assert folders == {"archive_month=2024-01-01", "archive_month=2024-02-01"}
 
 
+def test_a_dimension_cannot_be_restored_to_before_its_archive(warehouse):
+    rows = [version("a", "Ayr", 0, 10), version("a", "Ely", 10)]
+    live = stored(warehouse, "people", DIMENSION, rows)
+    upkeep.archive_closed(live, warehouse.table("archive"), TOWNS, day(20))
+
+    with pytest.raises(InputError, match="may have been archived"):
+        upkeep.restore_table(live, TOWNS, day(5))
+
+
+def test_compacting_rewrites_closed_versions_only(spark, warehouse):
+    people = stored(warehouse, "people", DIMENSION, [version("a", "Ayr", 0)])
+    for run, town in enumerate(["Ely", "Rye"], start=1):
+        Merge(frame(spark, SOURCE, [sent("a", town)]), people, TOWNS, day(run)).prepare().commit()
+    before = people.read()
+
+    upkeep.compact_history(people, TOWNS)
+
+    assert_same_rows(people.read(), before)
+    assert (len(local_files(before)), len(local_files(people.read()))) == (3, 2)
+    assert len(local_files(before) & local_files(people.read())) == 1
+
+
 def test_placeholders_are_added_once_and_give_way_to_real_versions(spark, warehouse):
     people = stored(warehouse, "people", DIMENSION, [version("closed", "Ayr", 0, 1)])
     rows = [("closed", day(2)), ("early", day(3)), ("early", day(2)), ("bare", None), (None, None)]
