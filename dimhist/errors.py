@@ -1,5 +1,7 @@
 """The errors that callers are expected to handle."""
 
+from dimhist import messages
+
 
 class InputError(ValueError):
     """Settings or input rows break a precondition. No table has been changed."""
@@ -26,4 +28,4 @@ class MergeError(RuntimeError):
         self.reason = reason
 
     def __str__(self) -> str:
-        return f"Error during SCD Type 2 merge for target table {self.target}: {self.reason}"
+        return messages.FAILURE.format(target=self.target, reason=self.reason)

@@ -119,7 +119,8 @@ def merge_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both writers start from the same snapshot. The nightly one commits; the catch-up is turned
     away, merges again on top of it and commits too. One row per writer shows its attempts, the
-    version it published and its counts.
+    version it published, its counts, and as ``stored_versions`` how many rows of the final
+    dimension start at its run time.
     """
     target = working_copy(spark, data_dir, "dim_customers").table("dim_customers")
     feed = read_input(spark, data_dir, "customer_feed")
@@ -132,7 +133,10 @@ def merge_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     merges.sort(key=lambda merge: parse_time(merge.run_time))
     with reporting_errors(target.name):
         prepared = run_together(spark, [merge.prepare for merge in merges])
-        return merge_log(spark, [merge.commit(retries=1) for merge in prepared])
+        log = merge_log(spark, [merge.commit(retries=1) for merge in prepared])
+    runs = target.read().groupBy(F.col("valid_from").alias("run_at"))
+    stored = runs.agg(F.count("*").alias("stored_versions"))
+    return log.join(stored, "run_at", "left").fillna({"stored_versions": 0})
 
 
 def _merged(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
+from dimhist.columns import union_by_name
 from dimhist.jobs.model import CONTACTS, CUSTOMERS, NIGHTLY_RUN, read_input, working_copy
 from dimhist.jobs.previews import merge_change_set
 from dimhist.operators.integrity import audit
@@ -53,7 +54,7 @@ def archive_closed_versions(
     warehouse = working_copy(spark, data_dir, "dim_customers")
     live, archive = warehouse.table("dim_customers"), warehouse.table("dim_customers_archive")
     upkeep.archive_closed(live, archive, CUSTOMERS, closed_before)
-    return live.read().unionByName(archive.read(), allowMissingColumns=True)
+    return union_by_name(live.read(), archive.read())
 
 
 def late_correction_splice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import require_columns, type_of, without
+from dimhist.columns import require_columns, type_of, union_by_name, without
 from dimhist.errors import InputError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import convert
@@ -29,9 +29,8 @@ def merge_batches(target: DataFrame, feed: DataFrame, spec: MergeSpec, batch: st
     if spec.change_rule is not ChangeRule.NULL_SAFE or spec.close_missing or spec.refreshed:
         raise InputError("these rules need the batches to be merged one after another")
     versions = materialize(_versions_of(target, feed, spec, batch))
-    rows = target.where(is_open(spec)).unionByName(
-        versions.withColumn("__from_feed", F.lit(True)), allowMissingColumns=True
-    )
+    marked = versions.withColumn("__from_feed", F.lit(True))
+    rows = union_by_name(target.where(is_open(spec)), marked)
 
     from_feed, first = F.isnotnull("__from_feed"), F.col("__first")
     values = F.struct(*spec.tracked)
@@ -57,7 +56,7 @@ def merge_batches(target: DataFrame, feed: DataFrame, spec: MergeSpec, batch: st
         }
     )
     merged = merged.select(*target.columns, *without(versions.columns, target.columns))
-    return merged.unionByName(target.where(~is_open(spec)), allowMissingColumns=True)
+    return union_by_name(merged, target.where(~is_open(spec)))
 
 
 def _versions_of(target: DataFrame, feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:

@@ -14,7 +14,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import among, type_of, without
+from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.changes import differs
 from dimhist.functions.periods import is_open, open_end
 from dimhist.functions.times import Time, convert, time_literal
@@ -57,7 +57,7 @@ class Effect(StrEnum):
 def merge(target: DataFrame, source: DataFrame, spec: MergeSpec, run_time: Time) -> DataFrame:
     """The whole dimension after merging ``source`` into ``target`` at ``run_time``."""
     merged = resulting_rows(merge_effects(target, source, spec, run_time))
-    return merged.unionByName(target.where(~is_open(spec)), allowMissingColumns=True)
+    return union_by_name(merged, target.where(~is_open(spec)))
 
 
 def expire_current(
@@ -194,13 +194,12 @@ def _compare(
     }
 
     def meet_winners(rows: DataFrame) -> DataFrame:
-        both = rows.unionByName(new_rows, allowMissingColumns=True)
-        return with_key_totals(both, hot, of_winner, verdicts)
+        return with_key_totals(union_by_name(rows, new_rows), hot, of_winner, verdicts)
 
     if hot.table_rows <= BROADCAST_KEYS.of(target.sparkSession):
         return meet_winners(open_rows)
     affected, unaffected = split_affected(open_rows, source, spec.keys)
-    return meet_winners(affected).unionByName(unaffected, allowMissingColumns=True)
+    return union_by_name(meet_winners(affected), unaffected)
 
 
 def _row_differs(spec: MergeSpec, rule: ChangeRule) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import among, type_of, without
+from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.periods import is_proper, mark_endless_open, with_real_ends
 from dimhist.functions.times import convert
 from dimhist.operators.latest import latest_per_key
@@ -71,9 +71,7 @@ def splice(dimension: DataFrame, corrections: DataFrame, layout: Layout, time: s
         F.lit(True).alias("__is_correction"),
     )
     events = (
-        with_real_ends(dimension, layout)
-        .drop(layout.flag)
-        .unionByName(corrected, allowMissingColumns=True)
+        union_by_name(with_real_ends(dimension, layout).drop(layout.flag), corrected)
         .where(F.isnotnull(layout.start))
         .withColumn("__endless", F.isnull(layout.end))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
-from dimhist.columns import type_of
+from dimhist.columns import type_of, union_by_name
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open, open_end, real_end
 from dimhist.functions.times import Time, convert, month_of, time_literal
@@ -66,11 +66,8 @@ def apply_change_set(replica: DataFrame, changes: DataFrame, spec: MergeSpec) ->
     updated = open_rows.join(updates, "__address", "left").withColumns(new_values)
     still_open = updated.where(is_open(spec)).select("__address").distinct()
     inserted = changes.where(is_insert).select("*", address).join(still_open, "__address", "anti")
-    return (
-        replica.where(~is_open(spec))
-        .unionByName(updated.select(replica.columns))
-        .unionByName(inserted.drop("op", "__address"), allowMissingColumns=True)
-    )
+    closed = replica.where(~is_open(spec))
+    return union_by_name(closed, updated.select(replica.columns), inserted.drop("op", "__address"))
 
 
 def archive_month(dimension: DataFrame, layout: Layout, closed_before: Time) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,13 @@ _MAX_AT_ONCE = 8
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of ``tasks``, which share the cluster and the caller's job group.
+    """The results of ``tasks``, which keep the caller's job group and scratch scope.
 
     A failing task does not cut the others short. Its error is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_AT_ONCE) as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
     return [task.result() for task in started]

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dimhist.columns import union_by_name
 from dimhist.errors import CommitConflict, MergeError, ShrinkageError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import Time, parse_time
@@ -109,7 +110,7 @@ class Merge:
 
         effects = merge_effects(rows, self.source, spec, run_at, hot)
         if history.is_blank:
-            effects = effects.unionByName(rows.where(~is_open(spec)), allowMissingColumns=True)
+            effects = union_by_name(effects, rows.where(~is_open(spec)))
         observed = Observation()
         counted = effects.observe(observed, *_count_columns(self._count_history(history)))
         draft = self.target.draft(history, resulting_rows(counted))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimhist import messages
 from dimhist.errors import InputError
 from dimhist.functions.times import Time, parse_time
 from dimhist.sources.table import Notes, Snapshot, Table
@@ -66,7 +67,7 @@ class MergeResult:
     @property
     def status(self) -> str:
         """The line that reports success."""
-        return f"SCD Type 2 merge completed for target table: {self.target}"
+        return messages.SUCCESS.format(target=self.target)
 
 
 def past_merges(target: Table) -> list[MergeResult]:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from dimhist.columns import require_columns, type_of
+from dimhist.columns import require_columns, type_of, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
@@ -48,27 +47,28 @@ class HistorySink:
         earliest, incomplete = overview.first()
         if incomplete:
             raise InputError(f"the feed has nulls in {', '.join(required)}")
+        if earliest is None and self.target.version():
+            return
 
         winners = latest_per_key(rows, required, spec.ordering).withColumnRenamed(batch, spec.start)
         journal = self.journal.read(delivery.append(self.journal, winners))
-        since = datetime.max if earliest is None else time_of_micros(earliest)
-        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, journal, since))
+        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, journal, earliest))
 
-    def _redo(self, snapshot: Snapshot, journal: DataFrame, since: datetime) -> Draft:
-        """Write anew the versions that were in effect at ``since`` or later."""
+    def _redo(self, snapshot: Snapshot, journal: DataFrame, earliest: int) -> Draft:
+        """Write anew the versions that were in effect at the microsecond ``earliest`` or later."""
         if snapshot.is_blank:
             return self._draft(snapshot.emptied(_CLOSED_ON), self._history(journal))
         if snapshot.partition_by != _CLOSED_ON:
             raise InputError(f"{self.target.name} has been written by another job than this stream")
 
-        spec = self.spec
+        spec, since = self.spec, time_of_micros(earliest)
         reached = {day for day in snapshot.partitions if day >= since.date().isoformat()}
         stored = self.target.read(snapshot.only(reached))
         start, edge = F.col(spec.start), time_literal(since, type_of(journal, spec.start))
         settled = ~is_open(spec) & (F.col(spec.end) < edge)
         # The version in effect just before the edge stands in for all of its key's past.
         past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
-        evidence = journal.where(start >= edge).unionByName(past, allowMissingColumns=True)
+        evidence = union_by_name(journal.where(start >= edge), past)
         versions = self._history(evidence).unionByName(stored.where(settled))
         return self._draft(snapshot.without(reached), versions)
 

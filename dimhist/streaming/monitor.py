@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhist.columns import union_by_name
 from dimhist.functions.times import hour_of
 from dimhist.operators.affected import split_affected
 from dimhist.sources.table import Draft, Snapshot, Table
@@ -41,8 +42,7 @@ class FeedMonitorSink:
         arrivals = rows.select(hour, F.lit(1).alias("feed_rows"), late_rows)
         new_edits = self._record_new_edits(delivery, rows.drop(self.load_time))
         edits = new_edits.select(hour, F.lit(1).alias("edits"))
-        counts = arrivals.unionByName(edits, allowMissingColumns=True)
-        delivery.upsert(self.totals, counts, ["hour_start"], _add_up)
+        delivery.upsert(self.totals, union_by_name(arrivals, edits), ["hour_start"], _add_up)
 
     def _record_new_edits(self, delivery: Delivery, edits: DataFrame) -> DataFrame:
         """Add the edits that the ledger lacks in a folder of this delivery's own, and read it."""

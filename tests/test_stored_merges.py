@@ -215,3 +215,4 @@ def test_the_concurrent_writers_job_ends_as_if_they_had_taken_turns(spark, dirty
         log.select("version", "attempts", "total_rows"),
         [(2, 1, len(after_first)), (3, 2, len(after_both))],
     )
+    assert all(row["stored_versions"] >= row["inserted_rows"] > 0 for row in records(log))
