@@ -101,7 +101,7 @@ def restore(options: Namespace) -> None:
     upkeep.restore_table(table_of(options), rules_of(options, Layout), options.time)
 
 
-def compact(options: Namespace) -> None:
+def compact_history(options: Namespace) -> None:
     """Rewrite the closed versions, to which every merge adds files, into few large ones."""
     upkeep.compact_history(table_of(options), rules_of(options, Layout))
 
@@ -139,5 +139,5 @@ COMMANDS = (
     Command(collapse, WAREHOUSE, *_DIMENSION),
     Command(archive, WAREHOUSE, *_DIMENSION, _ASIDE, _TIME),
     Command(restore, WAREHOUSE, *_DIMENSION, _TIME),
-    Command(compact, WAREHOUSE, *_DIMENSION),
+    Command(compact_history, WAREHOUSE, *_DIMENSION),
 )

@@ -57,6 +57,11 @@ def sql(options: Namespace) -> None:
     deliver(warehouse.spark.sql(options.query), options)
 
 
+def compact(options: Namespace) -> None:
+    """Rewrite a table that has been added to many times into few large files."""
+    table_of(options).compact(options.column)
+
+
 def roll_back(options: Namespace) -> None:
     """Publish an earlier snapshot of a table again."""
     table_of(options).roll_back(options.version)
@@ -91,6 +96,7 @@ COMMANDS = (
     Command(stage, WAREHOUSE, TABLE, _QUARANTINE, *_FILES, _KEYS),
     Command(truncate, WAREHOUSE, TABLE),
     Command(sql, WAREHOUSE, argument("query", "a SELECT statement"), *OUTPUT),
+    Command(compact, WAREHOUSE, TABLE, argument("column", "rows equal in it are stored together")),
     Command(roll_back, WAREHOUSE, TABLE, _VERSION),
     Command(retired, WAREHOUSE, TABLE, _VERSION),
 )

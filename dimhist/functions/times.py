@@ -77,13 +77,21 @@ def convert(value: Column, from_type: T.DataType, to_type: T.DataType) -> Column
     return value.cast(to_type)
 
 
+def date_of(rows: DataFrame, name: str) -> Column:
+    """The date, in UTC, of the time column ``name``."""
+    data_type = type_of(rows, name)
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.col(name).cast("date")
+    return convert(F.col(name), data_type, T.DateType())
+
+
 def parse_strict_time(text: Column) -> Column:
     """The zone-less time written exactly as ``YYYY-MM-DD HH:MM:SS``, or null for other text."""
     return F.when(text.rlike(_STRICT_TIME), text.try_cast("timestamp_ntz"))
 
 
 def month_of(time: Column) -> Column:
-    """The first day of the month of a zone-less time."""
+    """The first day of the month of a date or zone-less time."""
     return F.trunc(time.cast("date"), "month")
 
 

@@ -11,19 +11,28 @@ from dimhist.operators.latest import latest_per_key
 
 
 def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every batch to its latest row per customer, and count the rows each stands for."""
+    """Reduce every batch to its latest row per customer, and count the rows each stands for.
+
+    These are the rows that merging the batches would use.
+    """
     rows = _feed(spark, data_dir).select("loaded_at", *STAGING_SCHEMA.names)
     counted = {"source_rows": F.count("*")}
     return latest_per_key(rows, ["customer_id", "loaded_at"], ["last_updated_at"], counted)
 
 
 def ambiguous_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers whose latest row in a batch is not settled by the time of the edit."""
+    """Find customers whose latest row in a batch is not settled by the time of the edit.
+
+    For them the merge falls back on comparing values, which may not be what the source meant.
+    """
     return feed.ambiguous_winners(_feed(spark, data_dir), CUSTOMERS, "loaded_at")
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find late rows that replace newer data, because versions follow the time of loading."""
+    """Find late rows that replace newer data, because versions follow the time of loading.
+
+    If there are many, rebuild the history by source time or splice them in as corrections.
+    """
     stale = feed.stale_winners(_feed(spark, data_dir), CUSTOMERS, "loaded_at")
     return stale.withColumnRenamed("previous_batch", "previous_loaded_at")
 
@@ -34,7 +43,10 @@ def approx_batch_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the customers that hold a hundredth of a batch or more."""
+    """Spot the customers that hold a hundredth of a batch or more.
+
+    Such keys usually are shared accounts or a source that is stuck in a loop.
+    """
     return feed.flooding_keys(_feed(spark, data_dir), "customer_id", "loaded_at", share=0.01)
 
 

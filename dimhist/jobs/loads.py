@@ -34,12 +34,19 @@ _KEY_COUNTS = ("new_keys", "changed_keys", "unchanged_keys")
 
 
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill the staging table from the raw delivery, and account for every delivered row."""
+    """Refill the staging table from the raw delivery, and account for every delivered row.
+
+    Rows without a customer or with an unreadable time go to a quarantine table instead of failing
+    the load. The result has all rows, the rejected ones with their ``reject_reason``.
+    """
     return _stage_raw_customers(working_copy(spark, data_dir), data_dir)
 
 
 def raw_to_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check and stage the raw delivery, then merge it into the customer dimension."""
+    """Check and stage the raw delivery, then merge it into the customer dimension.
+
+    Rejected rows are quarantined. Every step can run again, so a stop needs no cleaning up.
+    """
     warehouse = working_copy(spark, data_dir, "dim_customers")
     _stage_raw_customers(warehouse, data_dir)
     merge_tables(warehouse, "stg_customers", "dim_customers", CUSTOMERS, NIGHTLY_RUN)
@@ -57,14 +64,21 @@ def nightly_dimension_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_batch_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer dimension from nothing by staging and merging the feed batch by batch."""
+    """Build the customer dimension from nothing by staging and merging the feed batch by batch.
+
+    Each batch runs at its ``loaded_at`` and is committed before the next is staged. The final
+    dimension is returned in order of customer and start.
+    """
     backlog = _customer_backlog(working_copy(spark, data_dir, "customer_feed"))
     backlog.run()
     return backlog.target.read().orderBy("customer_id", "valid_from")
 
 
 def published_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one snapshot of the dimension per batch of the feed, and log what each run did."""
+    """Publish one snapshot of the dimension per batch of the feed, and log what each run did.
+
+    The log is read from the commits themselves, so it cannot disagree with the snapshots.
+    """
     warehouse = working_copy(spark, data_dir, "customer_feed")
     backlog = _customer_backlog(warehouse)
     backlog.run()
@@ -95,14 +109,20 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_backlog_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch the existing dimension up on the whole feed in one pass, keeping every version."""
+    """Catch the existing dimension up on the whole feed in one pass, keeping every version.
+
+    The rows are those of merging batch by batch, but the open ones are rewritten only once.
+    """
     backlog = _customer_backlog(working_copy(spark, data_dir, "customer_feed", "dim_customers"))
     backlog.run_at_once()
     return backlog.target.read()
 
 
 def merge_snapshot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the daily full product extracts into a history with deletions and returns."""
+    """Turn the daily full product extracts into a history with deletions and returns.
+
+    A product that an extract lacks is closed, and gets a new version when it is listed again.
+    """
     extracts = read_input(spark, data_dir, "product_snapshots")
     target = working_copy(spark, data_dir).table("dim_products")
     target.create_from(history_from_extracts(extracts, PRODUCTS, "snapshot_at"), PRODUCTS.flag)

@@ -20,33 +20,48 @@ from dimhist.sources.scratch import materialize
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One present version per customer, even where failed runs have left several open."""
+    """One present version per customer, even where failed runs have left several open.
+
+    The latest start wins, and ``open_rows`` tells how many there were.
+    """
     return current_versions(read_input(spark, data_dir, "dim_customers"), CUSTOMERS)
 
 
 def customers_as_of(
     spark: SparkSession, data_dir: str, instant: str = "2024-03-07 02:00:00"
 ) -> DataFrame:
-    """Every customer as the dimension knew them at a past instant."""
+    """Every customer as the dimension knew them at a past instant.
+
+    This reproduces a past report. Periods decide and flags are ignored.
+    """
     return versions_as_of(read_input(spark, data_dir, "dim_customers"), CUSTOMERS, instant)
 
 
 def dimension_diff(
     spark: SparkSession, data_dir: str, earlier: str = "2024-01-01", later: str = "2024-07-01"
 ) -> DataFrame:
-    """The customers that were added, removed or changed between two instants."""
+    """The customers that were added, removed or changed between two instants.
+
+    Only the two states count: a value that changed and changed back is no difference.
+    """
     return differences(read_input(spark, data_dir, "dim_customers"), CUSTOMERS, earlier, later)
 
 
 def orders_as_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with the version of its customer that was valid when it was placed."""
+    """Every order with the version of its customer that was valid when it was placed.
+
+    Each order appears once, with nulls if no version was valid, however damaged the history is.
+    """
     customers = Lookup.of(read_input(spark, data_dir, "dim_customers"), CUSTOMERS, ATTRIBUTES)
     orders = read_input(spark, data_dir, "customer_orders").drop("product_id")
     return look_up(orders, "ordered_at", customers)
 
 
 def orders_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with the state, phone number and plan that three histories held at its time."""
+    """Every order with the state, phone number and plan that three histories held at its time.
+
+    Each value comes with the start of its version, by which the rest of it can be joined.
+    """
     preparations = (
         partial(Lookup.of, read_input(spark, data_dir, table), layout, [column], start_as)
         for table, layout, column, start_as in (
@@ -61,7 +76,10 @@ def orders_star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly orders and revenue by the customer's state at the time and by their state today."""
+    """Monthly orders and revenue by the customer's state at the time and by their state today.
+
+    Summing over one of the two states gives revenue as it was booked or in today's territories.
+    """
     customers = read_input(spark, data_dir, "dim_customers")
     then = _state_lookup(customers, "state_then")
     now = Lookup.of_present(customers, CUSTOMERS, ["state"])
@@ -78,7 +96,10 @@ def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def orders_restated_by_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that move to another state if the staged rows are spliced in at their own time."""
+    """The orders that move to another state if the staged rows are spliced in at their own time.
+
+    These are the facts that reports by state would have to restate.
+    """
     customers = read_input(spark, data_dir, "dim_customers")
     corrections = read_input(spark, data_dir, "stg_customers")
     corrected = materialize(splice(customers, corrections, CUSTOMERS, "last_updated_at"))
@@ -93,7 +114,10 @@ def orders_restated_by_corrections(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def customer_contact_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which one version of a customer and one of their contact were both valid."""
+    """The periods in which one version of a customer and one of their contact were both valid.
+
+    This gives name, state and phone number as one history, although they change apart.
+    """
     customers = read_input(spark, data_dir, "dim_customers")
     contacts = read_input(spark, data_dir, "dim_contacts")
     return overlap_join(

@@ -29,47 +29,75 @@ from dimhist.spec import ChangeRule, Duplicates, MergeSpec
 
 
 def merge_null_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged customers: close changed versions and open new ones without an end."""
+    """Merge the staged customers: close changed versions and open new ones without an end.
+
+    This is the nightly load. Each customer's latest staged row counts, customers that the batch
+    lacks stay open, and the whole dimension is returned.
+    """
     return _merged(spark, data_dir, "customers", CUSTOMERS)
 
 
 def merge_untracked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge customers by name and postal address; the email is carried but opens no version."""
+    """Merge customers by name and postal address; the email is carried but opens no version.
+
+    This keeps a volatile column from bloating the history. Existing rows keep their email.
+    """
     return _merged(spark, data_dir, "customers", POSTAL_CUSTOMERS)
 
 
 def merge_no_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge customers without an ordering column; the attributes alone pick each key's row."""
+    """Merge customers without an ordering column; the attributes alone pick each key's row.
+
+    For sources whose clock cannot be trusted. The choice is the same on every run.
+    """
     return _merged(spark, data_dir, "customers", replace(CUSTOMERS, order_by=None))
 
 
 def merge_literal_null_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge customers under the legacy change rule, to continue histories that were kept by it."""
+    """Merge customers under the legacy change rule, to continue histories that were kept by it.
+
+    That rule overlooks changes to and from null, and opens a version whenever both sides are null.
+    """
     return _merged(spark, data_dir, "customers", replace(CUSTOMERS, change_rule=ChangeRule.LEGACY))
 
 
 def merge_carry_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge customers and widen the dimension by the source columns that it lacks."""
+    """Merge customers and widen the dimension by the source columns that it lacks.
+
+    Here that is ``last_updated_at``, which is null in all earlier versions.
+    """
     return _merged(spark, data_dir, "customers", replace(CUSTOMERS, add_new_columns=True))
 
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge subscriptions, keyed by customer and product, carrying the columns both tables have."""
+    """Merge subscriptions, keyed by customer and product, carrying the columns both tables have.
+
+    The source's own ``is_current`` is ignored, and columns that it no longer sends become null.
+    """
     return _merged(spark, data_dir, "subscriptions", SUBSCRIPTIONS)
 
 
 def merge_high_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the contact extract into a dimension whose open versions end at a high date."""
+    """Merge the contact extract into a dimension whose open versions end at a high date.
+
+    The extract must hold each customer once. Only address and phone number open versions.
+    """
     return _merged(spark, data_dir, "contacts", CONTACTS, CONTACTS_RUN)
 
 
 def merge_close_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the contact extract and close the contacts that it no longer holds."""
+    """Merge the contact extract and close the contacts that it no longer holds.
+
+    Afterwards the open contacts are exactly those of the register. No row is removed.
+    """
     return _merged(spark, data_dir, "contacts", replace(CONTACTS, close_missing=True), CONTACTS_RUN)
 
 
 def merge_refresh_untracked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the contact extract and bring the email of versions that stay open up to date."""
+    """Merge the contact extract and bring the email of versions that stay open up to date.
+
+    The email opens no version, so without this it would stay as it was at the last change.
+    """
     return _merged(spark, data_dir, "contacts", replace(CONTACTS, refreshed="email"), CONTACTS_RUN)
 
 
@@ -83,7 +111,11 @@ def merge_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempt a merge that demands one row per customer, and list the keys that got it refused."""
+    """Attempt a merge that demands one row per customer, and list the keys that got it refused.
+
+    The refusal is logged and the dimension stays as it was. Each key comes with its numbers of
+    source rows, distinct source rows and open rows.
+    """
     warehouse = working_copy(spark, data_dir, "stg_customers", "dim_customers")
     source, target = warehouse.table("stg_customers"), warehouse.table("dim_customers")
     strict = replace(CUSTOMERS, duplicates=Duplicates.REFUSE)

@@ -9,7 +9,10 @@ from dimhist.operators import checks, merge, preview
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each staged customer NEW, CHANGED or NO_CHANGE."""
+    """Label each staged customer NEW, CHANGED or NO_CHANGE.
+
+    The label comes with the customer's winning row, which is what a new version would hold.
+    """
     return merge.classify(*_dimension_and_batch(spark, data_dir), CUSTOMERS)
 
 
@@ -19,17 +22,26 @@ def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which attribute of which customer would change, with the old and the new value."""
+    """List which attribute of which customer would change, with the old and the new value.
+
+    This explains a merge that is larger than expected. New customers do not appear.
+    """
     return preview.pending_changes(*_dimension_and_batch(spark, data_dir), CUSTOMERS)
 
 
 def cosmetic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers that would get a version only for case, blanks, Unicode form or empty text."""
+    """Find customers that would get a version only for case, blanks, Unicode form or empty text.
+
+    Many of them mean that the source has changed its formatting and should be cleaned first.
+    """
     return preview.cosmetic_only(*_dimension_and_batch(spark, data_dir), CUSTOMERS)
 
 
 def change_rule_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find customers for whom the legacy change rule misses a change or sees one that is none."""
+    """Find customers for whom the legacy change rule misses a change or sees one that is none.
+
+    This shows what switching a dimension to the null-safe rule would alter.
+    """
     return preview.rule_disagreements(*_dimension_and_batch(spark, data_dir), CUSTOMERS)
 
 
@@ -52,14 +64,20 @@ def merge_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the open contacts that the extract lacks, which closing missing keys would end."""
+    """List the open contacts that the extract lacks, which closing missing keys would end.
+
+    Look at these before trusting an extract to be complete.
+    """
     dimension = read_input(spark, data_dir, "dim_contacts")
     extract = read_input(spark, data_dir, "stg_contacts")
     return preview.keys_missing_from(dimension, extract, CONTACTS)
 
 
 def merge_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often the raw delivery and the dimension break each precondition of a merge."""
+    """Count how often the raw delivery and the dimension break each precondition of a merge.
+
+    Unlike a merge, which stops at the first problem, this reports all of them.
+    """
     dimension = read_input(spark, data_dir, "dim_customers")
     delivery = read_input(spark, data_dir, "raw_customers")
     return checks.input_check_report(dimension, delivery, CUSTOMERS, NIGHTLY_RUN)

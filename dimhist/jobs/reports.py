@@ -24,12 +24,18 @@ PLACEHOLDERS = ("", "no-email@none.invalid", "+999000000000000")
 
 
 def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole customer dimension in order of customer and start, with its rows numbered."""
+    """The whole customer dimension in order of customer and start, with its rows numbered.
+
+    ``row_position`` counts through the table and ``version_no`` through each customer.
+    """
     return ordered_history(_customers(spark, data_dir), CUSTOMERS)
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit trail of single attribute changes that marks returns to an earlier value."""
+    """An audit trail of single attribute changes that marks returns to an earlier value.
+
+    Frequent returns point to two sources that keep overwriting each other.
+    """
     return reports.attribute_changes(_customers(spark, data_dir), CUSTOMERS)
 
 
@@ -44,14 +50,20 @@ def monthly_customers_by_state(
 def subscription_seat_time(
     spark: SparkSession, data_dir: str, months: Months = BILLED_MONTHS
 ) -> DataFrame:
-    """Seats weighted by the days for which they were held, per month and plan."""
+    """Seats weighted by the days for which they were held, per month and plan.
+
+    This is usage as it would be billed pro rata, with the number of subscriptions behind it.
+    """
     dimension = read_input(spark, data_dir, "dim_subscriptions")
     held = weighted_time_per_month(dimension, SUBSCRIPTIONS, "seats", "plan_code", months)
     return held.withColumnsRenamed({"weighted_days": "seat_days", "members": "subscriptions"})
 
 
 def unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers each past run added and changed, flagging those far above the usual."""
+    """How many customers each past run added and changed, flagging those far above the usual.
+
+    Such a run often is a reformatted source, and a candidate for restoring the dimension.
+    """
     return reports.run_activity(_customers(spark, data_dir), CUSTOMERS, compared_runs=28, factor=5)
 
 
@@ -62,7 +74,11 @@ def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of customers that may be one party, as they have shared an email or a phone number."""
+    """Groups of customers that may be one party, as they have shared an email or a phone number.
+
+    Links count at any time in the history and through any number of steps. Every customer is
+    listed, with the least id and the size of their group.
+    """
     contacts = read_input(spark, data_dir, "dim_contacts")
     holdings = (
         _holdings(_customers(spark, data_dir), "email")
@@ -73,7 +89,10 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_risk_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01") -> DataFrame:
-    """Each customer's learned chance of a new version in the quarter after the cutoff."""
+    """Each customer's learned chance of a new version in the quarter after the cutoff.
+
+    It tells whose details to confirm first. ``changed`` is what really happened.
+    """
     return change_risk(_customers(spark, data_dir), CUSTOMERS, cutoff, months=3)
 
 

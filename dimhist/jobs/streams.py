@@ -27,7 +27,10 @@ _STREAM_SCHEMAS = {"customer_feed": FEED_SCHEMA, "customer_orders": ORDERS_SCHEM
 
 
 def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a customer dimension up to date from the feed, tracking name and postal address."""
+    """Keep a customer dimension up to date from the feed, tracking name and postal address.
+
+    The dimension is that of merging whole batches in order, however their rows arrive.
+    """
     warehouse = working_copy(spark, data_dir)
     journal, target = warehouse.table("customer_journal"), warehouse.table("dim_customers")
     sink = HistorySink(journal, target, POSTAL_CUSTOMERS, batch_column="loaded_at")
@@ -45,7 +48,10 @@ def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's rows, distinct edits and late arrivals per hour of editing."""
+    """Count the feed's rows, distinct edits and late arrivals per hour of editing.
+
+    A row is late after 24 hours. One that is sent again adds a row but no edit.
+    """
     warehouse = working_copy(spark, data_dir)
     ledger, totals = warehouse.table("seen_edits"), warehouse.table("feed_hours")
     sink = FeedMonitorSink(ledger, totals, edit_time="last_updated_at", load_time="loaded_at")
@@ -54,7 +60,10 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily order totals by the state that each customer was in when ordering."""
+    """Keep daily order totals by the state that each customer was in when ordering.
+
+    Orders for which no customer version was valid are kept in a table of their own.
+    """
     warehouse = working_copy(spark, data_dir)
     totals, unmatched = warehouse.table("daily_revenue"), warehouse.table("unmatched_orders")
     states = Lookup.of(read_input(spark, data_dir, "dim_customers"), CUSTOMERS, ["state"])

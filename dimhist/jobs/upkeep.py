@@ -21,12 +21,18 @@ from dimhist.spec import Layout
 
 
 def dimension_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each customer's damage: several open versions, gaps, overlaps, bad flags and more."""
+    """List each customer's damage: several open versions, gaps, overlaps, bad flags and more.
+
+    Run it after failed loads and hand edits. Customers with a sound history do not appear.
+    """
     return audit(read_input(spark, data_dir, "dim_customers"), CUSTOMERS)
 
 
 def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the dimension without overlaps, setting the dropped rows aside with their reason."""
+    """Rewrite the dimension without overlaps, setting the dropped rows aside with their reason.
+
+    Afterwards a plain join by period finds at most one version. Gaps are not filled.
+    """
     warehouse = working_copy(spark, data_dir, "dim_customers")
     target = warehouse.table("dim_customers")
     upkeep.repair_table(target, warehouse.table("dim_customers_quarantine"), CUSTOMERS)
@@ -34,14 +40,20 @@ def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_redundant_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the dimension by fusing equal versions that follow or overlap each other."""
+    """Shrink the dimension by fusing equal versions that follow or overlap each other.
+
+    The result is the new dimension, with the number of rows behind each as ``fused_rows``.
+    """
     return upkeep.collapse_table(_customers(spark, data_dir), CUSTOMERS)
 
 
 def restore_dimension_to_time(
     spark: SparkSession, data_dir: str, last_run: str = "2024-03-06 02:00:00"
 ) -> DataFrame:
-    """Undo all merges after a chosen run, from the dimension's own history."""
+    """Undo all merges after a chosen run, from the dimension's own history.
+
+    Unlike rolling back to a snapshot, this works for runs whose snapshots are long gone.
+    """
     target = _customers(spark, data_dir)
     upkeep.restore_table(target, CUSTOMERS, last_run)
     return target.read()
@@ -50,7 +62,10 @@ def restore_dimension_to_time(
 def archive_closed_versions(
     spark: SparkSession, data_dir: str, closed_before: str = "2024-01-01"
 ) -> DataFrame:
-    """Move long-closed versions to a monthly archive, and read both tables back together."""
+    """Move long-closed versions to a monthly archive, and read both tables back together.
+
+    ``archive_month`` is null for the rows that stay live.
+    """
     warehouse = working_copy(spark, data_dir, "dim_customers")
     live, archive = warehouse.table("dim_customers"), warehouse.table("dim_customers_archive")
     upkeep.archive_closed(live, archive, CUSTOMERS, closed_before)
@@ -58,7 +73,10 @@ def archive_closed_versions(
 
 
 def late_correction_splice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the staged rows into the history at the time of their edit, splitting versions."""
+    """Insert the staged rows into the history at the time of their edit, splitting versions.
+
+    A merge would date them at its run. This makes the history say when things really changed.
+    """
     target = _customers(spark, data_dir)
     corrections = read_input(spark, data_dir, "stg_customers")
     upkeep.splice_table(target, corrections, CUSTOMERS, "last_updated_at")
@@ -66,7 +84,10 @@ def late_correction_splice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add, and return, placeholder versions for customers that have orders but no version yet."""
+    """Add, and return, placeholder versions for customers that have orders but no version yet.
+
+    No order then lacks its customer. The first merge that brings one closes the placeholder.
+    """
     target, orders = _customers(spark, data_dir), read_input(spark, data_dir, "customer_orders")
     return upkeep.add_placeholders(target, orders, CUSTOMERS, "ordered_at", NIGHTLY_RUN)
 
@@ -79,7 +100,10 @@ def replica_from_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the customer versions before and after the nightly merge; issued numbers stay."""
+    """Number the customer versions before and after the nightly merge; issued numbers stay.
+
+    The result maps each ``version_key`` to a customer and a start.
+    """
     warehouse = working_copy(spark, data_dir, "stg_customers", "dim_customers")
     target, key_map = warehouse.table("dim_customers"), warehouse.table("customer_version_keys")
     upkeep.issue_version_keys(target, key_map, CUSTOMERS)
@@ -89,7 +113,10 @@ def version_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history from the feed by the time of each edit, so late rows find their place."""
+    """Rebuild the history from the feed by the time of each edit, so late rows find their place.
+
+    A row without such a time counts from its load.
+    """
     feed = read_input(spark, data_dir, "customer_feed")
     edits = feed.withColumn("valid_from", F.coalesce("last_updated_at", "loaded_at"))
     last_loaded_wins = replace(CUSTOMERS, order_by="loaded_at")

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from dimhist.columns import RESERVED_PREFIX, is_comparable, require_columns, type_of
+from dimhist.columns import RESERVED_PREFIX, is_comparable, require_columns, type_of, union_by_name
 from dimhist.errors import InputError, RepeatedKeysError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
@@ -86,7 +85,8 @@ def input_check_report(
     Tables whose columns do not fit ``spec`` are refused, since nothing can be counted in them.
     """
     check_schemas(target, source, spec)
-    source_checks = {"source_null_key": any_null(spec.keys)}
+    has_null = any_null(spec.keys)
+    source_checks = {"source_null_key": has_null}
     if spec.order_by:
         source_checks["source_null_time"] = F.isnull(spec.order_by)
     run = time_literal(run_time, type_of(target, spec.start))
@@ -94,20 +94,27 @@ def input_check_report(
         "target_null_flag": F.isnull(spec.flag),
         "target_not_before_run": is_open(spec) & (F.col(spec.start) >= run),
     }
-    reports = [
-        _count_violations(source, source_checks),
-        _count_repeats(source.where(~any_null(spec.keys)), spec.keys, "source_repeated_key"),
-        _count_repeats(target.where(is_open(spec)), spec.keys, "target_several_open"),
-        _count_violations(target, target_checks),
-    ]
-    return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("violations") == 0)
-
-
-def _count_violations(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in checks.items()))
-    return counts.unpivot([], list(checks), "check_name", "violations")
+    report = union_by_name(
+        _count_violations(source, spec.keys, source_checks, {"source_repeated_key": ~has_null}),
+        _count_violations(target, spec.keys, target_checks, {"target_several_open": is_open(spec)}),
+    )
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
-def _count_repeats(rows: DataFrame, keys: Sequence[str], check_name: str) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("__rows"))
-    return _count_violations(counts, {check_name: F.col("__rows") > 1})
+def _count_violations(
+    rows: DataFrame,
+    keys: Sequence[str],
+    never: Mapping[str, Column],
+    once_per_key: Mapping[str, Column],
+) -> DataFrame:
+    """Count, in one scan, the rows that meet a condition of ``never`` and the keys in which
+    several rows meet one of ``once_per_key``."""
+    per_key = {name: F.count_if(condition) for name, condition in never.items()}
+    for name, condition in once_per_key.items():
+        per_key[name] = (F.count_if(condition) > 1).cast("long")
+    return (
+        rows.groupBy(*keys)
+        .agg(*(count.alias(name) for name, count in per_key.items()))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in per_key))
+        .unpivot([], list(per_key), "check_name", "violations")
+    )

@@ -17,7 +17,7 @@ def linked_groups(holdings: DataFrame, key: str, value: str) -> DataFrame:
     null value links nobody.
     """
     held = holdings.select(key, value).toDF("one", "value").where(F.isnotnull("value"))
-    # Linking each holder to the least holder only takes one edge per holder, not one per pair.
+    # Linking each holder to a single hub takes one edge per holder, not one per pair.
     holders = held.groupBy("value").agg(F.min("one").alias("other"), F.max("one").alias("greatest"))
     shared = materialize(holders.where(F.col("other") != F.col("greatest")).drop("greatest"))
     members = connected_components(held.join(shared, "value").select("one", "other"))

@@ -116,9 +116,7 @@ class Timeline:
         if self.cuts:
             sliced = self.with_slice(rows, _SLICE, micros_of(rows, self.time))
             return _look_across_slices(sliced, group, [self.time], looks)
-        window = Window.partitionBy(*group).orderBy(self.time)
-        results = {name: look.over(look.value, window) for name, look in looks.items()}
-        return rows.withColumns(results)
+        return _look_within(rows, group, [self.time], looks)
 
     def with_slice(self, rows: DataFrame, name: str, micros: Column) -> DataFrame:
         """Add as ``name`` the number of the slice that holds a time, the first one for null."""
@@ -152,10 +150,20 @@ def look_in_order(rows: DataFrame, order: Sequence[str], looks: Mapping[str, Loo
     """Add one column per look, over the whole table sorted by ``order``, which must be unique.
 
     The slices are the table's range partitions. They are stored, because Spark would otherwise
-    choose different ranges each time they are read.
+    choose different ranges each time they are read. All that meets in one task is one summary row
+    per partition, and a table that fits into a single partition needs none.
     """
-    sliced = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    return _look_across_slices(materialize(sliced), [], order, looks)
+    sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    if len(sliced.inputFiles()) == 1:
+        return _look_within(sliced, [_SLICE], order, looks).drop(_SLICE)
+    return _look_across_slices(sliced, [], order, looks)
+
+
+def _look_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
+) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns({name: look.over(look.value, window) for name, look in looks.items()})
 
 
 def _look_across_slices(

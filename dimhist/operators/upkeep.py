@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType
+from pyspark.sql.types import DataType
 
 from dimhist.columns import type_of, union_by_name
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open, open_end, real_end
-from dimhist.functions.times import Time, convert, month_of, time_literal
+from dimhist.functions.times import Time, convert, date_of, month_of, time_literal
 from dimhist.operators.merge import Effect
 from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout, MergeSpec
@@ -74,7 +74,7 @@ def archive_month(dimension: DataFrame, layout: Layout, closed_before: Time) ->
     """The month in which a row ended if it was closed before ``closed_before``; else null."""
     end, end_type = F.col(layout.end), type_of(dimension, layout.end)
     long_closed = ~F.col(layout.flag) & (end < time_literal(closed_before, end_type))
-    return F.when(long_closed, month_of(convert(end, end_type, TimestampNTZType())))
+    return F.when(long_closed, month_of(date_of(dimension, layout.end)))
 
 
 def placeholder_versions(

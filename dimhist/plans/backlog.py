@@ -39,7 +39,7 @@ class Backlog:
 
     The run time of the last merged batch is committed to the target together with that batch's
     rows. Nothing else is remembered, so a stop at any point neither loses nor repeats a batch.
-    A batch must be complete when it appears; for feeds that trickle in, see ``dimhist.streaming``.
+    Batches must appear whole and in order; for feeds that trickle in, see ``dimhist.streaming``.
     """
 
     feed: Table
@@ -78,7 +78,8 @@ class Backlog:
             merged = merge_batches(self.target.read(present), feed, self.spec, self.batch_column)
             run_time = micros_of(feed, self.batch_column)
             first, last = map(time_of_micros, feed.agg(F.min(run_time), F.max(run_time)).first())
-            check_run_time(snapshot, self.spec, first, self.feed.name)
+            for run_at in (first, last):
+                check_run_time(snapshot, self.spec, run_at, self.feed.name)
             self.target.draft(history, merged).commit(run_marks(last, self.feed.name))
 
     def pending(self) -> list[Batch]:

@@ -51,26 +51,20 @@ def merge_tables(
 ) -> MergeResult:
     """Merge the table ``source`` into the dimension ``target``.
 
-    A source from elsewhere, such as Spark's catalog, is given as a DataFrame. Versions close and
-    open at ``run_time``, by default the time of this call. For the last two arguments see
-    ``Merge`` and ``PreparedMerge.commit``.
+    A source from elsewhere, such as Spark's catalog, is given as a DataFrame. For the last
+    three arguments see ``Merge`` and ``PreparedMerge.commit``.
 
     Raises:
         MergeError: The merge was refused or failed. The target is as it was.
     """
     with reporting_errors(target):
-        merge = Merge(
-            warehouse.table(source).read() if isinstance(source, str) else source,
-            warehouse.table(target),
-            spec,
-            datetime.now(UTC) if run_time is None else run_time,
-            max_shrinkage=max_shrinkage,
-        )
+        rows = warehouse.table(source).read() if isinstance(source, str) else source
+        merge = Merge(rows, warehouse.table(target), spec, run_time, max_shrinkage=max_shrinkage)
         return merge.prepare().commit(retries)
 
 
 def merge_many(
-    warehouse: Warehouse, merges: Iterable[tuple[str, str, MergeSpec, Time]]
+    warehouse: Warehouse, merges: Iterable[tuple[str, str, MergeSpec, Time | None]]
 ) -> list[MergeResult]:
     """Run merges, each given as source, target, rules and run time, side by side.
 
@@ -86,6 +80,7 @@ class Merge:
     """A source batch on its way into a stored dimension.
 
     Attributes:
+        run_time: When versions close and open. By default the clock is read once per attempt.
         feed: The feed that the batch is from. The target remembers its last batch of each feed.
         max_shrinkage: Refuse the merge if the number of open rows would fall by more than this
             share, as it does when missing keys are closed and the extract was cut short.
@@ -94,14 +89,14 @@ class Merge:
     source: DataFrame
     target: Table
     spec: MergeSpec
-    run_time: Time
+    run_time: Time | None = None
     feed: str | None = None
     max_shrinkage: float = 1.0
 
     def prepare(self, attempt: int = 1) -> PreparedMerge:
         """Check the inputs, merge against the latest snapshot and write the result aside."""
-        spec, run_at = self.spec, parse_time(self.run_time)
-        snapshot = self.target.snapshot()
+        spec, snapshot = self.spec, self.target.snapshot()
+        run_at = parse_time(datetime.now(UTC) if self.run_time is None else self.run_time)
         check_run_time(snapshot, spec, run_at, self.feed)
         present, history = split_present(snapshot, spec)
         rows = self.target.read(present)

@@ -69,9 +69,8 @@ def collapse_table(target: Table, layout: Layout) -> DataFrame:
 def compact_history(target: Table, layout: Layout) -> None:
     """Rewrite the closed versions into few large files, those with one end together."""
     snapshot, _ = _pin(target, layout)
-    present, history = split_present(snapshot, layout)
-    if len(history.folders) > 1:
-        target.draft(present, target.read(history).hint("rebalance", layout.end)).commit()
+    present, _ = split_present(snapshot, layout)
+    target.compact(layout.end, untouched=present.partitions)
 
 
 def restore_table(target: Table, layout: Layout, last_run: Time) -> None:

@@ -25,10 +25,17 @@ class Delivery:
 
     def apply_once(self, table: Table, change: Callable[[Snapshot], Draft]) -> Snapshot:
         """Commit a change to ``table`` along with this delivery's number, unless it is there."""
-        snapshot, mark = table.snapshot(), f"last_delivery:{self.stream_id}"
-        if snapshot.marks.get(mark, -1) >= self.number:
+        snapshot = table.snapshot()
+        if self._is_in(snapshot):
             return snapshot
-        return change(snapshot).commit({mark: self.number})
+        return change(snapshot).commit({self._mark: self.number})
+
+    def rows_added_to(self, table: Table) -> DataFrame:
+        """The rows that this delivery has added to ``table``, in this attempt or an earlier one."""
+        snapshot = table.snapshot()
+        while self._is_in(earlier := table.snapshot(snapshot.version - 1)):
+            snapshot = earlier
+        return table.read(snapshot.added_since(earlier))
 
     def append(self, table: Table, rows: DataFrame) -> Snapshot:
         """Add ``rows`` to ``table``, once."""
@@ -56,6 +63,13 @@ class Delivery:
 
         return self.apply_once(table, change)
 
+    @property
+    def _mark(self) -> str:
+        return f"last_delivery:{self.stream_id}"
+
+    def _is_in(self, snapshot: Snapshot) -> bool:
+        return snapshot.marks.get(self._mark, -1) >= self.number
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None

@@ -6,11 +6,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from dimhist.columns import type_of
 from dimhist.functions.text import or_unknown
-from dimhist.functions.times import convert
+from dimhist.functions.times import date_of
 from dimhist.operators.affected import split_affected
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.sources.scratch import materialize
@@ -41,7 +39,7 @@ class DailyTotalsSink:
         # Sums widen decimals, so fix the type at that of a single sum.
         total_type = facts.agg(F.sum(self.amount)).schema[0].dataType
         matched = found.where(F.isnotnull(version_start)).select(
-            convert(F.col(self.time), type_of(facts, self.time), DateType()).alias("day"),
+            date_of(facts, self.time).alias("day"),
             *(or_unknown(name).alias(name) for name in values),
             F.lit(1).alias("facts"),
             F.zeroifnull(self.amount).alias("total"),

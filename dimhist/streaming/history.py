@@ -6,19 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from dimhist.columns import require_columns, type_of, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
-from dimhist.functions.times import convert, micros_of, time_literal, time_of_micros
+from dimhist.functions.times import date_of, micros_of, time_literal, time_of_micros
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.sources.table import Draft, Snapshot, Table
 from dimhist.spec import MergeSpec
 from dimhist.streaming.deliveries import Delivery
 
+# The journal has this column because Spark skips Parquet data by dates, not by zone-less times.
+_BATCH_DAY = "batch_day"
 _CLOSED_ON = "__closed_on"
 # The partition of open versions. It sorts after those of all dates.
 _STILL_OPEN = "open"
@@ -51,6 +52,7 @@ class HistorySink:
             return
 
         winners = latest_per_key(rows, required, spec.ordering).withColumnRenamed(batch, spec.start)
+        winners = winners.withColumn(_BATCH_DAY, date_of(winners, spec.start))
         journal = self.journal.read(delivery.append(self.journal, winners))
         delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, journal, earliest))
 
@@ -68,14 +70,15 @@ class HistorySink:
         settled = ~is_open(spec) & (F.col(spec.end) < edge)
         # The version in effect just before the edge stands in for all of its key's past.
         past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
-        evidence = union_by_name(journal.where(start >= edge), past)
-        versions = self._history(evidence).unionByName(stored.where(settled))
+        recent = journal.where((F.col(_BATCH_DAY) >= since.date().isoformat()) & (start >= edge))
+        versions = self._history(union_by_name(recent, past)).unionByName(stored.where(settled))
         return self._draft(snapshot.without(reached), versions)
 
     def _history(self, evidence: DataFrame) -> DataFrame:
-        return history_from_observations(evidence, self.spec).drop(*self.spec.ordering)
+        versions = history_from_observations(evidence.drop(_BATCH_DAY), self.spec)
+        return versions.drop(*self.spec.ordering)
 
     def _draft(self, kept: Snapshot, versions: DataFrame) -> Draft:
-        end = convert(F.col(self.spec.end), type_of(versions, self.spec.end), DateType())
-        day = F.when(is_open(self.spec), _STILL_OPEN).otherwise(end.cast("string"))
+        ended_on = date_of(versions, self.spec.end).cast("string")
+        day = F.when(is_open(self.spec), _STILL_OPEN).otherwise(ended_on)
         return self.target.draft(kept, versions.withColumn(_CLOSED_ON, day))

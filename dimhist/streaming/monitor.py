@@ -15,7 +15,10 @@ from dimhist.sources.table import Draft, Snapshot, Table
 from dimhist.streaming.deliveries import Delivery
 
 _COUNTS = ("feed_rows", "edits", "late_rows")
-_DELIVERY = "__delivery"
+# The ledger has this column because Spark skips Parquet data by dates, not by zone-less times.
+_EDIT_DAY = "edit_day"
+# A delivery with edits of more days than this is compared with the whole ledger.
+_MAX_LISTED_DAYS = 1000
 
 
 @dataclass(frozen=True)
@@ -35,34 +38,29 @@ class FeedMonitorSink:
     late_after: timedelta = timedelta(hours=24)
 
     def __call__(self, delivery: Delivery) -> None:
-        rows = delivery.rows.where(F.isnotnull(self.edit_time))
-        hour = hour_of(F.col(self.edit_time)).alias("hour_start")
-        is_late = F.col(self.load_time) - F.col(self.edit_time) > F.lit(self.late_after)
-        late_rows = is_late.cast("int").alias("late_rows")
-        arrivals = rows.select(hour, F.lit(1).alias("feed_rows"), late_rows)
-        new_edits = self._record_new_edits(delivery, rows.drop(self.load_time))
-        edits = new_edits.select(hour, F.lit(1).alias("edits"))
-        delivery.upsert(self.totals, union_by_name(arrivals, edits), ["hour_start"], _add_up)
-
-    def _record_new_edits(self, delivery: Delivery, edits: DataFrame) -> DataFrame:
-        """Add the edits that the ledger lacks in a folder of this delivery's own, and read it."""
-        label = f"{delivery.stream_id}_{delivery.number}"
-
-        def change(snapshot: Snapshot) -> Draft:
-            if snapshot.is_blank:
-                snapshot, new = snapshot.emptied(_DELIVERY), edits.distinct()
-            else:
-                new = _unseen(edits, self._possibly_equal(self.ledger.read(snapshot), edits))
-            return self.ledger.draft(snapshot, new.withColumn(_DELIVERY, F.lit(label)))
-
-        return self.ledger.read(delivery.apply_once(self.ledger, change).only({label}))
-
-    def _possibly_equal(self, known: DataFrame, edits: DataFrame) -> DataFrame:
-        """Narrow the ledger to the delivery's span of time, to skip the files of older edits."""
-        time = F.col(self.edit_time)
-        span = edits.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        in_span = known.where(time.between(*(F.lit(edge).cast("timestamp_ntz") for edge in span)))
-        return split_affected(in_span, edits, edits.columns)[0]
+        edited, loaded = F.col(self.edit_time), F.col(self.load_time)
+        rows = delivery.rows.where(edited.isNotNull())
+        edits = rows.drop(self.load_time).withColumn(_EDIT_DAY, edited.cast("date"))
+        delivery.apply_once(self.ledger, lambda snapshot: self._record_unseen(snapshot, edits))
+
+        hour = hour_of(edited).alias("hour_start")
+        late_rows = (loaded - edited > F.lit(self.late_after)).cast("int").alias("late_rows")
+        counts = union_by_name(
+            rows.select(hour, F.lit(1).alias("feed_rows"), late_rows),
+            delivery.rows_added_to(self.ledger).select(hour, F.lit(1).alias("edits")),
+        )
+        delivery.upsert(self.totals, counts, ["hour_start"], _add_up)
+
+    def _record_unseen(self, snapshot: Snapshot, edits: DataFrame) -> Draft:
+        if snapshot.is_blank:
+            return self.ledger.draft(snapshot, edits.distinct())
+        known = self.ledger.read(snapshot)
+        days = edits.select(F.unix_date(_EDIT_DAY)).distinct().take(_MAX_LISTED_DAYS + 1)
+        if len(days) <= _MAX_LISTED_DAYS:
+            dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+            known = known.where(F.col(_EDIT_DAY).isin(dates))
+        possibly_equal, _ = split_affected(known, edits, edits.columns)
+        return self.ledger.draft(snapshot, _unseen(edits, possibly_equal))
 
 
 def _unseen(edits: DataFrame, known: DataFrame) -> DataFrame:

@@ -70,11 +70,13 @@ def test_tables_are_linked_loaded_and_truncated(spark, warehouse, dimhist, tmp_p
 
     dimhist(f"link numbers {tmp_path}/two")
     dimhist(f"load numbers {tmp_path}/three --format json --append")
+    dimhist(f"load numbers {tmp_path}/two --append")
+    dimhist("compact numbers id")
     dimhist(f"load numbers {tmp_path}/two")
     dimhist("truncate numbers")
 
     numbers = warehouse.table("numbers")
-    assert [numbers.read(snapshot).count() for snapshot in numbers.history()] == [2, 5, 2, 0]
+    assert [numbers.read(snapshot).count() for snapshot in numbers.history()] == [2, 5, 7, 7, 2, 0]
 
 
 def test_a_full_extract_from_the_catalog(spark, warehouse, dimhist):
@@ -109,7 +111,7 @@ def test_upkeep_from_audit_to_restore(warehouse, dimhist, rules):
     dimhist(f"repair people dropped {rules}")
     dimhist(f"collapse people {rules}")
     dimhist(f"archive people archived 2024-01-03T12:00 {rules}")
-    dimhist(f"compact people {rules}")
+    dimhist(f"compact-history people {rules}")
     dimhist(f"restore people 2024-01-03T12:00 {rules}")
 
     assert_same_rows(people.read(), [version("a", "Ely", 2)])

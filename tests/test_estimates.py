@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,22 @@ def test_risk_scores_rank_the_next_quarter_as_well_as_counting_versions(spark, d
         assert area_under_curve(scores, changed) > area_under_curve(versions, changed) - 0.01 > 0.5
 
 
+def test_risk_is_learned_from_recent_changes_where_version_counts_tell_nothing(spark):
+    random, rows = Random(0), [("undated", "Ayr", None, None, None, None)]
+    for key in range(400):
+        if key % 2:
+            starts = [-900, -800, -700, -600, *[40] * (random.random() < 0.05)]
+        else:
+            starts = [-900, -200, -120, -30, *[40] * (random.random() < 0.95)]
+        rows += [version(str(key), None, start) for start in starts * 2]
+
+    scored = tuples(change_risk(frame(spark, DIMENSION, rows), TOWNS, day(0)))
+
+    scores, changed = {row[0]: row[2] for row in scored}, {row[0]: row[1] for row in scored}
+    assert len(scored) == 400
+    assert area_under_curve(scores, changed) > 0.9
+
+
 def test_risk_scores_do_not_see_the_future(spark, dirty_dir):
     dimension = read_input(spark, str(dirty_dir), "dim_customers")
     past = dimension.where(f"valid_from < '{CUTOFF}'").select("customer_id", "valid_from")

@@ -140,6 +140,19 @@ def test_closed_versions_are_not_written_again(spark, people):
     assert closed and closed < local_files(people.read())
 
 
+def test_widening_reaches_the_closed_versions_that_are_not_written_again(spark, people):
+    Merge(frame(spark, SOURCE, []), people, TOWNS, day(2)).prepare().commit()
+    source = frame(spark, SOURCE, [sent("b", "Wick")])
+
+    Merge(source, people, replace(TOWNS, add_new_columns=True), day(3)).prepare().commit()
+
+    assert_same_rows(
+        people.read().select("town", "edited"),
+        [("Ayr", None), ("Ely", None), ("Rye", None), ("Wick", day(0))],
+    )
+    assert "edited" not in people.read(people.snapshot(2)).columns
+
+
 def test_run_times_may_not_go_back_or_reach_the_high_date(spark, people):
     source = frame(spark, SOURCE, [sent("a", "Wick")])
     Merge(source, people, TOWNS, day(5)).prepare().commit()
@@ -178,11 +191,12 @@ def test_an_overtaken_merge_fails_or_merges_again_but_loses_no_update(spark, peo
     assert_same_rows(present, [version("a", "Wick", 2), version("b", "York", 2)])
 
 
-def test_merges_that_really_race_all_arrive(warehouse, people):
+@pytest.mark.parametrize("run_time", [day(2), None])
+def test_merges_that_really_race_all_arrive(warehouse, people, run_time):
     for key in "xyz":
         stored(warehouse, key, SOURCE, [sent(key, "Ayr")])
 
-    results = merge_many(warehouse, [(key, people.name, TOWNS, day(2)) for key in "xyz"])
+    results = merge_many(warehouse, [(key, people.name, TOWNS, run_time) for key in "xyz"])
 
     assert sorted(result.version for result in results) == [2, 3, 4]
     assert_same_rows(people.read().where("is_current").select("id"), zip("abxyz"))
