@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from unicodedata import normalize
 
@@ -9,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dimhist.functions.changes import any_of
+
 UNKNOWN = "UNKNOWN"
 
 
@@ -24,23 +27,32 @@ def lower_ascii(text: Column) -> Column:
     return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
-def cleaned(text: Column) -> Column:
-    """Trim spaces, put into upper case, compose (NFC), and turn empty text into null.
+def equal_when_cleaned(ones: Sequence[Column], others: Sequence[Column]) -> Column:
+    """Whether two lists of texts are equal apart from outer spaces, case, Unicode form (NFC) and
+    empty text in place of null.
 
-    Spark has no Unicode normalisation, so this calls Python. Rule out what ``surely_differ``
-    can before using it.
+    Spark has no Unicode normalisation, so this calls Python, but only for the rows that are not
+    already settled by a pair of plain ASCII texts that differ.
     """
 
     # Defined here so that it travels with the query and executors need not have this package.
-    @F.pandas_udf("string")
-    def upper_composed(values: pd.Series) -> pd.Series:
-        return values.map(lambda value: normalize("NFC", value.upper()), na_action="ignore")
+    @F.pandas_udf("boolean")
+    def equal_in_unicode(left: pd.Series, right: pd.Series) -> pd.Series:
+        def cleaned(texts: Sequence[str]) -> tuple[str, ...]:
+            return tuple(normalize("NFC", text.upper()) for text in texts)
+
+        return left.map(cleaned) == right.map(cleaned)
+
+    ones, others = list(map(_trimmed, ones)), list(map(_trimmed, others))
+    settled = any_of(map(_differ_in_ascii, ones, others))
+    return ~settled & equal_in_unicode(F.array(ones), F.array(others))
+
 
-    return upper_composed(F.nullif(F.trim(text), F.lit("")))
+def _trimmed(text: Column) -> Column:
+    return F.trim(F.coalesce(text, F.lit("")))
 
 
-def surely_differ(one: Column, other: Column) -> Column:
-    """Whether two texts are plain ASCII, null counting as empty, and differ even when cleaned."""
-    one, other = (F.trim(F.coalesce(text, F.lit(""))) for text in (one, other))
+def _differ_in_ascii(one: Column, other: Column) -> Column:
     both = F.concat(one, other)
-    return (F.octet_length(both) == F.length(both)) & (lower_ascii(one) != lower_ascii(other))
+    is_ascii = F.octet_length(both) == F.length(both)
+    return (one != other) & is_ascii & (lower_ascii(one) != lower_ascii(other))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhist.jobs.model import CUSTOMERS, STAGING_SCHEMA, read_input
-from dimhist.operators import feed
+from dimhist.operators import feed, sketches
 from dimhist.operators.latest import latest_per_key
 
 
@@ -39,7 +39,7 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_batch_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct customers of each batch and of the feed so far, to size the merges."""
-    return feed.estimate_key_counts(_feed(spark, data_dir), CUSTOMERS.keys, "loaded_at")
+    return sketches.estimate_key_counts(_feed(spark, data_dir), CUSTOMERS.keys, "loaded_at")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such keys usually are shared accounts or a source that is stuck in a loop.
     """
-    return feed.flooding_keys(_feed(spark, data_dir), "customer_id", "loaded_at", share=0.01)
+    return sketches.flooding_keys(_feed(spark, data_dir), "customer_id", "loaded_at", share=0.01)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

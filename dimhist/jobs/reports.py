@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.months import Months
 from dimhist.functions.text import lower_ascii
 from dimhist.jobs.model import CUSTOMERS, SUBSCRIPTIONS, read_input
-from dimhist.operators import reports
+from dimhist.operators import reports, sketches
 from dimhist.operators.change_risk import change_risk
 from dimhist.operators.linkage import linked_groups
 from dimhist.operators.monthly import members_per_month, weighted_time_per_month
@@ -70,7 +70,7 @@ def unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the high percentiles of how long versions last, per state."""
     quantiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    return reports.lifetime_quantiles(_customers(spark, data_dir), CUSTOMERS, "state", quantiles)
+    return sketches.lifetime_quantiles(_customers(spark, data_dir), CUSTOMERS, "state", quantiles)
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dimhist.errors import InputError, RepeatedKeysError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import TIME_TYPES, Time, time_literal
-from dimhist.spec import Duplicates, Layout, MergeSpec
+from dimhist.spec import ChangeRule, Duplicates, Layout, MergeSpec
 
 
 def check_inputs(target: DataFrame, source: DataFrame, spec: MergeSpec) -> None:
@@ -64,6 +64,12 @@ def check_source_keys(source: DataFrame, spec: MergeSpec) -> None:
         raise RepeatedKeysError(f"the source has several rows for {repeated} of its keys")
 
 
+def check_one_pass_rules(spec: MergeSpec) -> None:
+    """Refuse rules under which a history does not follow from comparing each row with the last."""
+    if spec.change_rule is not ChangeRule.NULL_SAFE or spec.close_missing or spec.refreshed:
+        raise InputError("these rules need the batches to be merged one after another")
+
+
 def repeated_keys(target: DataFrame, source: DataFrame, layout: Layout) -> DataFrame:
     """The keys with several source rows: ``source_rows``, ``distinct_rows`` and ``open_rows``."""
     keys = list(layout.keys)

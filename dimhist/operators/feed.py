@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.errors import InputError
 from dimhist.operators.latest import latest_per_key
-from dimhist.operators.timeline import (
-    Timeline,
-    aggregate_before,
-    along_time,
-    look_in_order,
-    max_before,
-    previous,
-)
+from dimhist.operators.timeline import Timeline, along_time, max_before, previous
 from dimhist.sources.scratch import materialize
 from dimhist.spec import MergeSpec
 
-# Distinct counts use sketches of 2 ** 14 registers, whose standard error is 0.8 %.
-_SKETCH_BITS = 14
-
 
 def ambiguous_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:
     """The keys whose latest rows in a batch tie on ``spec.order_by`` but differ in tracked values.
@@ -69,45 +56,6 @@ def stale_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:
     )
 
 
-def estimate_key_counts(feed: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-    """Per batch: its exact ``source_rows``, and estimates of ``batch_keys`` and ``keys_so_far``.
-
-    Only one sketch per batch and task is shuffled; the running count is a union of sketches.
-    """
-    # Hashing first lets the sketch take any key, including empty text, which it would ignore.
-    sketch = F.hll_sketch_agg(F.xxhash64(*keys), _SKETCH_BITS).alias("__keys")
-    batches = feed.groupBy(batch).agg(F.count("*").alias("source_rows"), sketch)
-    earlier = aggregate_before(F.col("__keys"), F.hll_union_agg, _unite)
-    return look_in_order(batches, [batch], {"__earlier": earlier}).select(
-        batch,
-        "source_rows",
-        F.hll_sketch_estimate("__keys").alias("batch_keys"),
-        F.hll_sketch_estimate(_unite(F.col("__keys"), F.col("__earlier"))).alias("keys_so_far"),
-    )
-
-
-def flooding_keys(feed: DataFrame, key: str, batch: str, share: float = 0.01) -> DataFrame:
-    """The keys that hold ``share`` of a batch's rows or more, with ``batch_rows`` and ``est_rows``.
-
-    A frequent-items sketch per batch is off by less than a tenth of ``share``, so all such keys
-    are found, none below half of ``share`` is reported, and the keys are never shuffled.
-    """
-    reported_from = 0.75 * share
-    most_frequent = F.call_function(
-        "approx_top_k", F.col(key), F.lit(ceil(2 / share)), F.lit(ceil(40 / share))
-    )
-    batches = feed.groupBy(batch).agg(
-        F.count("*").alias("batch_rows"), most_frequent.alias("__top")
-    )
-    estimates = batches.select(batch, F.inline("__top").alias(key, "est_rows"), "batch_rows")
-    flooding = estimates.where(F.col("est_rows") >= reported_from * F.col("batch_rows"))
-    return flooding.select(batch, key, "batch_rows", "est_rows")
-
-
-def _unite(one: Column, other: Column) -> Column:
-    return F.hll_union(one, other, allowDifferentLgConfigK=True)
-
-
 def _ordering_column(spec: MergeSpec) -> str:
     if not spec.order_by:
         raise InputError("this needs the column that orders the rows of a key")

@@ -69,7 +69,8 @@ def with_key_totals(rows: DataFrame, hot: HotKeys, *steps: Mapping[str, Column])
     their aggregates, at most ``MAX_HOT_KEYS`` rows, are broadcast to them.
     """
     ordinary, heavy = hot.split(rows)
-    whole_key = Window.partitionBy(*hot.keys)
+    # Shuffling first keeps the arguments of the aggregates out of the shuffle.
+    ordinary, whole_key = ordinary.repartition(*hot.keys), Window.partitionBy(*hot.keys)
     for step in steps:
         ordinary = ordinary.withColumns({name: step[name].over(whole_key) for name in step})
     if not hot:

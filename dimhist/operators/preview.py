@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.functions.changes import any_of, changed_names, value_pairs
+from dimhist.functions.changes import changed_names, value_pairs
 from dimhist.functions.periods import is_open
-from dimhist.functions.text import cleaned, surely_differ
+from dimhist.functions.text import equal_when_cleaned
 from dimhist.operators.checks import check_schemas
 from dimhist.operators.merge import label_under_rules, winners
 from dimhist.operators.point_in_time import current_versions
@@ -30,11 +30,10 @@ def cosmetic_only(target: DataFrame, source: DataFrame, spec: MergeSpec) -> Data
     """The keys that differ from their current version only by case, blanks, Unicode form or
     empty text in place of null, with the differing columns as ``changed_columns``."""
     old, new = F.col("__old"), F.col("__new")
-    texts = [(old[name].cast("string"), new[name].cast("string")) for name in spec.tracked]
+    texts = ([side[name].cast("string") for name in spec.tracked] for side in (old, new))
     return (
         _changed_keys(target, source, spec)
-        .where(~any_of(surely_differ(before, after) for before, after in texts))
-        .where(~any_of(~cleaned(before).eqNullSafe(cleaned(after)) for before, after in texts))
+        .where(equal_when_cleaned(*texts))
         .select(*spec.keys, changed_names(old, new, spec.tracked).alias("changed_columns"))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.periods import is_proper, mark_endless_open, with_real_ends
 from dimhist.functions.times import convert
+from dimhist.operators.checks import check_one_pass_rules
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, following, look_in_order, previous
 from dimhist.sources.scratch import materialize
@@ -22,6 +24,7 @@ def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataF
     Of a key's rows at one time the latest by ``spec.order_by`` counts. A version starts whenever
     a tracked column changes, and lasts until the next one.
     """
+    check_one_pass_rules(spec)
     columns = without(observations.columns, spec.validity)
     tracked = F.struct(*spec.tracked)
 
@@ -41,6 +44,7 @@ def history_from_extracts(extracts: DataFrame, spec: MergeSpec, time: str) -> Da
     The result is that of merging the extracts in order while closing missing keys: a row holds
     until the next extract, and rows that follow each other unchanged make one version.
     """
+    check_one_pass_rules(replace(spec, close_missing=False))
     columns = without(extracts.columns, [time, *spec.validity])
     listed = extracts.select(*columns, F.col(time).alias(spec.start))
     times = listed.select(spec.start).distinct()

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhist.functions.changes import value_pairs
-from dimhist.functions.text import or_unknown
-from dimhist.functions.times import MICROS_PER_DAY, micros_of
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import (
     Timeline,
@@ -64,26 +60,6 @@ def attribute_changes(dimension: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def lifetime_quantiles(
-    dimension: DataFrame,
-    layout: Layout,
-    by: str,
-    quantiles: Mapping[str, float],
-    accuracy: int = 1000,
-) -> DataFrame:
-    """Per value of ``by``: the number of closed ``versions`` and quantiles of their days of life.
-
-    ``quantiles`` maps column names to fractions. The rank error is at most ``1 / accuracy``.
-    """
-    closed = dimension.where(~F.col(layout.flag) & (F.col(layout.end) > F.col(layout.start)))
-    days = (micros_of(closed, layout.end) - micros_of(closed, layout.start)) / MICROS_PER_DAY
-    estimates = F.percentile_approx(days, list(quantiles.values()), accuracy)
-    return closed.groupBy(or_unknown(by).alias(by)).agg(
-        F.count("*").alias("versions"),
-        *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
-    )
-
-
 def run_activity(
     dimension: DataFrame, layout: Layout, compared_runs: int = 28, factor: float = 5.0
 ) -> DataFrame:

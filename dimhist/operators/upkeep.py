@@ -64,7 +64,8 @@ def apply_change_set(replica: DataFrame, changes: DataFrame, spec: MergeSpec) ->
     }
     open_rows = replica.where(is_open(spec)).select("*", address)
     updated = open_rows.join(updates, "__address", "left").withColumns(new_values)
-    still_open = updated.where(is_open(spec)).select("__address").distinct()
+    closing = updates.where(op == Effect.CLOSE)
+    still_open = open_rows.select("__address").distinct().join(closing, "__address", "anti")
     inserted = changes.where(is_insert).select("*", address).join(still_open, "__address", "anti")
     closed = replica.where(~is_open(spec))
     return union_by_name(closed, updated.select(replica.columns), inserted.drop("op", "__address"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -24,9 +26,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(value(column).alias(column.name) for column in schema))
 
 
+def required_columns(schema: StructType) -> list[str]:
+    """The columns that are declared NOT NULL."""
+    return [column.name for column in schema if not column.nullable]
+
+
 def schema_after_write(declared: StructType, rows: DataFrame) -> StructType:
     """The columns of ``rows`` but for working columns. Those declared NOT NULL remain so."""
-    required = [column.name for column in declared if not column.nullable]
+    required = required_columns(declared)
     return StructType(
         [
             StructField(column.name, column.dataType, nullable=not among([column.name], required))
@@ -36,11 +43,7 @@ def schema_after_write(declared: StructType, rows: DataFrame) -> StructType:
     )
 
 
-def refusing_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with a check that fails their job at a null in a NOT NULL column of ``schema``."""
-    checks = {
-        column.name: F.coalesce(column.name, F.raise_error(f"{column.name} must not be null"))
-        for column in schema
-        if not column.nullable
-    }
+def refusing_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``rows`` with a check that fails their job at a null in one of the named columns."""
+    checks = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in names}
     return rows.withColumns(checks) if checks else rows

@@ -23,12 +23,11 @@ class Delivery:
     stream_id: str
     number: int
 
-    def apply_once(self, table: Table, change: Callable[[Snapshot], Draft]) -> Snapshot:
+    def apply_once(self, table: Table, change: Callable[[Snapshot], Draft]) -> None:
         """Commit a change to ``table`` along with this delivery's number, unless it is there."""
         snapshot = table.snapshot()
-        if self._is_in(snapshot):
-            return snapshot
-        return change(snapshot).commit({self._mark: self.number})
+        if not self._is_in(snapshot):
+            change(snapshot).commit({self._mark: self.number})
 
     def rows_added_to(self, table: Table) -> DataFrame:
         """The rows that this delivery has added to ``table``, in this attempt or an earlier one."""
@@ -37,9 +36,9 @@ class Delivery:
             snapshot = earlier
         return table.read(snapshot.added_since(earlier))
 
-    def append(self, table: Table, rows: DataFrame) -> Snapshot:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, once."""
-        return self.apply_once(table, lambda snapshot: table.draft(snapshot, rows))
+        self.apply_once(table, lambda snapshot: table.draft(snapshot, rows))
 
     def upsert(
         self,
@@ -47,7 +46,7 @@ class Delivery:
         rows: DataFrame,
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-    ) -> Snapshot:
+    ) -> None:
         """Fold ``rows`` into a table that has one row per key, once.
 
         ``reduce`` turns any rows with the table's columns into one per key. Stored rows that a
@@ -61,7 +60,7 @@ class Delivery:
             updated = reduce(touched.unionByName(rows)).unionByName(untouched)
             return table.draft(snapshot.emptied(snapshot.partition_by), updated)
 
-        return self.apply_once(table, change)
+        self.apply_once(table, change)
 
     @property
     def _mark(self) -> str:

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.columns import require_columns, type_of, union_by_name
 from dimhist.errors import InputError
-from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import date_of, micros_of, time_literal, time_of_micros
+from dimhist.operators.affected import split_affected
+from dimhist.operators.checks import check_one_pass_rules
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
+from dimhist.sources.schema import refusing_nulls
 from dimhist.sources.table import Draft, Snapshot, Table
-from dimhist.spec import MergeSpec
+from dimhist.spec import Duplicates, MergeSpec
 from dimhist.streaming.deliveries import Delivery
 
 # The journal has this column because Spark skips Parquet data by dates, not by zone-less times.
@@ -30,9 +33,9 @@ class HistorySink:
     """Maintains ``target`` as if the feed's batches had been merged whole and in order.
 
     A delivery may hold any part of any batch, so each batch's winners are kept in ``journal``.
-    The history is redone from the delivery's earliest batch on. The target is stored by the day
-    on which versions closed, so those that closed earlier are not even read. It belongs to this
-    sink alone, which creates it.
+    The history of the delivery's keys is redone from its earliest batch on. The target is stored
+    by the day on which versions closed, so those that closed earlier are not even read. It belongs
+    to this sink alone, which creates it.
     """
 
     journal: Table
@@ -40,38 +43,45 @@ class HistorySink:
     spec: MergeSpec
     batch_column: str
 
+    def __post_init__(self) -> None:
+        check_one_pass_rules(self.spec)
+        if self.spec.duplicates is Duplicates.REFUSE:
+            raise InputError("a stream cannot refuse repeated keys, as it never sees whole batches")
+
     def __call__(self, delivery: Delivery) -> None:
         spec, rows, batch = self.spec, delivery.rows, self.batch_column
         required = [*spec.keys, batch]
         require_columns(rows, [*required, *spec.tracked, *spec.ordering], "feed")
-        overview = rows.agg(F.min(micros_of(rows, batch)), F.count_if(any_null(required)))
-        earliest, incomplete = overview.first()
-        if incomplete:
-            raise InputError(f"the feed has nulls in {', '.join(required)}")
-        if earliest is None and self.target.version():
-            return
-
-        winners = latest_per_key(rows, required, spec.ordering).withColumnRenamed(batch, spec.start)
-        winners = winners.withColumn(_BATCH_DAY, date_of(winners, spec.start))
-        journal = self.journal.read(delivery.append(self.journal, winners))
-        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, journal, earliest))
-
-    def _redo(self, snapshot: Snapshot, journal: DataFrame, earliest: int) -> Draft:
-        """Write anew the versions that were in effect at the microsecond ``earliest`` or later."""
+        winners = latest_per_key(refusing_nulls(rows, required), required, spec.ordering)
+        winners = winners.withColumn(_BATCH_DAY, date_of(rows, batch))
+        delivery.append(self.journal, winners.withColumnRenamed(batch, spec.start))
+        added = delivery.rows_added_to(self.journal)
+        delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, added))
+
+    def _redo(self, snapshot: Snapshot, added: DataFrame) -> Draft:
+        """Write anew the versions that the rows ``added`` to the journal can affect."""
         if snapshot.is_blank:
-            return self._draft(snapshot.emptied(_CLOSED_ON), self._history(journal))
+            return self._draft(snapshot.emptied(_CLOSED_ON), self._history(self.journal.read()))
         if snapshot.partition_by != _CLOSED_ON:
             raise InputError(f"{self.target.name} has been written by another job than this stream")
+        (earliest,) = added.agg(F.min(micros_of(added, self.spec.start))).first()
+        if earliest is None:
+            return self._draft(snapshot, self._history(added))
+        return self._redo_since(snapshot, added, time_of_micros(earliest))
+
+    def _redo_since(self, snapshot: Snapshot, added: DataFrame, since: datetime) -> Draft:
+        spec, first_day = self.spec, since.date().isoformat()
+        start, edge = F.col(spec.start), time_literal(since, type_of(added, spec.start))
+        recent = self.journal.read().where((F.col(_BATCH_DAY) >= first_day) & (start >= edge))
+        recent, _ = split_affected(recent, added, spec.keys)
+        reached = {day for day in snapshot.partitions if day >= first_day}
+        stored, others = split_affected(self.target.read(snapshot.only(reached)), added, spec.keys)
 
-        spec, since = self.spec, time_of_micros(earliest)
-        reached = {day for day in snapshot.partitions if day >= since.date().isoformat()}
-        stored = self.target.read(snapshot.only(reached))
-        start, edge = F.col(spec.start), time_literal(since, type_of(journal, spec.start))
         settled = ~is_open(spec) & (F.col(spec.end) < edge)
         # The version in effect just before the edge stands in for all of its key's past.
         past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
-        recent = journal.where((F.col(_BATCH_DAY) >= since.date().isoformat()) & (start >= edge))
-        versions = self._history(union_by_name(recent, past)).unionByName(stored.where(settled))
+        redone = self._history(union_by_name(recent, past))
+        versions = union_by_name(redone, stored.where(settled), others)
         return self._draft(snapshot.without(reached), versions)
 
     def _history(self, evidence: DataFrame) -> DataFrame:

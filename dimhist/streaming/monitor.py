@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import union_by_name
+from dimhist.columns import union_by_name, without
 from dimhist.functions.times import hour_of
 from dimhist.operators.affected import split_affected
 from dimhist.sources.table import Draft, Snapshot, Table
@@ -38,41 +38,35 @@ class FeedMonitorSink:
     late_after: timedelta = timedelta(hours=24)
 
     def __call__(self, delivery: Delivery) -> None:
-        edited, loaded = F.col(self.edit_time), F.col(self.load_time)
-        rows = delivery.rows.where(edited.isNotNull())
-        edits = rows.drop(self.load_time).withColumn(_EDIT_DAY, edited.cast("date"))
-        delivery.apply_once(self.ledger, lambda snapshot: self._record_unseen(snapshot, edits))
-
-        hour = hour_of(edited).alias("hour_start")
-        late_rows = (loaded - edited > F.lit(self.late_after)).cast("int").alias("late_rows")
-        counts = union_by_name(
-            rows.select(hour, F.lit(1).alias("feed_rows"), late_rows),
-            delivery.rows_added_to(self.ledger).select(hour, F.lit(1).alias("edits")),
-        )
+        delivery.apply_once(self.ledger, lambda snapshot: self._record(snapshot, delivery.rows))
+        hour = hour_of(F.col(self.edit_time)).alias("hour_start")
+        counts = delivery.rows_added_to(self.ledger).select(hour, *_COUNTS)
         delivery.upsert(self.totals, counts, ["hour_start"], _add_up)
 
-    def _record_unseen(self, snapshot: Snapshot, edits: DataFrame) -> Draft:
-        if snapshot.is_blank:
-            return self.ledger.draft(snapshot, edits.distinct())
-        known = self.ledger.read(snapshot)
-        days = edits.select(F.unix_date(_EDIT_DAY)).distinct().take(_MAX_LISTED_DAYS + 1)
-        if len(days) <= _MAX_LISTED_DAYS:
-            dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
-            known = known.where(F.col(_EDIT_DAY).isin(dates))
-        possibly_equal, _ = split_affected(known, edits, edits.columns)
-        return self.ledger.draft(snapshot, _unseen(edits, possibly_equal))
-
-
-def _unseen(edits: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``edits`` that are not ``known``. Unlike a join, this merges copies early."""
-    return (
-        edits.withColumn("__new", F.lit(True))
-        .unionByName(known.withColumn("__new", F.lit(False)))
-        .groupBy(*edits.columns)
-        .agg(F.bool_and("__new").alias("__new"))
-        .where("__new")
-        .drop("__new")
-    )
+    def _record(self, snapshot: Snapshot, rows: DataFrame) -> Draft:
+        """Write each distinct edit of ``rows`` with its counts; ``edits`` is 0 if it is known."""
+        edited, loaded = F.col(self.edit_time), F.col(self.load_time)
+        rows = rows.where(edited.isNotNull()).withColumn(_EDIT_DAY, edited.cast("date"))
+        edit = without(rows.columns, [self.load_time])
+        sightings = rows.withColumn("__arrived", F.lit(True))
+        if not snapshot.is_blank:
+            known, _ = split_affected(self._entries_of_same_days(snapshot, rows), rows, edit)
+            sightings = union_by_name(sightings, known.select(edit))
+        # Unlike a join with the known edits, this merges copies before the shuffle.
+        entries = sightings.groupBy(edit).agg(
+            F.count("__arrived").alias("feed_rows"),
+            F.bool_and(F.isnotnull("__arrived")).cast("long").alias("edits"),
+            F.count_if(loaded - edited > F.lit(self.late_after)).alias("late_rows"),
+        )
+        return self.ledger.draft(snapshot, entries.where(F.col("feed_rows") > 0))
+
+    def _entries_of_same_days(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+        entries = self.ledger.read(snapshot)
+        days = rows.select(F.unix_date(_EDIT_DAY)).distinct().take(_MAX_LISTED_DAYS + 1)
+        if len(days) > _MAX_LISTED_DAYS:
+            return entries
+        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
+        return entries.where(F.col(_EDIT_DAY).isin(dates))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

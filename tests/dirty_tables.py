@@ -59,7 +59,7 @@ RAW_TIMES = [
 ]
 # The first value of each column is by far the most common one.
 ATTRIBUTES = {
-    "customer_name": (TEXT, ["Zoë", "Zoë", "ZOË ", "Ｚ", "\U0001d419", None]),
+    "customer_name": (TEXT, ["Zoë", "Zoe\u0308", "ZOË ", "\uff3a", "\U0001d419", None]),
     "address": (TEXT, ["1 High St", '2 "Low"\nRd', "", None]),
     "city": (TEXT, ["Gießen", "GIESSEN", None]),
     "state": (TEXT, ["AA", "BB", "aa", "UNKNOWN", None]),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dimhist.jobs import JOBS
 from dimhist.jobs.model import CUSTOMERS, read_input
 from dimhist.operators.change_risk import change_risk
-from dimhist.operators.feed import flooding_keys
+from dimhist.operators.sketches import flooding_keys
 from tests.helpers import assert_same_rows, day, frame, tuples
 from tests.towns import DIMENSION, TOWNS, version
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from dimhist import InputError
 from dimhist.functions.months import Months
-from dimhist.functions.text import cleaned
+from dimhist.functions.text import equal_when_cleaned
 from dimhist.functions.times import convert, hour_of, micros_of, parse_strict_time, parse_time
 from tests.helpers import frame, tuples
 
@@ -80,7 +80,18 @@ def test_months_are_numbered_within_their_span(strained_spark):
 
 
 def test_cleaning_removes_only_cosmetic_differences(spark):
-    expected = {" zoë ": "ZOË", "Straße": "STRASSE", "a\t": "A\t", " ": None, None: None}
-    texts = frame(spark, "text string", zip(expected))
+    cases = [
+        (" zoe\N{COMBINING DIAERESIS} ", "ZOË", True),
+        ("Straße", "STRASSE", True),
+        ("ayr", " AYR", True),
+        (" ", None, True),
+        ("a\t", "a", False),
+        ("Zoë", "Zoe", False),
+        (None, "é", False),
+    ]
+    texts = frame(spark, "one string, other string", [case[:2] for case in cases])
+    same = F.lit("the same")
+
+    judged = texts.select("*", equal_when_cleaned([F.col("one"), same], [F.col("other"), same]))
 
-    assert dict(tuples(texts.select("text", cleaned(F.col("text"))))) == expected
+    assert tuples(judged) == cases

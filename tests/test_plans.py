@@ -11,7 +11,7 @@ from dimhist.operators.integrity import audit, collapse, repair
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.operators.ordering import ordered_history
 from dimhist.operators.point_in_time import versions_as_of
-from dimhist.operators.preview import keys_missing_from
+from dimhist.operators.preview import cosmetic_only, keys_missing_from
 from dimhist.operators.reports import attribute_changes
 from tests.helpers import day, frame
 from tests.towns import DIMENSION, SOURCE, TOWNS, random_source, version
@@ -90,6 +90,13 @@ def test_the_facts_of_hot_keys_share_that_shuffle(strained_spark, dirty_dir, pla
     assert re.match(r"hashpartitioning\(customer_id.*__salt.*REPARTITION", shuffles(found)[0])
 
 
+def test_python_sees_only_the_pairs_that_spark_cannot_settle(table, plan):
+    found = plan(cosmetic_only(table("dim_customers"), table("stg_customers"), CUSTOMERS))
+
+    assert found.count("EvalPython") == 1
+    assert found.index("ArrowEvalPython") < found.index("Join")
+
+
 def test_scans_read_only_the_rows_and_columns_that_are_needed(table, plan):
     missing = keys_missing_from(table("dim_contacts"), table("stg_contacts"), CONTACTS)
     past = versions_as_of(table("dim_contacts"), CONTACTS, "2024-01-01")
