@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.errors import InputError
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, max_before, previous
-from dimhist.sources.scratch import materialize
 from dimhist.spec import MergeSpec
 
 
@@ -22,10 +22,9 @@ def ambiguous_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame
     moment = [batch, *spec.keys, time]
     per_time = feed.groupBy(*moment).agg(F.count("*").alias("tied_rows"))
     ties = latest_per_key(per_time, [*spec.keys, batch], [time]).where(F.col("tied_rows") > 1)
-    tie = F.struct(*moment).alias("__tie")
     return (
-        feed.select("*", tie)
-        .join(materialize(ties.select(tie, "tied_rows")), "__tie")
+        KeyTable.of(ties)
+        .join_to(feed, moment)
         .groupBy(*moment, "tied_rows")
         .agg(F.count_distinct(F.struct(*spec.tracked)).alias("variants"))
         .where(F.col("variants") > 1)

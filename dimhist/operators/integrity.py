@@ -17,11 +17,11 @@ from dimhist.functions.periods import (
 )
 from dimhist.functions.times import micros_of
 from dimhist.operators.hot_keys import expand_range
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import end_at_next_start
 from dimhist.operators.staging import REJECT_REASON
 from dimhist.operators.timeline import Timeline, along_time, max_before
-from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout
 
 
@@ -131,10 +131,9 @@ def _longest_per_start(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _outranked(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows that ``_longest_per_start`` leaves out. Only contested starts are looked into."""
-    place = F.struct(*layout.keys, layout.start).alias("__place")
-    starts = rows.groupBy(*layout.keys, layout.start).agg(F.count("*").alias("__rows"))
-    contested = materialize(starts.where(F.col("__rows") > 1).select(place))
-    rivals = rows.select("*", place).join(contested, "__place", "semi").drop("__place")
+    place = [*layout.keys, layout.start]
+    starts = rows.groupBy(place).agg(F.count("*").alias("__rows"))
+    rivals = KeyTable.of(starts.where(F.col("__rows") > 1)).join_to(rows, place, "semi")
     kept = _longest_per_start(rivals, layout).withColumn("__copies", F.lit(-1))
     surplus = (
         rivals.withColumn("__copies", F.lit(1))

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhist.operators.joins import KeyTable
 from dimhist.sources.scratch import materialize, materialize_counted
 
 
@@ -17,14 +18,14 @@ def linked_groups(holdings: DataFrame, key: str, value: str) -> DataFrame:
     null value links nobody.
     """
     held = holdings.select(key, value).toDF("one", "value").where(F.isnotnull("value"))
-    # Linking each holder to a single hub takes one edge per holder, not one per pair.
+    # Linking each holder to the least one takes one edge per holder, not one per pair.
     holders = held.groupBy("value").agg(F.min("one").alias("other"), F.max("one").alias("greatest"))
-    shared = materialize(holders.where(F.col("other") != F.col("greatest")).drop("greatest"))
-    members = connected_components(held.join(shared, "value").select("one", "other"))
+    shared = KeyTable.of(holders.where(F.col("other") != F.col("greatest")).drop("greatest"))
+    members = connected_components(shared.join_to(held, ["value"]))
 
     totals = [F.min("node").alias("group_id"), F.count("*").alias("group_size")]
-    groups = materialize(members.groupBy("component").agg(*totals))
-    linked = members.join(groups, "component").drop("component").withColumnRenamed("node", key)
+    groups = KeyTable.of(members.groupBy("component").agg(*totals))
+    linked = groups.join_to(members, ["component"]).drop("component").withColumnRenamed("node", key)
     return (
         holdings.select(key)
         .distinct()
@@ -40,24 +41,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each pass every node
     merges into the neighbour that hashes least, which shrinks any graph, long chains included, by
     a constant factor. The passes therefore are logarithmic in number and ever cheaper.
-
-    All joins are between stored tables: Spark broadcasts those that have become small, and
-    splits the partitions of nodes with very many edges in the others.
     """
-    remaining, size = materialize_counted(_distinct_links(edges))
-    merges = []
+    remaining = materialize(_distinct_links(edges))
+    passes = []
     for seed in count():
-        merges.append(materialize(_least_neighbours(remaining, seed)))
-        remaining, size = materialize_counted(_contract(remaining, merges[-1]))
+        passes.append(KeyTable.of(_least_neighbours(remaining, seed)))
+        moved = _follow(_follow(remaining, "one", passes[-1]), "other", passes[-1])
+        remaining, size = materialize_counted(_distinct_links(moved))
         if not size:
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        final = F.coalesce("final", "component").alias("component")
-        labels = merged.join(later, "component", "left").select("node", final)
-    return materialize(labels)
+    labels = passes.pop()
+    for merged in reversed(passes):
+        composed = _follow(merged.rows, "component", labels)
+        labels = KeyTable(composed, merged.count) if merged.is_small else KeyTable.of(composed)
+    return materialize(labels.rows) if labels.is_small else labels.rows
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -76,8 +74,8 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    for end in ("one", "other"):
-        joined = edges.join(merged.withColumnRenamed("node", end), end)
-        edges = joined.drop(end).withColumnRenamed("component", end)
-    return _distinct_links(edges)
+def _follow(rows: DataFrame, column: str, merged: KeyTable) -> DataFrame:
+    """Replace the nodes in ``column`` by the components that they have joined, if any."""
+    moves = merged.select(F.col("node").alias(column), F.col("component").alias("__joined"))
+    moved = moves.join_to(rows, [column], "left")
+    return moved.withColumn(column, F.coalesce("__joined", column)).drop("__joined")

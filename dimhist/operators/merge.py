@@ -18,9 +18,9 @@ from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.changes import differs
 from dimhist.functions.periods import is_open, open_end
 from dimhist.functions.times import Time, convert, time_literal
-from dimhist.operators.affected import split_affected
 from dimhist.operators.checks import check_inputs
 from dimhist.operators.hot_keys import HotKeys, find_hot_keys, with_key_totals
+from dimhist.operators.joins import split_affected
 from dimhist.operators.latest import latest_per_key
 from dimhist.settings import BROADCAST_KEYS
 from dimhist.spec import ChangeRule, Closing, Duplicates, MergeSpec

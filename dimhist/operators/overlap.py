@@ -12,6 +12,7 @@ from dimhist.errors import InputError
 from dimhist.functions.periods import ENDLESS, with_real_ends
 from dimhist.functions.times import from_micros
 from dimhist.operators.hot_keys import expand_range
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.points import (
     AT,
     FIRST,
@@ -25,10 +26,11 @@ from dimhist.operators.points import (
     number_points,
     periods_of,
     with_covered_numbers,
+    with_number,
 )
 from dimhist.operators.timeline import Timeline, along_time
 from dimhist.settings import HOT_KEY_ROWS
-from dimhist.sources.scratch import materialize, materialize_counted
+from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout
 
 # Up to this many versions of a key, on both sides together, testing its versions against each
@@ -66,24 +68,13 @@ def overlap_join(
 
 def _overlapping_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     limit = min(MAX_COMPARED_VERSIONS, HOT_KEY_ROWS.of(left.sparkSession))
-    key = F.struct(*keys).alias("__key")
-    long_keys, count = materialize_counted(
-        left.select(*keys)
-        .union(right.select(*keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("__rows"))
-        .where(F.col("__rows") > limit)
-        .select(key)
-    )
-    if not count:
+    both = left.select(keys).union(right.select(keys))
+    sizes = both.groupBy(keys).agg(F.count("*").alias("__rows"))
+    long_keys = KeyTable.of(sizes.where(F.col("__rows") > limit))
+    if not long_keys.count:
         return _pairs_by_comparing(left, right, keys)
-
-    # No later step can reuse a partitioning by this key, so adaptive execution may split it.
-    def narrowed(side: DataFrame, how: str) -> DataFrame:
-        return side.select("*", key).join(long_keys, "__key", how).drop("__key")
-
-    short = (narrowed(side, "anti") for side in (left, right))
-    long = (materialize(narrowed(side, "semi").distinct()) for side in (left, right))
+    short = (long_keys.join_to(side, keys, "anti") for side in (left, right))
+    long = (materialize(long_keys.join_to(side, keys, "semi").distinct()) for side in (left, right))
     return _pairs_by_comparing(*short, keys).unionByName(_pairs_by_numbering(*long, keys))
 
 
@@ -111,11 +102,11 @@ def _holding_starts(
 
     starts = others.select(*keys, F.col(FROM).alias(AT), F.lit(True).alias(IS_POINT))
     edges = edges_of(holders, keys).select(*keys, AT, F.lit(False).alias(IS_POINT))
-    numbered = materialize(along_time(edges.unionByName(starts), keys, AT, number))
+    numbered = KeyTable.of(along_time(edges.unionByName(starts), keys, AT, number))
 
     ranges = with_covered_numbers(holders, numbered, keys)
     covering = expand_range(ranges, NUMBER, F.col(FIRST), F.col(STOP))
-    covered = others.join(numbered.withColumnRenamed(AT, FROM), [*keys, FROM])
+    covered = with_number(others, numbered, keys, FROM, NUMBER)
     on = [*keys, NUMBER]
     # Spark estimates the ranges at their size before expansion, so it must not broadcast them.
     expanded = _packed(covering, holder_name, on).hint("merge")

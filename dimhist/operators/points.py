@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import end_micros, is_proper
 from dimhist.functions.times import micros_of
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.timeline import Timeline, sum_before
 from dimhist.spec import Layout
 
@@ -55,18 +56,18 @@ def number_points(instants: DataFrame, timeline: Timeline) -> DataFrame:
     return from_first_point.select(*timeline.keys, AT, IS_POINT, NUMBER)
 
 
-def with_covered_numbers(periods: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The periods that cover a point, with ``FIRST`` and ``STOP``.
+def with_number(
+    rows: DataFrame, numbered: KeyTable, keys: Sequence[str], time: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the number of the key's points before ``time``.
 
-    ``numbered`` comes from ``number_points`` over instants that include all edges of the periods.
+    ``numbered`` comes from ``number_points`` over instants that include all of these times.
     """
+    numbers = numbered.select(*keys, F.col(AT).alias(time), F.col(NUMBER).alias(name))
+    return numbers.join_to(rows, [*keys, time], "left").withColumn(name, F.zeroifnull(name))
 
-    def numbers(time: str, name: str) -> DataFrame:
-        return numbered.select(*keys, F.col(AT).alias(time), F.col(NUMBER).alias(name))
 
-    return (
-        periods.join(numbers(UNTIL, STOP), [*keys, UNTIL])
-        .join(numbers(FROM, FIRST), [*keys, FROM], "left")
-        .fillna({FIRST: 0})
-        .where(F.col(FIRST) < F.col(STOP))
-    )
+def with_covered_numbers(periods: DataFrame, numbered: KeyTable, keys: Sequence[str]) -> DataFrame:
+    """The periods that cover a point, with ``FIRST`` and ``STOP``."""
+    ending_later = with_number(periods, numbered, keys, UNTIL, STOP).where(F.col(STOP) > 0)
+    return with_number(ending_later, numbered, keys, FROM, FIRST).where(F.col(FIRST) < F.col(STOP))

@@ -12,9 +12,9 @@ from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.periods import is_proper, mark_endless_open, with_real_ends
 from dimhist.functions.times import convert
 from dimhist.operators.checks import check_one_pass_rules
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, following, look_in_order, previous
-from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout, MergeSpec
 
 
@@ -49,11 +49,12 @@ def history_from_extracts(extracts: DataFrame, spec: MergeSpec, time: str) -> Da
     listed = extracts.select(*columns, F.col(time).alias(spec.start))
     times = listed.select(spec.start).distinct()
     next_time = {spec.end: following(F.col(spec.start))}
-    calendar = materialize(look_in_order(times, [spec.start], next_time))
+    calendar = KeyTable.of(look_in_order(times, [spec.start], next_time))
 
     def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
         counted = latest_per_key(rows, [*spec.keys, spec.start], spec.ordering)
-        return _join_neighbours(counted.join(calendar, spec.start), timeline, spec, spec.tracked)
+        periods = calendar.join_to(counted, [spec.start])
+        return _join_neighbours(periods, timeline, spec, spec.tracked)
 
     history = along_time(listed, spec.keys, spec.start, versions)
     return mark_endless_open(history, spec).select(*columns, *spec.validity)

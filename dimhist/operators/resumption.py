@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.points import (
     AT,
     FIRST,
@@ -26,7 +27,7 @@ from dimhist.operators.points import (
     with_covered_numbers,
 )
 from dimhist.operators.timeline import Timeline, along_time, sum_before
-from dimhist.sources.scratch import materialize, materialize_counted
+from dimhist.sources.scratch import materialize
 
 
 def resumed_versions(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +35,8 @@ def resumed_versions(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Among those of an instant is always the greatest of all that cover it.
     """
-    numbered, count = materialize_counted(_number_resumptions(periods, keys))
-    if not count:
+    numbered = KeyTable.of(_number_resumptions(periods, keys))
+    if not numbered.count:
         return periods.withColumnRenamed(FROM, AT).limit(0)
     return materialize(_greatest_covering(periods, numbered, keys))
 
@@ -54,7 +55,7 @@ def _number_resumptions(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return along_time(edges_of(periods, keys), keys, AT, number)
 
 
-def _greatest_covering(periods: DataFrame, numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _greatest_covering(periods: DataFrame, numbered: KeyTable, keys: Sequence[str]) -> DataFrame:
     """Match numbered instants with the greatest versions that cover them.
 
     As in a segment tree, a version's range of numbers is split into aligned blocks whose sizes
@@ -76,14 +77,11 @@ def _greatest_covering(periods: DataFrame, numbered: DataFrame, keys: Sequence[s
     )
     position = F.col(NUMBER) + 1
     asked = (
-        numbered.where(IS_POINT)
+        numbered.rows.where(IS_POINT)
         .withColumn("__level", _each_level_up_to(position))
         .withColumn("__block", _block_of(position, level))
     )
-    # Many instants ask the largest blocks. Joining on a new column shuffles both sides afresh,
-    # which is the plan shape in which adaptive execution splits such partitions.
-    cell = F.struct(*keys, "__level", "__block").alias("__cell")
-    answered = asked.select(*keys, AT, cell).join(blocks.select(cell, "__version"), "__cell")
+    answered = KeyTable.of(blocks).join_to(asked, [*keys, "__level", "__block"])
     return answered.select(*keys, AT, "__version.*")
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dimhist.columns import type_of, union_by_name
+from dimhist.columns import parse_names, type_of, union_by_name
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open, open_end, real_end
 from dimhist.functions.times import Time, convert, date_of, month_of, time_literal
+from dimhist.operators.joins import KeyTable
 from dimhist.operators.merge import Effect
-from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout, MergeSpec
 
 
@@ -52,23 +52,23 @@ def apply_change_set(replica: DataFrame, changes: DataFrame, spec: MergeSpec) ->
     An open row is addressed by its key, start and tracked values. CLOSE and REFRESH update the
     rows they address, and INSERT adds a row unless it is open, so a second delivery is harmless.
     """
-    address = F.struct(*spec.keys, spec.start, *spec.tracked).alias("__address")
+    address = list(parse_names([*spec.keys, spec.start, *spec.tracked]))
     is_insert, op = F.col("op") == Effect.INSERT, F.col("__update.op")
     update = F.max(F.struct("op", spec.end, spec.flag, *spec.refreshed)).alias("__update")
-    updates = materialize(changes.where(~is_insert).groupBy(address).agg(update))
+    updates = KeyTable.of(changes.where(~is_insert).groupBy(address).agg(update))
     written = {Effect.CLOSE: (spec.end, spec.flag), Effect.REFRESH: spec.refreshed}
     new_values = {
         name: F.when(op == effect, F.col("__update")[name]).otherwise(F.col(name))
         for effect, names in written.items()
         for name in names
     }
-    open_rows = replica.where(is_open(spec)).select("*", address)
-    updated = open_rows.join(updates, "__address", "left").withColumns(new_values)
-    closing = updates.where(op == Effect.CLOSE)
-    still_open = open_rows.select("__address").distinct().join(closing, "__address", "anti")
-    inserted = changes.where(is_insert).select("*", address).join(still_open, "__address", "anti")
-    closed = replica.where(~is_open(spec))
-    return union_by_name(closed, updated.select(replica.columns), inserted.drop("op", "__address"))
+    addressed = updates.join_to(replica.where(is_open(spec)), address, "left")
+    updated = addressed.withColumns(new_values).select(replica.columns)
+
+    whole = F.struct(address).alias("__address")
+    still_open = updated.where(is_open(spec)).select(whole).distinct()
+    inserted = changes.where(is_insert).select("*", whole).join(still_open, "__address", "anti")
+    return union_by_name(replica.where(~is_open(spec)), updated, inserted.drop("op", "__address"))
 
 
 def archive_month(dimension: DataFrame, layout: Layout, closed_before: Time) -> Column:

@@ -24,3 +24,6 @@ HOT_KEY_ROWS = Setting("spark.dimhist.hotKeyRows", 50_000)
 
 # The keys of a batch are broadcast, as one 8-byte hash per row, only up to this many rows.
 BROADCAST_KEYS = Setting("spark.dimhist.broadcastKeys", 2_000_000)
+
+# An intermediate result is broadcast whole only up to this many rows.
+BROADCAST_ROWS = Setting("spark.dimhist.broadcastRows", 100_000)

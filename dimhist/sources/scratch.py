@@ -53,11 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from the shared folder.
-
-    Besides cutting the lineage, this shows Spark their true size. It then broadcasts them in a
-    join only if they are below its threshold, and shuffles them otherwise.
-    """
+    """Compute ``rows`` once and read them back from the shared folder, cutting their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)

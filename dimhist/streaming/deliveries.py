@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dimhist.operators.affected import split_affected
+from dimhist.operators.joins import split_affected
 from dimhist.sources.scratch import scratch_scope
 from dimhist.sources.table import Draft, Snapshot, Table
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhist.functions.text import or_unknown
 from dimhist.functions.times import date_of
-from dimhist.operators.affected import split_affected
+from dimhist.operators.joins import split_affected
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.sources.scratch import materialize
 from dimhist.sources.table import Table

@@ -12,8 +12,8 @@ from dimhist.columns import require_columns, type_of, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import date_of, micros_of, time_literal, time_of_micros
-from dimhist.operators.affected import split_affected
 from dimhist.operators.checks import check_one_pass_rules
+from dimhist.operators.joins import split_affected
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.sources.schema import refusing_nulls

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimhist.columns import union_by_name, without
 from dimhist.functions.times import hour_of
-from dimhist.operators.affected import split_affected
+from dimhist.operators.joins import split_affected
 from dimhist.sources.table import Draft, Snapshot, Table
 from dimhist.streaming.deliveries import Delivery
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from dimhist.session import build_session
-from dimhist.settings import BROADCAST_KEYS, HOT_KEY_ROWS
+from dimhist.settings import BROADCAST_KEYS, BROADCAST_ROWS, HOT_KEY_ROWS
 from dimhist.sources.table import Warehouse
 from tests.dirty_tables import write_tables
 
@@ -35,6 +35,7 @@ def strained_spark(spark):
     for name, value in {
         HOT_KEY_ROWS.name: "8",
         BROADCAST_KEYS.name: "20",
+        BROADCAST_ROWS.name: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
