@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from threading import Barrier
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,11 @@ def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
 
     assert scoped and not any(path.exists() for path in scoped)
     assert lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+
+    with pytest.raises(InputError, match="set spark.checkpoint.dir"):
+        shared_folder(session)
