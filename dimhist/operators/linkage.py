@@ -51,6 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not size:
             break
 
+    # Hand the final labels back through the passes. Only large ones are worth storing on the way.
     labels = passes.pop()
     for merged in reversed(passes):
         composed = _follow(merged.rows, "component", labels)
