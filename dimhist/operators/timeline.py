@@ -146,17 +146,22 @@ def along_time(
     return result.unionByName(transform(heavy, Timeline.sliced(heavy, hot, time)))
 
 
-def look_in_order(rows: DataFrame, order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+def look_in_order(
+    rows: DataFrame, order: Sequence[str], looks: Mapping[str, Look], within: Sequence[str] = ()
+) -> DataFrame:
     """Add one column per look, over the whole table sorted by ``order``, which must be unique.
 
+    ``within`` divides the table into groups that are ordered apart, and may be of any size.
+
     The slices are the table's range partitions. They are stored, because Spark would otherwise
     choose different ranges each time they are read. All that meets in one task is one summary row
     per partition, and a table that fits into a single partition needs none.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*within, *order)
+    sliced = materialize(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
     if len(sliced.inputFiles()) == 1:
-        return _look_within(sliced, [_SLICE], order, looks).drop(_SLICE)
-    return _look_across_slices(sliced, [], order, looks)
+        return _look_within(sliced, [*within, _SLICE], order, looks).drop(_SLICE)
+    return _look_across_slices(sliced, within, order, looks)
 
 
 def _look_within(

@@ -17,6 +17,7 @@ from dimhist.sources.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PREFIX = "dimhist-"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_by_application: dict[str, OwnFolder] = {}
 _folder_of_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_folder", default=None)
@@ -52,6 +53,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends.
+
+    They would otherwise fill the executors' disks until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder, cutting their lineage."""
     spark = rows.sparkSession
