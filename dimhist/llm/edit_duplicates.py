@@ -60,7 +60,7 @@ def edit_distance_groups(
 
 
 def _sharing_a_band(texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """Each ``node`` in each ``band`` that others have too, with that band's number of ``blocks``."""
+    """Each ``node`` in each ``band`` that others have too, with the band's ``blocks``."""
     length = F.length(F.col("text").cast("string")).alias("length")
     members = texts.select("node", length, F.explode(embedding.bands("fingerprint")).alias("band"))
     shared = members.groupBy("band").count().where(F.col("count") > 1)

@@ -82,7 +82,10 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class Quantised:
-    """Vectors as int8 ``codes`` times ``scales``, with their ``lengths`` and those of the errors."""
+    """Vectors as int8 ``codes`` times ``scales``, with their ``lengths`` and their ``errors``.
+
+    The codes are held in the narrowest type in which BLAS multiplies them without any rounding.
+    """
 
     codes: np.ndarray
     scales: np.ndarray

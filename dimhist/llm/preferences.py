@@ -45,7 +45,8 @@ class ChatTemplate:
         def add(state: Column, turn: Column) -> Column:
             start = state.length + F.length(self._header(turn))
             stop = start + F.length(turn.text) + len(self.closing)
-            with_span = F.array_append(state.spans, F.struct(start.alias("start"), stop.alias("stop")))
+            span = F.struct(start.alias("start"), stop.alias("stop"))
+            with_span = F.array_append(state.spans, span)
             spans = F.when(turn.role == self.trained_role, with_span).otherwise(state.spans)
             return F.struct((stop + len(self.separator)).alias("length"), spans.alias("spans"))
 
@@ -80,8 +81,8 @@ def format_preferences(
 
     Turns are the same if role and text are. They are ordered by ``turn``, null last, then by role
     and text, and repeated rows count once. A null text is empty, a null role is the template's
-    ``unknown_role``, and rows without an id form one pair. A side that ends within the shared turns,
-    or is missing, has an empty completion; so have both if they never differ.
+    ``unknown_role``, and rows without an id form one pair. A side that is missing or ends within
+    the shared turns has an empty completion; so have both if they never differ.
     """
     message = F.struct(
         F.isnull(turn).alias("unnumbered"),
@@ -111,7 +112,7 @@ def format_preferences(
 
 
 def _parts(turns: DataFrame, limit: int) -> DataFrame:
-    """Both sides' turns in lists of at most ``limit``, and whether an earlier part ``has_forked``."""
+    """Both sides' turns in lists of up to ``limit``, and whether the pair ``has_forked``."""
     sizes = turns.groupBy("id", "side").count()
     long_pairs = KeyTable.of(sizes.where(F.col("count") > limit).select("id").distinct())
     short = long_pairs.join_to(turns, ["id"], "anti") if long_pairs.count else turns

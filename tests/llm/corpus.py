@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame
 
 _SYLLABLES = "ka lo mi nu pe ra so ti vu ze bré dö fa gi ho".split()
+_GAPS = [" "] * 12 + [", ", ". ", ".\n"]
 
 ODD_TEXTS = (
     None,
@@ -38,7 +39,7 @@ CLASHING_NAMES = (
 def prose(random: Random, words: int) -> str:
     """Lines of invented words with some punctuation."""
     made_up = ("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
-    return "".join(word + random.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in made_up).strip()
+    return "".join(word + random.choice(_GAPS) for word in made_up).strip()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
@@ -55,7 +56,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def with_odd_rows(texts: Iterable[str | None]) -> list[tuple]:
     """Numbered texts, then the odd texts, repeated rows, a reused id and rows without one."""
     rows = list(enumerate([*texts, *ODD_TEXTS], start=-2))
-    return [*rows, rows[0], rows[-1], (rows[1][0], "another text"), (None, rows[2][1]), (None, None)]
+    unnamed = [(None, rows[2][1]), (None, None)]
+    return [*rows, rows[0], rows[-1], (rows[1][0], "another text"), *unnamed]
 
 
 def column_by_id(folder: Path, table: str, column: str) -> dict:

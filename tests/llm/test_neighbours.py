@@ -31,7 +31,9 @@ def brute_force(usable: dict, query_ids: list[int], k: int) -> list[tuple]:
 def test_the_job_has_a_recall_of_one(spark, data_root):
     folder = data_root / "sf0.1"
 
-    assert_same_rows(embedding_neighbours(spark, str(folder)), run_sql(folder, EMBEDDING_NEIGHBOURS))
+    found = embedding_neighbours(spark, str(folder))
+
+    assert_same_rows(found, run_sql(folder, EMBEDDING_NEIGHBOURS))
 
 
 def test_odd_vectors_match_brute_force(either_spark):
@@ -41,8 +43,8 @@ def test_odd_vectors_match_brute_force(either_spark):
     matrix[2::9] = matrix[2] * (1 + 1e-6 * random.normal(size=(17, 8)))
     usable = dict(enumerate(matrix.astype(np.float32).tolist(), start=-20))
     usable |= {200: [1.0, 2.0], 201: [-3.0, 1.0], 202: [5.0]}
-    odd = [*enumerate(UNUSABLE, start=300), (None, [1.0, 1.0]), (200, [1.0, 2.0]), (201, [-4.0, 9.0])]
-    table = vectors(either_spark, [*usable.items(), *odd])
+    odd_ids = [(None, [1.0, 1.0]), (200, [1.0, 2.0]), (201, [-4.0, 9.0])]
+    table = vectors(either_spark, [*usable.items(), *odd_ids, *enumerate(UNUSABLE, start=300)])
 
     found = nearest_neighbours(table.where("vec_id % 2 = 0"), table, k=7)
 
@@ -64,4 +66,5 @@ def test_the_bounds_hold_and_are_tight(dimensions):
 def test_an_empty_side_has_no_neighbours(spark):
     none, some = vectors(spark, []), vectors(spark, [(1, [1.0])])
 
-    assert nearest_neighbours(none, some, 3).isEmpty() and nearest_neighbours(some, none, 3).isEmpty()
+    assert nearest_neighbours(none, some, 3).isEmpty()
+    assert nearest_neighbours(some, none, 3).isEmpty()

@@ -13,13 +13,15 @@ from dimhist.llm.jobs import BPE_FILE
 from tests.helpers import records
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, column_by_id
 
-ORIGINAL, COPY, NEAR_COPY, QUOTED, QUOTING, JUNK, CLEAN = range(9001, 9008)
+PLANTED = range(9001, 9008)
+ORIGINAL, COPY, NEAR_COPY, QUOTED, QUOTING, JUNK, CLEAN = PLANTED
 
 
 def planted_texts(clean_text: str) -> dict[int, str]:
     """New documents drawn from the words of good ones."""
     random, words = Random(0), clean_text.split(" ")
-    original, passage, *others = (" ".join(random.choices(words, k=k)) for k in (900, 60, *[200] * 4))
+    lengths = 900, 60, 200, 200, 200, 200
+    original, passage, *others = (" ".join(random.choices(words, k=length)) for length in lengths)
     return {
         ORIGINAL: original,
         COPY: original,
@@ -42,8 +44,8 @@ def stages(spark, sample_dir, tmp_path_factory) -> list[list[dict]]:
     added = [*planted_texts(" ".join(good)).items(), *enumerate(ODD_TEXTS, 9100)]
     added += [added[0], (None, added[0][1]), (None, None)]
     rows += [{"doc_id": id, "text": text, "n_chars": len(text or "")} for id, text in added]
-    extra = dict.fromkeys(CLASHING_NAMES, "extra")
-    pq.write_table(pa.Table.from_pylist([row | extra for row in rows]), folder / "documents.parquet")
+    rows = [row | dict.fromkeys(CLASHING_NAMES, "extra") for row in rows]
+    pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
 
     seen = []
 
@@ -58,7 +60,7 @@ def stages(spark, sample_dir, tmp_path_factory) -> list[list[dict]]:
 
 
 def planted(rows: list[dict]) -> dict[int, str]:
-    return {row["doc_id"]: row["text"] for row in rows if row["doc_id"] in range(ORIGINAL, CLEAN + 1)}
+    return {row["doc_id"]: row["text"] for row in rows if row["doc_id"] in PLANTED}
 
 
 def test_all_but_the_last_stage_keep_the_columns(stages):
@@ -96,7 +98,8 @@ def test_every_row_of_the_mix_is_encoded(stages, tokenizer_dir):
     texts = {row["doc_id"]: row["text"] for row in stages[4]}
     ids = {id: library.encode(text, add_special_tokens=False).ids for id, text in texts.items()}
 
-    assert Counter(row["doc_id"] for row in stages[5]) == Counter(row["doc_id"] for row in stages[4])
+    mixed, encoded = (Counter(row["doc_id"] for row in rows) for rows in stages[4:])
+    assert encoded == mixed
     assert all(row["token_ids"] == ids[row["doc_id"]] for row in stages[5])
 
 

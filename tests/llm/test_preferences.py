@@ -12,15 +12,17 @@ from tests.helpers import frame, records
 from tests.llm.corpus import with_clashing_columns
 
 SIDES = ("chosen", "rejected")
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def turns(spark, rows):
-    return with_clashing_columns(frame(spark, "conv_id long, turn long, role string, text string", rows))
+    return with_clashing_columns(frame(spark, TURNS, rows))
 
 
 def conversation(rows: list[tuple], id: int | None) -> list[tuple[str, str]]:
-    own = {(n is None, n or 0, role or "unknown", text or "") for i, n, role, text in rows if i == id}
-    return [turn[2:] for turn in sorted(own)]
+    own = (row[1:] for row in rows if row[0] == id)
+    distinct = {(n is None, n or 0, role or "unknown", text or "") for n, role, text in own}
+    return [turn[2:] for turn in sorted(distinct)]
 
 
 def rendered(conversation: list[tuple[str, str]]) -> str:

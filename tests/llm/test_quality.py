@@ -24,10 +24,11 @@ def shouting(random: Random) -> str:
 def test_held_out_documents_are_classified_and_calibrated(spark, data_root):
     folder = data_root / "sf0.1"
     labels = column_by_id(folder, "labels", "quality")
+    all_ids = sorted(column_by_id(folder, "documents", "lang"))
 
     rows = records(quality_scores(spark, str(folder)))
 
-    assert sorted(row["doc_id"] for row in rows) == sorted(column_by_id(folder, "documents", "lang"))
+    assert sorted(row["doc_id"] for row in rows) == all_ids
     assert all(row["held_out"] == (crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in rows)
     unseen = [row for row in rows if row["held_out"] and row["doc_id"] in labels]
@@ -50,7 +51,7 @@ def test_scores_are_probabilities_under_noisy_labels(spark):
         assert np.mean(scores) == pytest.approx(share_good, abs=0.06)
 
 
-@pytest.mark.parametrize("labels, expected", [([], 1.0), ([(-2, 0)], 0.0), ([(-1, 1), (0, 1)], 1.0)])
+@pytest.mark.parametrize("labels, expected", [([], 1), ([(-2, 0)], 0), ([(-1, 1), (0, 1)], 1)])
 def test_odd_rows_under_labels_of_one_kind_or_none(spark, labels, expected):
     rows = with_odd_rows(prose(Random(seed), words) for seed, words in enumerate((5, 50, 50_000)))
     docs = documents(spark, rows)

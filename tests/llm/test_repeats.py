@@ -29,7 +29,7 @@ def test_the_job_matches_its_sql(spark, data_root):
 
 
 def test_the_text_around_a_passage_keeps_its_layout(spark):
-    rows = [(2, "Top\n\n a  b\tc d\nmiddle  b c d"), (1, "a b c d a b c"), (3, "A b c"), (4, "a b c")]
+    rows = enumerate(["a b c d a b c", "Top\n\n a  b\tc d\nmiddle  b c d", "A b c", "a b c"])
 
     cut = remove_repeats(documents(spark, rows), window=3).orderBy("row.doc_id")
 

@@ -48,7 +48,8 @@ def assert_minimax(placed: list[tuple], shards: int) -> Counter:
 def test_no_cuts_give_a_smaller_largest_shard(strained_spark, monkeypatch, shards):
     monkeypatch.setattr(sharding, "_BITS_PER_REFINEMENT", 0)
     random = Random(shards)
-    rows = [(id, int(random.paretovariate(1.5) * 9), str(random.randrange(600))) for id in range(900)]
+    sizes = (int(random.paretovariate(1.5) * 9) for _ in range(900))
+    rows = [(id, size, str(random.randrange(600))) for id, size in enumerate(sizes)]
 
     sharded = shard(strained_spark, rows, shards).orderBy("shard", "slot")
 
@@ -68,7 +69,7 @@ def test_a_huge_group_stands_alone_and_the_rest_is_even(strained_spark):
 
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
-    rows = [(1, 5, "a"), (1, 5, "a"), (None, None, None), (2, -3, None), (None, 4, "b"), (1, 0, "c")]
+    rows = [(1, 5, "a")] * 2 + [(None, None, None), (2, -3, None), (None, 4, "b"), (1, 0, "c")]
 
     sharded = shard(spark, rows, 8)
     write_shards(sharded, str(tmp_path / "shards"))
