@@ -41,19 +41,32 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys. Each row is in exactly one."""
         if not self:
             return rows, rows.limit(0)
-        is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
-        return rows.where(~is_hot), rows.where(is_hot)
+        return rows.where(~self.is_hot), rows.where(self.is_hot)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys are hot, in one scan of the key columns that shuffles next to nothing."""
-    threshold = HOT_KEY_ROWS.of(rows.sparkSession)
-    share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
-    sightings = rows.select(F.xxhash64(*keys).alias("hash")).sample(share, seed=0)
+    return hot_keys_among(sightings_of(rows.select(*keys)), keys)
+
+
+def sightings_of(rows: DataFrame) -> DataFrame:
+    """A sample of ``rows`` that is just large enough to tell the hot keys."""
+    return rows.sample(_sighted_share(rows), seed=0)
+
+
+def hot_keys_among(sightings: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of the table from which ``sightings_of`` drew."""
+    threshold, share = HOT_KEY_ROWS.of(sightings.sparkSession), _sighted_share(sightings)
+    sightings = sightings.select(F.xxhash64(*keys).alias("hash"))
     sizes = sightings.rollup("hash").agg((F.count("*") / share).cast("long").alias("rows"))
     largest = sizes.where(F.col("rows") > threshold).orderBy(F.desc("rows"))
     found = dict(largest.take(MAX_HOT_KEYS + 1))
@@ -90,3 +103,7 @@ def expand_range(rows: DataFrame, name: str, first: Column, stop: Column) -> Dat
     chunked = rows.where(first < stop).withColumn("__chunk", F.explode(chunks))
     spread = chunked.repartition(*chunked.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("__chunk")
+
+
+def _sighted_share(rows: DataFrame) -> float:
+    return min(1.0, _SIGHTINGS_AT_THRESHOLD / HOT_KEY_ROWS.of(rows.sparkSession))

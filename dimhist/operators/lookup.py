@@ -9,7 +9,7 @@ unless that version has ended.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,10 +20,11 @@ from dimhist.errors import InputError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import ENDLESS, is_open
 from dimhist.functions.times import micros_of
-from dimhist.operators.hot_keys import find_hot_keys
+from dimhist.operators.hot_keys import HotKeys, hot_keys_among, sightings_of
 from dimhist.operators.points import AT, FROM, UNTIL, VALUES, periods_of
 from dimhist.operators.resumption import resumed_versions
 from dimhist.operators.timeline import Timeline
+from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout
 
 _IS_FACT = "__is_fact"
@@ -82,6 +83,15 @@ class Lookup:
         start, *values = self.steps.schema[VALUES].dataType.names
         return [*values, start]
 
+    def stored(self) -> Lookup:
+        """This lookup with its steps computed once and sorted by their end, for ``during``."""
+        by_end = self.steps.orderBy(UNTIL, AT, *self.keys)
+        return replace(self, steps=materialize(by_end))
+
+    def during(self, first: int, last: int) -> Lookup:
+        """This lookup for facts from one time to another, both in microseconds and included."""
+        return replace(self, steps=self.steps.where((F.col(UNTIL) > first) & (F.col(AT) <= last)))
+
 
 def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     """Add to each fact the columns of the versions in effect at its ``time``, or nulls.
@@ -93,16 +103,19 @@ def look_up(facts: DataFrame, time: str, *lookups: Lookup) -> DataFrame:
     if not shared:
         raise InputError("lookups that have no key column in common need separate calls")
     slots = {f"__lookup_{number}": lookup for number, lookup in enumerate(lookups)}
-    events = facts.withColumns({AT: micros_of(facts, time), _IS_FACT: F.lit(True)})
-    for slot, lookup in slots.items():
-        steps = lookup.steps.select(*lookup.keys, AT, F.struct(VALUES, UNTIL).alias(slot))
-        events = union_by_name(events, steps)
-
-    piece = []
-    if hot := find_hot_keys(events, shared):
-        ordinary, heavy = hot.split(events)
-        pieces = _cut_into_pieces(heavy, Timeline.sliced(heavy, hot, AT), slots)
-        events, piece = union_by_name(ordinary, *pieces), [_SLICE, _SALT]
+    # A fact without a time comes before all versions, and finds only those that always hold.
+    at = F.coalesce(micros_of(facts, time), F.lit(-ENDLESS))
+    timed = facts.withColumns({AT: at, _IS_FACT: F.lit(True)})
+    steps = union_by_name(
+        *(
+            lookup.steps.select(*lookup.keys, AT, F.struct(VALUES, UNTIL).alias(slot))
+            for slot, lookup in slots.items()
+        )
+    )
+    events, piece = union_by_name(timed, steps), []
+    if crowding := _find_crowding(events, shared):
+        events = union_by_name(*_cut_into_pieces(events, *crowding, slots))
+        piece = [_SLICE, _SALT]
 
     in_effect = {}
     for slot, lookup in slots.items():
@@ -125,33 +138,52 @@ def _values(layout: Layout, columns: Sequence[str], start_as: str | None) -> Col
     return F.struct(F.col(layout.start).alias(start_as or layout.start), *parse_names(columns))
 
 
+def _find_crowding(events: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, Timeline] | None:
+    """The hot keys, if there are any, and where to cut their time. One sample tells both."""
+    sightings = sightings_of(events.select(*keys, AT)).persist()
+    try:
+        hot = hot_keys_among(sightings, keys)
+        return (hot, Timeline.cut_by(sightings.where(hot.is_hot), hot, AT)) if hot else None
+    finally:
+        sightings.unpersist()
+
+
 def _cut_into_pieces(
-    events: DataFrame, timeline: Timeline, slots: Mapping[str, Lookup]
+    events: DataFrame, hot: HotKeys, timeline: Timeline, slots: Mapping[str, Lookup]
 ) -> Iterator[DataFrame]:
-    """The events of hot keys in pieces that can be resolved apart.
+    """All events, those of hot keys in pieces that can be resolved apart.
 
     A piece is a slice of time together with a copy of the last step before it. An instant with
     very many facts always starts a slice. Its steps are put into the slice before, so that its
     facts need nothing but that copy and can be salted over many pieces.
-    """
-    events = timeline.with_slice(events, _SLICE, F.col(AT))
-    events = timeline.with_slice(events, "__slice_before", F.col(AT) - 1)
-    facts = events.where(_IS_FACT).drop(*slots)
-    hashable = (column.name for column in facts.schema if is_comparable(column.dataType))
-    starts_slice = F.isnull(AT) | (F.col(_SLICE) != F.col("__slice_before"))
-    salt = F.when(starts_slice, F.pmod(F.xxhash64(*hashable), _SALTS))
-    facts = facts.withColumn(_SALT, salt).drop("__slice_before")
-    yield facts
 
+    A fact's piece follows from the fact alone. The hot steps are stored together with the list of
+    the pieces that have facts, so that the result reads facts and dimensions only once.
+    """
+    hashable = [column.name for column in events.schema if is_comparable(column.dataType)]
+    events = timeline.with_slice(events, "__own", F.col(AT))
+    events = timeline.with_slice(events, "__before", F.col(AT) - 1)
+    before = F.when(F.col(AT) > -ENDLESS, F.col("__before")).otherwise(-1)
+    events, starts_slice = events.withColumn("__before", before), F.col("__own") > F.col("__before")
+    salt = F.when(hot.is_hot & starts_slice, F.pmod(F.xxhash64(*hashable), _SALTS))
+    piece = {_SLICE: F.when(hot.is_hot, F.col("__own")), _SALT: salt}
+    facts = events.where(_IS_FACT).withColumns(piece).drop("__own", "__before")
+    ordinary_steps, hot_steps = hot.split(events.where(F.isnull(_IS_FACT)))
+    yield from (facts, ordinary_steps.drop("__own", "__before"))
+
+    keys = parse_names(key for lookup in slots.values() for key in lookup.keys)
+    hot_steps = hot_steps.select(*keys, F.col("__before").alias(_SLICE), AT, *slots)
+    places = facts.where(hot.is_hot).select(*keys, _SLICE, _SALT, _IS_FACT).distinct()
+    stored = materialize(union_by_name(hot_steps, places))
     for slot, lookup in slots.items():
-        steps = events.where(F.isnotnull(slot)).withColumn(_SLICE, F.col("__slice_before"))
+        steps = stored.where(F.isnotnull(slot))
         steps = steps.groupBy(*lookup.keys, _SLICE, AT).agg(F.max(slot).alias(slot))
         yield steps
 
         in_order = Window.partitionBy(*lookup.keys).orderBy(_SLICE)
         earlier_slices = in_order.rangeBetween(Window.unboundedPreceding, -1)
         yield (
-            union_by_name(steps, facts.select(*lookup.keys, _SLICE, _SALT).distinct())
+            union_by_name(steps, stored.where(_IS_FACT).select(*lookup.keys, _SLICE, _SALT))
             .groupBy(*lookup.keys, _SLICE, _SALT)
             .agg(F.max_by(slot, AT).alias(slot))
             .withColumn(slot, F.last(slot, ignorenulls=True).over(earlier_slices))

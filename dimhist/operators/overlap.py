@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import type_of
+from dimhist.columns import type_of, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.periods import ENDLESS, with_real_ends
 from dimhist.functions.times import from_micros
@@ -15,20 +13,30 @@ from dimhist.operators.hot_keys import expand_range
 from dimhist.operators.joins import KeyTable
 from dimhist.operators.points import (
     AT,
-    FIRST,
+    BLOCK,
     FROM,
     IS_POINT,
+    LEVEL,
     NUMBER,
-    STOP,
+    SIGN,
     UNTIL,
     VALUES,
+    blocks_around,
     edges_of,
+    in_blocks,
     number_points,
     periods_of,
     with_covered_numbers,
     with_number,
 )
-from dimhist.operators.timeline import Timeline, along_time
+from dimhist.operators.timeline import (
+    Timeline,
+    along_time,
+    following,
+    look_in_order,
+    max_before,
+    sum_before,
+)
 from dimhist.settings import HOT_KEY_ROWS
 from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout
@@ -37,6 +45,14 @@ from dimhist.spec import Layout
 # other takes at most a quarter as many comparisons per row, which is cheaper than a shuffle.
 MAX_COMPARED_VERSIONS = 1024
 
+_SIDES = ("__left", "__right")
+# Of two overlapping versions one holds the other's start. The four cases: which side the holder is
+# on, and whether it is the one that ends first.
+_LEFT_HOLDS = "__left_holds"
+_HOLDER_ENDS = "__holder_ends"
+# A holder and a start that it covers fit their case if the holder's rank is at most the start's.
+_RANK = "__rank"
+
 
 def overlap_join(
     left: DataFrame, left_layout: Layout, right: DataFrame, right_layout: Layout
@@ -54,64 +70,99 @@ def overlap_join(
         periods_of(with_real_ends(rows, layout), layout, F.struct(*layout.attributes(rows)))
         for rows, layout in ((left, left_layout), (right, right_layout))
     ]
-    pairs = _overlapping_pairs(*sides, keys)
-    start = F.greatest(f"__left.{FROM}", f"__right.{FROM}")
-    end = F.nullif(F.least(f"__left.{UNTIL}", f"__right.{UNTIL}"), F.lit(ENDLESS))
-    return pairs.select(
+    end = F.nullif(F.col(UNTIL), F.lit(ENDLESS))
+    shared = _shared_periods(*sides, keys).select(
         *keys,
-        f"__left.{VALUES}.*",
-        f"__right.{VALUES}.*",
-        from_micros(start, type_of(left, left_layout.start)).alias(left_layout.start),
+        *(f"{side}.*" for side in _SIDES),
+        from_micros(F.col(FROM), type_of(left, left_layout.start)).alias(left_layout.start),
         from_micros(end, type_of(left, left_layout.end)).alias(left_layout.end),
-    ).distinct()
+    )
+    return shared.distinct()
 
 
-def _overlapping_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _shared_periods(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys, the values of both ``_SIDES``, ``FROM`` and ``UNTIL``, with some repeats."""
     limit = min(MAX_COMPARED_VERSIONS, HOT_KEY_ROWS.of(left.sparkSession))
-    both = left.select(keys).union(right.select(keys))
+    left = left.withColumnRenamed(VALUES, "__left")
+    right = right.withColumnRenamed(VALUES, "__right")
+    both = union_by_name(left, right)
     sizes = both.groupBy(keys).agg(F.count("*").alias("__rows"))
     long_keys = KeyTable.of(sizes.where(F.col("__rows") > limit))
     if not long_keys.count:
-        return _pairs_by_comparing(left, right, keys)
+        return _by_comparing(left, right, keys)
     short = (long_keys.join_to(side, keys, "anti") for side in (left, right))
-    long = (materialize(long_keys.join_to(side, keys, "semi").distinct()) for side in (left, right))
-    return _pairs_by_comparing(*short, keys).unionByName(_pairs_by_numbering(*long, keys))
+    long = long_keys.join_to(both, keys, "semi").distinct()
+    versions = materialize(long.select(*keys, FROM, UNTIL, F.struct(*_SIDES).alias(VALUES)))
+    return _by_comparing(*short, keys).unionByName(_by_numbering(versions, keys))
 
 
-def _pairs_by_comparing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    joined = _packed(left, "__left", keys).join(_packed(right, "__right", keys), keys)
-    one, other = F.col("__left"), F.col("__right")
-    return joined.where((one[FROM] < other[UNTIL]) & (other[FROM] < one[UNTIL]))
+def _by_comparing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    pairs = left.join(right.withColumnsRenamed({FROM: "__starts", UNTIL: "__ends"}), keys)
+    start, end = F.greatest(FROM, "__starts"), F.least(UNTIL, "__ends")
+    return pairs.where(start < end).select(*keys, *_SIDES, start.alias(FROM), end.alias(UNTIL))
 
 
-def _pairs_by_numbering(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Periods overlap exactly if one holds the other's start, so the work follows the output."""
-    right_later = _holding_starts(left, "__left", right, "__right", keys)
-    left_later = _holding_starts(right, "__right", left, "__left", keys)
-    return right_later.unionByName(left_later.where(F.col("__left")[FROM] > F.col("__right")[FROM]))
+def _by_numbering(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair holders with the starts that they cover, at most four pairs for each distinct result.
 
+    The starts of a key are numbered, and holders and starts meet in blocks of those numbers. Sorted
+    by rank, the holders of a block that fit a start are the first so many, and just these are
+    fetched. So the work is that of the output, plus the versions times their logarithm.
+    """
 
-def _holding_starts(
-    holders: DataFrame, holder_name: str, others: DataFrame, other_name: str, keys: list[str]
-) -> DataFrame:
-    """Pair each of ``holders`` with those ``others`` whose start it covers."""
+    def number(edges: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = edges.groupBy(*keys, AT).agg((F.max(SIGN) > 0).alias(IS_POINT))
+        return number_points(instants, timeline)
+
+    numbered = KeyTable.of(along_time(edges_of(versions, keys), keys, AT, number))
+    block = [*keys, _LEFT_HOLDS, _HOLDER_ENDS, LEVEL, BLOCK]
+    holders = in_blocks(with_covered_numbers(materialize(_holders(versions, keys)), numbered, keys))
+    holders = materialize(holders.select(*block, _RANK, VALUES))
+    starts = blocks_around(with_number(_starts(versions, keys), numbered, keys, FROM, NUMBER))
+    starts = KeyTable.of(holders.select(block).distinct()).join_to(starts, block, "semi")
+
+    is_holder = F.isnull(FROM)
+    entries = union_by_name(holders, starts.drop(NUMBER))
+    before = {"__holders": sum_before(is_holder.cast("long"))}
+    counted = materialize(look_in_order(entries, [_RANK, FROM, VALUES], before, within=block))
+    holder = F.struct(VALUES, _RANK).alias("__holder")
+    offered = counted.where(is_holder).select(*block, F.col("__holders").alias(NUMBER), holder)
+    wanted = expand_range(counted.where(~is_holder), NUMBER, F.lit(0), F.col("__holders"))
+
+    held_by = F.col("__holder")
+    values = (F.coalesce(F.col(VALUES)[side], held_by[VALUES][side]).alias(side) for side in _SIDES)
+    end = F.when(F.col(_HOLDER_ENDS), held_by[_RANK]).otherwise(-F.col(_RANK)).alias(UNTIL)
+    return KeyTable.of(offered).join_to(wanted, [*block, NUMBER]).select(*keys, *values, FROM, end)
+
+
+def _holders(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The versions as holders, without those that could only repeat the results of others.
+
+    If the holder ends first, the earliest of those with equal values and end stands for all. If it
+    does not, only the one that lasts longest matters among those with equal values at any time.
+    """
+
+    def longest_lasting(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        reaches = rows.groupBy(*keys, VALUES, FROM).agg(F.max(UNTIL).alias(UNTIL))
+        reaches = timeline.look(reaches, {"__reach": max_before(F.col(UNTIL))}, [VALUES])
+        records = reaches.where(F.isnull("__reach") | (F.col(UNTIL) > F.col("__reach")))
+        records = timeline.look(records, {"__next": following(F.col(FROM))}, [VALUES])
+        until, rank = F.least(UNTIL, "__next").alias(UNTIL), (-F.col(UNTIL)).alias(_RANK)
+        return records.select(*keys, VALUES, FROM, until, rank)
 
-    def number(instants: DataFrame, timeline: Timeline) -> DataFrame:
-        distinct = instants.groupBy(*keys, AT).agg(F.max(IS_POINT).alias(IS_POINT))
-        return number_points(distinct, timeline)
+    ending = versions.groupBy(*keys, VALUES, UNTIL).agg(F.min(FROM).alias(FROM))
+    outlasting = along_time(versions, keys, FROM, longest_lasting)
+    return _with_case(ending.withColumn(_RANK, F.col(UNTIL)), outlasting, left_holds_if="__left")
 
-    starts = others.select(*keys, F.col(FROM).alias(AT), F.lit(True).alias(IS_POINT))
-    edges = edges_of(holders, keys).select(*keys, AT, F.lit(False).alias(IS_POINT))
-    numbered = KeyTable.of(along_time(edges.unionByName(starts), keys, AT, number))
 
-    ranges = with_covered_numbers(holders, numbered, keys)
-    covering = expand_range(ranges, NUMBER, F.col(FIRST), F.col(STOP))
-    covered = with_number(others, numbered, keys, FROM, NUMBER)
-    on = [*keys, NUMBER]
-    # Spark estimates the ranges at their size before expansion, so it must not broadcast them.
-    expanded = _packed(covering, holder_name, on).hint("merge")
-    return expanded.join(_packed(covered, other_name, on), on).drop(NUMBER)
+def _starts(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The versions as starts. To meet the holders that end first, the longest stands for all."""
+    longest = versions.groupBy(*keys, VALUES, FROM).agg(F.max(UNTIL).alias(_RANK))
+    each = versions.select(*keys, VALUES, FROM, (-F.col(UNTIL)).alias(_RANK))
+    return _with_case(longest, each, left_holds_if="__right")
 
 
-def _packed(periods: DataFrame, name: str, kept: Sequence[str]) -> DataFrame:
-    return periods.select(*kept, F.struct(FROM, UNTIL, VALUES).alias(name))
+def _with_case(holder_ends: DataFrame, start_ends: DataFrame, left_holds_if: str) -> DataFrame:
+    rows = holder_ends.withColumn(_HOLDER_ENDS, F.lit(True))
+    rows = rows.unionByName(start_ends.withColumn(_HOLDER_ENDS, F.lit(False)))
+    return rows.withColumn(_LEFT_HOLDS, F.col(VALUES)[left_holds_if].isNotNull())

@@ -31,6 +31,9 @@ SIGN = "__sign"
 # The points in a period are those numbered from FIRST up to, not including, STOP.
 FIRST = "__first"
 STOP = "__stop"
+# Blocks: the 2**LEVEL consecutive numbers that are equal to BLOCK but for their lowest bits.
+LEVEL = "__level"
+BLOCK = "__block"
 
 
 def periods_of(dimension: DataFrame, layout: Layout, values: Column) -> DataFrame:
@@ -71,3 +74,37 @@ def with_covered_numbers(periods: DataFrame, numbered: KeyTable, keys: Sequence[
     """The periods that cover a point, with ``FIRST`` and ``STOP``."""
     ending_later = with_number(periods, numbered, keys, UNTIL, STOP).where(F.col(STOP) > 0)
     return with_number(ending_later, numbered, keys, FROM, FIRST).where(F.col(FIRST) < F.col(STOP))
+
+
+def in_blocks(ranges: DataFrame) -> DataFrame:
+    """Repeat each range from ``FIRST`` to ``STOP`` for the ``LEVEL`` and ``BLOCK`` of its parts.
+
+    As in a segment tree, a range is split into aligned blocks whose sizes are powers of two, so it
+    grows by its logarithm only. A number in the range shares exactly one of its ``blocks_around``
+    with it. Numbers count from 1 here, so that no block larger than a number can hold it.
+    """
+    low, high = F.col(FIRST) + 1, F.col(STOP) + 1
+    first, stop = _block_of(low - 1) + 1, _block_of(high)
+    outermost = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
+    return (
+        ranges.withColumn(LEVEL, _each_level_up_to(high - low))
+        .where(first < stop)
+        .withColumn(BLOCK, F.explode(outermost))
+        .where(F.isnotnull(BLOCK))
+    )
+
+
+def blocks_around(points: DataFrame) -> DataFrame:
+    """Repeat each row for the ``LEVEL`` and ``BLOCK`` of every block that holds its ``NUMBER``."""
+    position = F.col(NUMBER) + 1
+    on_levels = points.withColumn(LEVEL, _each_level_up_to(position))
+    return on_levels.withColumn(BLOCK, _block_of(position))
+
+
+def _each_level_up_to(size: Column) -> Column:
+    """Generate the exponents of all powers of two that are at most ``size``."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
+
+
+def _block_of(number: Column) -> Column:
+    return F.call_function("shiftright", number, F.col(LEVEL))

@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.operators.joins import KeyTable
 from dimhist.operators.points import (
     AT,
-    FIRST,
+    BLOCK,
     FROM,
     IS_POINT,
-    NUMBER,
+    LEVEL,
     SIGN,
-    STOP,
     UNTIL,
     VALUES,
+    blocks_around,
     edges_of,
+    in_blocks,
     number_points,
     with_covered_numbers,
 )
@@ -58,37 +59,11 @@ def _number_resumptions(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _greatest_covering(periods: DataFrame, numbered: KeyTable, keys: Sequence[str]) -> DataFrame:
     """Match numbered instants with the greatest versions that cover them.
 
-    As in a segment tree, a version's range of numbers is split into aligned blocks whose sizes
-    are powers of two. Each block keeps only its greatest version, and each instant asks the one
-    block of each size that holds it. Both sides grow by the logarithm of the range only. Numbers
-    count from 1 here, so that no block larger than an instant's number can hold it.
+    Each block of numbers keeps only its greatest version, and each instant asks the one block of
+    each size that holds it.
     """
-    low, high, level = F.col(FIRST) + 1, F.col(STOP) + 1, F.col("__level")
-    first, stop = _block_of(low - 1, level) + 1, _block_of(high, level)
-    outermost = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
-    blocks = (
-        with_covered_numbers(periods, numbered, keys)
-        .withColumn("__level", _each_level_up_to(high - low))
-        .where(first < stop)
-        .withColumn("__block", F.explode(outermost))
-        .where(F.isnotnull("__block"))
-        .groupBy(*keys, "__level", "__block")
-        .agg(F.max(F.struct(VALUES, UNTIL)).alias("__version"))
-    )
-    position = F.col(NUMBER) + 1
-    asked = (
-        numbered.rows.where(IS_POINT)
-        .withColumn("__level", _each_level_up_to(position))
-        .withColumn("__block", _block_of(position, level))
-    )
-    answered = KeyTable.of(blocks).join_to(asked, [*keys, "__level", "__block"])
+    block = [*keys, LEVEL, BLOCK]
+    versions = in_blocks(with_covered_numbers(periods, numbered, keys))
+    greatest = versions.groupBy(block).agg(F.max(F.struct(VALUES, UNTIL)).alias("__version"))
+    answered = KeyTable.of(greatest).join_to(blocks_around(numbered.rows.where(IS_POINT)), block)
     return answered.select(*keys, AT, "__version.*")
-
-
-def _each_level_up_to(size: Column) -> Column:
-    """Generate the exponents of all powers of two that are at most ``size``."""
-    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
-
-
-def _block_of(number: Column, level: Column) -> Column:
-    return F.call_function("shiftright", number, level)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimhist.functions.times import micros_of
-from dimhist.operators.hot_keys import HotKeys, find_hot_keys
+from dimhist.operators.hot_keys import HotKeys, find_hot_keys, sightings_of
 from dimhist.settings import HOT_KEY_ROWS
 from dimhist.sources.scratch import materialize
 
@@ -24,7 +24,6 @@ from dimhist.sources.scratch import materialize
 MIN_SLICES = 16
 MAX_SLICES = 32_768
 
-_SIGHTINGS_PER_SLICE = 32
 _SLICE = "__slice"
 _PIECE = "__piece"
 _CARRIED = "__carried"
@@ -97,10 +96,14 @@ class Timeline:
     @classmethod
     def sliced(cls, heavy: DataFrame, hot: HotKeys, time: str) -> Timeline:
         """A timeline for the rows of hot keys, cut at quantiles of their times."""
-        wanted = hot.hot_rows // HOT_KEY_ROWS.of(heavy.sparkSession)
+        return cls.cut_by(sightings_of(heavy.select(time)), hot, time)
+
+    @classmethod
+    def cut_by(cls, sightings: DataFrame, hot: HotKeys, time: str) -> Timeline:
+        """Like ``sliced``, given a sample of those rows."""
+        wanted = hot.hot_rows // HOT_KEY_ROWS.of(sightings.sparkSession)
         slices = min(max(wanted, MIN_SLICES), MAX_SLICES)
-        share = min(1.0, slices * _SIGHTINGS_PER_SLICE / hot.hot_rows)
-        times = heavy.select(micros_of(heavy, time).alias("time")).sample(share, seed=0)
+        times = sightings.select(micros_of(sightings, time).alias("time"))
         quantiles = [number / slices for number in range(1, slices)]
         cuts = times.approxQuantile("time", quantiles, relativeError=0.25 / slices)
         return cls(hot.keys, time, sorted(set(cuts)) or [0.0])
@@ -136,13 +139,15 @@ def along_time(
     """Apply a transformation that treats each key on its own and needs its rows in time order.
 
     Ordinary keys are shuffled once, and all of the transformation's aggregations and windows
-    reuse that partitioning. Hot keys get the same transformation with a sliced timeline.
+    reuse that partitioning. Hot keys get the same transformation with a sliced timeline. That reads
+    their rows several times, so they are stored apart first.
     """
     hot = find_hot_keys(rows, keys)
     ordinary, heavy = hot.split(rows)
     result = transform(ordinary.repartition(*keys), Timeline(keys, time))
     if not hot:
         return result
+    heavy = materialize(heavy)
     return result.unionByName(transform(heavy, Timeline.sliced(heavy, hot, time)))
 
 

@@ -101,6 +101,24 @@ def test_overlaps_of_two_histories(either_spark):
     assert_same_rows(joined, expected)
 
 
+def test_the_work_of_an_overlap_join_follows_its_output(spark):
+    """Comparing these histories version by version would take over ten billion pairs."""
+
+    def history(key: str, count: int, start: str, end: str):
+        times = (F.timestamp_seconds(F.expr(seconds).cast("long")) for seconds in (start, end))
+        versions = spark.range(count).select(F.lit(key), F.lit("same"), *times, F.lit(True))
+        return versions.toDF("id", "town", *TOWNS.validity)
+
+    homes = history("endless", 100_000, "2 * id", "NULL")
+    jobs = history("endless", 100_000, "2 * id + 1", "NULL")
+    homes = homes.union(history("nested", 20_000, "-id", "1000000 + id"))
+    jobs = jobs.union(history("nested", 20_000, "id", "id + 1")).withColumnRenamed("town", "job")
+
+    periods = overlap_join(homes, TOWNS, jobs, TOWNS).groupBy("id").count()
+
+    assert_same_rows(periods, [("endless", 199_999), ("nested", 20_000)])
+
+
 def test_members_are_counted_over_many_years(spark):
     versions = nested_versions(Random(3), 400, days=4000)
     starts = [datetime(year, month, 1) for year in range(2024, 2036) for month in range(1, 13)]

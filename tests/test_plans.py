@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from dimhist import classify, merge
+from dimhist.jobs.lookups import orders_star_lookup
 from dimhist.jobs.model import CONTACTS, CUSTOMERS, NIGHTLY_RUN, SUBSCRIPTIONS, read_input
 from dimhist.operators.integrity import audit, collapse, repair
 from dimhist.operators.lookup import Lookup, look_up
@@ -90,6 +91,14 @@ def test_the_facts_of_hot_keys_share_that_shuffle(strained_spark, dirty_dir, pla
     assert re.match(r"hashpartitioning\(customer_id.*__salt.*REPARTITION", shuffles(found)[0])
 
 
+def test_a_lookup_with_a_hot_key_scans_each_table_once(strained_spark, dirty_dir, plan):
+    found = plan(orders_star_lookup(strained_spark, str(dirty_dir)), "formatted")
+
+    assert "__salt" in found
+    for table in ("customer_orders", "dim_customers", "dim_contacts", "dim_subscriptions"):
+        assert found.count(f"{table}.parquet") == 1
+
+
 def test_python_sees_only_the_pairs_that_spark_cannot_settle(table, plan):
     found = plan(cosmetic_only(table("dim_customers"), table("stg_customers"), CUSTOMERS))
 
