@@ -4,10 +4,18 @@
 to a stored table, all or nothing. A ``MergeSpec`` holds the rules for both.
 """
 
-from dimhist.errors import CommitConflict, InputError, MergeError, RepeatedKeysError, ShrinkageError
+from dimhist.errors import (
+    CommitConflict,
+    InputError,
+    LateBatchError,
+    MergeError,
+    RepeatedKeysError,
+    ShrinkageError,
+    UnsafeStorageError,
+)
 from dimhist.operators.merge import change_set, classify, merge
 from dimhist.plans.backlog import Backlog
-from dimhist.plans.merge import Merge, merge_many, merge_tables
+from dimhist.plans.merge import Merge, merge_by_name, merge_many, merge_tables
 from dimhist.plans.runs import MergeResult
 from dimhist.sources.table import Table, Warehouse
 from dimhist.spec import ChangeRule, Closing, Duplicates, Layout, MergeSpec
@@ -19,6 +27,7 @@ __all__ = [
     "CommitConflict",
     "Duplicates",
     "InputError",
+    "LateBatchError",
     "Layout",
     "Merge",
     "MergeError",
@@ -27,10 +36,12 @@ __all__ = [
     "RepeatedKeysError",
     "ShrinkageError",
     "Table",
+    "UnsafeStorageError",
     "Warehouse",
     "change_set",
     "classify",
     "merge",
+    "merge_by_name",
     "merge_many",
     "merge_tables",
 ]

@@ -29,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         command.configure(commands.add_parser(command.name, help=command.summary))
 
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("dimhist").setLevel(logging.INFO)
     try:
         options.run(options)
     except (InputError, CommitConflict) as error:

@@ -102,7 +102,7 @@ def restore(options: Namespace) -> None:
 
 
 def compact_history(options: Namespace) -> None:
-    """Rewrite the closed versions, to which every merge adds files, into few large ones."""
+    """Fold what the merges have added to a dimension into few large files."""
     upkeep.compact_history(table_of(options), rules_of(options, Layout))
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import partial
+from inspect import signature
 
 from dimhist.cli.options import OUTPUT, Command, argument, deliver, summary_of
+from dimhist.errors import InputError
 from dimhist.jobs import JOBS
 from dimhist.session import build_session
 
@@ -18,12 +21,18 @@ def jobs(_options: Namespace) -> None:
 
 def run(options: Namespace) -> None:
     """Run a ready-made job on a folder of input tables."""
-    deliver(JOBS[options.job](build_session(options.master), options.data_dir), options)
-
-
-_JOB = argument("job", "a name that the command jobs lists", choices=JOBS, metavar="job")
-
-COMMANDS = (
-    Command(jobs),
-    Command(run, _JOB, argument("data_dir", "folder with one TABLE.parquet per input"), *OUTPUT),
+    job = JOBS[options.job]
+    if options.warehouse:
+        if "warehouse_dir" not in signature(job).parameters:
+            raise InputError(f"the job {options.job} keeps no tables from one run to the next")
+        job = partial(job, warehouse_dir=options.warehouse)
+    deliver(job(build_session(options.master), options.data_dir), options)
+
+
+_JOB = (
+    argument("job", "a name that the command jobs lists", choices=JOBS, metavar="job"),
+    argument("data_dir", "folder with one TABLE.parquet per input"),
+    argument("--warehouse", "folder in which a stream or load keeps its tables, to resume from"),
 )
+
+COMMANDS = (Command(jobs), Command(run, *_JOB, *OUTPUT))

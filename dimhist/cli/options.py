@@ -58,7 +58,8 @@ def rule_arguments(parser: ArgumentParser) -> None:
     rule = parser.add_argument_group("rules", argument_default=SUPPRESS).add_argument
     rule("--keys", required=True, help="key columns, comma-separated")
     rule("--tracked", default="", help="columns whose change opens a version, comma-separated")
-    rule("--order-by", help="source column that tells which of a key's rows is the latest")
+    rule("--order-by", help="source columns that tell which of a key's rows is the latest")
+    rule("--delete-marker", help="boolean source column that is true in rows that delete their key")
     rule("--start", help="start column, by default valid_from")
     rule("--end", help="end column, by default valid_to")
     rule("--flag", help="current flag, by default is_current")

@@ -57,6 +57,11 @@ def sql(options: Namespace) -> None:
     deliver(warehouse.spark.sql(options.query), options)
 
 
+def publish(options: Namespace) -> None:
+    """Show a table in Spark's catalog, now and after every commit."""
+    table_of(options).publish(options.name)
+
+
 def compact(options: Namespace) -> None:
     """Rewrite a table that has been added to many times into few large files."""
     table_of(options).compact(options.column)
@@ -68,7 +73,7 @@ def roll_back(options: Namespace) -> None:
 
 
 def retired(options: Namespace) -> None:
-    """List the folders that only snapshots before a version still use."""
+    """List the folders that stopped runs left, or that only snapshots before a version use."""
     for path in table_of(options).retired_folders(options.version):
         print(path)
 
@@ -96,6 +101,7 @@ COMMANDS = (
     Command(stage, WAREHOUSE, TABLE, _QUARANTINE, *_FILES, _KEYS),
     Command(truncate, WAREHOUSE, TABLE),
     Command(sql, WAREHOUSE, argument("query", "a SELECT statement"), *OUTPUT),
+    Command(publish, WAREHOUSE, TABLE, argument("name", "such as crm.customers")),
     Command(compact, WAREHOUSE, TABLE, argument("column", "rows equal in it are stored together")),
     Command(roll_back, WAREHOUSE, TABLE, _VERSION),
     Command(retired, WAREHOUSE, TABLE, _VERSION),

@@ -35,6 +35,16 @@ def among(names: Iterable[str], allowed: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() in lowered]
 
 
+def quoted(name: str) -> str:
+    """``name`` in a form in which Spark takes it for one name, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_plain(name: str) -> bool:
+    """Whether a name needs no quoting and cannot be that of a working column."""
+    return not (name.startswith(RESERVED_PREFIX) or "." in name or "`" in name)
+
+
 def type_of(rows: DataFrame, name: str) -> T.DataType:
     """The type of the column ``name``."""
     for field in rows.schema:

@@ -15,6 +15,14 @@ class ShrinkageError(InputError):
     """A merge would leave far fewer open rows than there are now."""
 
 
+class LateBatchError(InputError):
+    """A feed holds rows that were not merged, although a later batch has been."""
+
+
+class UnsafeStorageError(InputError):
+    """A table lies on storage where two writers could both commit, and one's change be lost."""
+
+
 class CommitConflict(RuntimeError):
     """Another writer changed the table after this one read it."""
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimhist.columns import type_of
+from dimhist.functions.times import time_literal
 from dimhist.jobs.model import (
     CONTACTS,
     CONTACTS_RUN,
+    CUSTOMER_CHANGES,
     CUSTOMERS,
     DIMENSION_SCHEMA,
     NIGHTLY_RUN,
@@ -18,11 +24,14 @@ from dimhist.jobs.model import (
 )
 from dimhist.operators.rebuild import history_from_extracts
 from dimhist.plans.backlog import Backlog
+from dimhist.plans.facts import FactLoad
 from dimhist.plans.merge import merge_many, merge_tables
 from dimhist.plans.runs import merge_log, past_merges
 from dimhist.plans.staging import reload_staging
 from dimhist.sources.table import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Source, target, rules and run time of each nightly merge.
 NIGHTLY_MERGES = (
     ("stg_customers", "dim_customers", CUSTOMERS, NIGHTLY_RUN),
@@ -42,12 +51,15 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_raw_customers(working_copy(spark, data_dir), data_dir)
 
 
-def raw_to_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_dimension_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Check and stage the raw delivery, then merge it into the customer dimension.
 
-    Rejected rows are quarantined. Every step can run again, so a stop needs no cleaning up.
+    Rejected rows are quarantined. Every step can run again, so after a stop a call on the same
+    ``warehouse_dir`` needs no cleaning up.
     """
-    warehouse = working_copy(spark, data_dir, "dim_customers")
+    warehouse = working_copy(spark, data_dir, "dim_customers", path=warehouse_dir)
     _stage_raw_customers(warehouse, data_dir)
     merge_tables(warehouse, "stg_customers", "dim_customers", CUSTOMERS, NIGHTLY_RUN)
     return warehouse.table("dim_customers").read()
@@ -111,7 +123,7 @@ def merge_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_backlog_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the existing dimension up on the whole feed in one pass, keeping every version.
 
-    The rows are those of merging batch by batch, but the open ones are rewritten only once.
+    The rows are those of merging batch by batch, but the open ones are read only once.
     """
     backlog = _customer_backlog(working_copy(spark, data_dir, "customer_feed", "dim_customers"))
     backlog.run_at_once()
@@ -132,9 +144,11 @@ def merge_snapshot_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_guarded_extracts(
     spark: SparkSession, data_dir: str, max_shrinkage: float = 0.1
 ) -> DataFrame:
-    """Merge the product extracts in order, passing over any that holds far too few products.
+    """Merge every product extract in order, and flag what a suspiciously small one has closed.
 
-    An extract that was cut short would otherwise delete products that return the next day.
+    An extract is suspect if it shrinks the open rows by more than ``max_shrinkage``, as one that
+    was cut short does. It is merged all the same, since the shrinkage may be real. It is logged,
+    and the versions that it closed have ``closed_by_suspect``, for someone to review.
     """
     warehouse = working_copy(spark, data_dir, "product_snapshots")
     extracts, staging, target = map(
@@ -143,10 +157,51 @@ def merge_guarded_extracts(
     columns = extracts.read().drop("snapshot_at").schema
     staging.create(columns)
     target.create(PRODUCTS.dimension_schema(columns))
-    Backlog(extracts, staging, target, PRODUCTS, "snapshot_at").run_plausible(max_shrinkage)
+    runs = Backlog(extracts, staging, target, PRODUCTS, "snapshot_at").run()
+
+    history, suspects = target.read(), []
+    for run in runs:
+        if run.counts.shrinks_by_more_than(max_shrinkage):
+            logger.warning("The extract of %s is suspect: %s", run.run_at, run.counts)
+            suspects.append(time_literal(run.run_at, type_of(history, PRODUCTS.end)))
+    return history.withColumn("closed_by_suspect", F.col(PRODUCTS.end).isin(suspects))
+
+
+def merge_delete_markers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge a change feed batch by batch; a marked row closes its customer and opens no version.
+
+    Each batch is one commit that writes only the customers it changes. A call on the same
+    ``warehouse_dir`` merges only the batches that have come since.
+    """
+    warehouse = working_copy(spark, data_dir, "customer_changes", path=warehouse_dir)
+    feed, staging, target = map(
+        warehouse.table, ["customer_changes", "stg_customer_changes", "dim_customers"]
+    )
+    staging.ensure(feed.read().drop("loaded_at").schema)
+    if not target.version():
+        target.create_from(read_input(spark, data_dir, "dim_customers"), CUSTOMERS.flag)
+    Backlog(feed, staging, target, CUSTOMER_CHANGES, "loaded_at").run()
     return target.read()
 
 
+def order_fact_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the orders as facts that refer to their customer's version by a surrogate key.
+
+    Unknown customers get a placeholder version first. ``resolution`` tells whether an order is
+    MATCHED, INFERRED or UNRESOLVED. A call on the same ``warehouse_dir`` gives the same tables.
+    """
+    warehouse = working_copy(spark, data_dir, path=warehouse_dir)
+    names = "customer_version_keys", "dim_customers_numbered", "fact_orders"
+    load = FactLoad(*map(warehouse.table, names), CUSTOMERS)
+    orders = read_input(spark, data_dir, "customer_orders")
+    load.run(read_input(spark, data_dir, "dim_customers"), orders, "ordered_at", NIGHTLY_RUN)
+    return load.target.read()
+
+
 def _stage_raw_customers(warehouse: Warehouse, data_dir: str) -> DataFrame:
     staging = warehouse.table("stg_customers")
     staging.ensure(STAGING_SCHEMA)

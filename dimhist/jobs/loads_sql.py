@@ -7,12 +7,14 @@ from dimhist.jobs.model_sql import (
     SUBSCRIPTION_TERMS,
     SUBSCRIPTION_WINNERS,
     any_differs,
+    covers,
     greatest_rows,
     history_of,
     key_counts,
     labelled,
     merged_customers,
 )
+from dimhist.jobs.upkeep_sql import INFERRED_MEMBERS, VERSION_ORDER
 
 _WELL_FORMED_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -123,3 +125,61 @@ MERGE_SNAPSHOT_SEQUENCE = f"""
     SELECT product_id, {_PRODUCT_TERMS}, description, snapshot_at AS valid_from,
            coalesce(ended, TIMESTAMP '{HIGH_DATE}') AS valid_to, ended IS NULL AS is_active
     FROM versions"""
+
+MERGE_GUARDED_EXTRACTS = f"""
+    WITH suspects AS (
+        SELECT snapshot_at, count(DISTINCT product_id) AS products,
+               lag(products) OVER (ORDER BY snapshot_at) AS earlier
+        FROM product_snapshots GROUP BY snapshot_at QUALIFY earlier - products > 0.1 * earlier
+    )
+    SELECT *, valid_to IN (SELECT snapshot_at FROM suspects) AS closed_by_suspect
+    FROM ({MERGE_SNAPSHOT_SEQUENCE})"""
+
+_CHANGE_WINNERS = greatest_rows(
+    "customer_changes", "loaded_at, customer_id", "last_updated_at, change_id"
+)
+
+MERGE_DELETE_MARKERS = f"""
+    WITH winners AS (
+        SELECT *, if(__deleted, [], [{ATTRIBUTES}]) AS sent FROM ({_CHANGE_WINNERS})
+    ),
+    compared AS (
+        SELECT *, lag(sent) OVER (PARTITION BY customer_id ORDER BY loaded_at) AS earlier
+        FROM winners
+    ),
+    turns AS (
+        SELECT *, lead(loaded_at) OVER (PARTITION BY customer_id ORDER BY loaded_at) AS next_turn
+        FROM compared w
+        WHERE CASE WHEN __deleted THEN true
+                   WHEN earlier IS NOT NULL THEN earlier IS DISTINCT FROM sent
+                   ELSE (SELECT bool_or({any_differs(ATTRIBUTES)}) FROM dim_customers d
+                         WHERE d.customer_id = w.customer_id AND d.is_current) IS NOT FALSE END
+    ),
+    first_turns AS (SELECT customer_id, min(loaded_at) AS run_at FROM turns GROUP BY customer_id)
+    SELECT d.* REPLACE (
+        if(is_current AND run_at IS NOT NULL, run_at, valid_to) AS valid_to,
+        if(is_current AND run_at IS NOT NULL, false, is_current) AS is_current)
+    FROM dim_customers d LEFT JOIN first_turns USING (customer_id)
+    UNION ALL
+    SELECT customer_id, {ATTRIBUTES}, loaded_at, next_turn, next_turn IS NULL
+    FROM turns WHERE __deleted IS NOT TRUE"""
+
+ORDER_FACT_LOAD = f"""
+    WITH numbered AS (
+        SELECT *, dense_rank() OVER (ORDER BY {VERSION_ORDER}) AS number FROM dim_customers
+    ),
+    matches AS (
+        SELECT order_id, max(number) AS matched
+        FROM customer_orders JOIN numbered d USING (customer_id)
+        WHERE {covers("ordered_at")} GROUP BY order_id
+    ),
+    placeholders AS (
+        SELECT customer_id, (SELECT coalesce(max(number), 0) FROM numbered)
+                            + row_number() OVER (ORDER BY customer_id) AS inferred
+        FROM ({INFERRED_MEMBERS})
+    )
+    SELECT o.*, coalesce(matched, inferred) AS version_key,
+           CASE WHEN matched IS NOT NULL THEN 'MATCHED' WHEN inferred IS NOT NULL THEN 'INFERRED'
+                ELSE 'UNRESOLVED' END AS resolution
+    FROM customer_orders o
+    LEFT JOIN matches USING (order_id) LEFT JOIN placeholders USING (customer_id)"""

@@ -98,13 +98,19 @@ def revenue_by_state_then_and_now(spark: SparkSession, data_dir: str) -> DataFra
 def orders_restated_by_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that move to another state if the staged rows are spliced in at their own time.
 
-    These are the facts that reports by state would have to restate.
+    These are the facts that reports by state would have to restate. Overlaps and ties in the
+    history are settled in the same way on both sides, so only a staged row can move an order.
     """
     customers = read_input(spark, data_dir, "dim_customers")
     corrections = read_input(spark, data_dir, "stg_customers")
-    corrected = materialize(splice(customers, corrections, CUSTOMERS, "last_updated_at"))
-    booked = _state_lookup(customers, "booked_state")
-    restated = _state_lookup(corrected, "restated_state")
+
+    def states_after(staged: DataFrame, name: str) -> Lookup:
+        history = splice(customers, staged, CUSTOMERS, "last_updated_at")
+        states = history.select(*CUSTOMERS.keys, "state", *CUSTOMERS.validity)
+        return _state_lookup(materialize(states), name)
+
+    sides = {"booked_state": corrections.limit(0), "restated_state": corrections}
+    booked, restated = run_together(spark, (partial(states_after, sides[n], n) for n in sides))
     orders = read_input(spark, data_dir, "customer_orders").drop("product_id")
     return (
         look_up(orders, "ordered_at", booked, restated)

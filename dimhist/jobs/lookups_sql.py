@@ -9,7 +9,7 @@ from dimhist.jobs.model_sql import (
     differing_names,
     greatest_rows,
 )
-from dimhist.jobs.upkeep_sql import LATE_CORRECTION_SPLICE
+from dimhist.jobs.upkeep_sql import spliced
 
 
 def _customers_at(instant: str) -> str:
@@ -82,15 +82,16 @@ REVENUE_BY_STATE_THEN_AND_NOW = f"""
     LEFT JOIN ({_STATE_NOW}) present ON present.customer_id = o.customer_id
     WHERE ordered_at IS NOT NULL GROUP BY ALL"""
 
-_CORRECTED_STATE_PER_ORDER = _version_per_order(
-    f"({LATE_CORRECTION_SPLICE})", "customer_id", covers("ordered_at"), "valid_from"
+_BOOKED_STATE_PER_ORDER, _CORRECTED_STATE_PER_ORDER = (
+    _version_per_order(f"({spliced(staged)})", "customer_id", covers("ordered_at"), "valid_from")
+    for staged in ("stg_customers WHERE false", "stg_customers")
 )
 
 ORDERS_RESTATED_BY_CORRECTIONS = f"""
     SELECT order_id, o.customer_id, ordered_at, amount,
            booked.state AS booked_state, restated.state AS restated_state
     FROM customer_orders o
-    LEFT JOIN ({STATE_PER_ORDER}) booked USING (order_id)
+    LEFT JOIN ({_BOOKED_STATE_PER_ORDER}) booked USING (order_id)
     LEFT JOIN ({_CORRECTED_STATE_PER_ORDER}) restated USING (order_id)
     WHERE booked.state IS DISTINCT FROM restated.state"""
 

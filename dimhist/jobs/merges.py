@@ -23,10 +23,18 @@ from dimhist.jobs.model import (
 )
 from dimhist.operators.checks import repeated_keys
 from dimhist.parallel import run_together
-from dimhist.plans.merge import Merge, merge_tables, reporting_errors
+from dimhist.plans.merge import Merge, merge_by_name, merge_tables, reporting_errors
 from dimhist.plans.runs import merge_log
+from dimhist.sources.scratch import scratch_path
+from dimhist.sources.views import scratch_database
 from dimhist.spec import ChangeRule, Duplicates, MergeSpec
 
+_ROWS_BY_STATE = """
+    SELECT :read_no AS read_no, coalesce(state, 'UNKNOWN') AS state, count(*) AS total_rows,
+           count_if(is_current) AS open_rows,
+           count(DISTINCT if(is_current, customer_id, NULL)) AS open_customers
+    FROM IDENTIFIER(:dimension) GROUP BY coalesce(state, 'UNKNOWN')"""
+
 
 def merge_null_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged customers: close changed versions and open new ones without an end.
@@ -171,6 +179,29 @@ def merge_concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.join(stored, "run_at", "left").fillna({"stored_versions": 0})
 
 
+def publish_dimension_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge tables by their catalog names, while another session reads the dimension in plain SQL.
+
+    That reader knows only the name. It counts rows, open rows and open customers by state before
+    the merge (``read_no`` 1) and after it (2).
+    """
+    warehouse = working_copy(spark, data_dir, "stg_customers", "dim_customers")
+    reader, reads = spark.newSession(), scratch_path(spark, "reads")
+    with scratch_database(spark) as database:
+        source, target = f"{database}.stg_customers", f"{database}.dim_customers"
+        warehouse.table("stg_customers").publish(source)
+        warehouse.table("dim_customers").publish(target)
+
+        def read(number: int) -> None:
+            counts = reader.sql(_ROWS_BY_STATE, {"read_no": number, "dimension": target})
+            counts.write.parquet(reads, mode="append")
+
+        read(1)
+        merge_by_name(spark, source, target, CUSTOMERS, NIGHTLY_RUN)
+        read(2)
+    return spark.read.parquet(reads)
+
+
 def _merged(
     spark: SparkSession, data_dir: str, subject: str, spec: MergeSpec, run_time: str = NIGHTLY_RUN
 ) -> DataFrame:

@@ -96,3 +96,10 @@ MERGE_REPLAY = f"""
     SELECT *, (SELECT count(*) FROM merged) AS total_rows,
            (SELECT count(*) FROM merged WHERE is_current) AS open_rows
     FROM runs"""
+
+PUBLISH_DIMENSION_BY_NAME = f"""
+    SELECT read_no, coalesce(state, 'UNKNOWN') AS state, count(*) AS total_rows,
+           count(*) FILTER (is_current) AS open_rows,
+           count(DISTINCT customer_id) FILTER (is_current) AS open_customers
+    FROM (SELECT 1 AS read_no, * FROM dim_customers UNION ALL SELECT 2, * FROM ({MERGE_NULL_END}))
+    GROUP BY ALL"""

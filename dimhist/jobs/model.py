@@ -16,9 +16,13 @@ CONTACTS_RUN = "2024-07-01 03:00:00"
 HIGH_DATE = "9999-12-31 23:59:59"
 
 ATTRIBUTES = ("customer_name", "address", "city", "state", "zip_code", "email")
+PERSONAL_COLUMNS = ("customer_name", "address", "city", "zip_code", "email", "phone_number")
 
 CUSTOMERS = MergeSpec(keys="customer_id", tracked=ATTRIBUTES, order_by="last_updated_at")
 POSTAL_CUSTOMERS = replace(CUSTOMERS, tracked="customer_name, address, city, state, zip_code")
+CUSTOMER_CHANGES = replace(
+    CUSTOMERS, order_by="last_updated_at, change_id", delete_marker="__deleted"
+)
 CONTACTS = MergeSpec(
     keys=["customer_id"],
     tracked=["address", "phone_number"],
@@ -74,9 +78,15 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A fresh warehouse with copies of the named input tables, which themselves never change."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    for name in names:
-        warehouse.table(name).link(input_path(data_dir, name))
+def working_copy(
+    spark: SparkSession, data_dir: str, *names: str, path: str | None = None
+) -> Warehouse:
+    """A warehouse with copies of the named input tables, which themselves never change.
+
+    It is a fresh one unless a ``path`` is given, where tables that exist already stay as they are.
+    """
+    warehouse = Warehouse(spark, path or scratch_path(spark, "warehouse"))
+    for table in map(warehouse.table, names):
+        if not table.version():
+            table.link(input_path(data_dir, table.name))
     return warehouse

@@ -1,4 +1,8 @@
-"""The feed and the orders read as streams. Each job works off what is there and then ends."""
+"""The feed and the orders read as streams. Each job works off what is there and then ends.
+
+Given a ``warehouse_dir``, a job keeps its tables and its checkpoint there, and the next call goes
+on where it ended or was stopped. Without one it starts from nothing.
+"""
 
 from __future__ import annotations
 
@@ -16,6 +20,7 @@ from dimhist.jobs.model import (
     working_copy,
 )
 from dimhist.operators.lookup import Lookup
+from dimhist.settings import FILES_PER_DELIVERY
 from dimhist.sources.table import Warehouse
 from dimhist.streaming.deliveries import Delivery, read_stream, start_stream
 from dimhist.streaming.enrichment import DailyTotalsSink
@@ -26,48 +31,56 @@ from dimhist.streaming.monitor import FeedMonitorSink
 _STREAM_SCHEMAS = {"customer_feed": FEED_SCHEMA, "customer_orders": ORDERS_SCHEMA}
 
 
-def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep a customer dimension up to date from the feed, tracking name and postal address.
 
     The dimension is that of merging whole batches in order, however their rows arrive.
     """
-    warehouse = working_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, path=warehouse_dir)
     journal, target = warehouse.table("customer_journal"), warehouse.table("dim_customers")
     sink = HistorySink(journal, target, POSTAL_CUSTOMERS, batch_column="loaded_at")
     _work_off(warehouse, data_dir, "customer_feed", sink)
     return target.read()
 
 
-def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_per_key(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each customer's newest source row, which late rows never overwrite."""
-    warehouse = working_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, path=warehouse_dir)
     target = warehouse.table("latest_customers")
     sink = LatestRowSink(target, CUSTOMERS.keys, order_by=["last_updated_at", "loaded_at"])
     _work_off(warehouse, data_dir, "customer_feed", sink)
     return target.read()
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the feed's rows, distinct edits and late arrivals per hour of editing.
 
     A row is late after 24 hours. One that is sent again adds a row but no edit.
     """
-    warehouse = working_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, path=warehouse_dir)
     ledger, totals = warehouse.table("seen_edits"), warehouse.table("feed_hours")
     sink = FeedMonitorSink(ledger, totals, edit_time="last_updated_at", load_time="loaded_at")
     _work_off(warehouse, data_dir, "customer_feed", sink)
     return totals.read()
 
 
-def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_enrichment(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Keep daily order totals by the state that each customer was in when ordering.
 
     Orders for which no customer version was valid are kept in a table of their own.
     """
-    warehouse = working_copy(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, path=warehouse_dir)
     totals, unmatched = warehouse.table("daily_revenue"), warehouse.table("unmatched_orders")
     states = Lookup.of(read_input(spark, data_dir, "dim_customers"), CUSTOMERS, ["state"])
-    sink = DailyTotalsSink(totals, unmatched, states, time="ordered_at", amount="amount")
+    sink = DailyTotalsSink(totals, unmatched, states.stored(), time="ordered_at", amount="amount")
     _work_off(warehouse, data_dir, "customer_orders", sink)
     return totals.read().toDF("order_date", "state", "orders", "revenue")
 
@@ -75,5 +88,6 @@ def stream_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def _work_off(
     warehouse: Warehouse, data_dir: str, name: str, sink: Callable[[Delivery], None]
 ) -> None:
-    stream = read_stream(warehouse.spark, input_path(data_dir, name), _STREAM_SCHEMAS[name])
+    path, schema = input_path(data_dir, name), _STREAM_SCHEMAS[name]
+    stream = read_stream(warehouse.spark, path, schema, FILES_PER_DELIVERY.of(warehouse.spark))
     start_stream(stream, sink, f"{warehouse.path}/checkpoints/{name}").awaitTermination()

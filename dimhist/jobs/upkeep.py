@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from dimhist.columns import union_by_name
-from dimhist.jobs.model import CONTACTS, CUSTOMERS, NIGHTLY_RUN, read_input, working_copy
+from dimhist.functions.times import from_micros, micros_of
+from dimhist.jobs.model import (
+    ATTRIBUTES,
+    CONTACTS,
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    NIGHTLY_RUN,
+    PERSONAL_COLUMNS,
+    read_input,
+    working_copy,
+)
 from dimhist.jobs.previews import merge_change_set
 from dimhist.operators.integrity import audit
-from dimhist.operators.rebuild import history_from_observations
+from dimhist.operators.joins import KeyTable, with_membership
+from dimhist.operators.latest import latest_per_key
+from dimhist.operators.rebuild import history_as_known, history_from_observations
 from dimhist.operators.upkeep import convert_layout
 from dimhist.plans import upkeep
+from dimhist.plans.erasure import erase
 from dimhist.plans.merge import merge_tables
 from dimhist.sources.table import Table
 from dimhist.spec import Layout
@@ -102,13 +115,14 @@ def replica_from_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the customer versions before and after the nightly merge; issued numbers stay.
 
-    The result maps each ``version_key`` to a customer and a start.
+    The result maps each ``version_key`` to a customer, a start and the attributes. Versions that
+    differ have different numbers even if they share a start; exact copies share theirs.
     """
     warehouse = working_copy(spark, data_dir, "stg_customers", "dim_customers")
     target, key_map = warehouse.table("dim_customers"), warehouse.table("customer_version_keys")
-    upkeep.issue_version_keys(target, key_map, CUSTOMERS)
+    upkeep.issue_version_keys(target.read(), key_map, CUSTOMERS)
     merge_tables(warehouse, "stg_customers", target.name, CUSTOMERS, NIGHTLY_RUN)
-    upkeep.issue_version_keys(target, key_map, CUSTOMERS)
+    upkeep.issue_version_keys(target.read(), key_map, CUSTOMERS)
     return key_map.read()
 
 
@@ -117,13 +131,50 @@ def history_by_source_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row without such a time counts from its load.
     """
-    feed = read_input(spark, data_dir, "customer_feed")
-    edits = feed.withColumn("valid_from", F.coalesce("last_updated_at", "loaded_at"))
     last_loaded_wins = replace(CUSTOMERS, order_by="loaded_at")
-    history = history_from_observations(edits.drop("last_updated_at"), last_loaded_wins)
+    history = history_from_observations(_timed_edits(spark, data_dir), last_loaded_wins)
     return _published(data_dir, "dim_customers_by_edit", history.drop("loaded_at"), CUSTOMERS)
 
 
+def bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history by edit time, with the loads during which each version was believed.
+
+    Filtering on ``known_from`` and ``known_to`` reproduces what was known before a late row came.
+    """
+    edits = _timed_edits(spark, data_dir)
+    target = working_copy(spark, data_dir).table("dim_customers_bitemporal")
+    target.create_from(history_as_known(edits, CUSTOMERS, "loaded_at"))
+    return target.read()
+
+
+def erase_deleted_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Erase the personal data of customers whose last change deletes them, from both histories.
+
+    Keys, states and periods stay, so facts still find their versions. Both tables are read back,
+    told apart by ``target``. A call on the same ``warehouse_dir`` finishes a stopped erasure.
+    """
+    order, marker = ["loaded_at", *CUSTOMER_CHANGES.ordering], CUSTOMER_CHANGES.delete_marker
+    changes = read_input(spark, data_dir, "customer_changes").select("customer_id", *order, marker)
+    last_changes = latest_per_key(changes, ["customer_id"], order)
+    deleted = KeyTable.of(last_changes.where(F.col(marker)).select("customer_id"))
+
+    warehouse = working_copy(spark, data_dir, "dim_customers", "dim_contacts", path=warehouse_dir)
+    customers, contacts = warehouse.table("dim_customers"), warehouse.table("dim_contacts")
+    erase([customers, contacts], deleted, PERSONAL_COLUMNS, warehouse.table("erasure_receipt"))
+
+    phones = contacts.read().withColumnRenamed(CONTACTS.flag, CUSTOMERS.flag)
+    for name in (CONTACTS.start, CONTACTS.end):
+        phones = phones.withColumn(name, from_micros(micros_of(phones, name), TimestampNTZType()))
+    both = union_by_name(
+        customers.read().withColumn("target", F.lit(customers.name)),
+        phones.withColumn("target", F.lit(contacts.name)),
+    )
+    columns = "target", "customer_id", *ATTRIBUTES, "phone_number", *CUSTOMERS.validity
+    return with_membership(both.select(*columns), deleted, "erased")
+
+
 def convert_to_high_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension in the contacts' convention: high-date ends and instants."""
     dimension = read_input(spark, data_dir, "dim_customers")
@@ -142,6 +193,12 @@ def _customers(spark: SparkSession, data_dir: str) -> Table:
     return working_copy(spark, data_dir, "dim_customers").table("dim_customers")
 
 
+def _timed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_input(spark, data_dir, "customer_feed")
+    edits = feed.withColumn("valid_from", F.coalesce("last_updated_at", "loaded_at"))
+    return edits.drop("last_updated_at")
+
+
 def _published(data_dir: str, name: str, dimension: DataFrame, layout: Layout) -> DataFrame:
     """Write a new dimension, partitioned as merges want it, and read it back."""
     table = working_copy(dimension.sparkSession, data_dir).table(name)

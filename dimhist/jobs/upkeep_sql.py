@@ -87,19 +87,21 @@ ARCHIVE_CLOSED_VERSIONS = """
                    THEN date_trunc('month', valid_to)::DATE END AS archive_month
     FROM dim_customers"""
 
-_EVENTS = f"""(
-    SELECT customer_id, {ATTRIBUTES}, valid_from, valid_to, false AS staged FROM dim_customers
-    UNION ALL
-    SELECT customer_id, {ATTRIBUTES}, last_updated_at, NULL, true FROM stg_customers
-) WHERE valid_from IS NOT NULL"""
-_RULING_EVENTS = greatest_rows(
-    _EVENTS, "customer_id, valid_from", f"staged, {ATTRIBUTES}, valid_to IS NULL, valid_to"
-)
 
-LATE_CORRECTION_SPLICE = f"""
+def spliced(staged: str) -> str:
+    """The customer history with the rows ``staged`` inserted at their own time."""
+    events = f"""(
+        SELECT customer_id, {ATTRIBUTES}, valid_from, valid_to, false AS staged FROM dim_customers
+        UNION ALL
+        SELECT customer_id, {ATTRIBUTES}, last_updated_at, NULL, true FROM {staged}
+    ) WHERE valid_from IS NOT NULL"""
+    ruling_events = greatest_rows(
+        events, "customer_id, valid_from", f"staged, {ATTRIBUTES}, valid_to IS NULL, valid_to"
+    )
+    return f"""
     WITH pieces AS (
         SELECT * REPLACE (least(valid_to, lead(valid_from) OVER w) AS valid_to)
-        FROM ({_RULING_EVENTS}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+        FROM ({ruling_events}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
     ),
     marked AS (
         SELECT *, lag(valid_to) OVER w IS DISTINCT FROM valid_from
@@ -115,6 +117,9 @@ LATE_CORRECTION_SPLICE = f"""
            count(valid_to) < count(*) AS is_current
     FROM numbered GROUP BY customer_id, {ATTRIBUTES}, version"""
 
+
+LATE_CORRECTION_SPLICE = spliced("stg_customers")
+
 _NULL_ATTRIBUTES = ", ".join(f"NULL::VARCHAR AS {name}" for name in model.ATTRIBUTES)
 
 INFERRED_MEMBERS = f"""
@@ -125,15 +130,19 @@ INFERRED_MEMBERS = f"""
 
 REPLICA_FROM_CHANGE_SET = merged_customers(labelled())
 
+VERSION_ORDER = ", ".join(
+    f"{name} NULLS FIRST" for name in ("valid_from", "customer_id", *model.ATTRIBUTES)
+)
+
 VERSION_SURROGATE_KEYS = f"""
     WITH sightings AS (
-        SELECT customer_id, valid_from, false AS merged FROM dim_customers
+        SELECT *, false AS merged FROM dim_customers
         UNION ALL
-        SELECT customer_id, valid_from, true FROM ({merged_customers(labelled())})
+        SELECT *, true FROM ({merged_customers(labelled())})
     )
-    SELECT row_number() OVER (ORDER BY min(merged), valid_from NULLS FIRST, customer_id)
-           AS version_key, customer_id, valid_from
-    FROM sightings GROUP BY customer_id, valid_from"""
+    SELECT row_number() OVER (ORDER BY min(merged), {VERSION_ORDER}) AS version_key,
+           customer_id, valid_from, {ATTRIBUTES}
+    FROM sightings GROUP BY customer_id, valid_from, {ATTRIBUTES}"""
 
 _TIMED_EDITS = "(SELECT *, coalesce(last_updated_at, loaded_at) AS valid_from FROM customer_feed)"
 
@@ -141,14 +150,62 @@ HISTORY_BY_SOURCE_TIME = history_of(
     greatest_rows(_TIMED_EDITS, "customer_id, valid_from", f"loaded_at, {ATTRIBUTES}"), ATTRIBUTES
 )
 
+_COUNTED_IN_EACH_RUN = greatest_rows(
+    f"{_TIMED_EDITS} JOIN runs ON loaded_at <= run_at",
+    "run_at, customer_id, valid_from",
+    f"loaded_at, {ATTRIBUTES}",
+)
+
+BITEMPORAL_HISTORY = f"""
+    WITH runs AS (
+        SELECT run_at, row_number() OVER w AS run_no, lead(run_at) OVER w AS next_run
+        FROM (SELECT DISTINCT loaded_at AS run_at FROM customer_feed) WINDOW w AS (ORDER BY run_at)
+    ),
+    changes AS (
+        SELECT * FROM ({_COUNTED_IN_EACH_RUN})
+        WINDOW w AS (PARTITION BY run_at, customer_id ORDER BY valid_from)
+        QUALIFY lag([{ATTRIBUTES}]) OVER w IS DISTINCT FROM [{ATTRIBUTES}]
+    ),
+    versions AS (
+        SELECT *, lead(valid_from) OVER w AS valid_to
+        FROM changes WINDOW w AS (PARTITION BY run_at, customer_id ORDER BY valid_from)
+    ),
+    in_series AS (
+        SELECT *, run_no - row_number() OVER (
+            PARTITION BY customer_id, {ATTRIBUTES}, valid_from, valid_to ORDER BY run_no) AS series
+        FROM versions
+    )
+    SELECT customer_id, {ATTRIBUTES}, valid_from, valid_to, min(run_at) AS known_from,
+           if(count(next_run) = count(*), max(next_run), NULL) AS known_to
+    FROM in_series GROUP BY customer_id, {ATTRIBUTES}, valid_from, valid_to, series"""
+
+_LAST_CHANGES = greatest_rows(
+    "customer_changes", "customer_id", "loaded_at, last_updated_at, change_id"
+)
+_ERASURES = ", ".join(f"if(erased, NULL, {name}) AS {name}" for name in model.PERSONAL_COLUMNS)
+
+ERASE_DELETED_CUSTOMERS = f"""
+    WITH stored AS (
+        SELECT 'dim_customers' AS target, * FROM dim_customers
+        UNION ALL BY NAME
+        SELECT 'dim_contacts' AS target, customer_id, address, phone_number, email,
+               timezone('UTC', valid_from) AS valid_from, timezone('UTC', valid_to) AS valid_to,
+               is_active AS is_current
+        FROM dim_contacts
+    )
+    SELECT * REPLACE ({_ERASURES}) FROM (
+        SELECT target, customer_id, {ATTRIBUTES}, phone_number, valid_from, valid_to, is_current,
+               customer_id IN (SELECT customer_id FROM ({_LAST_CHANGES}) WHERE __deleted) AS erased
+        FROM stored)"""
+
 CONVERT_TO_HIGH_DATE = f"""
     SELECT customer_id, {ATTRIBUTES}, timezone('UTC', valid_from) AS valid_from,
            if(is_current, {HIGH_INSTANT}, timezone('UTC', valid_to)) AS valid_to,
            is_current IS TRUE AS is_active
     FROM dim_customers"""
 
-CONVERT_TO_NULL_END = """
+CONVERT_TO_NULL_END = f"""
     SELECT customer_id, address, phone_number, email, timezone('UTC', valid_from) AS valid_from,
-           if(is_active, NULL, timezone('UTC', valid_to)) AS valid_to,
+           if(is_active OR valid_to >= {HIGH_INSTANT}, NULL, timezone('UTC', valid_to)) AS valid_to,
            is_active IS TRUE AS is_current
     FROM dim_contacts"""

@@ -1,6 +1,6 @@
 """Merging many batches in one pass, with the result of merging them one after another.
 
-Each merge in a sequence rewrites all open rows. Here the feed first becomes a history of its own.
+Each merge in a sequence reads all open rows. Here the feed first becomes a history of its own.
 Only each key's first version of it can be affected by the dimension, so the open rows are read
 and shuffled once, however many batches there are.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimhist.columns import require_columns, type_of, union_by_name, without
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import convert
-from dimhist.operators.checks import check_schemas, check_source_keys
+from dimhist.operators.checks import check_plain_names, check_schemas, check_source_keys
 from dimhist.operators.hot_keys import find_hot_keys, with_key_totals
 from dimhist.operators.merge import carried_columns, closing_tests, key_verdicts, stored_values
 from dimhist.operators.rebuild import history_from_observations
@@ -61,6 +61,7 @@ def _versions_of(target: DataFrame, feed: DataFrame, spec: MergeSpec, batch: str
     require_columns(feed, [batch], "feed")
     source = feed.drop(batch)
     check_schemas(target, source, spec)
+    check_plain_names([*target.columns, *carried_columns(target, source, spec), *spec.ordering])
     check_source_keys(feed, replace(spec, keys=[*spec.keys, batch]))
     start_type, end_type = type_of(target, spec.start), type_of(target, spec.end)
     run_time = convert(F.col(batch), type_of(feed, batch), start_type).alias(spec.start)

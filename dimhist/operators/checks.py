@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from dimhist.columns import RESERVED_PREFIX, is_comparable, require_columns, type_of, union_by_name
+from dimhist.columns import is_comparable, is_plain, quoted, require_columns, type_of, union_by_name
 from dimhist.errors import InputError, RepeatedKeysError
 from dimhist.functions.changes import any_null
 from dimhist.functions.periods import is_open
@@ -25,6 +25,7 @@ def check_inputs(target: DataFrame, source: DataFrame, spec: MergeSpec) -> None:
 def check_layout(dimension: DataFrame, layout: Layout) -> None:
     """Refuse a table that lacks the layout's columns or has them in the wrong types."""
     require_columns(dimension, [*layout.keys, *layout.validity], "target")
+    check_plain_names([*layout.keys, *layout.validity])
     if not isinstance(type_of(dimension, layout.flag), BooleanType):
         raise InputError(f"the current flag {layout.flag} is not boolean")
     for name in (layout.start, layout.end):
@@ -35,20 +36,26 @@ def check_layout(dimension: DataFrame, layout: Layout) -> None:
 def check_schemas(target: DataFrame, source: DataFrame, spec: MergeSpec) -> None:
     """Refuse tables whose columns do not fit ``spec``. No rows are read."""
     check_layout(target, spec)
-    require_columns(source, [*spec.keys, *spec.tracked, *spec.refreshed, *spec.ordering], "source")
+    named = [*spec.keys, *spec.tracked, *spec.refreshed, *spec.ordering, *spec.markers]
+    require_columns(source, named, "source")
+    if not all(isinstance(type_of(source, name), BooleanType) for name in spec.markers):
+        raise InputError(f"the delete marker {spec.delete_marker} is not boolean")
     if not spec.add_new_columns:
         require_columns(target, [*spec.tracked, *spec.refreshed], "target")
     compared = {name.lower() for name in (*spec.keys, *spec.tracked)}
     for column in (*target.schema, *source.schema):
-        if column.name.startswith(RESERVED_PREFIX):
-            raise InputError(f"the column name {column.name} is reserved")
-        if "." in column.name or "`" in column.name:
-            raise InputError(f"the column name {column.name} has a dot or a backquote")
         if column.name.lower() in compared and not is_comparable(column.dataType):
             kind = column.dataType.simpleString()
             raise InputError(f"the column {column.name} of type {kind} cannot be compared")
 
 
+def check_plain_names(names: Sequence[str]) -> None:
+    """Refuse names that are kept for working columns or would need quoting."""
+    for name in names:
+        if not is_plain(name):
+            raise InputError(f"the name {name} starts with __ or has a dot or a backquote")
+
+
 def check_source_keys(source: DataFrame, spec: MergeSpec) -> None:
     """Refuse null keys, and repeated keys if ``spec`` demands one row per key."""
     has_null = any_null(spec.keys)
@@ -66,14 +73,15 @@ def check_source_keys(source: DataFrame, spec: MergeSpec) -> None:
 
 def check_one_pass_rules(spec: MergeSpec) -> None:
     """Refuse rules under which a history does not follow from comparing each row with the last."""
-    if spec.change_rule is not ChangeRule.NULL_SAFE or spec.close_missing or spec.refreshed:
+    closes_or_overwrites = spec.close_missing or spec.delete_marker or spec.refreshed
+    if spec.change_rule is not ChangeRule.NULL_SAFE or closes_or_overwrites:
         raise InputError("these rules need the batches to be merged one after another")
 
 
 def repeated_keys(target: DataFrame, source: DataFrame, layout: Layout) -> DataFrame:
     """The keys with several source rows: ``source_rows``, ``distinct_rows`` and ``open_rows``."""
     keys = list(layout.keys)
-    copies = source.groupBy(*source.columns).agg(F.count("*").alias("__copies"))
+    copies = source.groupBy(*map(quoted, source.columns)).agg(F.count("*").alias("__copies"))
     repeated = (
         copies.groupBy(*keys)
         .agg(F.sum("__copies").alias("source_rows"), F.count("*").alias("distinct_rows"))
@@ -94,7 +102,7 @@ def input_check_report(
     has_null = any_null(spec.keys)
     source_checks = {"source_null_key": has_null}
     if spec.order_by:
-        source_checks["source_null_time"] = F.isnull(spec.order_by)
+        source_checks["source_null_time"] = F.isnull(quoted(spec.ordering[0]))
     run = time_literal(run_time, type_of(target, spec.start))
     target_checks = {
         "target_null_flag": F.isnull(spec.flag),

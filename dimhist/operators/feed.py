@@ -56,6 +56,6 @@ def stale_winners(feed: DataFrame, spec: MergeSpec, batch: str) -> DataFrame:
 
 
 def _ordering_column(spec: MergeSpec) -> str:
-    if not spec.order_by:
-        raise InputError("this needs the column that orders the rows of a key")
+    if len(spec.ordering) != 1:
+        raise InputError("this needs the one column that orders the rows of a key")
     return spec.order_by

@@ -50,8 +50,11 @@ class KeyTable:
         left = rows.select("*", key)
         right = self.rows.select(key, *without(self.rows.columns, keys))
         if self.is_small:
-            joined = left.join(F.broadcast(right), _KEY, how)
-        elif _hash_alike(rows, self.rows, keys) and (hot := find_hot_keys(left, [_KEY])):
+            return left.join(F.broadcast(right), _KEY, how).drop(_KEY)
+        # Equal keys have equal hashes only if they have one type.
+        common = left.select(_KEY).union(right.select(_KEY)).schema[0].dataType
+        left, right = (side.withColumn(_KEY, F.col(_KEY).cast(common)) for side in (left, right))
+        if hot := find_hot_keys(left, [_KEY]):
             (ordinary, heavy), (_, for_heavy) = hot.split(left), hot.split(right)
             joined = ordinary.join(right, _KEY, how)
             joined = joined.unionByName(heavy.join(F.broadcast(for_heavy), _KEY, how))
@@ -60,6 +63,12 @@ class KeyTable:
         return joined.drop(_KEY)
 
 
+def with_membership(rows: DataFrame, keys: KeyTable, name: str) -> DataFrame:
+    """Add as ``name`` whether each row's key is among ``keys``, a table of key columns only."""
+    marked = keys.select("*", F.lit(True).alias(name)).join_to(rows, keys.rows.columns, "left")
+    return marked.withColumn(name, F.isnotnull(name))
+
+
 def split_affected(
     rows: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -76,6 +85,16 @@ def split_affected(
     return rows.join(hashes, matches, "semi"), rows.join(hashes, matches, "anti")
 
 
+def only_affected(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key hashes like one in ``batch``. A large batch's hashes are shuffled."""
+    if not _hash_alike(rows, batch, keys):
+        return rows
+    hashes = batch.select(F.xxhash64(*keys).alias(_KEY))
+    is_small = batch.count() <= BROADCAST_KEYS.of(rows.sparkSession)
+    hashes = F.broadcast(hashes) if is_small else hashes.distinct()
+    return rows.join(hashes, F.xxhash64(*keys) == F.col(_KEY), "semi")
+
+
 def _hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
     """Whether equal keys have equal hashes, which they do not if their types differ."""
     types = ((type_of(one, key), type_of(other, key)) for key in keys)

@@ -14,10 +14,12 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import among, type_of, union_by_name, without
+from dimhist.columns import among, quoted, type_of, union_by_name, without
+from dimhist.errors import InputError
 from dimhist.functions.changes import differs
 from dimhist.functions.periods import is_open, open_end
 from dimhist.functions.times import Time, convert, time_literal
+from dimhist.operators.aliases import Aliases
 from dimhist.operators.checks import check_inputs
 from dimhist.operators.hot_keys import HotKeys, find_hot_keys, with_key_totals
 from dimhist.operators.joins import split_affected
@@ -29,9 +31,13 @@ from dimhist.spec import ChangeRule, Closing, Duplicates, MergeSpec
 ACTION = "__action"
 EFFECT = "__effect"
 SOURCE_ROWS = "__source_rows"
+KEY_CHANGES = "__key_changes"
+_ADDED = (ACTION, EFFECT, SOURCE_ROWS, KEY_CHANGES)
 
 _WINNER = "__winner"
 _FRESH = "__fresh"
+_DELETES = "__deletes"
+_ANY_STALE = "__any_stale"
 _ANY_DIFFERS = "__any_differs"
 _ALL_DIFFER = "__all_differ"
 
@@ -65,7 +71,7 @@ def expire_current(
 ) -> DataFrame:
     """The first half of ``merge``: the target's own rows, with outdated versions closed."""
     own_rows = merge_effects(target, source, spec, run_time).where(F.isnull(ACTION))
-    return own_rows.select(target.columns).unionByName(target.where(~is_open(spec)))
+    return own_rows.select(*map(quoted, target.columns)).unionByName(target.where(~is_open(spec)))
 
 
 def open_versions(
@@ -80,7 +86,7 @@ def change_set(target: DataFrame, source: DataFrame, spec: MergeSpec, run_time:
     """Only the rows that the merge writes, with ``op`` being CLOSE, INSERT or REFRESH."""
     effects = merge_effects(target, source, spec, run_time)
     changes = effects.where(~F.col(EFFECT).isin(Effect.KEEP, Effect.SKIP))
-    return changes.select(F.col(EFFECT).alias("op"), "*").drop(ACTION, EFFECT, SOURCE_ROWS)
+    return changes.select(F.col(EFFECT).alias("op"), "*").drop(*_ADDED)
 
 
 def classify(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
@@ -98,15 +104,18 @@ def label_under_rules(
     target: DataFrame, source: DataFrame, spec: MergeSpec, rules: Mapping[str, ChangeRule]
 ) -> DataFrame:
     """Each source key's winner, with one named column per rule that holds its ``Action``."""
+    aliases = Aliases.of(target, source)
+    target, source, spec = aliases.apply(target), aliases.apply(source), aliases.in_spec(spec)
     verdicts = {f"__{name}": F.max(_row_differs(spec, rule)) for name, rule in rules.items()}
-    labels = (_action(F.col(f"__{name}")).alias(name) for name in rules)
-    labelled = _compare(target, source, spec, verdicts).where(F.isnotnull(SOURCE_ROWS))
-    return labelled.select(*_used_columns(target, source, spec), *labels)
+    labels = (_action(spec, F.col(f"__{name}")).alias(name) for name in rules)
+    compared, _ = _compare(target, source, spec, verdicts)
+    labelled = compared.where(F.isnotnull(SOURCE_ROWS))
+    return aliases.undo(labelled.select(*_used_columns(target, source, spec), *labels))
 
 
 def carried_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[str]:
     """The source columns that new versions receive. Validity columns never come from a source."""
-    offered = without(source.columns, spec.validity)
+    offered = without(source.columns, [*spec.validity, *spec.markers])
     return offered if spec.add_new_columns else among(offered, target.columns)
 
 
@@ -139,24 +148,43 @@ def merge_effects(
     spec: MergeSpec,
     run_time: Time,
     hot: HotKeys | None = None,
+    all_open_rows: bool = True,
 ) -> DataFrame:
     """Every open row and every winner as the merge leaves it.
 
-    The result has the dimension's columns and ``EFFECT``; winners also have ``ACTION`` and
-    ``SOURCE_ROWS``. ``hot`` names the keys with very many open rows, if they are known already.
+    The result has the dimension's columns, ``EFFECT``, and ``KEY_CHANGES``, which tells whether the
+    merge writes any row of the key. Winners also have ``ACTION`` and ``SOURCE_ROWS``. ``hot`` names
+    the keys with very many open rows, if they are known already. Without ``all_open_rows``, those
+    that the batch cannot affect may be left out.
     """
+    if reserved := among([*target.columns, *carried_columns(target, source, spec)], _ADDED):
+        raise InputError(f"a dimension cannot have a column named {reserved[0]}")
+    aliases = Aliases.of(target, source)
+    target, source, spec = aliases.apply(target), aliases.apply(source), aliases.in_spec(spec)
     row_differs = _row_differs(spec, spec.change_rule)
-    compared = _compare(target, source, spec, key_verdicts(row_differs), hot)
+    verdicts, key_changes = key_verdicts(row_differs), F.col(_ANY_DIFFERS)
+    if spec.refreshed:
+        verdicts[_ANY_STALE] = F.max(_is_stale(spec))
+        key_changes |= F.col(_ANY_STALE)
+    compared, unaffected = _compare(target, source, spec, verdicts, hot)
+    if unaffected is not None and (all_open_rows or spec.close_missing):
+        compared = union_by_name(compared, unaffected)
+
     decided = compared.withColumn(EFFECT, _effect(spec, row_differs))
-    updated = decided.withColumns(_updates(target, spec, run_time))
-    added = without(carried_columns(target, source, spec), target.columns)
-    action = F.when(F.isnotnull(SOURCE_ROWS), _action(F.col(_ANY_DIFFERS))).alias(ACTION)
-    return updated.select(*target.columns, *added, EFFECT, action, SOURCE_ROWS)
+    effects = decided.withColumns(_updates(target, spec, run_time)).select(
+        *target.columns,
+        *without(carried_columns(target, source, spec), target.columns),
+        EFFECT,
+        F.when(F.isnotnull(SOURCE_ROWS), _action(spec, F.col(_ANY_DIFFERS))).alias(ACTION),
+        SOURCE_ROWS,
+        (key_changes | ~F.col(EFFECT).isin(Effect.KEEP, Effect.SKIP)).alias(KEY_CHANGES),
+    )
+    return aliases.undo(effects)
 
 
 def resulting_rows(effects: DataFrame) -> DataFrame:
     """The rows that take the place of the open ones, given the result of ``merge_effects``."""
-    return effects.where(~F.col(EFFECT).eqNullSafe(Effect.SKIP)).drop(ACTION, EFFECT, SOURCE_ROWS)
+    return effects.where(~F.col(EFFECT).eqNullSafe(Effect.SKIP)).drop(*_ADDED)
 
 
 def key_verdicts(row_differs: Column) -> dict[str, Column]:
@@ -172,7 +200,8 @@ def closing_tests(closing: Closing, row_differs: Column) -> tuple[Column, Column
 
 
 def _used_columns(target: DataFrame, source: DataFrame, spec: MergeSpec) -> list[str]:
-    return among(source.columns, [*carried_columns(target, source, spec), *spec.ordering])
+    carried = carried_columns(target, source, spec)
+    return among(source.columns, [*carried, *spec.ordering, *spec.markers])
 
 
 def _compare(
@@ -181,8 +210,9 @@ def _compare(
     spec: MergeSpec,
     verdicts: Mapping[str, Column],
     hot: HotKeys | None = None,
-) -> DataFrame:
-    """Open rows and winners together, each with its key's winner and its key's ``verdicts``."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """Open rows and winners together, each with its key's winner and its key's ``verdicts``, and
+    the open rows that were kept out of that because the batch lacks their keys."""
     check_inputs(target, source, spec)
     open_rows, new_rows = target.where(is_open(spec)), winners(target, source, spec)
     if hot is None:
@@ -192,39 +222,49 @@ def _compare(
         for name, columns in ((_WINNER, spec.tracked), (_FRESH, spec.refreshed))
         if columns
     }
+    if spec.delete_marker:
+        is_marked = F.isnotnull(SOURCE_ROWS) & F.col(spec.delete_marker).eqNullSafe(True)
+        of_winner[_DELETES] = F.max(is_marked)
 
     def meet_winners(rows: DataFrame) -> DataFrame:
         return with_key_totals(union_by_name(rows, new_rows), hot, of_winner, verdicts)
 
     if hot.table_rows <= BROADCAST_KEYS.of(target.sparkSession):
-        return meet_winners(open_rows)
+        return meet_winners(open_rows), None
     affected, unaffected = split_affected(open_rows, source, spec.keys)
-    return union_by_name(meet_winners(affected), unaffected)
+    return meet_winners(affected), unaffected
 
 
 def _row_differs(spec: MergeSpec, rule: ChangeRule) -> Column:
     """Whether an open row differs from its key's winner. Null for winners and without one."""
-    return F.when(
-        F.isnull(SOURCE_ROWS) & F.isnotnull(_WINNER),
-        differs(F.struct(*spec.tracked), F.col(_WINNER), spec.tracked, rule),
-    )
+    values_differ = differs(F.struct(*spec.tracked), F.col(_WINNER), spec.tracked, rule)
+    return F.when(F.isnull(SOURCE_ROWS) & F.isnotnull(_WINNER), _or_deleted(spec, values_differ))
+
+
+def _is_stale(spec: MergeSpec) -> Column:
+    return F.struct(*spec.refreshed) != F.col(_FRESH)
+
+
+def _or_deleted(spec: MergeSpec, condition: Column) -> Column:
+    return condition | F.col(_DELETES) if spec.delete_marker else condition
 
 
-def _action(any_differs: Column) -> Column:
-    known = F.when(any_differs, Action.CHANGED).when(~any_differs, Action.NO_CHANGE)
-    return known.otherwise(Action.NEW)
+def _action(spec: MergeSpec, any_differs: Column) -> Column:
+    """A marker changes a key that is open, and leaves any other as it is."""
+    stays = _or_deleted(spec, ~any_differs)
+    return F.when(any_differs, Action.CHANGED).when(stays, Action.NO_CHANGE).otherwise(Action.NEW)
 
 
 def _effect(spec: MergeSpec, row_differs: Column) -> Column:
     row_closes, key_stays_open = closing_tests(spec.closing, row_differs)
-    on_winner = F.when(key_stays_open, Effect.SKIP).otherwise(Effect.INSERT)
+    on_winner = F.when(_or_deleted(spec, key_stays_open), Effect.SKIP).otherwise(Effect.INSERT)
     effect = (
         F.when(F.isnotnull(SOURCE_ROWS), on_winner)
         .when(F.isnull(_WINNER), Effect.CLOSE if spec.close_missing else Effect.KEEP)
         .when(row_closes, Effect.CLOSE)
     )
     if spec.refreshed:
-        effect = effect.when(F.struct(*spec.refreshed) != F.col(_FRESH), Effect.REFRESH)
+        effect = effect.when(_is_stale(spec), Effect.REFRESH)
     return effect.otherwise(Effect.KEEP)
 
 

@@ -15,8 +15,12 @@ from dimhist.operators.checks import check_one_pass_rules
 from dimhist.operators.joins import KeyTable
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, following, look_in_order, previous
+from dimhist.sources.scratch import materialize
 from dimhist.spec import Layout, MergeSpec
 
+KNOWN_FROM = "known_from"
+KNOWN_TO = "known_to"
+
 
 def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataFrame:
     """The history of rows that carry their own time in the column ``spec.start``.
@@ -38,6 +42,37 @@ def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataF
     return mark_endless_open(history, spec).select(*columns, *spec.validity)
 
 
+def history_as_known(observations: DataFrame, spec: MergeSpec, load_time: str) -> DataFrame:
+    """The versions that ``history_from_observations`` gave after any load, and when it gave them.
+
+    A version has one row for each unbroken series of loads, from ``KNOWN_FROM`` up to ``KNOWN_TO``,
+    which is null while it is believed. Of a key's rows at one time the last loaded counts.
+
+    A key's history changes only at the loads that bring rows of it, so it is built once for each of
+    these and not for the others. The work is each row times the later loads of its own key.
+    """
+    keys, loads = list(spec.keys), F.col("__loads")
+    winners = materialize(latest_per_key(observations, [*keys, spec.start, load_time]))
+    per_key = winners.groupBy(keys).agg(F.sort_array(F.collect_set(load_time)).alias("__loads"))
+    seen = (
+        KeyTable.of(per_key)
+        .join_to(winners, keys)
+        .select("*", F.posexplode(loads).alias("__place", KNOWN_FROM))
+        .where(F.col(KNOWN_FROM) >= F.col(load_time))
+        .withColumn(KNOWN_TO, F.get(loads, F.col("__place") + 1))
+        .drop("__loads", "__place")
+    )
+    after_each_load = replace(spec, keys=[*keys, KNOWN_FROM], order_by=load_time)
+    histories = history_from_observations(seen, after_each_load).drop(load_time, spec.flag)
+
+    # A key and start have at most one row per load, so no such group is large.
+    belief = Layout(keys=[*keys, spec.start], start=KNOWN_FROM, end=KNOWN_TO)
+    values = without(histories.columns, [*keys, spec.start, spec.end, *belief.validity])
+    by_load = Timeline(belief.keys, KNOWN_FROM)
+    believed = _join_neighbours(histories, by_load, belief, [*values, spec.end])
+    return believed.select(*keys, *values, spec.start, spec.end, KNOWN_FROM, KNOWN_TO)
+
+
 def history_from_extracts(extracts: DataFrame, spec: MergeSpec, time: str) -> DataFrame:
     """The history told by a series of full extracts, which are told apart by ``time``.
 

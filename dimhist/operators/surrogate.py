@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhist.columns import parse_names
 from dimhist.operators.timeline import look_in_order, sum_before
 from dimhist.spec import Layout
 
 VERSION_KEY = "version_key"
 
 
-def new_version_keys(dimension: DataFrame, layout: Layout, issued: DataFrame) -> DataFrame:
-    """A ``VERSION_KEY`` for each key and start of ``dimension`` that ``issued`` has none for.
+def version_columns(dimension: DataFrame, layout: Layout) -> list[str]:
+    """What tells a version from any other: its key, its start and its attributes.
+
+    Two versions may share a start after a failed run. Rows that differ only in end and flag, which
+    merges change, are copies of one version.
+    """
+    return [*layout.keys, layout.start, *layout.attributes(dimension)]
+
+
+def new_version_keys(
+    dimension: DataFrame, layout: Layout, issued: DataFrame, order: Sequence[str] = ()
+) -> DataFrame:
+    """A ``VERSION_KEY`` for each version of ``dimension`` that ``issued`` has none for.
 
-    The numbers continue those of ``issued`` without gaps, in order of start and key, null first.
-    They depend on the rows alone, so every run and every retried task gives the same ones.
+    The numbers continue those of ``issued`` without gaps. They follow ``order``, then start, key
+    and attributes, null first, so every run and every retried task gives the same ones.
     """
-    version = [*layout.keys, layout.start]
+    version = version_columns(dimension, layout)
     last = issued.agg(F.max(VERSION_KEY)).first()[0] or 0
     unnumbered = (
         dimension.select(*version)
@@ -27,5 +41,5 @@ def new_version_keys(dimension: DataFrame, layout: Layout, issued: DataFrame) ->
         .where(F.isnull(VERSION_KEY))
     )
     earlier = {"__earlier": sum_before(F.lit(1))}
-    numbered = look_in_order(unnumbered, [layout.start, *layout.keys], earlier)
+    numbered = look_in_order(unnumbered, parse_names([*order, layout.start, *version]), earlier)
     return numbered.select((F.col("__earlier") + last + 1).alias(VERSION_KEY), *version)

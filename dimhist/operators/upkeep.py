@@ -20,13 +20,14 @@ def convert_layout(
 ) -> DataFrame:
     """The dimension with the validity names and the open end of ``new``, and times of a new type.
 
-    The flag decides which rows are open. All others keep their end and get a false flag.
+    The flag decides which rows are open. All others keep their end and get a false flag. The high
+    date of ``old`` is no end, so it never shows in the result, whatever the flag.
     """
     retyped = dimension.select(
         *old.keys,
         *old.attributes(dimension),
         convert(F.col(old.start), type_of(dimension, old.start), time_type).alias(new.start),
-        convert(F.col(old.end), type_of(dimension, old.end), time_type).alias(new.end),
+        convert(real_end(dimension, old), type_of(dimension, old.end), time_type).alias(new.end),
         F.col(old.flag).alias(new.flag),
     )
     end = F.when(is_open(new), open_end(retyped, new)).otherwise(F.col(new.end))

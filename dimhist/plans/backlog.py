@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import parse_names, require_columns, type_of
-from dimhist.errors import InputError, ShrinkageError
-from dimhist.functions.times import micros_of, time_literal, time_of_micros
+from dimhist.columns import parse_names, quoted, require_columns, type_of
+from dimhist.errors import InputError, LateBatchError
+from dimhist.functions.times import parse_time, time_literal, time_of_micros, to_micros
 from dimhist.operators.catch_up import merge_batches
 from dimhist.plans.merge import Merge, PreparedMerge, reporting_errors, split_present
-from dimhist.plans.runs import MergeResult, check_run_time, feed_mark, run_marks
+from dimhist.plans.runs import MergeResult, check_run_time, feed_mark, merged_batches, run_marks
 from dimhist.sources.scratch import scratch_scope
-from dimhist.sources.table import Snapshot, Table
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Table
 from dimhist.spec import MergeSpec
 
-logger = logging.getLogger(__name__)
-
 _BATCH = "__batch"
-_UNDATED = "undated"
 
 
 @dataclass(frozen=True)
@@ -37,9 +34,10 @@ class Batch:
 class Backlog:
     """The batches of ``feed``, told apart by their run time in ``batch_column``.
 
-    The run time of the last merged batch is committed to the target together with that batch's
-    rows. Nothing else is remembered, so a stop at any point neither loses nor repeats a batch.
-    Batches must appear whole and in order; for feeds that trickle in, see ``dimhist.streaming``.
+    The run time and size of each batch are committed to the target together with its rows. Nothing
+    else is remembered, so a stop at any point neither loses nor repeats a batch. Batches must
+    appear whole and in order, or ``LateBatchError`` is raised; for feeds that trickle in, see
+    ``dimhist.streaming``.
     """
 
     feed: Table
@@ -53,67 +51,63 @@ class Backlog:
         with reporting_errors(self.target.name):
             return [self.prepare(batch).commit(retries) for batch in self.pending()]
 
-    def run_plausible(self, max_shrinkage: float) -> list[MergeResult]:
-        """Like ``run``, but pass over batches that would shrink the open rows by too much.
-
-        This suits full extracts, where the next sound one makes up for one that was cut short.
-        """
-        results = []
-        with reporting_errors(self.target.name):
-            for batch in self.pending():
-                try:
-                    results.append(self.prepare(batch, max_shrinkage).commit())
-                except ShrinkageError as refusal:
-                    logger.warning("Passing over a batch for %s: %s", self.target.name, refusal)
-        return results
-
     def run_at_once(self) -> None:
         """Reach the same rows as ``run`` in one pass and one commit, without staging."""
         with reporting_errors(self.target.name), scratch_scope(self.target.spark):
             snapshot = self.target.snapshot()
-            feed = self._rows_after(snapshot)
-            if feed.isEmpty():
+            feed, sizes = self._unmerged(snapshot)
+            if not sizes:
                 return
+            for run_at in (min(sizes), max(sizes)):
+                check_run_time(snapshot, self.spec, run_at, self.feed.name)
             present, history = split_present(snapshot, self.spec)
             merged = merge_batches(self.target.read(present), feed, self.spec, self.batch_column)
-            run_time = micros_of(feed, self.batch_column)
-            first, last = map(time_of_micros, feed.agg(F.min(run_time), F.max(run_time)).first())
-            for run_at in (first, last):
-                check_run_time(snapshot, self.spec, run_at, self.feed.name)
-            self.target.draft(history, merged).commit(run_marks(last, self.feed.name))
+            self.target.draft(history, merged).commit(run_marks(snapshot, self.feed.name, sizes))
 
     def pending(self) -> list[Batch]:
         """The batches after the last committed one, oldest first.
 
         They are written to one folder each in a single scan of the feed, however many there are.
         """
-        feed = self._rows_after(self.target.snapshot())
-        label = F.coalesce(micros_of(feed, self.batch_column).cast("string"), F.lit(_UNDATED))
+        feed, sizes = self._unmerged(self.target.snapshot())
+        if not sizes:
+            return []
         blank = self.staging.snapshot().emptied(partition_by=_BATCH)
-        draft = self.staging.draft(blank, feed.select(*blank.schema.names, label.alias(_BATCH)))
-        labels = draft.content.partitions
-        if not labels or _UNDATED in labels:
-            draft.discard()
-        if _UNDATED in labels:
-            raise InputError(f"the feed has nulls in {self.batch_column}")
-        return [
-            Batch(time_of_micros(int(label)), draft.content.only({label}))
-            for label in sorted(labels, key=int)
-        ]
+        labelled = feed.select(*map(quoted, blank.schema.names), self._micros(feed).alias(_BATCH))
+        # Without rebalancing, every task would leave a small file in the folder of every batch.
+        written = self.staging.draft(blank, labelled.hint("rebalance", _BATCH)).content
+        contents = {int(label): content for label, content in written.by_partition().items()}
+        return [Batch(time_of_micros(micros), contents[micros]) for micros in sorted(contents)]
 
-    def prepare(self, batch: Batch, max_shrinkage: float = 1.0) -> PreparedMerge:
+    def prepare(self, batch: Batch) -> PreparedMerge:
         """Replace the staging table's rows by ``batch`` and write its merge, without committing."""
         content = replace(batch.content, version=self.staging.version(), partition_by=None)
-        source, feed = self.staging.read(self.staging.commit(content)), self.feed.name
-        return Merge(source, self.target, self.spec, batch.run_at, feed, max_shrinkage).prepare()
+        source = self.staging.read(self.staging.commit(content))
+        return Merge(source, self.target, self.spec, batch.run_at, self.feed.name).prepare()
 
-    def _rows_after(self, snapshot: Snapshot) -> DataFrame:
-        """The feed's rows that ``snapshot`` of the target has not seen."""
+    def _unmerged(self, snapshot: Snapshot) -> tuple[DataFrame, dict[datetime, int]]:
+        """The feed's rows that ``snapshot`` has not seen, and the sizes of their batches."""
         feed = self.feed.read()
         columns = parse_names([*self.staging.read().columns, self.batch_column])
         require_columns(feed, columns, "feed")
-        if merged_through := snapshot.marks.get(feed_mark(self.feed.name)):
-            last_merged = time_literal(merged_through, type_of(feed, self.batch_column))
-            run_time = F.col(self.batch_column)
-            feed = feed.where((run_time > last_merged) | run_time.isNull())
-        return feed.select(*columns)
+        feed = feed.select(*map(quoted, columns))
+        counts = dict(feed.groupBy(self._micros(feed)).count().collect())
+        if None in counts:
+            raise InputError(f"the feed has nulls in {self.batch_column}")
+        sizes = {time_of_micros(micros): rows for micros, rows in counts.items()}
+        if not (mark := snapshot.marks.get(feed_mark(self.feed.name))):
+            return feed, sizes
+
+        merged = merged_batches(snapshot, self.feed.name)
+        ahead = {run_at: rows for run_at, rows in sizes.items() if run_at > parse_time(mark)}
+        for run_at in sorted(sizes.keys() - ahead):
+            if (late_rows := sizes[run_at] - merged.get(run_at, 0)) > 0:
+                raise LateBatchError(
+                    f"{late_rows} rows of the batch of {run_at} arrived after the run of {mark}; "
+                    "restore the dimension to before that batch and catch up again"
+                )
+        last_run = time_literal(mark, type_of(feed, self.batch_column))
+        return feed.where(F.col(quoted(self.batch_column)) > last_run), ahead
+
+    def _micros(self, feed: DataFrame) -> Column:
+        return to_micros(F.col(quoted(self.batch_column)), type_of(feed, self.batch_column))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimhist.columns import union_by_name
@@ -21,6 +21,7 @@ from dimhist.operators.hot_keys import HotKeys, find_hot_keys
 from dimhist.operators.merge import (
     ACTION,
     EFFECT,
+    KEY_CHANGES,
     SOURCE_ROWS,
     Action,
     Effect,
@@ -29,7 +30,8 @@ from dimhist.operators.merge import (
 )
 from dimhist.parallel import run_together
 from dimhist.plans.runs import MergeCounts, MergeResult, check_run_time, run_marks
-from dimhist.sources.table import Draft, Snapshot, Table, Warehouse
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Draft, Table, Warehouse
 from dimhist.spec import Layout, MergeSpec
 
 logger = logging.getLogger(__name__)
@@ -63,6 +65,24 @@ def merge_tables(
         return merge.prepare().commit(retries)
 
 
+def merge_by_name(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    spec: MergeSpec,
+    run_time: Time | None = None,
+    *,
+    retries: int = 3,
+) -> MergeResult:
+    """Like ``merge_tables``, for qualified names in Spark's catalog.
+
+    ``source`` is any table or view. ``target`` is a name given by ``Table.publish``.
+    """
+    with reporting_errors(target):
+        merge = Merge(spark.table(source), Table.published(spark, target), spec, run_time)
+        return merge.prepare().commit(retries)
+
+
 def merge_many(
     warehouse: Warehouse, merges: Iterable[tuple[str, str, MergeSpec, Time | None]]
 ) -> list[MergeResult]:
@@ -94,24 +114,27 @@ class Merge:
     max_shrinkage: float = 1.0
 
     def prepare(self, attempt: int = 1) -> PreparedMerge:
-        """Check the inputs, merge against the latest snapshot and write the result aside."""
+        """Check the inputs, merge against the latest snapshot and write the result aside.
+
+        Only the rows of the keys that change are written, unless the dimension is not stored by
+        its flag yet.
+        """
         spec, snapshot = self.spec, self.target.snapshot()
         run_at = parse_time(datetime.now(UTC) if self.run_time is None else self.run_time)
         check_run_time(snapshot, spec, run_at, self.feed)
-        present, history = split_present(snapshot, spec)
+        is_patch = _is_stored_by_flag(snapshot, spec) and snapshot.takes_patches(spec.keys)
+        present = snapshot.only(_OPEN_PARTITIONS) if is_patch else snapshot
         rows = self.target.read(present)
         check_layout(rows, spec)
         hot = self._hot_keys(snapshot, rows)
 
-        effects = merge_effects(rows, self.source, spec, run_at, hot)
-        if history.is_blank:
-            effects = union_by_name(effects, rows.where(~is_open(spec)))
-        observed = Observation()
-        counted = effects.observe(observed, *_count_columns(self._count_history(history)))
-        draft = self.target.draft(history, resulting_rows(counted))
-
-        counts = MergeCounts(**observed.get)
-        if counts.open_rows < (1 - self.max_shrinkage) * counts.open_rows_before:
+        effects = merge_effects(rows, self.source, spec, run_at, hot, all_open_rows=not is_patch)
+        if is_patch:
+            draft, counts = self._write_patch(snapshot, effects)
+        else:
+            everything = union_by_name(effects, rows.where(~is_open(spec)))
+            draft, counts = self._write(snapshot.emptied(spec.flag), everything, F.lit(True))
+        if counts.shrinks_by_more_than(self.max_shrinkage):
             draft.discard()
             raise ShrinkageError(
                 f"the run of {run_at} would leave {counts.open_rows} open rows "
@@ -128,13 +151,23 @@ class Merge:
             return HotKeys(self.spec.keys, 0)
         return find_hot_keys(rows.where(is_open(self.spec)), self.spec.keys)
 
-    def _count_history(self, history: Snapshot) -> int:
-        """The number of rows that the merge leaves alone, from the last merge if that tells it."""
-        if history.is_blank:
-            return 0
-        if last := MergeResult.of(self.target, history):
-            return last.counts.total_rows - last.counts.open_rows
-        return self.target.read(history).count()
+    def _write(
+        self, base: Snapshot, effects: DataFrame, is_written: Column
+    ) -> tuple[Draft, MergeCounts]:
+        observed = Observation()
+        written = effects.observe(observed, *_count_columns()).where(is_written)
+        return self.target.draft(base, resulting_rows(written)), MergeCounts(**observed.get)
+
+    def _write_patch(self, snapshot: Snapshot, effects: DataFrame) -> tuple[Draft, MergeCounts]:
+        if last := MergeResult.of(self.target, snapshot):
+            open_rows, total_rows = last.counts.open_rows, last.counts.total_rows
+        else:
+            sizes = F.count_if(is_open(self.spec)), F.count("*")
+            open_rows, total_rows = self.target.read(snapshot).agg(*sizes).first()
+        draft, counts = self._write(snapshot, effects, F.col(KEY_CHANGES))
+        open_rows += counts.inserted_rows - counts.closed_rows
+        counts = replace(counts, open_rows=open_rows, total_rows=total_rows + counts.inserted_rows)
+        return draft.as_patch(self.spec.keys, snapshot.only(_OPEN_PARTITIONS)), counts
 
 
 @dataclass(frozen=True)
@@ -152,7 +185,8 @@ class PreparedMerge:
         If another writer has committed in the meantime, the merge is redone on that writer's
         result. ``CommitConflict`` is raised once the ``retries`` are used up.
         """
-        marks = run_marks(self.result.run_at, self.merge.feed)
+        batch = {self.result.run_at: self.result.counts.source_rows}
+        marks = run_marks(self.draft.content, self.merge.feed, batch)
         even_keys = [] if self.has_hot_keys else list(self.merge.spec.keys)
         try:
             self.draft.commit(marks, {**self.result.as_summary(), _EVEN_KEYS: even_keys})
@@ -166,12 +200,12 @@ class PreparedMerge:
 
 
 def split_present(snapshot: Snapshot, layout: Layout) -> tuple[Snapshot, Snapshot]:
-    """The part of a stored dimension that a merge rewrites, and the part it leaves alone.
+    """The part of a stored dimension that holds its open rows, and the rest.
 
     Dimensions are stored partitioned by their flag, so that closed rows are neither read nor
     written again. One that is stored otherwise is brought into this form by its first merge.
     """
-    if (snapshot.partition_by or "").lower() == layout.flag.lower():
+    if _is_stored_by_flag(snapshot, layout):
         return snapshot.only(_OPEN_PARTITIONS), snapshot.without(_OPEN_PARTITIONS)
     return snapshot, snapshot.emptied(partition_by=layout.flag)
 
@@ -187,7 +221,11 @@ def reporting_errors(target: str) -> Iterator[None]:
         raise error from cause
 
 
-def _count_columns(history_rows: int) -> list[Column]:
+def _is_stored_by_flag(snapshot: Snapshot, layout: Layout) -> bool:
+    return (snapshot.partition_by or "").lower() == layout.flag.lower()
+
+
+def _count_columns() -> list[Column]:
     action, effect = F.col(ACTION), F.col(EFFECT)
     return [
         F.zeroifnull(F.sum(SOURCE_ROWS)).alias("source_rows"),
@@ -198,5 +236,5 @@ def _count_columns(history_rows: int) -> list[Column]:
         F.count_if(effect == Effect.INSERT).alias("inserted_rows"),
         F.count_if(effect == Effect.REFRESH).alias("refreshed_rows"),
         F.count_if(~effect.isin(Effect.CLOSE, Effect.SKIP)).alias("open_rows"),
-        (F.count_if(~effect.eqNullSafe(Effect.SKIP)) + history_rows).alias("total_rows"),
+        F.count_if(~effect.eqNullSafe(Effect.SKIP)).alias("total_rows"),
     ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from datetime import datetime
 
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from dimhist import messages
 from dimhist.errors import InputError
 from dimhist.functions.times import Time, parse_time
-from dimhist.sources.table import Notes, Snapshot, Table
+from dimhist.sources.snapshot import Notes, Snapshot
+from dimhist.sources.table import Table
 from dimhist.spec import Layout
 
 # The run time of a table's last merge. Other marks that hold run times start with this name.
 _LAST_RUN_MARK = "last_run_at"
+_BATCHES_MARK = "merged_batches"
 _SUMMARY = "merge"
 
 
@@ -40,6 +42,10 @@ class MergeCounts:
         """The number of open rows that the merge started from."""
         return self.open_rows + self.closed_rows - self.inserted_rows
 
+    def shrinks_by_more_than(self, share: float) -> bool:
+        """Whether the open rows fell by more than a share of what they were."""
+        return self.open_rows_before - self.open_rows > share * self.open_rows_before
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -97,10 +103,20 @@ def feed_mark(feed: str) -> str:
     return f"{_LAST_RUN_MARK}:{feed}"
 
 
-def run_marks(run_at: datetime, feed: str | None) -> Notes:
-    """The marks that a merge at ``run_at`` commits together with its rows."""
-    names = [_LAST_RUN_MARK, feed_mark(feed)] if feed else [_LAST_RUN_MARK]
-    return dict.fromkeys(names, run_at.isoformat())
+def merged_batches(snapshot: Snapshot, feed: str) -> dict[datetime, int]:
+    """The number of rows that each batch of ``feed`` had when it was merged, by its run time."""
+    sizes = snapshot.marks.get(f"{_BATCHES_MARK}:{feed}", {})
+    return {parse_time(run_at): rows for run_at, rows in sizes.items()}
+
+
+def run_marks(snapshot: Snapshot, feed: str | None, batches: Mapping[datetime, int]) -> Notes:
+    """The marks to commit with the merge of ``batches``, given as their sizes by run time."""
+    marks = {_LAST_RUN_MARK: max(batches).isoformat()}
+    if feed:
+        sizes = {**merged_batches(snapshot, feed), **batches}
+        marks[feed_mark(feed)] = marks[_LAST_RUN_MARK]
+        marks[f"{_BATCHES_MARK}:{feed}"] = {run_at.isoformat(): sizes[run_at] for run_at in sizes}
+    return marks
 
 
 def check_run_time(snapshot: Snapshot, layout: Layout, run_at: datetime, feed: str | None) -> None:

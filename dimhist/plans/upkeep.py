@@ -6,6 +6,7 @@ All steps commit against the snapshot they read. If a merge gets in between, the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -18,13 +19,14 @@ from dimhist.functions.times import Time, parse_time
 from dimhist.operators.checks import check_layout
 from dimhist.operators.integrity import collapse, dropped_by_repair, repair
 from dimhist.operators.rebuild import splice
-from dimhist.operators.surrogate import VERSION_KEY, new_version_keys
+from dimhist.operators.surrogate import VERSION_KEY, new_version_keys, version_columns
 from dimhist.operators.upkeep import apply_change_set, archive_month, placeholder_versions, restore
 from dimhist.parallel import run_together
 from dimhist.plans.merge import split_present
 from dimhist.plans.runs import rewound_marks
 from dimhist.sources.scratch import materialize, scratch_scope
-from dimhist.sources.table import Snapshot, Table
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Table
 from dimhist.spec import Layout, MergeSpec
 
 ARCHIVE_MONTH = "archive_month"
@@ -67,10 +69,10 @@ def collapse_table(target: Table, layout: Layout) -> DataFrame:
 
 
 def compact_history(target: Table, layout: Layout) -> None:
-    """Rewrite the closed versions into few large files, those with one end together."""
+    """Rewrite the closed versions into few large files, and fold patches into the open ones."""
     snapshot, _ = _pin(target, layout)
     present, _ = split_present(snapshot, layout)
-    target.compact(layout.end, untouched=present.partitions)
+    target.compact(layout.end, untouched=() if present.patched else present.partitions)
 
 
 def restore_table(target: Table, layout: Layout, last_run: Time) -> None:
@@ -105,14 +107,17 @@ def add_placeholders(
     return target.read(extended.added_since(snapshot))
 
 
-def issue_version_keys(target: Table, key_map: Table, layout: Layout) -> None:
+def issue_version_keys(
+    dimension: DataFrame, key_map: Table, layout: Layout, order: Sequence[str] = ()
+) -> None:
     """Add to ``key_map`` a surrogate key for each version of a dimension that has none yet."""
-    _, rows = _pin(target, layout)
+    check_layout(dimension, layout)
     key = F.lit(0).cast("long").alias(VERSION_KEY)
-    key_map.ensure(rows.select(key, *layout.keys, layout.start).schema)
+    key_map.ensure(dimension.select(key, *version_columns(dimension, layout)).schema)
     issued = key_map.snapshot()
-    with scratch_scope(target.spark):
-        key_map.draft(issued, new_version_keys(rows, layout, key_map.read(issued))).commit()
+    with scratch_scope(key_map.spark):
+        added = new_version_keys(dimension, layout, key_map.read(issued), order)
+        key_map.draft(issued, added).commit()
 
 
 def _pin(target: Table, layout: Layout) -> tuple[Snapshot, DataFrame]:

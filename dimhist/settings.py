@@ -27,3 +27,10 @@ BROADCAST_KEYS = Setting("spark.dimhist.broadcastKeys", 2_000_000)
 
 # An intermediate result is broadcast whole only up to this many rows.
 BROADCAST_ROWS = Setting("spark.dimhist.broadcastRows", 100_000)
+
+# A stream job works off a longer backlog than this in several deliveries.
+FILES_PER_DELIVERY = Setting("spark.dimhist.filesPerDelivery", 1_000)
+
+# Comma-separated schemes, such as s3a, on which to write tables although renames are not known to
+# be atomic there. Whoever sets it vouches that they are, or that each table has only one writer.
+TRUSTED_SCHEMES = "spark.dimhist.trustedSchemes"

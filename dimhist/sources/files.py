@@ -25,6 +25,15 @@ class Folder:
         """The path in a form that depends on no working directory or default file system."""
         return self._fs.makeQualified(self._locate()).toString()
 
+    def scheme(self) -> str:
+        """The kind of storage, such as ``hdfs``. A mount table is followed to what it mounts."""
+        path = self._fs.makeQualified(self._locate())
+        if path.toUri().getScheme() == "viewfs":
+            while not self._fs.exists(path):
+                path = path.getParent()
+            path = self._fs.resolvePath(path)
+        return path.toUri().getScheme()
+
     def has(self, name: str) -> bool:
         """Whether the file or folder ``name`` exists."""
         return self._fs.exists(self._locate(name))

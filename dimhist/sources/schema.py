@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dimhist.columns import RESERVED_PREFIX, among, type_of, without
+from dimhist.columns import RESERVED_PREFIX, among, quoted, type_of, without
 from dimhist.errors import InputError
 from dimhist.functions.times import convert
 
@@ -21,7 +21,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     def value(column: StructField) -> Column:
         if not among([column.name], rows.columns):
             return F.lit(None).cast(column.dataType)
-        return convert(F.col(column.name), type_of(rows, column.name), column.dataType)
+        return convert(F.col(quoted(column.name)), type_of(rows, column.name), column.dataType)
 
     return rows.select(*(value(column).alias(column.name) for column in schema))
 
@@ -31,19 +31,23 @@ def required_columns(schema: StructType) -> list[str]:
     return [column.name for column in schema if not column.nullable]
 
 
-def schema_after_write(declared: StructType, rows: DataFrame) -> StructType:
-    """The columns of ``rows`` but for working columns. Those declared NOT NULL remain so."""
+def schema_after_write(
+    declared: StructType, rows: DataFrame, partition_by: str | None
+) -> StructType:
+    """The columns of ``rows`` but for one that only partitions. NOT NULL ones remain so."""
     required = required_columns(declared)
     return StructType(
         [
             StructField(column.name, column.dataType, nullable=not among([column.name], required))
             for column in rows.schema
-            if not column.name.startswith(RESERVED_PREFIX)
+            if not (column.name == partition_by and column.name.startswith(RESERVED_PREFIX))
         ]
     )
 
 
 def refusing_nulls(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """``rows`` with a check that fails their job at a null in one of the named columns."""
-    checks = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in names}
+    checks = {
+        name: F.coalesce(quoted(name), F.raise_error(f"{name} must not be null")) for name in names
+    }
     return rows.withColumns(checks) if checks else rows

@@ -97,8 +97,10 @@ class MergeSpec(Layout):
 
     Attributes:
         tracked: Columns whose change opens a new version. Other columns are only carried.
-        order_by: Source column that orders the rows of a key. Ties, and all rows if it is left
-            out, are ordered by the carried columns, so every run picks the same row.
+        order_by: Source columns, comma-separated, that order the rows of a key. Ties, and all rows
+            if it is left out, are ordered by the carried columns, so every run picks the same row.
+        delete_marker: Boolean source column, never carried. If it is true in a key's latest row,
+            that row closes the key's open versions and opens none.
         refreshed: Untracked columns that are overwritten in versions that stay open.
         close_missing: The source is a full extract: close the open rows of keys it lacks.
         add_new_columns: Widen the dimension by the source columns it does not have.
@@ -106,6 +108,7 @@ class MergeSpec(Layout):
 
     tracked: Sequence[str]
     order_by: str | None = None
+    delete_marker: str | None = None
     change_rule: ChangeRule = ChangeRule.NULL_SAFE
     duplicates: Duplicates = Duplicates.LATEST
     closing: Closing = Closing.WHOLE_KEY
@@ -132,8 +135,15 @@ class MergeSpec(Layout):
             raise InputError("validity columns cannot be tracked")
         if among(self.refreshed, [*self.keys, *self.tracked, *self.validity]):
             raise InputError("key, tracked and validity columns cannot be refreshed")
+        if among(self.markers, [*self.keys, *self.tracked, *self.refreshed, *self.validity]):
+            raise InputError("the delete marker needs a column of its own")
 
     @property
     def ordering(self) -> tuple[str, ...]:
-        """``order_by`` as a list of zero or one names."""
-        return (self.order_by,) if self.order_by else ()
+        """``order_by`` as a list of names."""
+        return parse_names(self.order_by or "")
+
+    @property
+    def markers(self) -> tuple[str, ...]:
+        """``delete_marker`` as a list of zero or one names."""
+        return (self.delete_marker,) if self.delete_marker else ()

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dimhist.operators.joins import split_affected
+from dimhist.operators.joins import only_affected
 from dimhist.sources.scratch import scratch_scope
-from dimhist.sources.table import Draft, Snapshot, Table
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Draft, Table
 
 
 @dataclass(frozen=True)
@@ -49,16 +50,18 @@ class Delivery:
     ) -> None:
         """Fold ``rows`` into a table that has one row per key, once.
 
-        ``reduce`` turns any rows with the table's columns into one per key. Stored rows that a
-        small delivery does not touch are copied without passing through it.
+        ``reduce`` turns any rows with the table's columns into one per key. Only the rows of the
+        delivered keys are written.
         """
 
         def change(snapshot: Snapshot) -> Draft:
             if snapshot.is_blank:
                 return table.draft(snapshot, reduce(rows))
-            touched, untouched = split_affected(table.read(snapshot), rows, keys)
-            updated = reduce(touched.unionByName(rows)).unionByName(untouched)
-            return table.draft(snapshot.emptied(snapshot.partition_by), updated)
+            stored = table.read(snapshot)
+            if not snapshot.takes_patches(keys):
+                return table.draft(snapshot.emptied(), reduce(stored.unionByName(rows)))
+            updated = reduce(only_affected(stored, rows, keys).unionByName(rows))
+            return table.draft(snapshot, updated).as_patch(keys, snapshot)
 
         self.apply_once(table, change)
 

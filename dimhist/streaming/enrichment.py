@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.functions.text import or_unknown
-from dimhist.functions.times import date_of
+from dimhist.functions.times import date_of, micros_of
 from dimhist.operators.joins import split_affected
 from dimhist.operators.lookup import Lookup, look_up
 from dimhist.sources.scratch import materialize
@@ -21,7 +21,8 @@ class DailyTotalsSink:
     """Maintains ``totals``: the number of ``facts`` and their ``total`` per ``day`` and value.
 
     The values are those that ``lookup`` finds at the fact's ``time``, and ``total`` sums the
-    column ``amount``. Facts for which no version is in effect are added to ``unmatched``.
+    column ``amount``. Facts for which no version is in effect are added to ``unmatched``. With a
+    ``Lookup.stored``, a delivery skips the versions that ended before its first fact.
     """
 
     totals: Table
@@ -32,8 +33,7 @@ class DailyTotalsSink:
 
     def __call__(self, delivery: Delivery) -> None:
         facts, (*values, version_start) = delivery.rows, self.lookup.columns
-        steps, _ = split_affected(self.lookup.steps, facts, self.lookup.keys)
-        found = materialize(look_up(facts, self.time, replace(self.lookup, steps=steps)))
+        found = materialize(look_up(facts, self.time, self._narrowed_to(facts)))
         delivery.append(self.unmatched, found.where(F.isnull(version_start)).select(facts.columns))
 
         # Sums widen decimals, so fix the type at that of a single sum.
@@ -51,3 +51,11 @@ class DailyTotalsSink:
             )
 
         delivery.upsert(self.totals, matched, ["day", *values], add_up)
+
+    def _narrowed_to(self, facts: DataFrame) -> Lookup:
+        """The steps that can matter to ``facts``, picked out in one scan."""
+        times = micros_of(facts, self.time)
+        first, last = facts.agg(F.min(times), F.max(times)).first()
+        lookup = self.lookup.during(first or 0, last or 0)
+        steps, _ = split_affected(lookup.steps, facts, lookup.keys)
+        return replace(lookup, steps=materialize(steps))

@@ -5,19 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhist.columns import require_columns, type_of, union_by_name
+from dimhist.columns import is_comparable, require_columns, type_of, union_by_name
 from dimhist.errors import InputError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import date_of, micros_of, time_literal, time_of_micros
 from dimhist.operators.checks import check_one_pass_rules
-from dimhist.operators.joins import split_affected
+from dimhist.operators.joins import only_affected
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.sources.schema import refusing_nulls
-from dimhist.sources.table import Draft, Snapshot, Table
+from dimhist.sources.scratch import materialize
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Draft, Table
 from dimhist.spec import Duplicates, MergeSpec
 from dimhist.streaming.deliveries import Delivery
 
@@ -26,6 +28,7 @@ _BATCH_DAY = "batch_day"
 _CLOSED_ON = "__closed_on"
 # The partition of open versions. It sorts after those of all dates.
 _STILL_OPEN = "open"
+_SIDES = ("__old", "__new")
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,9 @@ class HistorySink:
 
     A delivery may hold any part of any batch, so each batch's winners are kept in ``journal``.
     The history of the delivery's keys is redone from its earliest batch on. The target is stored
-    by the day on which versions closed, so those that closed earlier are not even read. It belongs
-    to this sink alone, which creates it.
+    by the day on which versions closed, so those that closed earlier are not even read. Only the
+    versions that come out different are written, and a day again only if it loses one. The target
+    belongs to this sink alone, which creates it.
     """
 
     journal: Table
@@ -58,6 +62,13 @@ class HistorySink:
         added = delivery.rows_added_to(self.journal)
         delivery.apply_once(self.target, lambda snapshot: self._redo(snapshot, added))
 
+    def compact(self) -> None:
+        """Fold the patches into the target's open versions. Call it while the stream is stopped."""
+        snapshot = self.target.snapshot()
+        if snapshot.patched:
+            still_open = self.target.read(snapshot.only({_STILL_OPEN}))
+            self._draft(snapshot.without({_STILL_OPEN}), still_open).commit()
+
     def _redo(self, snapshot: Snapshot, added: DataFrame) -> Draft:
         """Write anew the versions that the rows ``added`` to the journal can affect."""
         if snapshot.is_blank:
@@ -73,22 +84,48 @@ class HistorySink:
         spec, first_day = self.spec, since.date().isoformat()
         start, edge = F.col(spec.start), time_literal(since, type_of(added, spec.start))
         recent = self.journal.read().where((F.col(_BATCH_DAY) >= first_day) & (start >= edge))
-        recent, _ = split_affected(recent, added, spec.keys)
         reached = {day for day in snapshot.partitions if day >= first_day}
-        stored, others = split_affected(self.target.read(snapshot.only(reached)), added, spec.keys)
+        stored = self.target.read(snapshot.only(reached))
+        recent, stored = (only_affected(rows, added, spec.keys) for rows in (recent, stored))
+        unsettled = materialize(stored.where(is_open(spec) | (F.col(spec.end) >= edge)))
 
-        settled = ~is_open(spec) & (F.col(spec.end) < edge)
         # The version in effect just before the edge stands in for all of its key's past.
-        past = stored.where(~settled & (start < edge)).drop(spec.end, spec.flag)
-        redone = self._history(union_by_name(recent, past))
-        versions = union_by_name(redone, stored.where(settled), others)
-        return self._draft(snapshot.without(reached), versions)
+        past = unsettled.where(start < edge).drop(spec.end, spec.flag)
+        return self._draft_changes(snapshot, unsettled, self._history(union_by_name(recent, past)))
+
+    def _draft_changes(self, snapshot: Snapshot, old: DataFrame, new: DataFrame) -> Draft:
+        """Put the versions ``new`` in place of ``old``. A key's open one is replaced by a patch."""
+        spec, identity = self.spec, [*self.spec.keys, self.spec.start]
+        changes = materialize(_differing(old.select(new.columns), new, identity))
+        lost, gained = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES)
+        days = lost.where(~is_open(spec)).select(self._closed_on(lost)).distinct()
+        torn = {day for (day,) in days.collect()}
+        left_over = self.target.read(snapshot.only(torn)).join(lost, identity, "anti")
+        draft = self._draft(snapshot.without(torn), gained.unionByName(left_over))
+        return draft.as_patch(spec.keys, snapshot.only({_STILL_OPEN}), {_STILL_OPEN})
 
     def _history(self, evidence: DataFrame) -> DataFrame:
         versions = history_from_observations(evidence.drop(_BATCH_DAY), self.spec)
         return versions.drop(*self.spec.ordering)
 
     def _draft(self, kept: Snapshot, versions: DataFrame) -> Draft:
+        dated = versions.withColumn(_CLOSED_ON, self._closed_on(versions))
+        return self.target.draft(kept, dated.hint("rebalance", _CLOSED_ON))
+
+    def _closed_on(self, versions: DataFrame) -> Column:
         ended_on = date_of(versions, self.spec.end).cast("string")
-        day = F.when(is_open(self.spec), _STILL_OPEN).otherwise(ended_on)
-        return self.target.draft(kept, versions.withColumn(_CLOSED_ON, day))
+        return F.when(is_open(self.spec), _STILL_OPEN).otherwise(ended_on)
+
+
+def _differing(old: DataFrame, new: DataFrame, identity: list[str]) -> DataFrame:
+    """The rows that are not the same on both ``_SIDES``, as a struct or null for each side."""
+    compared = [
+        column.name if is_comparable(column.dataType) else F.col(column.name).cast("string")
+        for column in new.schema
+    ]
+    one, other = (
+        rows.select(*identity, F.struct("*").alias(side), F.struct(compared).alias(f"{side}_is"))
+        for side, rows in zip(_SIDES, (old, new), strict=True)
+    )
+    is_same = F.col("__old_is").eqNullSafe(F.col("__new_is"))
+    return one.join(other, identity, "full").where(~is_same).select(*_SIDES)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from dimhist.columns import union_by_name, without
 from dimhist.functions.times import hour_of
-from dimhist.operators.joins import split_affected
-from dimhist.sources.table import Draft, Snapshot, Table
+from dimhist.operators.joins import only_affected
+from dimhist.sources.snapshot import Snapshot
+from dimhist.sources.table import Draft, Table
 from dimhist.streaming.deliveries import Delivery
 
 _COUNTS = ("feed_rows", "edits", "late_rows")
-# The ledger has this column because Spark skips Parquet data by dates, not by zone-less times.
+# The ledger is stored by this column, so that a delivery reads only the days of its own edits.
 _EDIT_DAY = "edit_day"
 # A delivery with edits of more days than this is compared with the whole ledger.
 _MAX_LISTED_DAYS = 1000
@@ -50,7 +51,7 @@ class FeedMonitorSink:
         edit = without(rows.columns, [self.load_time])
         sightings = rows.withColumn("__arrived", F.lit(True))
         if not snapshot.is_blank:
-            known, _ = split_affected(self._entries_of_same_days(snapshot, rows), rows, edit)
+            known = only_affected(self._entries_of_same_days(snapshot, rows), rows, edit)
             sightings = union_by_name(sightings, known.select(edit))
         # Unlike a join with the known edits, this merges copies before the shuffle.
         entries = sightings.groupBy(edit).agg(
@@ -58,15 +59,15 @@ class FeedMonitorSink:
             F.bool_and(F.isnotnull("__arrived")).cast("long").alias("edits"),
             F.count_if(loaded - edited > F.lit(self.late_after)).alias("late_rows"),
         )
-        return self.ledger.draft(snapshot, entries.where(F.col("feed_rows") > 0))
+        arrived = entries.where(F.col("feed_rows") > 0).hint("rebalance", _EDIT_DAY)
+        base = snapshot.emptied(_EDIT_DAY) if snapshot.is_blank else snapshot
+        return self.ledger.draft(base, arrived)
 
     def _entries_of_same_days(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-        entries = self.ledger.read(snapshot)
-        days = rows.select(F.unix_date(_EDIT_DAY)).distinct().take(_MAX_LISTED_DAYS + 1)
-        if len(days) > _MAX_LISTED_DAYS:
-            return entries
-        dates = [F.date_from_unix_date(F.lit(day)) for (day,) in days]
-        return entries.where(F.col(_EDIT_DAY).isin(dates))
+        days = rows.select(F.col(_EDIT_DAY).cast("string")).distinct().take(_MAX_LISTED_DAYS + 1)
+        if snapshot.partition_by == _EDIT_DAY and len(days) <= _MAX_LISTED_DAYS:
+            snapshot = snapshot.only({day for (day,) in days})
+        return self.ledger.read(snapshot)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

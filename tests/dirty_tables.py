@@ -153,6 +153,13 @@ def _tables(make: _Columns) -> dict:
             "ordered_at": make.times(),
             "amount": make.any_of(pa.decimal128(12, 2), amounts),
         },
+        "customer_changes": {
+            "change_id": ids,
+            **customers(),
+            "last_updated_at": make.any_of(TIME, [None, *TIMES[-3:]]),
+            "loaded_at": make.any_of(TIME, LOADS),
+            "__deleted": make.any_of(FLAG, [True, False, None]),
+        },
     }
 
 

@@ -25,6 +25,7 @@ def test_lists_of_names_may_be_text_with_blanks():
         ({"flag": ""}, "names of their own"),
         ({"tracked": "town, is_current"}, "cannot be tracked"),
         ({"refreshed": "town"}, "cannot be refreshed"),
+        ({"delete_marker": "town"}, "a column of its own"),
         ({"high_date": "9999-13-01"}, "cannot be read as a time"),
         ({"change_rule": "strict"}, "not a valid ChangeRule"),
     ],
@@ -45,8 +46,6 @@ def test_unsound_settings_are_refused(settings, message):
         (DIMENSION.replace("boolean", "int"), SOURCE, "is not boolean"),
         (DIMENSION.replace("timestamp_ntz", "string"), SOURCE, "is not a date or time"),
         (DIMENSION, "id string, town array<map<int,int>>, edited date", "cannot be compared"),
-        (DIMENSION, f"{SOURCE}, __scd_action string", "is reserved"),
-        (DIMENSION, f"{SOURCE}, `a.b` string", "has a dot"),
     ],
 )
 def test_tables_that_do_not_fit_are_refused(spark, operator, target, source, message):
@@ -54,6 +53,21 @@ def test_tables_that_do_not_fit_are_refused(spark, operator, target, source, mes
         operator(frame(spark, target, []), frame(spark, source, []), TOWNS, day(1))
 
 
+@pytest.mark.parametrize(
+    ("column", "settings", "message"),
+    [
+        ("__effect", {}, "cannot have a column named __effect"),
+        ("`a.b`", {"keys": "a.b"}, "has a dot"),
+        ("gone", {"delete_marker": "gone"}, "is not boolean"),
+    ],
+)
+def test_columns_that_cannot_serve_their_purpose_are_refused(spark, column, settings, message):
+    target, source = (frame(spark, f"{own}, {column} string", []) for own in (DIMENSION, SOURCE))
+
+    with pytest.raises(InputError, match=message):
+        merge(target, source, replace(TOWNS, **settings), day(1))
+
+
 @pytest.mark.parametrize("duplicates", Duplicates)
 def test_a_null_in_any_key_column_is_refused(spark, duplicates):
     spec = replace(TOWNS, keys="id, note", duplicates=duplicates)

@@ -58,7 +58,9 @@ def test_two_deliveries_from_csv_files(warehouse, dimhist, result_of, rules, tmp
     assert "NULL_KEY" in dimhist("sql 'SELECT * FROM rejected'")
     assert "NO_CHANGE" in dimhist(f"preview staged people {rules}")
     assert dimhist("log people").count("merge completed") == 2
-    assert dimhist("retired people 3").strip().endswith("is_current=true")
+    assert dimhist("retired people 3") == ""
+    dimhist(f"compact-history people {rules}")
+    assert dimhist("retired people 4").count("is_current=true") == 2
 
     dimhist("roll-back people 2")
     assert_same_rows(warehouse.table("people").read(), [version("a", "Ayr", 0)])
@@ -134,3 +136,13 @@ def test_jobs_are_listed_and_run(spark, capsys, dirty_dir, tmp_path):
 
     expected = run_sql(dirty_dir, sql_of("missing_keys"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_a_job_shows_its_status_and_keeps_its_warehouse(warehouse, dirty_dir, caplog):
+    kept = ["--warehouse", warehouse.path]
+
+    assert main(["run", "raw_to_dimension_load", str(dirty_dir), *kept]) == 0
+
+    assert "SCD Type 2 merge completed for target table: dim_customers" in caplog.messages
+    assert warehouse.table("dim_customers").version() == 2
+    assert main(["run", "missing_keys", str(dirty_dir), *kept]) == 1

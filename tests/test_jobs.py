@@ -56,7 +56,6 @@ def test_jobs_without_sql_are_those_with_tests_of_their_own():
         "approx_version_lifetimes",
         "change_risk_model",
         "merge_concurrent_writers",
-        "merge_guarded_extracts",
     }
 
 

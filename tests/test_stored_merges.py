@@ -26,10 +26,13 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, day, files_in, frame, local_files, records, tuples
 from tests.towns import (
     DIMENSION,
+    NIGHTS,
     SOURCE,
     TOWNS,
+    VALIDITY,
     random_dimension,
     random_source,
+    rows_written,
     sent,
     stored,
     version,
@@ -46,13 +49,8 @@ def test_three_nights_from_an_empty_dimension(spark, warehouse):
     staging, people = warehouse.table("crm.eu.staged"), warehouse.table("crm.eu.people")
     staging.create(StructType.fromDDL(SOURCE))
     people.create(StructType.fromDDL(DIMENSION))
-    nights = [
-        [sent("a", "Ayr"), sent("b", "Bude"), sent("c", "Cork")],
-        [sent("a", "Ely"), sent("b", "Bude"), sent("c", "Rye"), sent("d", "Diss"), sent("e", None)],
-        [sent("a", None), sent("b", "Wick"), sent("c", "York", 1), sent("c", "Hull", 2)],
-    ]
 
-    for night, rows in enumerate(nights, start=1):
+    for night, rows in enumerate(NIGHTS, start=1):
         staging.truncate()
         staging.insert(frame(spark, SOURCE, rows))
         merge_tables(warehouse, staging.name, people.name, TOWNS, day(night))
@@ -76,7 +74,54 @@ def test_three_nights_from_an_empty_dimension(spark, warehouse):
     ]
 
 
-def test_merges_in_a_row_keep_right_rows_and_counts_with_hot_keys(strained_spark, tmp_path):
+def test_the_legacy_rule_overlooks_the_null_of_the_third_night(spark, warehouse):
+    people, spec = stored(warehouse, "people", DIMENSION, []), replace(TOWNS, change_rule="legacy")
+
+    for night, rows in enumerate(NIGHTS, start=1):
+        merge_tables(warehouse, frame(spark, SOURCE, rows), people.name, spec, day(night))
+
+    assert [result.counts.total_rows for result in past_merges(people)] == [3, 7, 9]
+    assert_same_rows(people.read().where("id = 'a' AND is_current"), [version("a", "Ely", 2)])
+
+
+def test_a_merge_writes_only_the_rows_of_the_keys_that_change(spark, warehouse):
+    people = stored(warehouse, "people", DIMENSION, [])
+    everyone = [sent(f"k{key}", "Ayr") for key in range(2000)]
+    batches = [everyone, everyone, [sent("k7", "Ely"), sent("k8", "Ayr")], [sent("k7", "Rye")]]
+
+    for run, rows in enumerate(batches):
+        merge_tables(warehouse, frame(spark, SOURCE, rows), people.name, TOWNS, day(run))
+
+    assert rows_written(people) == [0, 2000, 0, 2, 2]
+    towns = (people.read(past).where("id = 'k7' AND is_current") for past in people.history(1))
+    assert [row[1] for rows in towns for row in tuples(rows)] == ["Ayr", "Ayr", "Ely", "Rye"]
+
+
+def test_markers_and_carried_columns_may_have_any_name(spark, warehouse):
+    columns = "id string, `home.town` string, `__note` string"
+    people = stored(warehouse, "people", f"{columns}, {VALIDITY}", [version("a", "Ayr", 0)])
+    source = f"{columns}, `__op` string, `sent at` int, `__is.deleted` boolean"
+    spec = replace(TOWNS, tracked="home.town", order_by="sent at", delete_marker="__is.deleted")
+    batches = [
+        [("a", "Ayr", None, "d", 2, True), ("a", "Rye", None, "u", 1, False)],
+        [("a", "Ayr", "back", "c", 0, None), ("unknown", "Ely", None, "d", 0, True)],
+    ]
+
+    for run, rows in enumerate(batches, start=1):
+        stored(warehouse, "staged", source, rows)
+        counts = merge_tables(warehouse, "staged", people.name, spec, day(run)).counts
+
+    assert people.read().columns[:4] == ["id", "home.town", "__note", "valid_from"]
+    history = [version("a", "Ayr", 0, 1), version("a", "Ayr", 2, note="back")]
+    assert_same_rows(people.read(), history)
+    assert (counts.new_keys, counts.unchanged_keys, counts.open_rows) == (1, 1, 1)
+
+
+@pytest.mark.parametrize(
+    "rules", [{}, {"closing": "differing_rows", "refreshed": "note"}, {"close_missing": True}]
+)
+def test_merges_in_a_row_keep_right_rows_and_counts_with_hot_keys(strained_spark, tmp_path, rules):
+    spec = replace(TOWNS, **rules)
     warehouse, random = Warehouse(strained_spark, str(tmp_path)), Random(0)
     people = stored(warehouse, "people", DIMENSION, random_dimension(random, 300))
     expected = records(people.read())
@@ -84,8 +129,8 @@ def test_merges_in_a_row_keep_right_rows_and_counts_with_hot_keys(strained_spark
     batches = [[sent("k1", "Rye")], [sent("hot", "Rye")], [], random_source(random, 200)]
     for run, rows in enumerate(batches, start=10):
         source = frame(strained_spark, SOURCE, rows)
-        counts = Merge(source, people, TOWNS, day(run)).prepare().commit().counts
-        expected = brute_force.merged(expected, records(source), TOWNS, day(run))
+        counts = Merge(source, people, spec, day(run)).prepare().commit().counts
+        expected = brute_force.merged(expected, records(source), spec, day(run))
         assert counts.total_rows == len(expected)
         assert counts.open_rows == sum(row["is_current"] is True for row in expected)
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimhist import CommitConflict, InputError
+from dimhist import CommitConflict, InputError, UnsafeStorageError, Warehouse
 from dimhist.parallel import run_together
+from dimhist.settings import TRUSTED_SCHEMES
+from dimhist.sources.files import Folder
 from dimhist.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.helpers import assert_same_rows, files_in, frame, local_files
+from tests.helpers import assert_same_rows, files_in, frame, local_files, stop
 from tests.towns import stored
 
 
@@ -132,6 +134,30 @@ def test_rolling_back_brings_folders_out_of_retirement(spark, numbers):
     assert numbers.retired_folders(oldest_kept=2) == []
 
 
+def test_what_a_stopped_run_left_behind_is_listed(spark, numbers, monkeypatch):
+    draft = numbers.draft(numbers.snapshot(), frame(spark, "n int", [(3,)]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(draft.written), "move_to", stop)
+        draft.commit()
+
+    rows, pending_commit = numbers.retired_folders(oldest_kept=1)
+
+    assert rows == draft.written.path and "/commits/pending-" in pending_commit
+
+
+def test_storage_without_atomic_renames_is_refused_unless_trusted(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    table = Warehouse(session, str(tmp_path)).table("numbers")
+    monkeypatch.setattr(Folder, "scheme", lambda _: "s3a")
+
+    with pytest.raises(UnsafeStorageError, match="could lose another writer's change"):
+        table.create_from(session.range(2))
+    assert not files_in(tmp_path)
+
+    session.conf.set(TRUSTED_SCHEMES, "gs, s3a")
+    assert table.create_from(session.range(2)).version == 1
+
+
 def test_missing_tables_and_versions_are_refused(warehouse, numbers):
     with pytest.raises(InputError, match="does not exist"):
         warehouse.table("sales.eu.nothing").read()

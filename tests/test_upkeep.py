@@ -1,13 +1,16 @@
 """Maintenance of stored dimensions: nothing is lost, and every step can run again."""
 
 from dataclasses import replace
+from datetime import datetime
 from random import Random
 
 import pytest
+from pyspark.sql.types import TimestampNTZType
 
 from dimhist import InputError, Merge
 from dimhist.functions.periods import mark_endless_open
 from dimhist.operators.integrity import audit, collapse, repair
+from dimhist.operators.upkeep import convert_layout
 from dimhist.plans import upkeep
 from tests.helpers import assert_same_rows, day, frame, local_files, stop, tuples
 from tests.towns import DIMENSION, HIGH_DATE, SOURCE, TOWNS, random_dimension, sent, stored, version
@@ -96,17 +99,42 @@ def test_a_dimension_cannot_be_restored_to_before_its_archive(warehouse):
         upkeep.restore_table(live, TOWNS, day(5))
 
 
-def test_compacting_rewrites_closed_versions_only(spark, warehouse):
+def test_compacting_folds_the_merges_in_and_then_leaves_the_open_rows_alone(spark, warehouse):
     people = stored(warehouse, "people", DIMENSION, [version("a", "Ayr", 0)])
     for run, town in enumerate(["Ely", "Rye"], start=1):
         Merge(frame(spark, SOURCE, [sent("a", town)]), people, TOWNS, day(run)).prepare().commit()
     before = people.read()
 
-    upkeep.compact_history(people, TOWNS)
+    for _ in range(2):
+        upkeep.compact_history(people, TOWNS)
 
     assert_same_rows(people.read(), before)
-    assert (len(local_files(before)), len(local_files(people.read()))) == (3, 2)
-    assert len(local_files(before) & local_files(people.read())) == 1
+    assert (len(local_files(before)), len(local_files(people.read()))) == (4, 2)
+    assert people.version() == 4 and not people.snapshot().patches
+
+
+def test_archiving_a_deleted_version_does_not_bring_its_open_row_back(spark, warehouse):
+    people, spec = stored(warehouse, "people", DIMENSION, []), replace(TOWNS, close_missing=True)
+    for run, keys in enumerate(["ab", "b"]):
+        extract = frame(spark, SOURCE, [sent(key, "Ayr") for key in keys])
+        Merge(extract, people, spec, day(run)).prepare().commit()
+
+    upkeep.archive_closed(people, warehouse.table("archive"), TOWNS, day(5))
+
+    assert_same_rows(people.read(), [version("b", "Ayr", 0)])
+    in_use = {str(path.parent) for path in local_files(people.read())}
+    assert in_use.isdisjoint(people.retired_folders(people.version()))
+
+
+def test_no_high_date_survives_the_conversion_to_null_ends(spark):
+    high, flags = datetime.fromisoformat(HIGH_DATE), (True, False, None)
+    rows = [("a", "Ayr", None, day(0), end, flag) for end in (high, day(1)) for flag in flags]
+    old = replace(TOWNS, high_date=HIGH_DATE)
+
+    converted = convert_layout(frame(spark, DIMENSION, rows), old, TOWNS, TimestampNTZType())
+
+    ends = [(None, True)] * 2 + [(None, False)] * 2 + [(day(1), False)] * 2
+    assert_same_rows(converted.select("valid_to", "is_current"), ends)
 
 
 def test_placeholders_are_added_once_and_give_way_to_real_versions(spark, warehouse):
@@ -124,12 +152,16 @@ def test_placeholders_are_added_once_and_give_way_to_real_versions(spark, wareho
 
 
 def test_version_keys_stay_when_a_correction_lands_before_them(spark, warehouse):
-    rows = [version("a", "Ayr", 5), version("b", "Ely", 1)]
-    people, key_map = stored(warehouse, "people", DIMENSION, rows), warehouse.table("keys")
-    upkeep.issue_version_keys(people, key_map, TOWNS)
+    tied = [version("b", "Rye", 1), version("b", "Ely", 1), version("b", "Ely", 1, 2)]
+    people = stored(warehouse, "people", DIMENSION, [version("a", "Ayr", 5), *tied])
+    key_map = warehouse.table("keys")
+    upkeep.issue_version_keys(people.read(), key_map, TOWNS)
 
     upkeep.splice_table(people, frame(spark, SOURCE, [sent("a", "Rye", 0)]), TOWNS, "edited")
     for _ in range(2):
-        upkeep.issue_version_keys(people, key_map, TOWNS)
+        upkeep.issue_version_keys(people.read(), key_map, TOWNS)
 
-    assert_same_rows(key_map.read(), [(1, "b", day(1)), (2, "a", day(5)), (3, "a", day(0))])
+    assert_same_rows(
+        key_map.read().select("version_key", "id", "town"),
+        [(1, "b", "Ely"), (2, "b", "Rye"), (3, "a", "Ayr"), (4, "a", "Rye")],
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 from dimhist import MergeSpec, Table, Warehouse
@@ -26,6 +27,14 @@ def sent(key: str | None, town: str | None, edited: float = 0, note=None) -> tup
     return key, town, note, day(edited)
 
 
+# Three batches: a first load, changes and new keys, then a value turned null and a repeated key.
+NIGHTS = [
+    [sent("a", "Ayr"), sent("b", "Bude"), sent("c", "Cork")],
+    [sent("a", "Ely"), sent("b", "Bude"), sent("c", "Rye"), sent("d", "Diss"), sent("e", None)],
+    [sent("a", None), sent("b", "Wick"), sent("c", "York", 1), sent("c", "Hull", 2)],
+]
+
+
 def stored(warehouse: Warehouse, name: str, schema: str, rows: list[tuple]) -> Table:
     """A new table with these rows."""
     table = warehouse.table(name)
@@ -33,6 +42,12 @@ def stored(warehouse: Warehouse, name: str, schema: str, rows: list[tuple]) -> T
     return table
 
 
+def rows_written(table: Table) -> list[int]:
+    """The number of rows in the files that each commit added to a table."""
+    snapshots = [table.snapshot(0), *table.history()]
+    return [table.read(new.added_since(old)).count() for old, new in pairwise(snapshots)]
+
+
 def random_source(random: Random, rows: int) -> list[tuple]:
     """Source rows with repeated keys, ties and nulls."""
     times = [None, day(0), day(1)]
