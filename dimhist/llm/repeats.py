@@ -72,12 +72,14 @@ def remove_repeats(
         chunks = ((texts[rows].to_pylist(), hashes[rows].to_pylist()) for rows in slices_of(texts))
         return pa.concat_arrays([pa.array(_cut(*chunk, window), _CUT) for chunk in chunks])
 
+    # Unmarked, the function would be run a second time for any filter on its result.
+    cut_once = cut_out.asNondeterministic()
     rows = docs.select(F.col(id).cast("long").alias("id"), F.struct("*").alias("row"))
     original, cut = F.col("row")[text], F.col("cut")
     removed = F.aggregate(cut.intervals, F.lit(0).cast("long"), lambda n, i: n + i.stop - i.start)
     return (
         rows.join(repeats, "id", "left")
-        .withColumn("cut", cut_out(utf8(original), "hashes"))
+        .withColumn("cut", cut_once(utf8(original), "hashes"))
         .select(
             "row",
             "cut.n_words",
