@@ -84,16 +84,24 @@ def drop_near_duplicates(
 
     Of rows with one id the text's hash decides, and of repeated rows one stays.
     """
-    key = F.struct(F.isnull(id).alias("unnamed"), F.col(id), F.xxhash64(text).alias("text_hash"))
+    key = F.struct(
+        F.isnull(id).alias("unnamed"), F.col(id).alias("id"), F.xxhash64(text).alias("text_hash")
+    )
     groups = simhash_groups(docs, id=key, text=text, shingle=shingle, radius=radius)
-    keepers = groups.select(F.col("group_id").alias("key")).distinct()
-    among_repeats = Window.partitionBy("key").orderBy("tie_break")
+
+    # As plain columns without nulls, the key lets the window and the join share one shuffle.
+    def flat(key: Column) -> list[Column]:
+        name = F.coalesce(key.id.cast("string"), F.lit(""))
+        return [key.unnamed.alias("unnamed"), name.alias("name"), key.text_hash.alias("text_hash")]
+
+    keepers = groups.select(flat(F.col("group_id"))).distinct()
+    among_repeats = Window.partitionBy(keepers.columns).orderBy("tie_break")
     tie_break = F.xxhash64(F.struct("*").cast("string"))
     return (
-        docs.select(key.alias("key"), tie_break.alias("tie_break"), F.struct("*").alias("row"))
+        docs.select(*flat(key), tie_break.alias("tie_break"), F.struct("*").alias("row"))
         .withColumn("number", F.row_number().over(among_repeats))
         .where(F.col("number") == 1)
-        .join(keepers, "key")
+        .join(keepers, keepers.columns)
         .select("row.*")
     )
 
