@@ -22,9 +22,9 @@ ODD_TEXTS = (
     "one",
     "Two  WORDS",
     " lead and trail\n",
-    "no break or\x1cseparator\x85here",
+    "no\u00a0break\u2003or\x1cseparator\x85here",
     "nul \x00 inside",
-    "ÉCOLE İstanbul ΟΔΟΣ 漢字かな 🙂🙂 é",
+    "ÉCOLE İstanbul ΟΔΟΣ 漢字かな 🙂🙂 e\u0301",
     "x" * 3000,
     "again " * 500,
 )

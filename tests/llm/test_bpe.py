@@ -17,7 +17,7 @@ from tests.llm.corpus import column_by_id, documents, prose, with_odd_rows
 # Fragments whose tokens depend on what stands beside them.
 FRAGMENTS = (
     *"a the ing A Σ İ 7 ' 's 'll ! ... 漢 🙂 <|endoftext|> <| ᄀ ᅡ ᆨ".split(),
-    *(" ", "  ", "\n", " ", "́", "̖"),
+    *(" ", "  ", "\n", "\u00a0", "\u0301", "\u0316"),
 )
 RUNS = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1] * 12 + [2, 3, 7, 90]))
 
@@ -61,7 +61,7 @@ def test_joins_are_exact_in_awkward_text(library, tokenizer, runs, leaf_length):
         pytest.param("a" * 3001, id="one letter"),
         pytest.param("".join(Random(0).choices("etaoinshr", k=5000)), id="one word"),
         pytest.param("so" + " " * 2000 + "far", id="blanks"),
-        pytest.param("a" + "̖" * 900 + "́" + "b" * 700, id="distant accent"),
+        pytest.param("a" + "\u0316" * 900 + "\u0301" + "b" * 700, id="distant accent"),
         pytest.param("<|endoftext|>" * 201, id="special tokens"),
     ],
 )
