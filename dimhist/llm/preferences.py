@@ -16,6 +16,8 @@ from dimhist.operators.joins import KeyTable
 from dimhist.operators.timeline import look_in_order, sum_before
 from dimhist.sources.scratch import materialize
 
+TURNS_PER_ROW = 1024
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -33,6 +35,11 @@ class ChatTemplate:
     trained_role: str = "assistant"
     unknown_role: str = "unknown"
 
+    def message(self, role: Column | str, text: Column | str) -> tuple[Column, Column]:
+        """The ``role`` and ``text`` of a turn, with stand-ins for nulls."""
+        known_role = F.coalesce(role, F.lit(self.unknown_role))
+        return known_role.alias("role"), F.coalesce(text, F.lit("")).alias("text")
+
     def render(self, turns: Column) -> Column:
         """The text of a list of turns."""
         ending = F.lit(self.closing + self.separator)
@@ -70,9 +77,29 @@ def format_preferences(
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
-    turns_per_row: int = 1024,
+    turns_per_row: int = TURNS_PER_ROW,
 ) -> DataFrame:
-    """Render each pair of conversations, given as one row per turn and paired by ``id``.
+    """Like ``format_turns``, for sides that are stored in a table each."""
+    names = "conv_id", "turn", "role", "text", "is_chosen"
+    one, other = (
+        rows.select(id, turn, role, text, F.lit(is_chosen)).toDF(*names)
+        for rows, is_chosen in ((chosen, True), (rejected, False))
+    )
+    return format_turns(one.union(other), template=template, turns_per_row=turns_per_row)
+
+
+def format_turns(
+    turns: DataFrame,
+    *,
+    template: ChatTemplate = CHAT_ML,
+    id: str = "conv_id",
+    is_chosen: Column | str = "is_chosen",
+    turn: str = "turn",
+    role: str = "role",
+    text: str = "text",
+    turns_per_row: int = TURNS_PER_ROW,
+) -> DataFrame:
+    """Render each pair of conversations, given as one row per side and turn and paired by ``id``.
 
     The result has ``id``, ``part``, ``prompt_turns``, ``prompt``, the completions ``chosen`` and
     ``rejected``, and their masks ``chosen_mask`` and ``rejected_mask``. A pair is one row, part 0,
@@ -81,21 +108,44 @@ def format_preferences(
 
     Turns are the same if role and text are. They are ordered by ``turn``, null last, then by role
     and text, and repeated rows count once. A null text is empty, a null role is the template's
-    ``unknown_role``, and rows without an id form one pair. A side that is missing or ends within
-    the shared turns has an empty completion; so have both if they never differ.
+    ``unknown_role``, a null ``is_chosen`` is false, and rows without an id form one pair. A side
+    that is missing or ends within the shared turns has an empty completion; so have both if they
+    never differ.
     """
-    message = F.struct(
-        F.isnull(turn).alias("unnumbered"),
-        F.col(turn).alias("number"),
-        F.coalesce(role, F.lit(template.unknown_role)).alias("role"),
-        F.coalesce(text, F.lit("")).alias("text"),
-    )
-    one, other = (
-        rows.select(id, F.lit(side), message).toDF("id", "side", "turn")
-        for side, rows in zip(_SIDES, (chosen, rejected), strict=True)
-    )
-    parts = _parts(one.unionByName(other), turns_per_row)
+    if turns_per_row < 1:
+        raise ValueError("a row needs room for at least one turn")
+    place = F.isnull(turn).alias("unnumbered"), F.col(turn).alias("number")
+    side = F.when(F.coalesce(is_chosen, F.lit(False)), "chosen").otherwise("rejected")
+    rows = turns.select(id, side, F.struct(*place, *template.message(role, text)))
+    return _formatted(_parts(rows.toDF("id", "side", "turn"), turns_per_row), template)
+
+
+def format_message_lists(
+    pairs: DataFrame,
+    *,
+    template: ChatTemplate = CHAT_ML,
+    id: Column | str = "conv_id",
+    chosen: str = "chosen",
+    rejected: str = "rejected",
+    role: str = "role",
+    text: str = "text",
+) -> DataFrame:
+    """Like ``format_turns``, for one row per pair with two lists of messages. Nothing is shuffled.
 
+    Every row gives one, without a ``part``. A null list is empty, and a null message is one whose
+    role and text are null.
+    """
+
+    def message(given: Column) -> Column:
+        return F.struct(*template.message(given[role], given[text]))
+
+    sides = (F.coalesce(F.transform(side, message), F.array()) for side in (chosen, rejected))
+    whole = pairs.select(id, F.lit(0), F.lit(False), *sides)
+    return _formatted(whole.toDF("id", "part", "has_forked", *_SIDES), template).drop("part")
+
+
+def _formatted(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Divide both lists of turns where they first differ, and render the three pieces."""
     same = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
     first_difference = F.array_position(F.array_append(same, False), False)
     shared = F.when(F.col("has_forked"), 0).otherwise(first_difference - 1).cast("int")
@@ -131,8 +181,16 @@ def _parts(turns: DataFrame, limit: int) -> DataFrame:
 
 
 def _gathered(turns: DataFrame) -> DataFrame:
+    """Each side's turns in order. One that a task sees on both sides is shuffled only once: the
+    sides list their turns by hash."""
+
+    def hashes(side: str) -> Column:
+        return F.collect_set(F.when(F.col("side") == side, F.xxhash64("turn"))).alias(side)
+
     def in_order(side: str) -> Column:
-        own = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
+        own = F.filter("turns", lambda turn: F.array_contains(side, F.xxhash64(turn)))
         return F.transform(own, lambda turn: turn.dropFields("unnumbered", "number")).alias(side)
 
-    return turns.groupBy("id", "part").agg(*map(in_order, _SIDES))
+    of_either = F.sort_array(F.collect_set("turn")).alias("turns")
+    pairs = turns.groupBy("id", "part").agg(of_either, *map(hashes, _SIDES))
+    return pairs.select("id", "part", *map(in_order, _SIDES))

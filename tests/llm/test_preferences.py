@@ -7,7 +7,12 @@ from random import Random
 
 import pytest
 
-from dimhist.llm.preferences import ChatTemplate, format_preferences
+from dimhist.llm.preferences import (
+    ChatTemplate,
+    format_message_lists,
+    format_preferences,
+    format_turns,
+)
 from tests.helpers import frame, records
 from tests.llm.corpus import with_clashing_columns
 
@@ -89,5 +94,35 @@ def test_odd_conversations_match_brute_force(strained_spark, turns_per_row):
             assert [span for row in parts for span in trained(row, side)] == answers
 
 
+def test_one_table_may_hold_both_sides(spark):
+    question = [(1, 0, "user", "2+2?", mark) for mark in (True, True, False)]
+    answers = [(1, 1, "assistant", "4", True), (1, 1, "assistant", "5", None)]
+    both = with_clashing_columns(frame(spark, f"{TURNS}, won boolean", question + answers))
+
+    (pair,) = records(format_turns(both.coalesce(1), is_chosen="won"))
+
+    assert pair["prompt"] == rendered([("user", "2+2?")])
+    assert [trained(pair, side) for side in SIDES] == [["4<|im_end|>"], ["5<|im_end|>"]]
+
+
+def test_lists_of_messages_give_one_row_each(spark):
+    question, right, wrong = ("user", "2+2?"), ("assistant", "4"), ("assistant", "5")
+    usual = (1, [question, right], [question, wrong])
+    rows = [usual, usual, (2, [None, right], [(None, "")]), (3, None, [wrong]), (None, [], None)]
+    messages = "array<struct<role: string, content: string>>"
+    pairs = frame(spark, f"conv_id long, chosen {messages}, rejected {messages}", rows)
+
+    found = records(format_message_lists(pairs, text="content").orderBy("id"))
+
+    assert [(row["id"], row["prompt"], row["chosen"], row["rejected"]) for row in found] == [
+        (None, "", "", ""),
+        *[(1, rendered([question]), rendered([right]), rendered([wrong]))] * 2,
+        (2, rendered([("unknown", "")]), rendered([right]), ""),
+        (3, "", "", rendered([wrong])),
+    ]
+    assert trained(found[1], "chosen") == ["4<|im_end|>"]
+    assert format_message_lists(pairs.limit(0), text="content").isEmpty()
+
+
 def test_empty_tables_give_no_pairs(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).isEmpty()
