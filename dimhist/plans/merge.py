@@ -116,24 +116,28 @@ class Merge:
     def prepare(self, attempt: int = 1) -> PreparedMerge:
         """Check the inputs, merge against the latest snapshot and write the result aside.
 
-        Only the rows of the keys that change are written, unless the dimension is not stored by
-        its flag yet.
+        Only the rows of the keys that change are written, as a patch. If the dimension has too many
+        patches, all open rows are, and if it is not stored by its flag yet, all rows.
         """
         spec, snapshot = self.spec, self.target.snapshot()
         run_at = parse_time(datetime.now(UTC) if self.run_time is None else self.run_time)
         check_run_time(snapshot, spec, run_at, self.feed)
-        is_patch = _is_stored_by_flag(snapshot, spec) and snapshot.takes_patches(spec.keys)
-        present = snapshot.only(_OPEN_PARTITIONS) if is_patch else snapshot
+        by_flag = _is_stored_by_flag(snapshot, spec)
+        is_patch = by_flag and self.target.takes_patch(snapshot, spec.keys)
+        present, history = split_present(snapshot, spec)
         rows = self.target.read(present)
         check_layout(rows, spec)
         hot = self._hot_keys(snapshot, rows)
 
         effects = merge_effects(rows, self.source, spec, run_at, hot, all_open_rows=not is_patch)
         if is_patch:
-            draft, counts = self._write_patch(snapshot, effects)
+            draft, counts = self._write(snapshot, effects, F.col(KEY_CHANGES))
+            draft = draft.as_patch(spec.keys, present)
         else:
             everything = union_by_name(effects, rows.where(~is_open(spec)))
-            draft, counts = self._write(snapshot.emptied(spec.flag), everything, F.lit(True))
+            draft, counts = self._write(history, everything, F.lit(True))
+        if by_flag:
+            counts = self._with_unread_rows(snapshot, counts)
         if counts.shrinks_by_more_than(self.max_shrinkage):
             draft.discard()
             raise ShrinkageError(
@@ -158,16 +162,15 @@ class Merge:
         written = effects.observe(observed, *_count_columns()).where(is_written)
         return self.target.draft(base, resulting_rows(written)), MergeCounts(**observed.get)
 
-    def _write_patch(self, snapshot: Snapshot, effects: DataFrame) -> tuple[Draft, MergeCounts]:
+    def _with_unread_rows(self, snapshot: Snapshot, counts: MergeCounts) -> MergeCounts:
+        """``counts`` with the sizes of the whole dimension, of which the merge read only a part."""
         if last := MergeResult.of(self.target, snapshot):
             open_rows, total_rows = last.counts.open_rows, last.counts.total_rows
         else:
             sizes = F.count_if(is_open(self.spec)), F.count("*")
             open_rows, total_rows = self.target.read(snapshot).agg(*sizes).first()
-        draft, counts = self._write(snapshot, effects, F.col(KEY_CHANGES))
         open_rows += counts.inserted_rows - counts.closed_rows
-        counts = replace(counts, open_rows=open_rows, total_rows=total_rows + counts.inserted_rows)
-        return draft.as_patch(self.spec.keys, snapshot.only(_OPEN_PARTITIONS)), counts
+        return replace(counts, open_rows=open_rows, total_rows=total_rows + counts.inserted_rows)
 
 
 @dataclass(frozen=True)

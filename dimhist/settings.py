@@ -28,6 +28,9 @@ BROADCAST_KEYS = Setting("spark.dimhist.broadcastKeys", 2_000_000)
 # An intermediate result is broadcast whole only up to this many rows.
 BROADCAST_ROWS = Setting("spark.dimhist.broadcastRows", 100_000)
 
+# A write that finds this many patches on a table folds them in instead of adding one more.
+MAX_PATCHES = Setting("spark.dimhist.maxPatches", 30)
+
 # A stream job works off a longer backlog than this in several deliveries.
 FILES_PER_DELIVERY = Setting("spark.dimhist.filesPerDelivery", 1_000)
 

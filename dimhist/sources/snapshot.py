@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -73,9 +73,10 @@ class Snapshot:
         """The values of the partition column that have rows, as spelled in folder names."""
         return set(map(_partition_value, self.folders)) if self.partition_by else set()
 
-    def takes_patches(self, keys: Sequence[str]) -> bool:
-        """Whether rows can be replaced by these ``keys`` without rewriting the others."""
-        return not self.linked and self.keys in ((), tuple(keys))
+    @property
+    def patch_count(self) -> int:
+        """The number of writes behind ``patches``. One write may have a folder per partition."""
+        return len({name.partition("/")[0] for name in self.patches})
 
     def by_partition(self) -> dict[str, Snapshot]:
         """This snapshot narrowed to each of its partitions."""

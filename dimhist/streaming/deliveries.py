@@ -51,14 +51,14 @@ class Delivery:
         """Fold ``rows`` into a table that has one row per key, once.
 
         ``reduce`` turns any rows with the table's columns into one per key. Only the rows of the
-        delivered keys are written.
+        delivered keys are written, unless it is time to fold the table's patches in.
         """
 
         def change(snapshot: Snapshot) -> Draft:
             if snapshot.is_blank:
                 return table.draft(snapshot, reduce(rows))
             stored = table.read(snapshot)
-            if not snapshot.takes_patches(keys):
+            if not table.takes_patch(snapshot, keys):
                 return table.draft(snapshot.emptied(), reduce(stored.unionByName(rows)))
             updated = reduce(only_affected(stored, rows, keys).unionByName(rows))
             return table.draft(snapshot, updated).as_patch(keys, snapshot)

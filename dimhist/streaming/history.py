@@ -94,15 +94,21 @@ class HistorySink:
         return self._draft_changes(snapshot, unsettled, self._history(union_by_name(recent, past)))
 
     def _draft_changes(self, snapshot: Snapshot, old: DataFrame, new: DataFrame) -> Draft:
-        """Put the versions ``new`` in place of ``old``. A key's open one is replaced by a patch."""
+        """Put the versions ``new`` in place of ``old``.
+
+        A key's open one is replaced by a patch. If there are too many, all open ones are written.
+        """
         spec, identity = self.spec, [*self.spec.keys, self.spec.start]
         changes = materialize(_differing(old.select(new.columns), new, identity))
         lost, gained = (changes.where(F.isnotnull(side)).select(f"{side}.*") for side in _SIDES)
         days = lost.where(~is_open(spec)).select(self._closed_on(lost)).distinct()
         torn = {day for (day,) in days.collect()}
+        if not self.target.takes_patch(snapshot, spec.keys):
+            torn.add(_STILL_OPEN)
         left_over = self.target.read(snapshot.only(torn)).join(lost, identity, "anti")
-        draft = self._draft(snapshot.without(torn), gained.unionByName(left_over))
-        return draft.as_patch(spec.keys, snapshot.only({_STILL_OPEN}), {_STILL_OPEN})
+        kept = snapshot.without(torn)
+        draft = self._draft(kept, gained.unionByName(left_over))
+        return draft.as_patch(spec.keys, kept.only({_STILL_OPEN}), {_STILL_OPEN})
 
     def _history(self, evidence: DataFrame) -> DataFrame:
         versions = history_from_observations(evidence.drop(_BATCH_DAY), self.spec)
