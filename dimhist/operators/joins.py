@@ -69,6 +69,34 @@ def with_membership(rows: DataFrame, keys: KeyTable, name: str) -> DataFrame:
     return marked.withColumn(name, F.isnotnull(name))
 
 
+@dataclass(frozen=True)
+class BatchKeys:
+    """The values of ``keys`` in a ``batch``, and whether their hashes may be broadcast."""
+
+    batch: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, batch: DataFrame, keys: Sequence[str]) -> BatchKeys:
+        """Count the batch once, for any number of filters."""
+        return cls(batch, keys, batch.count() <= BROADCAST_KEYS.of(batch.sparkSession))
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose key may be in the batch. A large batch's hashes are shuffled."""
+        return self._join(rows, "semi") if _hash_alike(rows, self.batch, self.keys) else rows
+
+    def unaffected(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that ``affected`` leaves out."""
+        can_tell = _hash_alike(rows, self.batch, self.keys)
+        return self._join(rows, "anti") if can_tell else rows.limit(0)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        hashes = self.batch.select(F.xxhash64(*self.keys).alias(_KEY))
+        hashes = F.broadcast(hashes) if self.is_small else hashes.distinct()
+        return rows.join(hashes, F.xxhash64(*self.keys) == F.col(_KEY), how)
+
+
 def split_affected(
     rows: DataFrame, batch: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -77,22 +105,10 @@ def split_affected(
     The key hashes of a small batch are broadcast and decide. With a large one, all rows count as
     affected.
     """
-    limit = BROADCAST_KEYS.of(rows.sparkSession)
-    if not _hash_alike(rows, batch, keys) or batch.count() > limit:
+    in_batch = BatchKeys.of(batch, keys)
+    if not in_batch.is_small:
         return rows, rows.limit(0)
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias(_KEY)))
-    matches = F.xxhash64(*keys) == F.col(_KEY)
-    return rows.join(hashes, matches, "semi"), rows.join(hashes, matches, "anti")
-
-
-def only_affected(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key hashes like one in ``batch``. A large batch's hashes are shuffled."""
-    if not _hash_alike(rows, batch, keys):
-        return rows
-    hashes = batch.select(F.xxhash64(*keys).alias(_KEY))
-    is_small = batch.count() <= BROADCAST_KEYS.of(rows.sparkSession)
-    hashes = F.broadcast(hashes) if is_small else hashes.distinct()
-    return rows.join(hashes, F.xxhash64(*keys) == F.col(_KEY), "semi")
+    return in_batch.affected(rows), in_batch.unaffected(rows)
 
 
 def _hash_alike(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:

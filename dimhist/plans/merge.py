@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dimhist.columns import union_by_name
+from dimhist.columns import require_columns, union_by_name
 from dimhist.errors import CommitConflict, MergeError, ShrinkageError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import Time, parse_time
 from dimhist.operators.checks import check_layout
 from dimhist.operators.hot_keys import HotKeys, find_hot_keys
+from dimhist.operators.joins import BatchKeys
 from dimhist.operators.merge import (
     ACTION,
     EFFECT,
@@ -30,6 +31,7 @@ from dimhist.operators.merge import (
 )
 from dimhist.parallel import run_together
 from dimhist.plans.runs import MergeCounts, MergeResult, check_run_time, run_marks
+from dimhist.settings import BROADCAST_KEYS
 from dimhist.sources.snapshot import Snapshot
 from dimhist.sources.table import Draft, Table, Warehouse
 from dimhist.spec import Layout, MergeSpec
@@ -128,6 +130,8 @@ class Merge:
         rows = self.target.read(present)
         check_layout(rows, spec)
         hot = self._hot_keys(snapshot, rows)
+        if is_patch and not spec.close_missing:
+            rows, hot = self._narrowed(present, rows, hot)
 
         effects = merge_effects(rows, self.source, spec, run_at, hot, all_open_rows=not is_patch)
         if is_patch:
@@ -155,6 +159,16 @@ class Merge:
             return HotKeys(self.spec.keys, 0)
         return find_hot_keys(rows.where(is_open(self.spec)), self.spec.keys)
 
+    def _narrowed(
+        self, present: Snapshot, rows: DataFrame, hot: HotKeys
+    ) -> tuple[DataFrame, HotKeys]:
+        """For a small batch, only the rows of its keys: few enough to need no second filter."""
+        if hot.table_rows > BROADCAST_KEYS.of(self.target.spark):
+            require_columns(self.source, self.spec.keys, "source")
+            if (in_batch := BatchKeys.of(self.source, self.spec.keys)).is_small:
+                return self.target.read(present, in_batch.affected), replace(hot, table_rows=0)
+        return rows, hot
+
     def _write(
         self, base: Snapshot, effects: DataFrame, is_written: Column
     ) -> tuple[Draft, MergeCounts]:

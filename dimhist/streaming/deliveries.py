@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dimhist.operators.joins import only_affected
+from dimhist.operators.joins import BatchKeys
 from dimhist.sources.scratch import scratch_scope
 from dimhist.sources.snapshot import Snapshot
 from dimhist.sources.table import Draft, Table
@@ -57,11 +57,11 @@ class Delivery:
         def change(snapshot: Snapshot) -> Draft:
             if snapshot.is_blank:
                 return table.draft(snapshot, reduce(rows))
-            stored = table.read(snapshot)
             if not table.takes_patch(snapshot, keys):
-                return table.draft(snapshot.emptied(), reduce(stored.unionByName(rows)))
-            updated = reduce(only_affected(stored, rows, keys).unionByName(rows))
-            return table.draft(snapshot, updated).as_patch(keys, snapshot)
+                everything = table.read(snapshot).unionByName(rows)
+                return table.draft(snapshot.emptied(), reduce(everything))
+            stored = table.read(snapshot, BatchKeys.of(rows, keys).affected)
+            return table.draft(snapshot, reduce(stored.unionByName(rows))).as_patch(keys, snapshot)
 
         self.apply_once(table, change)
 

@@ -13,7 +13,7 @@ from dimhist.errors import InputError
 from dimhist.functions.periods import is_open
 from dimhist.functions.times import date_of, micros_of, time_literal, time_of_micros
 from dimhist.operators.checks import check_one_pass_rules
-from dimhist.operators.joins import only_affected
+from dimhist.operators.joins import BatchKeys
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.rebuild import history_from_observations
 from dimhist.sources.schema import refusing_nulls
@@ -83,10 +83,11 @@ class HistorySink:
     def _redo_since(self, snapshot: Snapshot, added: DataFrame, since: datetime) -> Draft:
         spec, first_day = self.spec, since.date().isoformat()
         start, edge = F.col(spec.start), time_literal(since, type_of(added, spec.start))
-        recent = self.journal.read().where((F.col(_BATCH_DAY) >= first_day) & (start >= edge))
+        affected = BatchKeys.of(added, spec.keys).affected
+        is_recent = (F.col(_BATCH_DAY) >= first_day) & (start >= edge)
+        recent = affected(self.journal.read().where(is_recent))
         reached = {day for day in snapshot.partitions if day >= first_day}
-        stored = self.target.read(snapshot.only(reached))
-        recent, stored = (only_affected(rows, added, spec.keys) for rows in (recent, stored))
+        stored = self.target.read(snapshot.only(reached), affected)
         unsettled = materialize(stored.where(is_open(spec) | (F.col(spec.end) >= edge)))
 
         # The version in effect just before the edge stands in for all of its key's past.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimhist.columns import union_by_name, without
 from dimhist.functions.times import hour_of
-from dimhist.operators.joins import only_affected
+from dimhist.operators.joins import BatchKeys
 from dimhist.sources.snapshot import Snapshot
 from dimhist.sources.table import Draft, Table
 from dimhist.streaming.deliveries import Delivery
@@ -51,7 +51,7 @@ class FeedMonitorSink:
         edit = without(rows.columns, [self.load_time])
         sightings = rows.withColumn("__arrived", F.lit(True))
         if not snapshot.is_blank:
-            known = only_affected(self._entries_of_same_days(snapshot, rows), rows, edit)
+            known = BatchKeys.of(rows, edit).affected(self._entries_of_same_days(snapshot, rows))
             sightings = union_by_name(sightings, known.select(edit))
         # Unlike a join with the known edits, this merges copies before the shuffle.
         entries = sightings.groupBy(edit).agg(
