@@ -2,24 +2,33 @@
 
 Exact copies count as one text. The texts that share a band are first verified against their
 neighbours in order of length, which connects a crowd of near copies with about one comparison each.
-Only what that leaves unconnected is compared further, so no link between candidates is lost.
+What that leaves unconnected meets in blocks of bounded size, as profiles that rule out distant
+texts. Each text tries its likeliest partner first, and then all that are still in another group.
+So no link between candidates is lost, and texts are fetched only for pairs that may well be near.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhist.llm.components import components_of, relabel
 from dimhist.llm.edit_distance import edit_distance
 from dimhist.llm.edit_embedding import EditEmbedding
+from dimhist.llm.edit_profiles import as_profiles, fewest_edits, may_be_near, profile
 from dimhist.llm.words import text_digest, utf8
 from dimhist.operators.joins import KeyTable
 from dimhist.operators.timeline import look_in_order, previous
-from dimhist.sources.scratch import materialize
+from dimhist.settings import Setting
+from dimhist.sources.scratch import materialize, materialize_counted
 
-# The texts that share a band meet those left unconnected in blocks of about this many.
-_BLOCK_TEXTS = 1024
+# Texts that share a band but no group yet meet in blocks of about this many.
+BLOCK_TEXTS = Setting("spark.dimhist.llm.blockTexts", 1024)
 
 
 def edit_distance_groups(
@@ -36,21 +45,19 @@ def edit_distance_groups(
     link is never false. It may be missed, the more likely the more the edits shift the text. Null
     texts are empty, repeated rows stay repeated, and null ids never name a group that has others.
     """
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative")
     embedding = embedding or EditEmbedding()
     rows = docs.select(id, utf8(text), text_digest(text)).toDF("id", "text", "digest")
+    whole = F.col("text").cast("string")
     texts = materialize(
         rows.groupBy("digest")
         .agg(F.min("id").alias("id"), F.first("text").alias("text"))
-        .withColumn("fingerprint", embedding.fingerprint(F.col("text").cast("string")))
+        .withColumns({"fingerprint": embedding.fingerprint(whole), "profile": profile(whole)})
+        .withColumn("length", F.length(whole))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = materialize(_sharing_a_band(texts, embedding))
-    neighbour = {"other": previous(F.col("node"))}
-    chained = look_in_order(members, ["length", "node"], neighbour, within=["band"])
-    neighbours = materialize(_distinct_pairs(chained))
-    links = materialize(_verified(neighbours, texts, max_edits))
-    rest = _unconnected_pairs(members, components_of(links), max_edits).subtract(neighbours)
-    components = components_of(links.union(_verified(rest, texts, max_edits)))
+    components = _connected(materialize(_sharing_a_band(texts, embedding)), texts, max_edits)
 
     nodes = texts.select("digest", "id", F.col("node").alias("component"))
     labelled = relabel(nodes, "component", components)
@@ -60,43 +67,107 @@ def edit_distance_groups(
 
 
 def _sharing_a_band(texts: DataFrame, embedding: EditEmbedding) -> DataFrame:
-    """Each ``node`` in each ``band`` that others have too, with the band's ``blocks``."""
-    length = F.length(F.col("text").cast("string")).alias("length")
-    members = texts.select("node", length, F.explode(embedding.bands("fingerprint")).alias("band"))
+    """Each ``node`` with its ``length``, in each ``band`` that others have too."""
+    bands = F.explode(embedding.bands("fingerprint")).alias("band")
+    members = texts.select("node", "length", bands)
     shared = members.groupBy("band").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.col("count") / _BLOCK_TEXTS).alias("blocks")
-    return KeyTable.of(shared.select("band", blocks)).join_to(members, ["band"])
-
-
-def _unconnected_pairs(members: DataFrame, components: KeyTable, max_edits: int) -> DataFrame:
-    """The candidates of near equal length in different components. One of any such pair lies
-    outside its band's largest component, so only those few look for partners."""
-    labelled = relabel(members.withColumn("component", F.col("node")), "component", components)
-    sizes = labelled.groupBy("band", "component").count()
-    totals = F.max_by("component", "count").alias("main"), F.count("*").alias("parts")
-    divided = KeyTable.of(sizes.groupBy("band").agg(*totals).where(F.col("parts") > 1))
-    involved = materialize(divided.join_to(labelled, ["band"]))
-
-    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    outsiders = involved.where(F.col("component") != F.col("main")).withColumn("block", each_block)
-    partners = involved.select(
-        "band",
-        F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-        F.struct("component", "length").alias("partner"),
-        F.col("node").alias("other"),
+    return KeyTable.of(shared.select("band")).join_to(members, ["band"])
+
+
+def _connected(members: DataFrame, texts: DataFrame, max_edits: int) -> KeyTable:
+    """The components under all links within bands. No pair is verified twice."""
+    before = {"before": previous(F.struct("node", "length"))}
+    chained = look_in_order(members, ["length", "node"], before, within=["band"])
+    close = chained.where(F.col("length") - F.col("before.length") <= max_edits)
+    neighbours = _distinct_pairs(close.withColumn("other", F.col("before.node")))
+    is_plausible = may_be_near("one_profile", "other_profile", max_edits)
+    plausible = _with_both(neighbours, texts, "profile").where(is_plausible)
+    tried = materialize(plausible.select("one", "other"))
+    links = materialize(_verified(tried, texts, max_edits))
+    components = components_of(links)
+    for likeliest_only in (True, False):
+        screen = partial(_screen, max_edits=max_edits, likeliest_only=likeliest_only)
+        meetings = _meetings(members, components, texts, max_edits)
+        pairs = _distinct_pairs(meetings.mapInArrow(screen, "node long, other long"))
+        candidates, count = materialize_counted(pairs)
+        if not count:
+            break
+        links = links.union(materialize(_verified(candidates.subtract(tried), texts, max_edits)))
+        tried, components = tried.union(candidates), components_of(links)
+    return components
+
+
+def _meetings(
+    members: DataFrame, components: KeyTable, texts: DataFrame, max_edits: int
+) -> DataFrame:
+    """Lists of ``outsiders`` and of ``partners`` in which all unconnected candidates meet.
+
+    A cell is a band's texts within a range of lengths, and the ranges overlap by half. One of any
+    unconnected pair lies outside its cell's largest component, so only those look for partners.
+    """
+    step = F.floor(F.col("length") / (max_edits + 1))
+    cells = F.explode(F.array(F.xxhash64("band", step), F.xxhash64("band", step + 1)))
+    placed = members.select("node", F.col("node").alias("component"), cells.alias("cell"))
+    placed = relabel(placed, "component", components)
+
+    size, count = BLOCK_TEXTS.of(members.sparkSession), F.col("count")
+    layout = placed.groupBy("cell", "component").count().groupBy("cell").agg(
+        F.max_by("component", count).alias("main"),
+        F.ceil(F.max(count) / size).alias("inner"),
+        F.ceil((F.sum(count) - F.max(count)) / size).alias("outer"),
     )
-    is_apart = F.col("component") != F.col("partner.component")
-    may_link = F.abs(F.col("length") - F.col("partner.length")) <= max_edits
-    return _distinct_pairs(outsiders.join(partners, ["band", "block"]).where(is_apart & may_link))
+    # The largest component's blocks are numbered below zero, and the others' from zero.
+    spread, is_main = F.xxhash64("node"), F.col("component") == F.col("main")
+    number = F.when(is_main, -1 - F.pmod(spread, "inner")).otherwise(F.pmod(spread, "outer"))
+    blocks = materialize(
+        KeyTable.of(layout.where(F.col("outer") > 0))
+        .join_to(placed, ["cell"])
+        .join(texts.select("node", "profile"), "node")
+        .groupBy("cell", "inner", number.alias("block"))
+        .agg(F.collect_list(F.struct("node", "component", "profile")).alias("partners"))
+    )
+    visits = blocks.where(F.col("block") >= 0).select(
+        "cell",
+        F.explode(F.sequence(-F.col("inner"), "block")).alias("block"),
+        F.col("partners").alias("outsiders"),
+    )
+    return visits.join(blocks.hint("merge"), ["cell", "block"]).select("outsiders", "partners")
+
+
+def _screen(
+    meetings: Iterator[pa.RecordBatch], max_edits: int, likeliest_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each outsider with the partners of other components that its profile does not rule out."""
+    for batch in meetings:
+        for outsiders, partners in zip(*batch.columns, strict=True):
+            nodes, components, profiles = _fields(partners)
+            pairs = []
+            for node, component, own in zip(*_fields(outsiders), strict=True):
+                bounds = fewest_edits(own, profiles)
+                found = np.flatnonzero((bounds <= max_edits) & (components != component))
+                if likeliest_only:
+                    found = found[bounds[found].argsort()[:1]]
+                pairs.append(np.array([np.full(len(found), node), nodes[found]]))
+            yield pa.record_batch(list(np.hstack(pairs)), ["node", "other"])
+
+
+def _fields(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    nodes, components, profiles = block.values.flatten()
+    return nodes.to_numpy(), components.to_numpy(), as_profiles(profiles)
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("one"), F.greatest("node", "other").alias("other")
-    return pairs.where(F.isnotnull("other")).select(*ends).distinct()
+    return pairs.select(*ends).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """Add a ``column`` of either text, with ``one_`` or ``other_`` before its name."""
     for end in ("one", "other"):
-        pairs = pairs.join(texts.select("node", "text").toDF(end, f"{end}_text"), end)
+        pairs = pairs.join(texts.select("node", column).toDF(end, f"{end}_{column}"), end)
+    return pairs
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     distance = edit_distance(F.col("one_text"), F.col("other_text"), max_edits)
-    return pairs.where(distance.isNotNull()).select("one", "other")
+    return _with_both(pairs, texts, "text").where(distance.isNotNull()).select("one", "other")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from dimhist.llm.components import LINKS_PER_TASK
+from dimhist.llm.edit_duplicates import BLOCK_TEXTS
 from dimhist.llm.neighbours import BLOCK_VALUES
 from dimhist.llm.repeats import BUCKET_BYTES
 
@@ -13,7 +14,8 @@ from dimhist.llm.repeats import BUCKET_BYTES
 @pytest.fixture(scope="session", autouse=True)
 def strained_corpus_settings(strained_spark):
     """Have small corpora take many blocks, buckets and passes in the strained session."""
-    for setting, value in {BUCKET_BYTES: 512, BLOCK_VALUES: 400, LINKS_PER_TASK: 60}.items():
+    small = {BUCKET_BYTES: 512, BLOCK_VALUES: 400, BLOCK_TEXTS: 6, LINKS_PER_TASK: 60}
+    for setting, value in small.items():
         strained_spark.conf.set(setting.name, value)
 
 

@@ -7,9 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dimhist.llm import edit_duplicates
 from dimhist.llm.edit_distance import distance_within
 from dimhist.llm.edit_duplicates import edit_distance_groups
 from dimhist.llm.edit_embedding import EditEmbedding
+from dimhist.llm.edit_profiles import fewest_edits, profile_of
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_odd_rows
 
@@ -41,6 +43,14 @@ def test_the_distance_is_exact_within_its_limit(one, other, limit):
     assert distance_within(one, other, limit) == (distance if distance <= limit else None)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("abš🙂", max_size=12), st.text("abš🙂", max_size=12), st.integers(0, 600))
+def test_profiles_never_overstate_the_distance(one, other, run):
+    profiles = (profile_of("a" * run + text) for text in (one, other))
+
+    assert fewest_edits(*profiles) <= levenshtein(one, other)
+
+
 def test_long_texts_with_few_edits_are_compared_quickly():
     text = prose(Random(0), 200_000)
 
@@ -110,5 +120,22 @@ def test_groups_hold_exactly_the_near_copies(strained_spark):
     assert_same_rows(groups, [(id, min(ids_of[kind])) for id, kind in kinds])
 
 
+def test_a_common_template_is_not_verified_pair_by_pair(spark, monkeypatch):
+    random, verify, verified = Random(5), edit_duplicates._verified, []
+    template = prose(random, 500)
+    pages = [template + prose(random, 40)[:100] for _ in range(200)]
+    rows = list(enumerate([*pages, *(f"{page[:-1]}#" for page in pages)]))
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(edit_duplicates, "_verified", counting)
+    groups = edit_distance_groups(documents(spark, rows), max_edits=4)
+
+    assert_same_rows(groups, [(id, id % len(pages)) for id, _ in rows])
+    assert sum(verified) < 5 * len(rows)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert edit_distance_groups(documents(spark, []), max_edits=4).isEmpty()
