@@ -150,7 +150,7 @@ def _search_tiles(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each tile the positions of its queries, and the ids and scores of their nearest."""
     query_ids, asked = queries["id"].to_numpy(), as_matrix(queries["vector"])
-    ids, offered = candidates["id"].to_numpy(), as_matrix(candidates["vector"])
+    ids, offered = _without_surplus_copies(candidates, k)
     codes, components = Quantised.of(offered), offered.T.copy()
     height, kth = max(1, _TILE_PAIRS // len(ids)), min(k, len(ids))
     for top in range(0, len(asked), height):
@@ -170,6 +170,21 @@ def _search_tiles(
         yield top + rows[best], ids[columns[best]], scores[best]
 
 
+def _without_surplus_copies(candidates: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors that can be among any query's nearest.
+
+    Copies tie, so no bound tells them apart and all would be computed exactly. As ties go to the
+    smaller id, only the first ``k`` can be found, and one more for a query that is one of them.
+    """
+    by_id = candidates.sort_by("id")
+    ids, vectors = by_id["id"].to_numpy(), as_matrix(by_id["vector"])
+    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = as_bytes.argsort(kind="stable")
+    is_needed = np.ones(len(ids), bool)
+    is_needed[order[k + 1 :]] = as_bytes[order[k + 1 :]] != as_bytes[order[: -k - 1]]
+    return ids[is_needed], vectors[is_needed]
+
+
 def _merge_by_heap(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Merge the lists of each query, which follow each other, holding ``k`` pairs at a time."""
     lists = chain.from_iterable(batch.to_pylist() for batch in batches)

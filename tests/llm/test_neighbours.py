@@ -52,6 +52,15 @@ def test_odd_vectors_match_brute_force(either_spark):
     assert sorted(tuples(found)) == expected
 
 
+def test_copies_beyond_the_nearest_change_nothing(spark):
+    usable = {id: [2.0, 1.0] if id % 10 else [1.0, id / 16] for id in range(120, 0, -1)}
+    table = vectors(spark, usable.items())
+
+    found = nearest_neighbours(table, table, k=3)
+
+    assert sorted(tuples(found)) == brute_force(usable, sorted(usable), k=3)
+
+
 @pytest.mark.parametrize("dimensions", [1, 64, 2000])
 def test_the_bounds_hold_and_are_tight(dimensions):
     left, right = np.random.default_rng(1).normal(size=(2, 50, dimensions))
