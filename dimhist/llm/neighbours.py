@@ -2,8 +2,9 @@
 
 Queries and candidates are dealt into blocks of bounded size, and a task takes one block of each.
 It multiplies their int8 codes a tile at a time, which gives every inner product to within a known
-error. Only pairs whose upper bound reaches their query's k-th best lower bound are computed in
-double precision. A heap then merges what the blocks found for each query.
+error. Only pairs whose upper bound reaches what k others surely score are computed in double
+precision. Bounds are taken for whole strips of a tile first, so most pairs cost nothing beyond
+their product. A heap then merges what the blocks found for each query.
 
 The bounds hold for every pair, so no neighbour is missed: the recall is 1.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, groupby
 from math import ceil
 from operator import itemgetter
@@ -22,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dimhist.llm.arrays import as_lists, as_matrix, bounds_of
+from dimhist.llm.arrays import as_lists, as_matrix, bounds_of, ranges
 from dimhist.settings import Setting
 from dimhist.sources.scratch import materialize
 
 # A block holds about this many vector components.
 BLOCK_VALUES = Setting("spark.dimhist.llm.blockValues", 1 << 21)
 
-# The number of pairs in a tile.
-_TILE_PAIRS = 1 << 19
+# The number of strips in a tile, and the most candidates in a strip.
+_TILE_STRIPS = 1 << 16
+_WIDEST_STRIP = 32
+# A strip vouches for one neighbour only, so strips narrow until there are this many for each.
+_STRIPS_PER_NEIGHBOUR = 16
 # Sums of up to this many products of codes are exact in single precision, which BLAS is fastest in.
 _EXACT_SINGLE_DIMENSIONS = (1 << 24) // 127**2
 # Covers the rounding of doubles in the bounds, relative to the lengths of the vectors.
@@ -103,14 +107,64 @@ class Quantised:
         exact = np.float32 if vectors.shape[1] <= _EXACT_SINGLE_DIMENSIONS else np.float64
         return cls(codes.astype(exact), scales, lengths, errors)
 
-    def bounds(self, others: Quantised) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of all inner products with ``others``, by Cauchy-Schwarz."""
-        estimates = (self.codes @ others.codes.T) * np.outer(self.scales, others.scales)
-        own = np.column_stack([self.lengths + self.errors, self.errors])
-        margins = own @ np.array([others.errors, others.lengths])
+    def products(self, others: Quantised) -> np.ndarray:
+        """The exact inner products of all codes with those of ``others``."""
+        return self.codes @ others.codes.T
+
+    def bounds(
+        self, others: Quantised, products: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds, by Cauchy-Schwarz, of the inner products of the vectors ``rows``
+        with the ``columns`` of ``others``, given the ``products`` of their codes."""
+        estimates = products * (self.scales[rows] * others.scales[columns])
+        margins = (self.lengths + self.errors)[rows] * others.errors[columns]
+        margins += self.errors[rows] * others.lengths[columns]
         return estimates - margins, estimates + margins
 
 
+class Strips:
+    """Candidates in strips of neighbouring rows, to be searched for each query's ``k`` best.
+
+    The closer the scales within a strip, the more is ruled out.
+    """
+
+    def __init__(self, candidates: Quantised, k: int):
+        self._candidates, self._k, count = candidates, k, len(candidates.scales)
+        width = min(max(count // (k * _STRIPS_PER_NEIGHBOUR), 1), _WIDEST_STRIP)
+        self._starts = starts = np.arange(0, count, width)
+        self._sizes = np.diff(starts, append=count)
+        lengths = np.maximum.reduceat(candidates.lengths, starts)
+        errors = np.maximum.reduceat(candidates.errors, starts)
+        scales = (pick.reduceat(candidates.scales, starts) for pick in (np.minimum, np.maximum))
+        self._extremes = [
+            replace(candidates, scales=extreme, lengths=lengths, errors=errors)
+            for extreme in scales
+        ]
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def survivors(self, queries: Quantised) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns of the pairs that may be among their query's best.
+
+        A strip's largest product bounds one of its pairs from below and all of them from above.
+        """
+        products = queries.products(self._candidates)
+        largest = np.maximum.reduceat(products, self._starts, axis=1)
+        grid = np.indices(largest.shape, sparse=True)
+        at_least, at_most = (queries.bounds(ends, largest, *grid) for ends in self._extremes)
+        lower, upper = np.minimum(at_least[0], at_most[0]), np.maximum(at_least[1], at_most[1])
+        padded = np.pad(np.fmax(lower, -np.inf), [(0, 0), (self._k, 0)], constant_values=-np.inf)
+        floor = np.partition(padded, -self._k, axis=1)[:, -self._k]
+
+        rows, strips = np.nonzero(~(upper < floor[:, None]))
+        sizes = self._sizes[strips]
+        rows, columns = np.repeat(rows, sizes), ranges(self._starts[strips], sizes)
+        _, upper = queries.bounds(self._candidates, products[rows, columns], rows, columns)
+        survives = ~(upper < floor[rows])
+        return rows[survives], columns[survives]
+
+
 def _usable(vectors: DataFrame, overhead: int) -> tuple[DataFrame, int]:
     """The rows that take part, and their components in all, with ``overhead`` more for each row."""
     rows = vectors.toDF("id", "vector").withColumn("id", F.col("id").cast("long"))
@@ -151,15 +205,14 @@ def _search_tiles(
     """For each tile the positions of its queries, and the ids and scores of their nearest."""
     query_ids, asked = queries["id"].to_numpy(), as_matrix(queries["vector"])
     ids, offered = _without_surplus_copies(candidates, k)
-    codes, components = Quantised.of(offered), offered.T.copy()
-    height, kth = max(1, _TILE_PAIRS // len(ids)), min(k, len(ids))
+    # One of a query's best may be its own row.
+    strips, components = Strips(Quantised.of(offered), k + 1), offered.T.copy()
+    height = max(1, _TILE_STRIPS // max(len(strips), k))
     for top in range(0, len(asked), height):
         tile = asked[top : top + height]
-        lower, upper = Quantised.of(tile).bounds(codes)
-        is_own = query_ids[top : top + height, None] == ids
-        lower[is_own] = -np.inf
-        lower.partition(-kth, axis=1)
-        rows, columns = np.nonzero(~(is_own | (upper < lower[:, -kth, None])))
+        rows, columns = strips.survivors(Quantised.of(tile))
+        is_other = query_ids[top + rows] != ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
 
         # Adding in one fixed order gives equal vectors equal scores, in whatever block they are.
         scores = np.zeros(len(rows))
@@ -171,7 +224,7 @@ def _search_tiles(
 
 
 def _without_surplus_copies(candidates: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors that can be among any query's nearest.
+    """The ids and vectors that can be among any query's nearest, by their largest component.
 
     Copies tie, so no bound tells them apart and all would be computed exactly. As ties go to the
     smaller id, only the first ``k`` can be found, and one more for a query that is one of them.
@@ -182,7 +235,9 @@ def _without_surplus_copies(candidates: pa.Table, k: int) -> tuple[np.ndarray, n
     order = as_bytes.argsort(kind="stable")
     is_needed = np.ones(len(ids), bool)
     is_needed[order[k + 1 :]] = as_bytes[order[k + 1 :]] != as_bytes[order[: -k - 1]]
-    return ids[is_needed], vectors[is_needed]
+    by_scale = np.abs(vectors).max(axis=1).argsort()
+    needed = by_scale[is_needed[by_scale]]
+    return ids[needed], vectors[needed]
 
 
 def _merge_by_heap(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 
 from dimhist.llm.jobs import embedding_neighbours
 from dimhist.llm.jobs_sql import EMBEDDING_NEIGHBOURS
-from dimhist.llm.neighbours import Quantised, nearest_neighbours
+from dimhist.llm.neighbours import Quantised, Strips, nearest_neighbours
 from tests.helpers import assert_same_rows, frame, run_sql, tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -61,17 +61,47 @@ def test_copies_beyond_the_nearest_change_nothing(spark):
     assert sorted(tuples(found)) == brute_force(usable, sorted(usable), k=3)
 
 
+@pytest.mark.parametrize("decades", [0, 1, 20])
+@pytest.mark.parametrize("shift", [0, 5])
+def test_whole_strips_are_ruled_out_without_loss(spark, decades, shift):
+    random = np.random.default_rng(2)
+    lengths = 10.0 ** random.uniform(-decades, decades, (3000, 1))
+    matrix = (random.normal(size=(3000, 6)) + shift) * lengths
+    # With a shift these queries point away from the rest, so even good scores are negative.
+    matrix[::1000] *= -1
+    usable = dict(enumerate(matrix.astype(np.float32).tolist()))
+    table = vectors(spark, usable.items())
+
+    found = nearest_neighbours(table.where("vec_id % 200 = 0"), table, k=10)
+
+    assert sorted(tuples(found)) == brute_force(usable, list(range(0, 3000, 200)), k=10)
+
+
 @pytest.mark.parametrize("dimensions", [1, 64, 2000])
 def test_the_bounds_hold_and_are_tight(dimensions):
     left, right = np.random.default_rng(1).normal(size=(2, 50, dimensions))
 
-    lower, upper = Quantised.of(left).bounds(Quantised.of(right))
+    one, other = Quantised.of(left), Quantised.of(right)
+    lower, upper = one.bounds(other, one.products(other), *np.indices((50, 50)))
 
     assert (lower <= left @ right.T).all() and (left @ right.T <= upper).all()
     lengths = np.outer(*(np.linalg.norm(side, axis=1) for side in (left, right)))
     assert (upper - lower < 0.05 * lengths).all()
 
 
+@pytest.mark.parametrize("count", [5, 300, 20_000])
+def test_few_pairs_survive_in_blocks_of_any_size(count):
+    random = np.random.default_rng(3)
+    queries, candidates = random.normal(size=(40, 32)), random.normal(size=(count, 32))
+    candidates = candidates[np.abs(candidates).max(axis=1).argsort()]
+
+    rows, columns = Strips(Quantised.of(candidates), 20).survivors(Quantised.of(queries))
+
+    best = (-queries @ candidates.T).argsort(axis=1)[:, :20]
+    assert all(set(best[row]) <= set(columns[rows == row]) for row in range(len(queries)))
+    assert len(rows) < 2 * best.size
+
+
 def test_an_empty_side_has_no_neighbours(spark):
     none, some = vectors(spark, []), vectors(spark, [(1, [1.0])])
 
