bitemporal_history: join ordinary keys with their loads once

Symptom: history_as_known read 11.2 million rows for a feed of 1.0 million.
Evidence: The join of all rows with their key's loads ran three times: to look for hot keys, to store their rows, and for the result. Each run scanned both sides twice.
Fix: Look for hot keys before the join and set their rows aside. All other rows are joined and repeated once; only the rows of hot keys are searched again and sliced as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1483 -> 1146 s, shuffle 9.16 -> 7.94 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.15 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5715 -> 4716 s, shuffle 53.48 -> 45.62 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 13.34 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1555 -> 1398 s, shuffle 10.71 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.27 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -41,10 +41,13 @@ class KeyTable:
         """The same rows with other columns."""
         return replace(self, rows=self.rows.select(*columns))
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, even_keys: bool = False
+    ) -> DataFrame:
         """Join ``rows``, as the left side, with this table on ``keys``, in which nulls match.
 
         If the table is too large to broadcast, only its rows for the hot keys of ``rows`` are.
+        ``even_keys`` tells that there are none, which saves computing ``rows`` to look for them.
         """
         key = F.struct(*keys).alias(_KEY)
         left = rows.select("*", key)
@@ -54,7 +57,7 @@ class KeyTable:
         # Equal keys have equal hashes only if they have one type.
         common = left.select(_KEY).union(right.select(_KEY)).schema[0].dataType
         left, right = (side.withColumn(_KEY, F.col(_KEY).cast(common)) for side in (left, right))
-        if hot := find_hot_keys(left, [_KEY]):
+        if not even_keys and (hot := find_hot_keys(left, [_KEY])):
             (ordinary, heavy), (_, for_heavy) = hot.split(left), hot.split(right)
             joined = ordinary.join(right, _KEY, how)
             joined = joined.unionByName(heavy.join(F.broadcast(for_heavy), _KEY, how))

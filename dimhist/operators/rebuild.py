@@ -12,6 +12,7 @@ from dimhist.columns import among, type_of, union_by_name, without
 from dimhist.functions.periods import is_proper, mark_endless_open, with_real_ends
 from dimhist.functions.times import convert
 from dimhist.operators.checks import check_one_pass_rules
+from dimhist.operators.hot_keys import find_hot_keys
 from dimhist.operators.joins import KeyTable
 from dimhist.operators.latest import latest_per_key
 from dimhist.operators.timeline import Timeline, along_time, following, look_in_order, previous
@@ -22,11 +23,13 @@ KNOWN_FROM = "known_from"
 KNOWN_TO = "known_to"
 
 
-def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataFrame:
+def history_from_observations(
+    observations: DataFrame, spec: MergeSpec, *, even_keys: bool = False
+) -> DataFrame:
     """The history of rows that carry their own time in the column ``spec.start``.
 
     Of a key's rows at one time the latest by ``spec.order_by`` counts. A version starts whenever
-    a tracked column changes, and lasts until the next one.
+    a tracked column changes, and lasts until the next one. For ``even_keys`` see ``along_time``.
     """
     check_one_pass_rules(spec)
     columns = without(observations.columns, spec.validity)
@@ -38,7 +41,7 @@ def history_from_observations(observations: DataFrame, spec: MergeSpec) -> DataF
         changes = compared.where(~tracked.eqNullSafe(F.col("__before"))).drop("__before")
         return timeline.look(changes, {spec.end: following(F.col(spec.start))})
 
-    history = along_time(observations, spec.keys, spec.start, versions)
+    history = along_time(observations, spec.keys, spec.start, versions, even_keys=even_keys)
     return mark_endless_open(history, spec).select(*columns, *spec.validity)
 
 
@@ -51,19 +54,15 @@ def history_as_known(observations: DataFrame, spec: MergeSpec, load_time: str) -
     A key's history changes only at the loads that bring rows of it, so it is built once for each of
     these and not for the others. The work is each row times the later loads of its own key.
     """
-    keys, loads = list(spec.keys), F.col("__loads")
+    keys = list(spec.keys)
     winners = materialize(latest_per_key(observations, [*keys, spec.start, load_time]))
-    per_key = winners.groupBy(keys).agg(F.sort_array(F.collect_set(load_time)).alias("__loads"))
-    seen = (
-        KeyTable.of(per_key)
-        .join_to(winners, keys)
-        .select("*", F.posexplode(loads).alias("__place", KNOWN_FROM))
-        .where(F.col(KNOWN_FROM) >= F.col(load_time))
-        .withColumn(KNOWN_TO, F.get(loads, F.col("__place") + 1))
-        .drop("__loads", "__place")
-    )
-    after_each_load = replace(spec, keys=[*keys, KNOWN_FROM], order_by=load_time)
-    histories = history_from_observations(seen, after_each_load).drop(load_time, spec.flag)
+    # Hot keys are set aside before rows are repeated, so that all other rows are repeated once.
+    hot = find_hot_keys(winners, keys)
+    ordinary, heavy = hot.split(winners)
+    histories = _history_after_each_load(ordinary, spec, load_time, even_keys=True)
+    if hot:
+        of_hot_keys = _history_after_each_load(materialize(heavy), spec, load_time, even_keys=False)
+        histories = histories.unionByName(of_hot_keys)
 
     # A key and start have at most one row per load, so no such group is large.
     belief = Layout(keys=[*keys, spec.start], start=KNOWN_FROM, end=KNOWN_TO)
@@ -132,6 +131,25 @@ def end_at_next_start(versions: DataFrame, timeline: Timeline, layout: Layout) -
     return with_next.withColumn(layout.end, F.least(layout.end, "__next")).drop("__next")
 
 
+def _history_after_each_load(
+    rows: DataFrame, spec: MergeSpec, load_time: str, *, even_keys: bool
+) -> DataFrame:
+    """Each key's history after each of its loads, known from that load up to its next."""
+    keys, loads = list(spec.keys), F.col("__loads")
+    per_key = rows.groupBy(keys).agg(F.sort_array(F.collect_set(load_time)).alias("__loads"))
+    seen = (
+        KeyTable.of(per_key)
+        .join_to(rows, keys, even_keys=even_keys)
+        .select("*", F.posexplode(loads).alias("__place", KNOWN_FROM))
+        .where(F.col(KNOWN_FROM) >= F.col(load_time))
+        .withColumn(KNOWN_TO, F.get(loads, F.col("__place") + 1))
+        .drop("__loads", "__place")
+    )
+    after_each_load = replace(spec, keys=[*keys, KNOWN_FROM], order_by=load_time)
+    histories = history_from_observations(seen, after_each_load, even_keys=even_keys)
+    return histories.drop(load_time, spec.flag)
+
+
 def _join_neighbours(
     periods: DataFrame, timeline: Timeline, layout: Layout, compared: Sequence[str]
 ) -> DataFrame:

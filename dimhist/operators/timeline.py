@@ -135,14 +135,17 @@ def along_time(
     keys: Sequence[str],
     time: str,
     transform: Callable[[DataFrame, Timeline], DataFrame],
+    *,
+    even_keys: bool = False,
 ) -> DataFrame:
     """Apply a transformation that treats each key on its own and needs its rows in time order.
 
     Ordinary keys are shuffled once, and all of the transformation's aggregations and windows
     reuse that partitioning. Hot keys get the same transformation with a sliced timeline. That reads
-    their rows several times, so they are stored apart first.
+    their rows several times, so they are stored apart first. ``even_keys`` tells that no key is
+    hot, which saves computing ``rows`` to look for one.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = HotKeys(keys, 0) if even_keys else find_hot_keys(rows, keys)
     ordinary, heavy = hot.split(rows)
     result = transform(ordinary.repartition(*keys), Timeline(keys, time))
     if not hot:
