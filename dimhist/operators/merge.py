@@ -37,6 +37,8 @@ _ADDED = (ACTION, EFFECT, SOURCE_ROWS, KEY_CHANGES)
 _WINNER = "__winner"
 _FRESH = "__fresh"
 _DELETES = "__deletes"
+_LAYER = "__layer"
+_TOP_LAYER = "__top_layer"
 _ANY_STALE = "__any_stale"
 _ANY_DIFFERS = "__any_differs"
 _ALL_DIFFER = "__all_differ"
@@ -149,6 +151,7 @@ def merge_effects(
     run_time: Time,
     hot: HotKeys | None = None,
     all_open_rows: bool = True,
+    layers: DataFrame | None = None,
 ) -> DataFrame:
     """Every open row and every winner as the merge leaves it.
 
@@ -156,6 +159,9 @@ def merge_effects(
     merge writes any row of the key. Winners also have ``ACTION`` and ``SOURCE_ROWS``. ``hot`` names
     the keys with very many open rows, if they are known already. Without ``all_open_rows``, those
     that the batch cannot affect may be left out.
+
+    If ``layers`` is given, the open rows are read from it instead. It has the target's columns and
+    then a number, and of each key only the rows with the greatest number count.
     """
     if reserved := among([*target.columns, *carried_columns(target, source, spec)], _ADDED):
         raise InputError(f"a dimension cannot have a column named {reserved[0]}")
@@ -166,7 +172,7 @@ def merge_effects(
     if spec.refreshed:
         verdicts[_ANY_STALE] = F.max(_is_stale(spec))
         key_changes |= F.col(_ANY_STALE)
-    compared, unaffected = _compare(target, source, spec, verdicts, hot)
+    compared, unaffected = _compare(target, source, spec, verdicts, hot, layers)
     if unaffected is not None and (all_open_rows or spec.close_missing):
         compared = union_by_name(compared, unaffected)
 
@@ -210,6 +216,7 @@ def _compare(
     spec: MergeSpec,
     verdicts: Mapping[str, Column],
     hot: HotKeys | None = None,
+    layers: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Open rows and winners together, each with its key's winner and its key's ``verdicts``, and
     the open rows that were kept out of that because the batch lacks their keys."""
@@ -229,6 +236,11 @@ def _compare(
     def meet_winners(rows: DataFrame) -> DataFrame:
         return with_key_totals(union_by_name(rows, new_rows), hot, of_winner, verdicts)
 
+    if layers is not None:
+        stacked = union_by_name(layers.toDF(*target.columns, _LAYER), new_rows)
+        stacked = with_key_totals(stacked, hot, {**of_winner, _TOP_LAYER: F.max(_LAYER)})
+        on_top = stacked.where(F.isnotnull(SOURCE_ROWS) | (F.col(_LAYER) == F.col(_TOP_LAYER)))
+        return with_key_totals(on_top.drop(_LAYER, _TOP_LAYER), hot, verdicts), None
     if hot.table_rows <= BROADCAST_KEYS.of(target.sparkSession):
         return meet_winners(open_rows), None
     affected, unaffected = split_affected(open_rows, source, spec.keys)

@@ -41,6 +41,8 @@ logger = logging.getLogger(__name__)
 _OPEN_PARTITIONS = {"true"}
 # Notes the key columns under which a merge found no hot key. Merges never make one.
 _EVEN_KEYS = "evenly_spread_keys"
+# Notes that no key is hot among the open rows that patches hide, either.
+_EVEN_LAYERS = "evenly_spread_layers"
 
 
 def merge_tables(
@@ -130,13 +132,23 @@ class Merge:
         rows = self.target.read(present)
         check_layout(rows, spec)
         hot = self._hot_keys(snapshot, rows)
+        is_even = not hot and (not present.patched or snapshot.summary.get(_EVEN_LAYERS, False))
+        layers = None
         if is_patch and not spec.close_missing:
-            rows, hot = self._narrowed(present, rows, hot)
-
-        effects = merge_effects(rows, self.source, spec, run_at, hot, all_open_rows=not is_patch)
+            if (narrowed := self._narrowed(present, hot)) is not None:
+                rows, hot = narrowed, replace(hot, table_rows=0)
+            elif is_even and present.is_layered:
+                # The merge shuffles the rows by key anyway, and drops the hidden ones on the way.
+                layers = self.target.read_layers(present)
+
+        effects = merge_effects(
+            rows, self.source, spec, run_at, hot, all_open_rows=not is_patch, layers=layers
+        )
         if is_patch:
             draft, counts = self._write(snapshot, effects, F.col(KEY_CHANGES))
-            draft = draft.as_patch(spec.keys, present)
+            # Without deletions every changed key has an open row, so readers need no closed ones.
+            may_delete = spec.close_missing or spec.delete_marker
+            draft = draft.as_patch(spec.keys, present, None if may_delete else _OPEN_PARTITIONS)
         else:
             everything = union_by_name(effects, rows.where(~is_open(spec)))
             draft, counts = self._write(history, everything, F.lit(True))
@@ -149,7 +161,7 @@ class Merge:
                 f"where there are {counts.open_rows_before}"
             )
         result = MergeResult(self.target.name, snapshot.version + 1, run_at, attempt, counts)
-        return PreparedMerge(self, draft, result, bool(hot))
+        return PreparedMerge(self, draft, result, bool(hot), is_even)
 
     def _hot_keys(self, snapshot: Snapshot, rows: DataFrame) -> HotKeys:
         last = MergeResult.of(self.target, snapshot)
@@ -159,15 +171,13 @@ class Merge:
             return HotKeys(self.spec.keys, 0)
         return find_hot_keys(rows.where(is_open(self.spec)), self.spec.keys)
 
-    def _narrowed(
-        self, present: Snapshot, rows: DataFrame, hot: HotKeys
-    ) -> tuple[DataFrame, HotKeys]:
+    def _narrowed(self, present: Snapshot, hot: HotKeys) -> DataFrame | None:
         """For a small batch, only the rows of its keys: few enough to need no second filter."""
         if hot.table_rows > BROADCAST_KEYS.of(self.target.spark):
             require_columns(self.source, self.spec.keys, "source")
             if (in_batch := BatchKeys.of(self.source, self.spec.keys)).is_small:
-                return self.target.read(present, in_batch.affected), replace(hot, table_rows=0)
-        return rows, hot
+                return self.target.read(present, in_batch.affected)
+        return None
 
     def _write(
         self, base: Snapshot, effects: DataFrame, is_written: Column
@@ -195,6 +205,7 @@ class PreparedMerge:
     draft: Draft
     result: MergeResult
     has_hot_keys: bool
+    has_even_layers: bool
 
     def commit(self, retries: int = 0) -> MergeResult:
         """Publish closed and inserted rows in one step, and log the status line.
@@ -205,8 +216,9 @@ class PreparedMerge:
         batch = {self.result.run_at: self.result.counts.source_rows}
         marks = run_marks(self.draft.content, self.merge.feed, batch)
         even_keys = [] if self.has_hot_keys else list(self.merge.spec.keys)
+        spread = {_EVEN_KEYS: even_keys, _EVEN_LAYERS: self.has_even_layers}
         try:
-            self.draft.commit(marks, {**self.result.as_summary(), _EVEN_KEYS: even_keys})
+            self.draft.commit(marks, {**self.result.as_summary(), **spread})
         except CommitConflict as conflict:
             if retries <= 0:
                 raise

@@ -68,6 +68,12 @@ class Snapshot:
         patched = set(self.patched)
         return [name for name in self.folders if name not in patched]
 
+    @property
+    def is_layered(self) -> bool:
+        """Whether each folder patches all earlier ones, so that only a key's last write counts."""
+        is_stack = self.patches == self.folders[1:] and self.patched == self.folders[:-1]
+        return bool(self.patches) and is_stack and not self.linked
+
     @property
     def partitions(self) -> set[str]:
         """The values of the partition column that have rows, as spelled in folder names."""
