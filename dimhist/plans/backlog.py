@@ -20,6 +20,8 @@ from dimhist.sources.table import Table
 from dimhist.spec import MergeSpec
 
 _BATCH = "__batch"
+# The name that Spark gives the partition of null.
+_NO_BATCH = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,24 @@ class Backlog:
         """The batches after the last committed one, oldest first.
 
         They are written to one folder each in a single scan of the feed, however many there are.
+        Once a batch has been merged, rows can be late, and the batch column is checked first.
         """
-        feed, sizes = self._unmerged(self.target.snapshot())
-        if not sizes:
-            return []
+        snapshot = self.target.snapshot()
+        if snapshot.marks.get(feed_mark(self.feed.name)):
+            feed, sizes = self._unmerged(snapshot)
+            if not sizes:
+                return []
+        else:
+            feed = self._feed_rows()
         blank = self.staging.snapshot().emptied(partition_by=_BATCH)
         labelled = feed.select(*map(quoted, blank.schema.names), self._micros(feed).alias(_BATCH))
         # Without rebalancing, every task would leave a small file in the folder of every batch.
-        written = self.staging.draft(blank, labelled.hint("rebalance", _BATCH)).content
-        contents = {int(label): content for label, content in written.by_partition().items()}
+        written = self.staging.draft(blank, labelled.hint("rebalance", _BATCH))
+        by_label = written.content.by_partition()
+        if _NO_BATCH in by_label:
+            written.discard()
+            raise InputError(f"the feed has nulls in {self.batch_column}")
+        contents = {int(label): content for label, content in by_label.items()}
         return [Batch(time_of_micros(micros), contents[micros]) for micros in sorted(contents)]
 
     def prepare(self, batch: Batch) -> PreparedMerge:
@@ -85,12 +96,15 @@ class Backlog:
         source = self.staging.read(self.staging.commit(content))
         return Merge(source, self.target, self.spec, batch.run_at, self.feed.name).prepare()
 
-    def _unmerged(self, snapshot: Snapshot) -> tuple[DataFrame, dict[datetime, int]]:
-        """The feed's rows that ``snapshot`` has not seen, and the sizes of their batches."""
+    def _feed_rows(self) -> DataFrame:
         feed = self.feed.read()
         columns = parse_names([*self.staging.read().columns, self.batch_column])
         require_columns(feed, columns, "feed")
-        feed = feed.select(*map(quoted, columns))
+        return feed.select(*map(quoted, columns))
+
+    def _unmerged(self, snapshot: Snapshot) -> tuple[DataFrame, dict[datetime, int]]:
+        """The feed's rows that ``snapshot`` has not seen, and the sizes of their batches."""
+        feed = self._feed_rows()
         counts = dict(feed.groupBy(self._micros(feed)).count().collect())
         if None in counts:
             raise InputError(f"the feed has nulls in {self.batch_column}")
